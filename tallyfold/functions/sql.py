@@ -47,10 +47,15 @@ def value_at(values: Sequence, place: str) -> str:
     return f"get({array_of(map(literal, values))}, {place})"
 
 
-def names_where(conditions: dict[str, str]) -> str:
-    """The names whose condition holds, joined by commas."""
+def computed_once(expression: str, name: str) -> str:
+    """A select item for a costly value. The optimiser would copy a plain column into every filter that uses it."""
+    return f"explode(array({expression})) AS {name}"
+
+
+def names_where(conditions: dict[str, str], separator: str = ",") -> str:
+    """The names whose condition holds, joined into one string."""
     picked = (f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items())
-    return f"concat_ws(',', {', '.join(picked)})"
+    return f"concat_ws({', '.join([literal(separator), *picked])})"
 
 
 def count_where(conditions: Iterable[str]) -> str:

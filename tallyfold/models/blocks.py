@@ -93,6 +93,12 @@ class Blocks:
             changed._rdd.checkpoint()
         return changed
 
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
     def release(self) -> None:
         self._rdd.unpersist()
 

@@ -1,12 +1,12 @@
 """One-against-one support vector machines with a linear or a Gaussian kernel.
 
 The machines of all class pairs, candidates and folds share each pass over the rows. The hinge is rounded off over a
-narrow band so that it has a gradient (Chapelle, 2007). The Gaussian kernel becomes linear through Nystroem features
-(Williams and Seeger, 2001), so no row is ever compared with other rows, only with a fixed number of landmarks.
+narrow band so that it has a gradient (Chapelle, 2007).
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,13 +16,12 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.functions.arrays import map_vectors, with_intercept
-from tallyfold.functions.distances import squared_distances
-from tallyfold.models.blocks import Block
+from tallyfold.functions.arrays import map_vectors
+from tallyfold.models.blocks import Block, Blocks
+from tallyfold.models.kernel import Basis, fit_basis
 from tallyfold.models.optimize import Loss, Precision, minimise
 from tallyfold.models.settings import require
 from tallyfold.models.training import Part, TrainingSet
-from tallyfold.operators.scaling import Scaler
 from tallyfold.session import concurrently
 from tallyfold.sources import files
 
@@ -32,20 +31,24 @@ GRID = [
     {"kernel": ["rbf"], "c_value": _STRENGTHS, "balanced": _EITHER, "gamma": ["scale", "auto"]},
 ]
 
-# A schedule lists ever narrower bands of the hinge; each is solved from the result of the one before.
-Schedule = Sequence[tuple[float, Precision]]
+
+class Effort(NamedTuple):
+    """How finely the kernel is approximated, and ever narrower bands of the hinge, each solved from the one before."""
+
+    landmark_count: int
+    bands: dict[float, Precision]
+
+    @property
+    def dtype(self) -> type:
+        return self.bands[min(self.bands)].dtype
+
+
 # Every pair's objective ends within about 1% of its minimum.
-EXACT: Schedule = ((1.0, Precision(1e-3, 30)), (0.1, Precision(1e-4, 80)), (0.01, Precision(1e-5, 400)))
+EXACT = Effort(1_024, {1.0: Precision(1e-3, 30), 0.1: Precision(1e-4, 80), 0.01: Precision(1e-5, 400)})
 # Predicted classes have all but settled.
-SETTLED: Schedule = ((0.5, Precision(1e-3, 30)), (0.1, Precision(1e-4, 50)))
+SETTLED = Effort(768, {0.5: Precision(1e-3, 30, np.float32), 0.1: Precision(1e-4, 50, np.float32)})
 # Enough to rank candidates.
-RANKING: Schedule = ((0.5, Precision(3e-4, 50, np.float32)),)
-
-LANDMARKS_PER_FEATURE = 3
-MIN_LANDMARKS, MAX_LANDMARKS = 128, 1_024
-# Landmarks are sampled rows drawn towards the mean. With many features, rows lie far from each other and a kernel
-# around a row describes little else; central landmarks reach the same accuracy with a fraction of their number.
-_LANDMARK_RADIUS = 2.5
+RANKING = Effort(256, {0.5: Precision(3e-4, 50, np.float32)})
 
 
 @dataclass(frozen=True)
@@ -76,45 +79,6 @@ class Settings:
         return float(named.get(self.gamma, self.gamma))
 
 
-class Basis(NamedTuple):
-    """Maps raw vectors to the space in which the machines are linear. Without a kernel, ``gamma`` is 0."""
-
-    mean: np.ndarray
-    scale: np.ndarray
-    gamma: float = 0.0
-    landmarks: np.ndarray = np.empty(0)
-    centre: np.ndarray = np.empty(0)
-    whitening: np.ndarray = np.empty(0)
-
-    @classmethod
-    def fit(cls, training: TrainingSet, held_out: int | None, gamma: float) -> Basis:
-        scaler = training.part(held_out).scaler
-        if not gamma:
-            return cls(*scaler)
-        count = int(np.clip(LANDMARKS_PER_FEATURE * training.width, MIN_LANDMARKS, MAX_LANDMARKS))
-        sample = scaler.apply(training.sample(count, held_out))
-        is_wide = len(sample) == count and gamma * training.width <= 2
-        landmarks = sample * min(_LANDMARK_RADIUS / np.sqrt(training.width), 1) if is_wide else sample
-        strengths, axes = np.linalg.eigh(_gaussian(landmarks, landmarks, gamma))
-        kept = strengths > 1e-8 * strengths[-1]
-        centre = _gaussian(sample, landmarks, gamma).mean(axis=0)
-        return cls(*scaler, gamma, landmarks, centre, axes[:, kept] / np.sqrt(strengths[kept]))
-
-    def design(self, vectors: np.ndarray, dtype: type = np.float64) -> np.ndarray:
-        mapped = Scaler(self.mean, self.scale).apply(vectors)
-        if self.gamma:
-            closeness = _gaussian(mapped.astype(self.landmarks.dtype), self.landmarks, float(self.gamma))
-            mapped = (closeness - self.centre) @ self.whitening
-        return with_intercept(mapped, dtype)
-
-    def in_precision(self, dtype: type) -> Basis:
-        return Basis(*self[:3], *(array.astype(dtype) for array in self[3:]))
-
-
-def _gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(-gamma * squared_distances(left, right))
-
-
 class Model(NamedTuple):
     """One row of ``coefficients`` (intercept last) per row of ``pairs``; a positive score favours the second class."""
 
@@ -154,19 +118,25 @@ def _pairs(classes: np.ndarray) -> np.ndarray:
     return np.array(list(combinations(classes, 2)), int).reshape(-1, 2)
 
 
-def fit(training: TrainingSet, settings: Settings, schedule: Schedule = SETTLED) -> Model:
-    return Fits(training, [(settings, None)]).solve(schedule)[0]
+def fit(training: TrainingSet, settings: Settings, effort: Effort = SETTLED) -> Model:
+    return Fits(training, [(settings, None)], effort).solve()[0]
 
 
-def pair_objectives(training: TrainingSet, settings: Settings, model: Model) -> np.ndarray:
-    """Each pair's objective under the true, unrounded hinge."""
-    hinge = Fits(training, [(settings, None)]).loss(1e-12, np.arange(len(model.pairs)), model.coefficients).value
-    return hinge + (model.coefficients[:, :-1] ** 2).sum(axis=1) / 2
+def fit_with_objectives(training: TrainingSet, settings: Settings) -> tuple[Model, np.ndarray]:
+    """A precise fit, and each pair's objective under the true, unrounded hinge."""
+    fits = Fits(training, [(settings, None)], EXACT)
+    (model,) = fits.solve()
+    return model, fits.objectives(model.coefficients)
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
-    models = Fits(training, list(product(candidates, training.folds))).solve(RANKING)
-    by_fold = {fold: models[place :: len(training.folds)] for place, fold in enumerate(training.folds)}
+    def solve(kernel: str) -> dict[tuple[Settings, int], Model]:
+        pairings = [pairing for pairing in product(candidates, training.folds) if pairing[0].kernel == kernel]
+        return dict(zip(pairings, Fits(training, pairings, RANKING).solve()))
+
+    # The kernels have very different numbers of coefficients, so each gets its own batch.
+    models = ChainMap(*concurrently(training.spark, solve, {candidate.kernel for candidate in candidates}))
+    by_fold = {fold: [models[candidate, fold] for candidate in candidates] for fold in training.folds}
 
     def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
         bases = {model.basis.gamma: model.basis for model in by_fold[fold]}
@@ -176,57 +146,82 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
     return training.confusion(len(candidates), predict)
 
 
+class _Machines(NamedTuple):
+    """What the pair machines of one fit depend on. A ``space`` is a held-out fold and a value of gamma."""
+
+    space: tuple[int | None, float]
+    c_value: float
+    balanced: bool
+
+
 class Fits:
     """The pair problems of a batch of settings, each with the fold that it holds out.
 
     Settings that amount to the same machines, as "auto" and "scale" usually do, are solved once.
     """
 
-    def __init__(self, training: TrainingSet, pairings: Sequence[tuple[Settings, int | None]]):
-        self._training = training
+    def __init__(self, training: TrainingSet, pairings: Sequence[tuple[Settings, int | None]], effort: Effort):
+        self._training, self._effort = training, effort
         parts = {fold: training.part(fold) for _, fold in pairings}
-        self._keys = [(fold, s.gamma_value(parts[fold]), s.c_value, s.balanced) for s, fold in pairings]
-        spaces = list(dict.fromkeys(key[:2] for key in self._keys))
-        self._bases = concurrently(training.spark, lambda space: Basis.fit(training, *space), spaces)
-        self._widths = [basis.design(basis.mean[None]).shape[1] for basis in self._bases]
-
-        self._machines, space_nos, pairs, costs = {}, [], [], []
-        for key in dict.fromkeys(self._keys):
-            fold, _, c_value, balanced = key
-            classes, space_no = np.flatnonzero(parts[fold].class_sizes), spaces.index(key[:2])
+        self._wanted = [_Machines((fold, s.gamma_value(parts[fold])), s.c_value, s.balanced) for s, fold in pairings]
+        self._spaces = list(dict.fromkeys(machines.space for machines in self._wanted))
+        self._bases = concurrently(
+            training.spark, lambda space: fit_basis(training, *space, effort.landmark_count), self._spaces
+        )
+
+        # Problems are numbered through all distinct machines; each has a space, two classes and a cost per class.
+        self._places: dict[_Machines, tuple[int, np.ndarray, slice]] = {}
+        space_nos, pairs, costs = [], [], []
+        for machines in dict.fromkeys(self._wanted):
+            part, space_no = parts[machines.space[0]], self._spaces.index(machines.space)
+            classes = np.flatnonzero(part.class_sizes)
             pairs.append(_pairs(classes))
-            costs.append(c_value * parts[fold].class_weights(balanced)[pairs[-1]])
-            self._machines[key] = (space_no, classes, slice(len(space_nos), len(space_nos) + len(pairs[-1])))
+            costs.append(machines.c_value * part.class_weights(machines.balanced)[pairs[-1]])
+            self._places[machines] = (space_no, classes, slice(len(space_nos), len(space_nos) + len(pairs[-1])))
             space_nos += [space_no] * len(pairs[-1])
         self._space_nos, self._pairs, self._costs = np.array(space_nos, int), np.vstack(pairs), np.vstack(costs)
 
-    def solve(self, schedule: Schedule) -> list[Model]:
+    def solve(self) -> list[Model]:
         # Narrower problems are padded with coefficients that no row touches, so that all fit in one matrix.
-        intercepts = np.array(self._widths)[self._space_nos, None] - 1
-        penalised = (np.arange(max(self._widths)) != intercepts).astype(float)
-        solved = np.zeros_like(penalised)
-        for band, precision in schedule:
-            solved = minimise(partial(self.loss, band), solved, np.zeros_like(solved), penalised, precision)
+        widths = np.array([basis.design(basis.mean[None]).shape[1] for basis in self._bases])
+        penalised = (np.arange(widths.max()) != widths[self._space_nos, None] - 1).astype(float)
+        solved = no_l1 = np.zeros_like(penalised)
+        with self._designs() as designs:
+            for band, precision in self._effort.bands.items():
+                solved = minimise(partial(self._loss, designs, band), solved, no_l1, penalised, precision)
         return [
-            Model(self._bases[space_no], classes, solved[problems, : self._widths[space_no]])
-            for space_no, classes, problems in map(self._machines.get, self._keys)
+            Model(self._bases[space_no], classes, solved[problems, : widths[space_no]])
+            for space_no, classes, problems in map(self._places.get, self._wanted)
         ]
 
-    def loss(self, band: float, problems: np.ndarray, points: np.ndarray) -> Loss:
+    def objectives(self, points: np.ndarray) -> np.ndarray:
+        with self._designs() as designs:
+            hinge = self._loss(designs, 1e-12, np.arange(len(points)), points).value
+        return hinge + (points[:, :-1] ** 2).sum(axis=1) / 2
+
+    def _designs(self) -> Blocks:
+        """Blocks that hold the rows already mapped, by space and class."""
+        folds, bases, dtype = [fold for fold, _ in self._spaces], self._bases, self._effort.dtype
+
+        def map_rows(block: Block) -> dict[tuple[int, int], np.ndarray]:
+            return {
+                (space_no, label): bases[space_no].design(rows.values[rows.labels == label], dtype)
+                for space_no, rows in enumerate(map(block.without, folds))
+                for label in np.unique(rows.labels)
+            }
+
+        return self._training.blocks.map(map_rows)
+
+    def _loss(self, designs: Blocks, band: float, problems: np.ndarray, points: np.ndarray) -> Loss:
         """The hinge loss, made quadratic for margins within ``band`` / 2 of 1."""
         space_nos, pairs = self._space_nos[problems], self._pairs[problems]
         costs, signs = self._costs[problems].astype(points.dtype), np.array([-1, 1], points.dtype)
-        bases = {space_no: self._bases[space_no].in_precision(points.dtype) for space_no in np.unique(space_nos)}
 
-        def measure(block: Block) -> Loss:
+        def measure(block: dict[tuple[int, int], np.ndarray]) -> Loss:
             sums = Loss(np.zeros(len(points)), np.zeros_like(points), np.zeros_like(points))
-            for label, (space_no, basis) in product(np.unique(block.labels), bases.items()):
+            for (space_no, label), design in block.items():
                 # A row only meets the machines whose pair includes its class.
                 members, side = np.nonzero((pairs == label) & (space_nos == space_no)[:, None])
-                rows = block.take(block.labels == label).without(held_outs[space_no])
-                if not len(members) or not len(rows.ids):
-                    continue
-                design = basis.design(rows.values, points.dtype)
                 used, cost, sign = slice(design.shape[1]), costs[members, side, None], signs[side, None]
                 shortfall = 1 + band / 2 - (sign * points[members, used]) @ design.T
                 pull = np.clip(shortfall / band, 0, 1)
@@ -236,5 +231,4 @@ class Fits:
                 sums.curvature[members, used] += cost / band * (in_band @ (design * design))
             return sums
 
-        held_outs = [held_out for held_out, _ in dict.fromkeys(key[:2] for key in self._keys)]
-        return Loss(*self._training.blocks.total(measure))
+        return Loss(*designs.total(measure))

@@ -138,5 +138,5 @@ def split_usable(
         else:
             present[column] = f"nanvl({number}, NULL) IS NOT NULL" if allow_infinite else is_finite(number)
     usable = " AND ".join(present.values()) or "true"
-    lacking = names_where({column: f"NOT ({test})" for column, test in present.items()}) if present else "''"
+    lacking = names_where({column: f"NOT ({test})" for column, test in present.items()}, ", ")
     return rows.where(usable), rows.where(f"NOT ({usable})").selectExpr("*", f"'lacks ' || {lacking} AS reason")

@@ -33,6 +33,12 @@ def _per_column(values: DataFrame, *aggregates: str, also_by: Sequence[str] = ()
     return values.groupBy(*also_by, "column_no").agg(*map(F.expr, aggregates))
 
 
+def _for_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The profile with a row of nulls for each column that it lacks."""
+    numbers = profile.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS column_no")
+    return numbers.join(profile, "column_no", "left")
+
+
 def number_ratios(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column, how many of all rows hold a number, and their share (null for an empty table)."""
     counts = array_of(f"count_if({is_number(quoted(column))})" for column in columns)
@@ -51,6 +57,7 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         "sum(count) AS record_count",
         "sum(if(value IS NULL, count, 0)) AS missing_count",
     )
+    profile = _for_every_column(profile, columns).fillna({"whole": True, "record_count": 0, "missing_count": 0})
     inferred = "CASE WHEN whole THEN 'bigint' WHEN numeric THEN 'double' ELSE 'string' END AS inferred_type"
     return profile.selectExpr("column_no", column_name(columns), inferred, "record_count", "missing_count")
 
@@ -102,8 +109,7 @@ def check_numeric(rows: DataFrame, id_column: str, numerics: Sequence[str], stri
         "min(id) AS first_bad_id",
         "min_by(value, id) AS first_bad_value",
     )
-    every_column = rows.sparkSession.range(len(numerics), numPartitions=1).selectExpr("int(id) AS column_no")
-    report = every_column.join(offenders, "column_no", "left").selectExpr(
+    report = _for_every_column(offenders, numerics).selectExpr(
         column_name(numerics),
         "bad_count IS NULL AS passed",
         "coalesce(bad_count, 0) AS bad_count",

@@ -16,7 +16,7 @@ from tallyfold.operators.bounded import collect_at_most
 from tallyfold.session import checkpoint
 
 # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits, and the partition above them.
-_PLACE_BITS = 33
+PLACE_BITS = 33
 _MAX_MONTHS = 12_000
 
 
@@ -38,11 +38,11 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "row_no") -
     keys = [quoted(column) for column in order]
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
-    partition = f"int(shiftright({quoted(name)}, {_PLACE_BITS}))"
+    partition = f"int(shiftright({quoted(name)}, {PLACE_BITS}))"
     sizes = dict(numbered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     start = f"{array_of(f'{start}L' for start in starts)}[{partition}]"
-    return numbered.withColumn(name, F.expr(f"{start} + ({quoted(name)} & {2**_PLACE_BITS - 1})"))
+    return numbered.withColumn(name, F.expr(f"{start} + ({quoted(name)} & {2**PLACE_BITS - 1})"))
 
 
 def first_rows(rows: DataFrame, id_column: str, count: int = 10) -> DataFrame:

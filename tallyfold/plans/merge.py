@@ -16,7 +16,6 @@ from tallyfold.layout import Layout
 from tallyfold.operators.labels import Classes
 from tallyfold.operators.tables import latest_per_key
 from tallyfold.session import together
-from tallyfold.sources import files
 from tallyfold.sources.commits import CommitFolder
 
 # Of a referral's labels, the greatest under this order holds.

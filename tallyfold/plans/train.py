@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.sql import quoted
 from tallyfold.layout import Layout
-from tallyfold.models import search
+from tallyfold.models import boosting, search
 from tallyfold.models.classifier import FAMILIES, Classifier, Settings
 from tallyfold.models.ensemble import UNTUNED, Ensemble
 from tallyfold.models.settings import Grid, expand, require
@@ -101,6 +101,17 @@ def fit_model(table: DataFrame, layout: Layout, settings: Settings, **options) -
         return Classifier.fit(examples, training, settings, **options), examples
 
 
+def boost_with_curve(
+    table: DataFrame, layout: Layout, settings: boosting.Settings, model_folder: str, output: str
+) -> DataFrame:
+    """A long boosting run that resumes from ``progress`` in ``output``, saves its model and writes its ``curve``."""
+    examples = Examples.from_table(table, layout)
+    with examples.training() as training:
+        model = boosting.fit_resumably(training, settings, f"{output}/progress")
+    Classifier(settings, examples.encoder, examples.classes, model).save(table.sparkSession, model_folder)
+    return files.store(boosting.loss_curve(model, examples.rows), f"{output}/curve")
+
+
 def fit_ensemble(
     table: DataFrame, layout: Layout, settings: Mapping[str, Settings] = UNTUNED
 ) -> tuple[Ensemble, Examples]:

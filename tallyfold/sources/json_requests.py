@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.sql import literal, quoted
+from tallyfold.functions.sql import computed_once, quoted
 from tallyfold.operators import validation
 from tallyfold.operators.validation import Field, Form
 
 MESSAGES_SCHEMA = "message_id bigint, sent_at timestamp_ntz, payload string"
 NAME_FIELD = Field("full_name", "Full name", is_integer=False)
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_MARK = "~"
 
 
 def _as_text(messages: DataFrame, form: Form, show_mistyped: bool) -> DataFrame:
@@ -21,23 +23,22 @@ def _as_text(messages: DataFrame, form: Form, show_mistyped: bool) -> DataFrame:
     A text field that holds another JSON type is null, or with ``show_mistyped`` its JSON in angle brackets.
     """
     fields = (NAME_FIELD, *form.fields)
-    keys = ", ".join(f"{quoted(field.heading)}: {'string' if field.is_integer else 'variant'}" for field in fields)
-    # Spark stops reading after the first JSON value. Followed by a seal inside an array, a payload with trailing text
-    # either breaks the document or displaces the seal.
-    sealed = """concat('{"parts":[', payload, ',{"_seal":', xxhash64(payload), '}]}')"""
-    schema = literal(f"parts array<struct<{keys}, _seal: string>>, damage string")
-    intact = "_document.damage IS NULL AND get(_document.parts, 1)._seal <=> string(xxhash64(payload))"
-    parsed = messages.selectExpr("*", f"explode(array(from_json({sealed}, {schema}, {_STRICT_JSON}))) AS _document")
-    parsed = parsed.selectExpr("*", f"explode(array(if({intact}, get(_document.parts, 0), NULL))) AS _request")
+    keys = {field.name: quoted(_MARK + field.heading) for field in fields}
+    # Spark reads any JSON value into a string column. Marking the payload's strings first tells "true" from true.
+    marked = F.regexp_replace("payload", _JSON_STRING, f'"{_MARK}$1')
+    # Spark also ignores whatever follows the first value. Here trailing text breaks the array or displaces the seal.
+    sealed = F.concat(F.lit('{"parts":['), marked, F.lit(',{"seal":true}]}'))
+    members = ", ".join(f"{key}: string" for key in keys.values())
+    document = F.from_json(sealed, f"parts array<struct<{members}, seal: boolean>>, damage string", _STRICT_JSON)
+    request = "if(damage IS NULL AND get(parts, 1).seal, get(parts, 0), NULL)"
+    parsed = messages.select("*", F.inline(F.array(document))).selectExpr("*", computed_once(request, "request"))
 
     def text(field: Field) -> str:
-        value = f"_request.{quoted(field.heading)}"
-        if not field.is_integer:
-            mistyped = f"if(is_variant_null({value}), NULL, '<' || to_json({value}) || '>')" if show_mistyped else "NULL"
-            value = f"if(schema_of_variant({value}) = 'STRING', string({value}), {mistyped})"
-        return f"{value} AS {quoted(field.name)}"
+        value = f"request.{keys[field.name]}"
+        other = value if field.is_integer else f"'<' || {value} || '>'" if show_mistyped else "NULL"
+        return f"if(startswith({value}, '{_MARK}'), substr({value}, 2), {other}) AS {quoted(field.name)}"
 
-    return parsed.selectExpr(*map(quoted, messages.columns), "_request IS NOT NULL AS readable", *map(text, fields))
+    return parsed.selectExpr(*map(quoted, messages.columns), "request IS NOT NULL AS readable", *map(text, fields))
 
 
 def parse_requests(messages: DataFrame, form: Form) -> DataFrame:
