@@ -63,6 +63,13 @@ def row_slices(row_count: int, rows_each: int) -> list[slice]:
     return [slice(start, start + rows_each) for start in range(0, row_count, rows_each)]
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest type that holds all of them exactly."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        copies = (values.astype(dtype) for dtype in (np.int16, np.float32))
+        return next((copy for copy in copies if np.array_equal(copy, values)), values)
+
+
 def with_intercept(vectors: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The vectors, each followed by a 1."""
     design = np.ones((len(vectors), vectors.shape[1] + 1), dtype)

@@ -8,6 +8,7 @@ from tallyfold.functions.sql import literal
 # A bare cast would also take "NaN", "1d", "0x1p3" and values padded with tabs.
 NUMBER_TEXT = r"\A *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+)) *+\z"
 INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
+PLAIN_DIGITS = r"\A[0-9]{1,9}\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from tallyfold.functions.arrays import to_matrix
+from tallyfold.functions.arrays import narrowed, to_matrix
 from tallyfold.operators import bounded
 from tallyfold.session import shared_folder, task_slots
 
@@ -46,7 +46,7 @@ class Blocks:
     """A cached, distributed collection of blocks. Lost partitions are rebuilt from their lineage."""
 
     def __init__(self, rdd: RDD, row_count: int):
-        self._rdd, self._row_count = rdd.persist(StorageLevel.MEMORY_AND_DISK), row_count
+        self._rdd, self._row_count = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER), row_count
         self.partition_count = rdd.getNumPartitions()
         self.partition_rows = math.ceil(row_count / self.partition_count)
 
@@ -60,7 +60,8 @@ class Blocks:
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             for batch in batches:
                 fields = [batch[name].to_numpy() for name in ("row_id", "label", "fold")]
-                yield pa.record_batch({"block": [pickle.dumps([*fields, to_matrix(batch["features"])])]})
+                values = narrowed(to_matrix(batch["features"]))
+                yield pa.record_batch({"block": [pickle.dumps([*fields, values])]})
 
         ordered = rows.repartition(partition_count, "row_id").sortWithinPartitions("row_id")
         packed = ordered.mapInArrow(pack, "block binary")

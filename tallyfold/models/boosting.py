@@ -271,5 +271,5 @@ def _boost_on_copy(block: Block, run: _Run) -> list[Trees]:
     for round_no in run.round_nos:
         current = rows.in_round(round_no, run.settings.row_share)
         grown.append(run.grow(round_no, current.histograms))
-        rows = rows._replace(margins=rows.margins + grown[-1].value.take(current.nodes(grown[-1])))
+        rows = rows._replace(margins=rows.margins + grown[-1].value[current.nodes(grown[-1])])
     return grown

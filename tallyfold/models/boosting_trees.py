@@ -57,12 +57,12 @@ class Trees(NamedTuple):
     def descend(self, nodes: np.ndarray, bins: np.ndarray, steps: int) -> np.ndarray:
         flat, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
         for _ in range(steps):
-            nodes = self.left.take(nodes) + (flat.take(self.feature.take(nodes) + row_starts) >= self.cut.take(nodes))
+            nodes = self.left[nodes] + (flat[self.feature[nodes] + row_starts] >= self.cut[nodes])
         return nodes
 
     def outputs(self, bins: np.ndarray, class_count: int) -> np.ndarray:
         """What the round adds to the margins, which have one row per class."""
-        return self.value.take(self.descend(np.arange(class_count)[:, None], bins, self.depth[-1]))
+        return self.value[self.descend(np.arange(class_count)[:, None], bins, self.depth[-1])]
 
 
 class RoundRows:
@@ -76,13 +76,14 @@ class RoundRows:
         self._weights.imag = np.rint(2 * _GRID * chances * (1 - chances)) * sampled
         chances[labels, np.arange(len(labels))] -= 1
         self._weights.real = np.rint(_GRID * chances) * sampled
-        self._counts = self._weights != 0
+        self._contributes = self._weights != 0
         self._bins, self._touched = bins, touched
         self._nodes, self._depth = np.arange(len(margins))[:, None], 0
 
     def nodes(self, trees: Trees) -> np.ndarray:
         """Each row's leaf in each tree, continuing from the previous call."""
-        self._nodes, self._depth = trees.descend(self._nodes, self._bins, trees.depth[-1] - self._depth), trees.depth[-1]
+        self._nodes = trees.descend(self._nodes, self._bins, trees.depth[-1] - self._depth)
+        self._depth = trees.depth[-1]
         return self._nodes
 
     def histograms(self, trees: Trees, wanted: np.ndarray, cell_count: int) -> np.ndarray:
@@ -92,12 +93,15 @@ class RoundRows:
             return self._root_histograms(width)[:, :-1]
         offsets = np.full(len(trees.left), -1)
         offsets[wanted] = np.arange(len(wanted)) * width
-        row_offsets = offsets.take(self.nodes(trees))
-        entries = np.flatnonzero((row_offsets >= 0) & self._counts)
-        sums = np.zeros(len(wanted) * width, complex)
-        for part in map(entries.__getitem__, row_slices(len(entries), 1_024)):
-            columns = self._touched.take(part % len(self._bins), axis=0) + row_offsets.take(part)[:, None]
-            np.add.at(sums, columns.ravel(), self._weights.take(part).repeat(columns.shape[1]))
+        row_offsets = offsets[self.nodes(trees)]
+        entries = np.flatnonzero((row_offsets >= 0) & self._contributes)
+        rows = entries - entries // len(self._bins) * len(self._bins)
+        row_offsets, weights = row_offsets.ravel()[entries], self._weights.ravel()[entries]
+        sums, per_row = np.zeros(len(wanted) * width, complex), self._touched.shape[1]
+        for part in row_slices(len(entries), 512):
+            columns = row_offsets[part].repeat(per_row)
+            columns += self._touched.take(rows[part], axis=0).ravel()
+            np.add.at(sums, columns, weights[part].repeat(per_row))
         return sums.reshape(len(wanted), width)[:, :-1]
 
     def _root_histograms(self, width: int) -> np.ndarray:
@@ -170,5 +174,8 @@ def grow_round(
 
 def _quality(sums: np.ndarray) -> np.ndarray:
     """How much a leaf with these sums lowers the loss; hugely negative if it is too light to be a leaf."""
-    quality = sums.real**2 / (sums.imag + LEAF_PENALTY * _GRID)
-    return quality - 1e30 * (sums.imag < MIN_CHILD_WEIGHT * _GRID)
+    weight = sums.imag + LEAF_PENALTY * _GRID
+    quality = np.square(sums.real)
+    quality /= weight
+    np.putmask(quality, weight < (MIN_CHILD_WEIGHT + LEAF_PENALTY) * _GRID, -1e30)
+    return quality

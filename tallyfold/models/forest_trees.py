@@ -84,12 +84,12 @@ def descend(nodes: np.ndarray, starts: np.ndarray, rows: np.ndarray, bins: np.nd
     """The leaf that each row reaches from its start."""
     left, feature, cut = (np.ascontiguousarray(nodes[name]) for name in ("left", "feature", "cut"))
     ends, flat = starts.copy(), bins.ravel()
-    moving = np.flatnonzero(left.take(ends))
+    moving = np.flatnonzero(left[ends])
     while len(moving):
-        at = ends.take(moving)
-        at = left.take(at) + (flat.take(rows.take(moving) * bins.shape[1] + feature.take(at)) >= cut.take(at))
+        at = ends[moving]
+        at = left[at] + (flat[rows[moving] * bins.shape[1] + feature[at]] >= cut[at])
         ends[moving] = at
-        moving = moving[left.take(at) > 0]
+        moving = moving[left[at] > 0]
     return ends
 
 
@@ -105,12 +105,12 @@ def tabulate(
     """Counts for the occupied cells, in order. A cell is an open node's place, one of its feature slots and a bin."""
     slot_count = features.shape[1]
     cells = (places[:, None] * slot_count + np.arange(slot_count)) * MAX_BINS
-    cells += bins.ravel().take(entries.row[:, None] * bins.shape[1] + features.take(places, axis=0))
+    cells += bins.ravel()[entries.row[:, None] * bins.shape[1] + features.take(places, axis=0)]
     rows = np.bincount(cells.ravel())
-    occupied = np.flatnonzero(rows)
+    occupied = np.flatnonzero(rows > 0)
     row_counts, width = rows[occupied], class_count + 1
     rows[occupied] = np.arange(len(occupied)) * width
-    targets = rows.take(cells) + labels.take(entries.row)[:, None]
+    targets = rows[cells] + labels[entries.row, None]
     counts = np.bincount(targets.ravel(), entries.draws.repeat(slot_count), len(occupied) * width).reshape(-1, width)
     counts[:, -1] = row_counts
     return occupied, counts.astype(float, copy=False)
@@ -202,8 +202,8 @@ def finish(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, bins: np.ndar
     def find_splits(nodes: np.ndarray, places: np.ndarray, features: np.ndarray) -> Splits:
         nonlocal entries
         entries = entries.at_leaves(nodes, bins)
-        entries = entries.where(places.take(entries.node) >= 0)
-        table = tabulate(entries, places.take(entries.node), features, labels, bins, len(rules.class_weights))
+        entries = entries.where(places[entries.node] >= 0)
+        table = tabulate(entries, places[entries.node], features, labels, bins, len(rules.class_weights))
         return best_splits(*table, rules)
 
     return grow(nodes, np.flatnonzero(nodes["owned"] & can_split(nodes, rules)), find_splits, rules)
@@ -229,7 +229,7 @@ def votes(
             ends = higher
         ends[~nodes["owned"]] = -1
         for tree, reached in zip(nodes["tree"][roots], leaves):
-            cast = shares.take(ends.take(reached), axis=0)
+            cast = shares.take(ends[reached], axis=0)
             for total, (tree_count, *limits) in zip(sums, readings):
                 if tree < tree_count and limits == [max_depth, min_split]:
                     total += cast

@@ -17,7 +17,9 @@ import numpy as np
 
 logger = logging.getLogger(__name__)
 
-HISTORY_LENGTH = 8
+# A longer history saves passes, so it is as long as this many coefficients allow, within limits.
+HISTORY_CELLS = 300_000
+HISTORY_LIMITS = (8, 60)
 SUFFICIENT_DECREASE = 1e-4
 SHORTEST_STRIDE = 1e-8
 
@@ -61,6 +63,7 @@ def minimise(
     value, gradient, curvature = objective(point)
     stride = np.ones(len(point), precision.dtype)
     history: list[tuple[np.ndarray, np.ndarray]] = []
+    history_length = np.clip(HISTORY_CELLS // max(point.size, 1), *HISTORY_LIMITS)
     for _ in range(precision.max_passes):
         slope = _steepest(point, gradient, l1)
         direction = _direction(slope, curvature, history)
@@ -77,7 +80,7 @@ def minimise(
             trial[(l1 > 0) & (trial * np.where(point == 0, -slope, point) <= 0)] = 0
         reached, step = objective(trial), trial - point
         # On a convex loss even a rejected step measures the curvature correctly.
-        history = [*history[1 - HISTORY_LENGTH :], (step, (reached.gradient - gradient) * (step != 0))]
+        history = [*history[1 - history_length :], (step, (reached.gradient - gradient) * (step != 0))]
         better = value - reached.value > SUFFICIENT_DECREASE * np.abs(_dot(slope, step))
         for kept, new in zip((point, value, gradient, curvature), (trial, *reached)):
             kept[better] = new[better]

@@ -18,6 +18,8 @@ from tallyfold.operators.profiling import cells, column_name
 
 # Every category becomes a dense column, so a larger dictionary means that free text was taken for a category.
 MAX_CATEGORIES = 100_000
+# One comparison per indicator is fastest, but the generated code grows with their number.
+_UNROLLED_CATEGORIES = 150
 
 
 class Feature(NamedTuple):
@@ -76,18 +78,19 @@ class Encoder:
         """Add ``features``, an array of doubles. Columns are found by name, and a lacking one is an error."""
         require_columns(rows.schema, self.columns)
         numbers = [as_number(rows.schema, column) for column in self.numerics]
-        if not self.categories:
-            return rows.withColumn("features", F.expr(array_of(numbers, "double")))
-        segments = (self._segment(column) for column in self.categories)
-        return rows.withColumn("features", F.expr(f"concat({array_of(numbers, 'double')}, {', '.join(segments)})"))
+        if self._is_narrow:
+            vector = array_of([*numbers, *(f"double({match})" for match in self._matches())], "double")
+        else:
+            segments = (self._marks(column, "array_repeat", "0d", "1d") for column in self.categories)
+            vector = f"concat({array_of(numbers, 'double')}, {', '.join(segments)})"
+        return rows.withColumn("features", F.expr(vector))
 
     def indicator_text(self, off: str = "0", on: str = "1") -> str:
         """SQL for a row's indicators as one string, with one mark per category."""
-        parts = ["''"]
-        for column, values in self.categories.items():
-            place, blank = self._place(column), literal(off)
-            marked = f"concat(repeat({blank}, {place}), {literal(on)}, repeat({blank}, {len(values) - 1} - {place}))"
-            parts.append(f"coalesce({marked}, repeat({blank}, {len(values)}))")
+        if self._is_narrow:
+            parts = [f"if({match}, {literal(on)}, {literal(off)})" for match in self._matches()]
+        else:
+            parts = [self._marks(column, "repeat", literal(off), literal(on)) for column in self.categories]
         return f"concat({', '.join(parts)})"
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -112,10 +115,23 @@ class Encoder:
             return f"if({text} IS NULL, {len(values) - 1}, {place_in(values[:-1], text)})"
         return place_in(values, text)
 
-    def _segment(self, column: str) -> str:
-        """SQL for the indicators of one column."""
-        values, text = self.categories[column], f"string({quoted(column)})"
-        return f"transform({array_of(f'string({literal(value)})' for value in values)}, v -> double(v <=> {text}))"
+    @property
+    def _is_narrow(self) -> bool:
+        return sum(map(len, self.categories.values())) <= _UNROLLED_CATEGORIES
+
+    def _matches(self) -> list[str]:
+        """One SQL condition per indicator."""
+        return [
+            f"string({quoted(column)}) <=> {literal(value)}"
+            for column, values in self.categories.items()
+            for value in values
+        ]
+
+    def _marks(self, column: str, repeat: str, off: str, on: str) -> str:
+        """SQL for the indicators of one column, as three runs made by the SQL function ``repeat``."""
+        place, width = self._place(column), len(self.categories[column])
+        runs = f"{repeat}({off}, {place}), {repeat}({on}, 1), {repeat}({off}, {width - 1} - {place})"
+        return f"coalesce(concat({runs}), {repeat}({off}, {width}))"
 
 
 def as_number(schema: StructType, column: str) -> str:

@@ -105,8 +105,8 @@ class CellIndex:
         self._scaler, self._k = scaler, k
         self._centres = centres = self._place_centres(stored, row_count, min(cell_count, MAX_CELLS))
         # Of rows with equal features only the k lowest ids can be anyone's neighbours. Spark applies this limit
-        # before the shuffle too, so a huge group of copies never gathers in one task.
-        copy_no = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
+        # before the shuffle too, so a huge group of copies never gathers in one task. The hash speeds up the sort.
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"))
         eligible = stored.select("row_id", "label", "features", copy_no.alias("copy_no")).where(f"copy_no <= {k}")
 
         def home(vectors: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ class Scaler(NamedTuple):
     scale: np.ndarray
 
     def apply(self, vectors: np.ndarray) -> np.ndarray:
-        return (vectors - self.mean) / self.scale
+        centred = vectors - self.mean
+        return np.divide(centred, self.scale, out=centred)
 
     def scaled(self, value: str, feature_no: str) -> str:
         """SQL for one standardised cell."""

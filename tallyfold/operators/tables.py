@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -66,6 +66,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return grouped.select(*("_latest.*" if column == "_latest" else quoted(column) for column in grouped.columns))
 
 
+def without_copies(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per id, where rows with equal ids are copies.
+
+    Spark applies the rank limit before the shuffle too, and on wide text rows this beats ``dropDuplicates``.
+    """
+    copy_no = F.row_number().over(Window.partitionBy(quoted(id_column)).orderBy(quoted(id_column)))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that there is one kind of missing value."""
     return rows.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.numbers import to_number
 from tallyfold.operators import profiling, validation
-from tallyfold.operators.tables import latest_per_key
+from tallyfold.operators.tables import latest_per_key, without_copies
 from tallyfold.patients import PATIENTS
 from tallyfold.plans.score import validate_forms
 from tallyfold.queries.inputs import patient_form, table
@@ -18,13 +18,13 @@ _TEXT_COLUMNS = ("full_name", *PATIENTS.features)
 
 def _forms(spark: SparkSession, folder: str, columns: tuple[str, ...] = PATIENTS.features) -> DataFrame:
     """The submissions without the copies of those that were delivered again."""
-    return table(spark, folder, "submissions").select("submission_id", *columns).dropDuplicates(["submission_id"])
+    return without_copies(table(spark, folder, "submissions").select("submission_id", *columns), "submission_id")
 
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """JSON requests as rows with the training table's types."""
-    messages = table(spark, folder, "request_messages").select("message_id", "payload").dropDuplicates(["message_id"])
-    return parse_requests(messages, patient_form(spark, folder)).drop("payload")
+    messages = spread(table(spark, folder, "request_messages").select("message_id", "payload"))
+    return without_copies(parse_requests(messages, patient_form(spark, folder)).drop("payload"), "message_id")
 
 
 def last_row_per_name(spark: SparkSession, folder: str) -> DataFrame:
