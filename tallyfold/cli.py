@@ -48,9 +48,22 @@ def _tie_order(spark: SparkSession, table: str, id_column: str, target: str) ->
     return list(first_seen(spark.read.parquet(table), target, id_column))
 
 
-def prepare_csv(spark: SparkSession, csv_folder: str, output: str, target: str = "Target") -> None:
+def _show_tuning(spark: SparkSession, output: str) -> None:
+    print(files.read_json(spark, f"{output}/best.json"))
+    report = spark.read.parquet(f"{output}/report")
+    report.orderBy(report.row_kind != "class", "row_kind", "class_name").show(report.count(), truncate=False)
+
+
+def import_csv(spark: SparkSession, csv_folder: str, output: str, columns: str | None = None) -> None:
+    """Store a folder of CSV files as a Parquet table with inferred types and the id column line_id."""
+    prepare.import_csv(csv_lines.read_lines(spark, csv_folder), output, columns and columns.split(","))
+
+
+def prepare_csv(
+    spark: SparkSession, csv_folder: str, output: str, target: str = "Target", columns: str | None = None
+) -> None:
     """Turn a folder of labelled CSV files into the prepared, one-hot encoded CSV table."""
-    prepare.prepare_csv(csv_lines.read_lines(spark, csv_folder), output, target)
+    prepare.prepare_csv(csv_lines.read_lines(spark, csv_folder), output, target, columns and columns.split(","))
 
 
 def export_csv(spark: SparkSession, table: str, output: str) -> None:
@@ -81,8 +94,25 @@ def train_model(
 ) -> None:
     """Tune, refit, evaluate and save one family: knn, logistic, forest, svm or boosting."""
     rows, layout = _labelled(spark, table, id_column, target)
-    tuned = train.train_model(rows, layout, family, model, output, _document(spark, grid), metric)
-    print(f"best candidate {search.describe(tuned.classifier.settings)}: macro {metric} {tuned.cv_score:.4f}")
+    train.train_model(rows, layout, family, model, output, _document(spark, grid), metric)
+    _show_tuning(spark, output)
+
+
+def train_prepared(
+    spark: SparkSession,
+    prepared: str,
+    family: str,
+    model: str,
+    output: str,
+    grid: str | None = None,
+    metric: str = "precision",
+) -> None:
+    """Like train-model, starting from the output of prepare-csv."""
+    candidates = train.candidates_of(family, _document(spark, grid))
+    examples = prepare.PreparedCsv.load(spark, prepared).examples()
+    with examples.training(FOLD_COUNT) as training:
+        train.tune(examples, training, candidates, model, output, metric)
+    _show_tuning(spark, output)
 
 
 def search_grid(
@@ -235,11 +265,13 @@ def stream_scaling(spark: SparkSession, source: str, output: str, progress: str,
 
 
 JOBS = (
+    import_csv,
     prepare_csv,
     export_csv,
     check_numeric,
     validate_forms,
     train_model,
+    train_prepared,
     search_grid,
     boost,
     fit_ensemble,
@@ -260,7 +292,7 @@ JOBS = (
 )
 
 OPTION_HELP = {
-    "columns": "comma-separated column names",
+    "columns": "comma-separated column names; for CSV files they replace those in the header",
     "csv_folder": "folder of CSV files with headers",
     "family": "knn, logistic, forest, svm or boosting",
     "forms": "Parquet table of submitted forms",
@@ -273,6 +305,7 @@ OPTION_HELP = {
     "model": "folder of the saved model or ensemble",
     "outcomes": "folder in which Parquet files of confirmed diagnoses arrive",
     "output": "folder for the job's results",
+    "prepared": "output folder of prepare-csv",
     "progress": "folder in which the stream keeps its position and state",
     "referrals": "Parquet table of a partner's records",
     "rules": "Parquet table of the form's rules",

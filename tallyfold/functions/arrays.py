@@ -47,12 +47,16 @@ def from_binary(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(content, dtype).reshape(len(fixed), -1)
 
 
-def map_vectors(function: Callable[..., np.ndarray | pa.Array | dict], result_type: str, *columns: str) -> Column:
-    """Apply ``function`` batch by batch. The first column arrives as a matrix, any others as vectors."""
+def map_vectors(function: Callable, result_type: str, *columns: str, rows_at_once: int = 10_000) -> Column:
+    """A column computed by ``function`` on many rows at a time, which returns anything :func:`to_arrow` takes.
+
+    The first of ``columns`` arrives as a matrix, and any others as vectors.
+    """
 
     def on_batch(*batch: pa.Array) -> pa.Array:
-        scalars = [column.to_numpy(zero_copy_only=False) for column in batch[1:]]
-        return to_arrow(function(to_matrix(batch[0]), *scalars))
+        inputs = [to_matrix(batch[0]), *(column.to_numpy(zero_copy_only=False) for column in batch[1:])]
+        parts = row_slices(len(batch[0]), rows_at_once)
+        return pa.concat_arrays([to_arrow(function(*(values[part] for values in inputs))) for part in parts])
 
     return F.arrow_udf(on_batch, result_type)(*columns)
 

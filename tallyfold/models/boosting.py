@@ -7,7 +7,7 @@ classes, so a round costs ``max_depth`` passes however many classes there are.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import product
@@ -23,7 +23,7 @@ from tallyfold.functions.hashing import mix, uniform
 from tallyfold.functions.probabilities import ABSENT_MARGIN, ANSWER_TYPE, likeliest, softmax
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.models.blocks import Block, Blocks
-from tallyfold.models.boosting_trees import Cells, RoundRows, Trees, grow_round
+from tallyfold.models.boosting_trees import Cells, Histograms, RoundRows, Trees, grow_round
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators.tables import fingerprint
@@ -48,7 +48,7 @@ CHECKPOINT_EVERY = 10
 
 @dataclass(frozen=True)
 class Settings:
-    """Each round adds one tree per class, which sees ``row_share`` of the rows and ``feature_share`` of the features."""
+    """Each round adds one tree per class, which sees the given shares of the rows and of the features."""
 
     round_count: int = 100
     max_depth: int = 3
@@ -110,7 +110,7 @@ class _Run(NamedTuple):
         touched = Cells.of(self.model.edges).touched_by(bins)
         return _Rows(mix(block.ids, self.seed), block.labels, bins, touched, self.model.margins(block.values))
 
-    def grow(self, round_no: int, histograms: Callable[[Trees, np.ndarray, int], np.ndarray]) -> Trees:
+    def grow(self, round_no: int, histograms: Histograms) -> Trees:
         width, settings = len(self.model.edges), self.settings
         draws = mix(mix(_tree_numbers(round_no, len(self.model.base)), self.seed), np.arange(width))
         allowed = draws.argsort(axis=1).argsort(axis=1) < max(int(settings.feature_share * width), 1)

@@ -41,6 +41,15 @@ class Cells(NamedTuple):
         width = np.count_nonzero(bins, axis=1).max(initial=0) + 1
         return np.sort(columns, axis=1)[:, :width].astype(np.min_scalar_type(count + 1))
 
+    def at_or_above(self, histograms: np.ndarray) -> np.ndarray:
+        """Each cell's sum plus those of the higher bins of its feature."""
+        running = histograms.cumsum(axis=1)
+        return running.take(self.last_of_feature, axis=1) - running[:, :-1] + histograms[:, :-1]
+
+    def narrower_side(self, cuts: np.ndarray) -> np.ndarray:
+        """0 for the left or 1 for the right side of each cut. Bins are quantiles, so fewer bins mean fewer rows."""
+        return (self.last_of_feature[cuts] - cuts < self.bin[cuts]).astype(int)
+
 
 class Trees(NamedTuple):
     """The trees of one round as flat node arrays; node k is the root for class k.
@@ -54,6 +63,17 @@ class Trees(NamedTuple):
     value: np.ndarray
     depth: np.ndarray
 
+    @classmethod
+    def leaves(cls, nodes: np.ndarray, values: np.ndarray, depth: int) -> Trees:
+        no_cuts = np.full(len(nodes), _NO_CUT, np.uint8)
+        return cls(np.zeros_like(nodes), no_cuts, nodes, values, np.full_like(nodes, depth))
+
+    def split(self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray, children: Trees) -> Trees:
+        """These trees with two of ``children``, in order, under each of ``parents``."""
+        grown = Trees(*map(np.concatenate, zip(self, children)))
+        grown.feature[parents], grown.cut[parents], grown.left[parents] = features, cuts, children.left[::2]
+        return grown
+
     def descend(self, nodes: np.ndarray, bins: np.ndarray, steps: int) -> np.ndarray:
         flat, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
         for _ in range(steps):
@@ -65,6 +85,10 @@ class Trees(NamedTuple):
         return self.value[self.descend(np.arange(class_count)[:, None], bins, self.depth[-1])]
 
 
+# Given the trees so far, some of their leaves and the number of cells: those leaves' histograms over all rows.
+Histograms = Callable[[Trees, np.ndarray, int], np.ndarray]
+
+
 class RoundRows:
     """A task's rows during one round. ``sampled`` marks, per class, the rows that its tree sees."""
 
@@ -119,59 +143,69 @@ class RoundRows:
         return sums[: len(sums) // 2] + 1j * sums[len(sums) // 2 :]
 
 
+class _Level(NamedTuple):
+    """The leaves that may still split, with one row each.
+
+    ``above`` holds, per cell, the sum over the leaf's rows at or above that bin, and ``usable`` marks the cells of
+    the features that the leaf's tree may use.
+    """
+
+    nodes: np.ndarray
+    totals: np.ndarray
+    above: np.ndarray
+    usable: np.ndarray
+
+    def take(self, rows: np.ndarray) -> _Level:
+        return _Level(*(field[rows] for field in self))
+
+    def best_cuts(self) -> tuple[_Level, np.ndarray]:
+        """The leaves that gain from a split, and the cell at which each gains most."""
+        qualities = (_quality(self.above) + _quality(self.totals[:, None] - self.above)) * self.usable
+        gains = qualities.max(axis=1) - np.maximum(_quality(self.totals), 0) > _MIN_GAIN * _GRID
+        return self.take(gains), qualities.argmax(axis=1)[gains]
+
+
 def grow_round(
-    histograms: Callable[[Trees, np.ndarray, int], np.ndarray],
-    cells: Cells,
-    allowed: np.ndarray,
-    max_depth: int,
-    learning_rate: float,
+    histograms: Histograms, cells: Cells, allowed: np.ndarray, max_depth: int, learning_rate: float
 ) -> Trees:
     """Grow every class's tree level by level, with second-order gains (Chen and Guestrin, 2016).
 
     ``histograms`` is called once per level, for one child of each split; its sibling follows by subtraction.
     ``allowed`` marks the features that each class's tree may use.
     """
-
-    def measure(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node and cell, the sum over the rows at or above the cell's bin; and per node the sum over all."""
-        sums = histograms(trees, wanted, len(cells.bin))
-        running = sums.cumsum(axis=1)
-        return running.take(cells.last_of_feature, axis=1) - running[:, :-1] + sums[:, :-1], sums[:, -1]
-
-    def leaves(nodes: np.ndarray, totals: np.ndarray, depth: int) -> Trees:
-        values = -learning_rate * totals.real / (totals.imag + LEAF_PENALTY * _GRID)
-        return Trees(0 * nodes, np.full(len(nodes), _NO_CUT, np.uint8), nodes.copy(), values, np.full(len(nodes), depth))
-
-    level, usable = np.arange(len(allowed)), allowed[:, cells.feature]
-    trees = leaves(level, np.zeros(len(level), complex), 0)
-    above, totals = measure(level)
-    trees = leaves(level, totals, 0)
-    for depth in range(1, max_depth + 1 if len(cells.bin) else 0):
-        gains = (_quality(above) + _quality(totals[:, None] - above)) * usable
-        best = gains.argmax(axis=1)
-        split = np.flatnonzero(gains[np.arange(len(best)), best] > np.maximum(_quality(totals), 0) + _MIN_GAIN * _GRID)
-        if not len(split):
-            break
-        best, parents, lefts = best[split], level[split], len(trees.left) + 2 * np.arange(len(split))
-        trees.feature[parents], trees.cut[parents], trees.left[parents] = cells.feature[best], cells.bin[best], lefts
-        children = np.c_[lefts, lefts + 1]
-        child_totals = np.c_[totals[split] - above[split, best], above[split, best]]
-        trees = Trees(*map(np.concatenate, zip(trees, leaves(children.ravel(), child_totals.ravel(), depth))))
-
-        divisible = child_totals.imag >= 2 * MIN_CHILD_WEIGHT * _GRID
-        going = np.flatnonzero(divisible.any(axis=1))
-        if depth == max_depth or not len(going):
+    roots, cell_count = np.arange(len(allowed)), len(cells.bin)
+    sums = histograms(Trees.leaves(roots, np.zeros(len(roots)), 0), roots, cell_count)
+    level = _Level(roots, sums[:, -1], cells.at_or_above(sums), allowed[:, cells.feature])
+    trees = Trees.leaves(roots, learning_rate * _newton_step(level.totals), 0)
+    if not cell_count:
+        return trees
+
+    for depth in range(1, max_depth + 1):
+        parents, cuts = level.best_cuts()
+        places = np.arange(len(cuts))
+        children = len(trees.left) + np.arange(2 * len(cuts)).reshape(-1, 2)
+        right_totals = parents.above[places, cuts]
+        totals = np.column_stack([parents.totals - right_totals, right_totals])
+        leaves = Trees.leaves(children.ravel(), learning_rate * _newton_step(totals.ravel()), depth)
+        trees = trees.split(parents.nodes, cells.feature[cuts], cells.bin[cuts], leaves)
+
+        divisible = totals.imag >= 2 * MIN_CHILD_WEIGHT * _GRID
+        places = places[divisible.any(axis=1)]
+        if depth == max_depth or not len(places):
             break
-        # Bins are quantiles, so the side with fewer bins usually has fewer rows to add up.
-        side = (cells.last_of_feature[best] - best < cells.bin[best])[going].astype(int)
-        measured, _ = measure(children[going, side])
-        picked = np.r_[going, going], np.r_[side, 1 - side]
-        kept = divisible[picked]
-        above = np.vstack([measured, above[split[going]] - measured])[kept]
-        level, totals, usable = children[picked][kept], child_totals[picked][kept], usable[split[picked[0][kept]]]
+        measured_side = cells.narrower_side(cuts[places])
+        measured = cells.at_or_above(histograms(trees, children[places, measured_side], cell_count))
+        place, side = np.tile(places, 2), np.concatenate([measured_side, 1 - measured_side])
+        above = np.vstack([measured, parents.above[places] - measured])
+        level = _Level(children[place, side], totals[place, side], above, parents.usable[place])
+        level = level.take(divisible[place, side])
     return trees
 
 
+def _newton_step(sums: np.ndarray) -> np.ndarray:
+    return -sums.real / (sums.imag + LEAF_PENALTY * _GRID)
+
+
 def _quality(sums: np.ndarray) -> np.ndarray:
     """How much a leaf with these sums lowers the loss; hugely negative if it is too light to be a leaf."""
     weight = sums.imag + LEAF_PENALTY * _GRID

@@ -1,21 +1,16 @@
 """A class-balanced random forest whose trees live in a table.
 
 Spark ML's forest stops at depth 30, has no minimum split size and must fit in one process, while trees of unlimited
-depth grow with the data. This one is grown in two phases (after PLANET; Panda, Herbach, Basu and Bayardo, 2009):
-
-1. The *crown*: nodes with too many rows for one task are split from histograms that Spark aggregates.
-2. The *groves*: the crown's leaves are packed into groups of bounded size, rows are shuffled to their groups, and
-   each task finishes its subtrees.
-
-A small forest is broadcast for scoring. For a large one, rows are shuffled to the groves that they reach.
+depth grow with the data. Here a small forest is broadcast for scoring, and for a large one rows are shuffled to the
+subtrees that they reach. See :mod:`forest_growth` for how it is grown.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from itertools import product
 
 import numpy as np
@@ -24,12 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import from_binary, map_vectors, to_arrow, to_binary, to_lists, to_matrix
+from tallyfold.functions.arrays import from_binary, map_vectors, to_arrow, to_binary
 from tallyfold.functions.probabilities import ANSWER_TYPE, likeliest
 from tallyfold.functions.sql import value_at
 from tallyfold.models import forest_trees as trees
-from tallyfold.models.binning import MAX_BINS, fit_edges, to_bins
-from tallyfold.models.forest_trees import Entries, Rules, Splits
+from tallyfold.models.binning import fit_edges, to_bins
+from tallyfold.models.forest_growth import GROVES_SCHEMA, Crown, grow_forest
+from tallyfold.models.forest_trees import Reading, Rules
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators import bounded
@@ -39,13 +35,8 @@ from tallyfold.sources import files
 
 GRID = {"max_depth": [None, 10, 20], "min_leaf": [1, 2], "min_split": [2, 5], "tree_count": [50, 100, 200]}
 
-# Nodes with more rows than this are split in the crown, and a grove gets at most twice as many.
-GROVE_ROWS = 131_072
-MAX_CROWN_NODES = 5_000_000
-# When a large forest scores rows, they are dealt into lanes of about this size.
-LANE_ROWS = 8_192
-_TREES_AT_ONCE = 16
-_GROVES_SCHEMA = "grove int, nodes binary"
+# When rows are shuffled to a large forest, a task handles about this many at a time.
+LANE_ROWS = 32_768
 
 
 @dataclass(frozen=True)
@@ -69,97 +60,99 @@ class Settings:
 
 @dataclass
 class Model:
-    """``grove_of`` maps each leaf of the ``crown`` to the row of ``groves`` that continues it."""
-
     settings: Settings
-    edges: np.ndarray
     class_weights: np.ndarray
-    crown: np.ndarray
-    grove_of: np.ndarray
+    crown: Crown
     groves: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        def answer(votes: np.ndarray) -> dict[str, np.ndarray]:
-            return likeliest(votes[0].T / np.maximum(votes[0].sum(axis=1), 1))
+        def decide(votes: np.ndarray) -> dict[str, np.ndarray]:
+            by_class = votes[:, 0].T
+            return likeliest(by_class / np.maximum(by_class.sum(axis=0), 1))
 
-        return self.consult(rows, [self.settings], answer, f"struct<{ANSWER_TYPE}>")
+        return self.consult(rows, [self.settings], decide, f"struct<{ANSWER_TYPE}>")
 
     def consult(self, rows: DataFrame, variants: Sequence[Settings], decide: Callable, answer_type: str) -> DataFrame:
-        """Add ``answer``: what ``decide`` makes of the votes (variant x row x class) of smaller forests in this one."""
-        readings = [(variant.tree_count, variant.depth_limit, variant.min_split) for variant in variants]
-        edges, weights, shared = self.edges, self.class_weights, self._shared_groves
-        layout = trees.node_type(len(weights), stored=True)
+        """Add ``answer``: what ``decide`` makes of the votes (row x variant x class) of smaller forests in this one."""
+        readings = [Reading(variant.tree_count, variant.depth_limit, variant.min_split) for variant in variants]
+        edges, weights, whole_trees = self.crown.edges, self.class_weights, self._whole_trees
+        if whole_trees is None:
+            return self._consult_by_shuffle(checkpoint(rows), readings, decide, answer_type)
 
-        def votes(grove: bytes, bins: np.ndarray) -> np.ndarray:
-            return trees.votes(np.frombuffer(grove, layout), bins, weights, readings)
+        def answer(vectors: np.ndarray) -> np.ndarray | dict:
+            return decide(trees.votes(whole_trees.value, to_bins(vectors, edges), weights, readings))
 
-        if shared is None:
-            return self._consult_by_shuffle(rows, votes, decide, answer_type)
+        return rows.withColumn("answer", map_vectors(answer, answer_type, "features"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.store(self.groves, f"{folder}/groves")
+        files.write_arrays(spark, f"{folder}/arrays.npz", class_weights=self.class_weights, **self.crown._asdict())
 
-        def answer(vectors: np.ndarray):
-            bins = to_bins(vectors, edges)
-            return decide(sum(votes(grove, bins) for grove in shared.value))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, settings: Settings) -> Model:
+        arrays = files.read_arrays(spark, f"{folder}/arrays.npz")
+        groves = spark.read.schema(GROVES_SCHEMA).parquet(f"{folder}/groves")
+        return cls(settings, arrays.pop("class_weights"), Crown(**arrays), groves)
 
-        return rows.withColumn("answer", map_vectors(answer, answer_type, "features"))
+    @property
+    def _node_type(self) -> np.dtype:
+        return trees.node_type(len(self.class_weights), stored=True)
 
     @cached_property
-    def _shared_groves(self) -> Broadcast | None:
+    def _whole_trees(self) -> Broadcast | None:
+        """The forest in one piece on every executor, if it passes the size check."""
         (size,) = self.groves.agg(F.sum(F.length("nodes"))).first()
         if size > bounded.BROADCAST_BYTES:
             return None
-        return self.groves.sparkSession.sparkContext.broadcast(self.groves.toArrow()["nodes"].to_pylist())
+        contents = self.groves.toArrow().sort_by("grove")["nodes"].to_pylist()
+        groves = [np.frombuffer(content, self._node_type) for content in contents]
+        whole_trees = trees.graft(self.crown.nodes, self.crown.grove_of, groves)
+        return self.groves.sparkSession.sparkContext.broadcast(whole_trees)
+
+    def _consult_by_shuffle(
+        self, rows: DataFrame, readings: Sequence[Reading], decide: Callable, answer_type: str
+    ) -> DataFrame:
+        """Rows visit the groves that they reach, and each row's partial votes are then added up.
 
-    def _consult_by_shuffle(self, rows: DataFrame, votes: Callable, decide: Callable, answer_type: str) -> DataFrame:
-        """Each lane of rows meets the groves that it reaches, and then adds up its rows' partial votes."""
-        rows, class_count = checkpoint(rows), len(self.class_weights)
-        lane_count = max(math.ceil(rows.count() / LANE_ROWS), 1)
-        lane = F.pmod(F.xxhash64("row_id"), F.lit(lane_count)).cast("int")
-        visits = _visits(rows.select("row_id", "features"), self.edges, self.crown, self.grove_of).withColumn("lane", lane)
-        groves = self.groves.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lane_count - 1))))
+        A grove with many visitors is copied into as many lanes as it takes to share them out.
+        """
+        weights, node_type = self.class_weights, self._node_type
 
         def vote(visitors: pa.Table, grove: pa.Table) -> pa.Table:
             if not visitors.num_rows:
                 return pa.table({})
-            cast = votes(grove["nodes"][0].as_py(), from_binary(visitors["bins"], np.uint8))
-            return visitors.select(["row_id", "lane"]).append_column("votes", to_binary(cast.swapaxes(0, 1)))
+            nodes = np.frombuffer(grove["nodes"][0].as_py(), node_type)
+            votes = trees.votes(nodes, from_binary(visitors["bins"], np.uint8), weights, readings)
+            return pa.table({"row_id": visitors["row_id"], "votes": to_binary(votes)})
 
-        def count(partials: pa.Table) -> pa.Table:
+        def add_up(partials: pa.Table) -> pa.Table:
             partials = partials.sort_by("row_id")
             ids, starts = np.unique(partials["row_id"].to_numpy(), return_index=True)
             totals = np.add.reduceat(from_binary(partials["votes"], np.float64), starts)
-            answers = decide(totals.reshape(len(ids), -1, class_count).swapaxes(0, 1))
-            return pa.table({"row_id": ids, "answer": to_arrow(answers)})
-
-        keys = ("grove", "lane")
-        partials = visits.groupBy(*keys).cogroup(groves.groupBy(*keys))
-        partials = partials.applyInArrow(vote, "row_id bigint, lane int, votes binary")
-        # A row has up to one partial vote per tree, so the lanes are divided again before they are added up.
-        strand = F.pmod(F.hash("row_id"), F.lit(32))
-        answers = partials.groupBy("lane", strand).applyInArrow(count, f"row_id bigint, answer {answer_type}")
+            return pa.table({"row_id": ids, "answer": to_arrow(decide(totals.reshape(len(ids), len(readings), -1)))})
+
+        visits = checkpoint(self.crown.visits(rows.select("row_id", "features")))
+        lane_counts = visits.groupBy("grove").agg(F.ceil(F.count("*") / LANE_ROWS).alias("lane_count"))
+        lane_counts = bounded.broadcast_if_small(lane_counts)
+        visitors = visits.join(lane_counts, "grove").withColumn("lane", F.expr("pmod(xxhash64(row_id), lane_count)"))
+        copies = self.groves.join(lane_counts, "grove").selectExpr("*", "explode(sequence(0L, lane_count - 1)) AS lane")
+        visitors, copies = (side.drop("lane_count").groupBy("grove", "lane") for side in (visitors, copies))
+        group_count = max(math.ceil(visits.count() / LANE_ROWS), task_slots(rows.sparkSession))
+        answers = (
+            visitors.cogroup(copies)
+            .applyInArrow(vote, "row_id bigint, votes binary")
+            .groupBy(F.expr(f"pmod(xxhash64(row_id), {group_count})"))
+            .applyInArrow(add_up, f"row_id bigint, answer {answer_type}")
+        )
         return rows.join(answers, "row_id")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        files.store(self.groves, f"{folder}/groves")
-        arrays = {name: getattr(self, name) for name in ("edges", "class_weights", "crown", "grove_of")}
-        files.write_arrays(spark, f"{folder}/arrays.npz", **arrays)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, settings: Settings) -> Model:
-        groves = spark.read.schema(_GROVES_SCHEMA).parquet(f"{folder}/groves")
-        return cls(settings, groves=groves, **files.read_arrays(spark, f"{folder}/arrays.npz"))
-
 
 def fit(training: TrainingSet, settings: Settings, held_out: int | None = None) -> Model:
     part, edges = training.part(held_out), fit_edges(training, held_out)
     weights = part.class_weights(settings.balanced)
     rules = Rules(weights, training.width, settings.depth_limit, settings.min_split, settings.min_leaf, training.seed)
     rows = training.without(held_out).select("row_id", "label", "features")
-    crown = trees.plant(settings.tree_count, rules)
-    if part.row_count > GROVE_ROWS:
-        find_splits = partial(_split_across_tasks, rows, edges, rules)
-        crown = trees.grow(crown, trees.roots_of(crown), find_splits, rules, above_rows=GROVE_ROWS)
-    grove_of = _pack_groves(crown, rules, part.row_count, task_slots(training.spark))
-    return Model(settings, edges, weights, crown, grove_of, _grow_groves(rows, edges, rules, crown, grove_of))
+    return Model(settings, weights, *grow_forest(rows, part.row_count, edges, settings.tree_count, rules))
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
@@ -168,120 +161,21 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
     for number, candidate in enumerate(candidates):
         kinds.setdefault((candidate.min_leaf, candidate.balanced), []).append(number)
 
-    def confusion(task: tuple[list[int], int]) -> DataFrame:
-        numbers, fold = task
+    def decide(votes: np.ndarray) -> np.ndarray:
+        return votes.argmax(axis=2).astype(np.int32)
+
+    def confusion(numbers_and_fold: tuple[list[int], int]) -> DataFrame:
+        numbers, fold = numbers_and_fold
         variants = [candidates[number] for number in numbers]
         largest = replace(
             max(variants, key=lambda variant: variant.depth_limit),
             tree_count=max(variant.tree_count for variant in variants),
             min_split=min(variant.min_split for variant in variants),
         )
-        answered = fit(training, largest, fold).consult(
-            training.rows.where(F.col("fold") == fold),
-            variants,
-            lambda votes: votes.argmax(axis=2).T.astype(np.int32),
-            "array<int>",
-        )
+        answered = fit(training, largest, fold).consult(training.only(fold), variants, decide, "array<int>")
         predictions = answered.selectExpr("fold", "label AS actual", "posexplode(answer) AS (place, predicted)")
         numbered = predictions.withColumn("candidate_no", F.expr(value_at(numbers, "place")))
         return checkpoint(confusion_counts(numbered, ["candidate_no", "fold"]))
 
     counts = concurrently(training.spark, confusion, product(kinds.values(), training.folds), width=3)
     return reduce(DataFrame.unionByName, counts)
-
-
-def _drawn(nodes: np.ndarray, ids: np.ndarray, bins: np.ndarray, seed: int | None) -> Iterable[Entries]:
-    """The leaves that rows reach, a few trees at a time: for their bootstrap draws, or without a seed for all rows."""
-    all_roots, rows = trees.roots_of(nodes), np.arange(len(ids))
-    for roots in np.array_split(all_roots, math.ceil(len(all_roots) / _TREES_AT_ONCE)):
-        if seed is None:
-            entries = Entries(np.tile(rows, len(roots)), roots.repeat(len(rows)), np.ones(len(rows) * len(roots)))
-        else:
-            entries = Entries.bootstrap(nodes, roots, ids, seed)
-        yield entries.at_leaves(nodes, bins)
-
-
-def _split_across_tasks(
-    rows: DataFrame, edges: np.ndarray, rules: Rules, nodes: np.ndarray, places: np.ndarray, features: np.ndarray
-) -> Splits:
-    """One level of the crown: count per batch, sum per cell, and choose each node's split where its cells meet."""
-    if len(nodes) > MAX_CROWN_NODES:
-        raise bounded.TooLarge("the forest is too large: lower max_depth or tree_count, or raise min_leaf")
-    class_count = len(rules.class_weights)
-    count_columns = [f"count_{number}" for number in range(class_count + 1)]
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            labels, bins = batch["label"].to_numpy(), to_bins(to_matrix(batch["features"]), edges)
-            for entries in _drawn(nodes, batch["row_id"].to_numpy(), bins, rules.seed):
-                entries = entries.where(places[entries.node] >= 0)
-                cells, counts = trees.tabulate(entries, places[entries.node], features, labels, bins, class_count)
-                yield pa.record_batch([cells, *counts.T], ["cell", *count_columns])
-
-    def choose(summed: pa.Table) -> pa.Table:
-        summed = summed.sort_by("cell")
-        counts = np.column_stack([summed[name].to_numpy() for name in count_columns])
-        splits = trees.best_splits(summed["cell"].to_numpy(), counts, rules)
-        return pa.table(list(map(to_arrow, splits)), list(Splits._fields))
-
-    cells_per_group = 64 * trees.slot_count(rules) * MAX_BINS
-    chosen = (
-        rows.mapInArrow(count, ", ".join(["cell bigint", *(f"{name} double" for name in count_columns)]))
-        .groupBy("cell")
-        .agg(*(F.sum(name).alias(name) for name in count_columns))
-        .groupBy(F.expr(f"cell div {cells_per_group}"))
-        .applyInArrow(choose, "place bigint, slot bigint, cut bigint, total array<double>, left array<double>")
-        .toArrow()
-        .sort_by("place")
-    )
-    return Splits(*(column.to_numpy() for column in chosen.columns[:3]), *map(to_matrix, chosen.columns[3:]))
-
-
-def _pack_groves(crown: np.ndarray, rules: Rules, row_count: int, slots: int) -> np.ndarray:
-    """The grove of each crown leaf, and -1 for inner nodes. Groves get even work, and every task slot gets one."""
-    leaves = np.flatnonzero(crown["left"] == 0)
-    leaves = leaves[np.argsort(crown["tree"][leaves], kind="stable")]
-    counted = crown["counts"][leaves, -1]
-    work = np.where(counted > 0, counted, row_count * (1 - math.exp(-1))) * trees.can_split(crown[leaves], rules) + 1
-    capacity = min(GROVE_ROWS, work.sum() / slots)
-    grove_of = np.full(len(crown), -1, np.int32)
-    grove_of[leaves] = np.unique((work.cumsum() - work) // capacity, return_inverse=True)[1]
-    return grove_of
-
-
-def _visits(
-    rows: DataFrame, edges: np.ndarray, crown: np.ndarray, grove_of: np.ndarray, seed: int | None = None
-) -> DataFrame:
-    """One copy of each row, with its features as ``bins``, per ``grove`` that it reaches."""
-    grove_count = int(grove_of.max()) + 1
-
-    def route(vectors: np.ndarray, ids: np.ndarray) -> dict[str, pa.Array]:
-        bins = to_bins(vectors, edges)
-        reached = (entries.where(grove_of[entries.node] >= 0) for entries in _drawn(crown, ids, bins, seed))
-        codes = np.sort(np.concatenate([entries.row * grove_count + grove_of[entries.node] for entries in reached]))
-        row, grove = np.divmod(codes[np.diff(codes, prepend=-1) > 0], max(grove_count, 1))
-        return {"bins": to_binary(bins), "groves": to_lists(grove.astype(np.int32), np.bincount(row, minlength=len(ids)))}
-
-    carried = [name for name in rows.columns if name != "features"]
-    routed = rows.withColumn("route", map_vectors(route, "bins binary, groves array<int>", "features", "row_id"))
-    return routed.select(*carried, "route.bins", F.explode_outer("route.groves").alias("grove")).where("grove >= 0")
-
-
-def _grow_groves(rows: DataFrame, edges: np.ndarray, rules: Rules, crown: np.ndarray, grove_of: np.ndarray) -> DataFrame:
-    """Shuffle rows to the crown leaves that can still split, and finish each grove in its own task."""
-    spark, grove_count = rows.sparkSession, int(grove_of.max()) + 1
-    stored_type = trees.node_type(len(rules.class_weights), stored=True)
-
-    def finish(key: tuple[pa.Scalar], _: pa.Table, visitors: pa.Table) -> pa.Table:
-        nodes = trees.paths_to(crown, np.flatnonzero(grove_of == key[0].as_py()))
-        if visitors.num_rows:
-            ids, labels = visitors["row_id"].to_numpy(), visitors["label"].to_numpy()
-            nodes = trees.finish(nodes, ids, labels, from_binary(visitors["bins"], np.uint8), rules)
-        content = nodes[list(stored_type.names)].astype(stored_type).tobytes()
-        return pa.table({"grove": pa.array(key, pa.int32()), "nodes": [content]})
-
-    visits = _visits(rows, edges, crown, np.where(trees.can_split(crown, rules), grove_of, -1), rules.seed)
-    every_grove = spark.range(grove_count, numPartitions=1).selectExpr("int(id) AS grove")
-    task_count = min(grove_count, max(task_slots(spark), grove_count // 8))
-    every_grove, visits = (side.repartitionById(task_count, "grove").groupBy("grove") for side in (every_grove, visits))
-    return checkpoint(every_grove.cogroup(visits).applyInArrow(finish, _GROVES_SCHEMA))

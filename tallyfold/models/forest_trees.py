@@ -31,6 +31,19 @@ class Rules(NamedTuple):
     min_leaf: int
     seed: int
 
+    @property
+    def slot_count(self) -> int:
+        """How many features a split chooses among."""
+        return math.isqrt(self.feature_count)
+
+
+class Reading(NamedTuple):
+    """A smaller forest inside a grown one: its first trees, as if they had stopped at these limits."""
+
+    tree_count: int
+    max_depth: float
+    min_split: int
+
 
 class Splits(NamedTuple):
     """The best split of some open nodes, which ``place`` points at. ``cut`` is 0 where there is none."""
@@ -43,7 +56,7 @@ class Splits(NamedTuple):
 
 
 class Entries(NamedTuple):
-    """The rows drawn for some trees: which ``row``, the ``node`` it has reached, and how many ``draws`` it got."""
+    """Rows on their way through some trees: which ``row``, the ``node`` it has reached, and how often it counts."""
 
     row: np.ndarray
     node: np.ndarray
@@ -56,12 +69,26 @@ class Entries(NamedTuple):
         root, row = np.nonzero(draws)
         return cls(row, roots[root], draws[root, row])
 
-    def at_leaves(self, nodes: np.ndarray, bins: np.ndarray) -> Entries:
-        return self._replace(node=descend(nodes, self.node, self.row, bins))
+    @classmethod
+    def everywhere(cls, roots: np.ndarray, row_count: int) -> Entries:
+        """Every row once at every root."""
+        starts = roots.repeat(row_count)
+        return cls(np.tile(np.arange(row_count), len(roots)), starts, np.ones(len(starts), int))
 
     def where(self, kept: np.ndarray) -> Entries:
         return Entries(*(field[kept] for field in self))
 
+    def at_leaves(self, nodes: np.ndarray, bins: np.ndarray) -> Entries:
+        left, feature, cut = (np.ascontiguousarray(nodes[name], int) for name in ("left", "feature", "cut"))
+        ends, flat = self.node.copy(), bins.ravel()
+        moving = np.flatnonzero(left[ends] > 0)
+        while len(moving):
+            at = ends[moving]
+            at = left[at] + (flat[self.row[moving] * bins.shape[1] + feature[at]] >= cut[at])
+            ends[moving] = at
+            moving = moving[left[at] > 0]
+        return self._replace(node=ends)
+
 
 def node_type(class_count: int, stored: bool = False) -> np.dtype:
     """The record layout while growing, or the smaller one that saved forests use."""
@@ -70,9 +97,17 @@ def node_type(class_count: int, stored: bool = False) -> np.dtype:
     return np.dtype(shape if stored else [*shape, ("key", "<u8")], align=True)
 
 
+def as_stored(nodes: np.ndarray) -> np.ndarray:
+    layout = node_type(nodes["counts"].shape[1] - 1, stored=True)
+    return nodes[list(layout.names)].astype(layout)
+
+
 def plant(tree_count: int, rules: Rules) -> np.ndarray:
+    """The roots of a new forest."""
     roots = np.zeros(tree_count, node_type(len(rules.class_weights)))
-    roots["tree"], roots["parent"], roots["key"] = np.arange(tree_count), -1, mix(np.arange(tree_count), rules.seed)
+    roots["tree"] = np.arange(tree_count)
+    roots["parent"] = -1
+    roots["key"] = mix(roots["tree"], rules.seed)
     return roots
 
 
@@ -80,39 +115,31 @@ def roots_of(nodes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(nodes["parent"] < 0)
 
 
-def descend(nodes: np.ndarray, starts: np.ndarray, rows: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches from its start."""
-    left, feature, cut = (np.ascontiguousarray(nodes[name]) for name in ("left", "feature", "cut"))
-    ends, flat = starts.copy(), bins.ravel()
-    moving = np.flatnonzero(left[ends])
-    while len(moving):
-        at = ends[moving]
-        at = left[at] + (flat[rows[moving] * bins.shape[1] + feature[at]] >= cut[at])
-        ends[moving] = at
-        moving = moving[left[at] > 0]
-    return ends
+def row_counts(nodes: np.ndarray) -> np.ndarray:
+    return nodes["counts"][:, -1]
 
 
 def can_split(nodes: np.ndarray, rules: Rules) -> np.ndarray:
     """Whether the rules let each node split. A root that has not been counted yet may."""
-    rows, mixed = nodes["counts"][:, -1], np.count_nonzero(nodes["counts"][:, :-1], axis=1) > 1
-    return (rows == 0) | (mixed & (nodes["depth"] < rules.max_depth) & (rows >= max(rules.min_split, 2 * rules.min_leaf)))
+    is_mixed = np.count_nonzero(nodes["counts"][:, :-1], axis=1) > 1
+    is_large = row_counts(nodes) >= max(rules.min_split, 2 * rules.min_leaf)
+    return (row_counts(nodes) == 0) | (is_mixed & is_large & (nodes["depth"] < rules.max_depth))
 
 
 def tabulate(
-    entries: Entries, places: np.ndarray, features: np.ndarray, labels: np.ndarray, bins: np.ndarray, class_count: int
+    entries: Entries, places: np.ndarray, features: np.ndarray, labels: np.ndarray, bins: np.ndarray, rules: Rules
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Counts for the occupied cells, in order. A cell is an open node's place, one of its feature slots and a bin."""
-    slot_count = features.shape[1]
-    cells = (places[:, None] * slot_count + np.arange(slot_count)) * MAX_BINS
-    cells += bins.ravel()[entries.row[:, None] * bins.shape[1] + features.take(places, axis=0)]
-    rows = np.bincount(cells.ravel())
-    occupied = np.flatnonzero(rows > 0)
-    row_counts, width = rows[occupied], class_count + 1
-    rows[occupied] = np.arange(len(occupied)) * width
-    targets = rows[cells] + labels[entries.row, None]
-    counts = np.bincount(targets.ravel(), entries.draws.repeat(slot_count), len(occupied) * width).reshape(-1, width)
-    counts[:, -1] = row_counts
+    """The occupied cells in order, and their counts. A cell is an open node's place, a feature slot and a bin."""
+    place, width = places[entries.node], len(rules.class_weights) + 1
+    cells = (place[:, None] * rules.slot_count + np.arange(rules.slot_count)) * MAX_BINS
+    cells += bins.ravel()[entries.row[:, None] * bins.shape[1] + features.take(place, axis=0)]
+    rows_per_cell = np.bincount(cells.ravel())
+    occupied = np.flatnonzero(rows_per_cell > 0)
+    offsets = np.empty_like(rows_per_cell)
+    offsets[occupied] = np.arange(len(occupied)) * width
+    targets = (offsets[cells] + labels[entries.row, None]).ravel()
+    counts = np.bincount(targets, entries.draws.repeat(rules.slot_count), len(occupied) * width).reshape(-1, width)
+    counts[:, -1] = rows_per_cell[occupied]
     return occupied, counts.astype(float, copy=False)
 
 
@@ -123,15 +150,21 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: Rules) -> Splits:
         weighted = side[:, :-1] * rules.class_weights
         return np.einsum("ck,ck->c", weighted, weighted) / np.maximum(np.einsum("ck->c", weighted), 1e-300)
 
-    runs, bins = np.divmod(cells, MAX_BINS)
-    places, slots = np.divmod(runs, slot_count(rules))
-    run_starts = np.flatnonzero(np.diff(runs, prepend=-1))
-    node_starts = np.flatnonzero(np.diff(places, prepend=-1))
-    run_lengths, node_lengths = (np.diff(starts, append=len(cells)) for starts in (run_starts, node_starts))
+    def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(np.diff(values, prepend=-1) > 0)
+        return starts, np.diff(starts, append=len(values))
+
+    node_slots, bins = np.divmod(cells, MAX_BINS)
+    places, slots = np.divmod(node_slots, rules.slot_count)
+    slot_starts, slot_lengths = runs_of(node_slots)
+    node_starts, node_lengths = runs_of(places)
+
+    # The counts on either side of a cut just above each cell.
     left = counts.cumsum(axis=0)
-    left -= np.repeat(left[run_starts] - counts[run_starts], run_lengths, axis=0)
+    left -= np.repeat(left[slot_starts] - counts[slot_starts], slot_lengths, axis=0)
     total = left[node_starts + node_lengths - 1]
     right = np.repeat(total, node_lengths, axis=0) - left
+
     scores = np.where(np.minimum(left[:, -1], right[:, -1]) >= rules.min_leaf, purity(left) + purity(right), -1)
     tops = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, node_starts), node_lengths))
     best = tops[np.searchsorted(tops, node_starts)]
@@ -139,11 +172,6 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: Rules) -> Splits:
     return Splits(places[best], slots[best], np.where(scores[best] < 0, 0, halfway), total, left[best])
 
 
-def slot_count(rules: Rules) -> int:
-    """How many features a split chooses among."""
-    return math.isqrt(rules.feature_count)
-
-
 def grow(
     nodes: np.ndarray,
     open_nodes: np.ndarray,
@@ -156,81 +184,112 @@ def grow(
     ``find_splits(nodes, places, features)`` gets each node's place among the open ones (or -1) and the features
     drawn for each place. A node that its features cannot split tries the next ones in its own random order.
     """
-    slots, tried = np.arange(slot_count(rules)), np.zeros(len(open_nodes), int)
+    tried = np.zeros(len(open_nodes), int)
     while len(open_nodes):
-        shuffled = mix(nodes["key"][open_nodes, None], np.arange(rules.feature_count) + 2).argsort(axis=1)
-        features = np.take_along_axis(shuffled, (tried[:, None] + slots) % rules.feature_count, axis=1)
+        # Salts 0 and 1 make the keys of a node's children.
+        shuffled = mix(nodes["key"][open_nodes, None], 2 + np.arange(rules.feature_count)).argsort(axis=1)
+        turns = (tried[:, None] + np.arange(rules.slot_count)) % rules.feature_count
+        features = np.take_along_axis(shuffled, turns, axis=1)
         places = np.full(len(nodes), -1)
         places[open_nodes] = np.arange(len(open_nodes))
         found = find_splits(nodes, places, features)
         nodes["counts"][open_nodes[found.place]] = found.total
 
         made = Splits(*(field[found.cut > 0] for field in found))
-        parents = open_nodes[made.place]
-        children = nodes[parents.repeat(2)]
-        children["parent"], children["depth"] = parents.repeat(2), children["depth"] + 1
-        children["key"] = mix(children["key"], np.arange(len(children)) % 2)
-        children["counts"][0::2], children["counts"][1::2] = made.left, made.total - made.left
-        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
-        nodes["feature"][parents], nodes["cut"][parents] = features[made.place, made.slot], made.cut
-
-        again = found.place[(found.cut == 0) & (tried[found.place] + len(slots) < rules.feature_count)]
+        children = _split(nodes, open_nodes[made.place], features[made.place, made.slot], made)
+        fresh = len(nodes) + np.flatnonzero(can_split(children, rules) & (row_counts(children) > above_rows))
+        tried += rules.slot_count
+        again = found.place[(found.cut == 0) & (tried[found.place] < rules.feature_count)]
         again = again[can_split(nodes[open_nodes[again]], rules)]
-        fresh = len(nodes) + np.flatnonzero(can_split(children, rules) & (children["counts"][:, -1] > above_rows))
-        open_nodes, tried = np.r_[open_nodes[again], fresh], np.r_[tried[again] + len(slots), 0 * fresh]
+        open_nodes, tried = np.r_[open_nodes[again], fresh], np.r_[tried[again], np.zeros_like(fresh)]
         nodes = np.concatenate([nodes, children], dtype=nodes.dtype)
     return nodes
 
 
-def paths_to(nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """The smallest whole trees that contain ``leaves``, which are marked as ``owned``."""
+def _split(nodes: np.ndarray, parents: np.ndarray, features: np.ndarray, splits: Splits) -> np.ndarray:
+    """Record the splits in the parents, and return the children that are to follow the existing nodes."""
+    children = nodes[parents.repeat(2)]
+    children["parent"] = parents.repeat(2)
+    children["depth"] += 1
+    children["key"] = mix(children["key"], np.arange(len(children)) % 2)
+    children["counts"][0::2] = splits.left
+    children["counts"][1::2] = splits.total - splits.left
+    nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
+    nodes["feature"][parents] = features
+    nodes["cut"][parents] = splits.cut
+    return children
+
+
+def paths_to(crown: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The start of a grove: the smallest whole trees that contain ``leaves``, which are marked as ``owned``."""
     kept, level = [leaves], leaves
-    while len(level := np.setdiff1d(nodes["parent"][level], [-1])):
-        kept += [level, nodes["left"][level], nodes["left"][level] + 1]
+    while len(level := np.setdiff1d(crown["parent"][level], [-1])):
+        kept += [level, crown["left"][level], crown["left"][level] + 1]
     kept = np.unique(np.concatenate(kept))
-    paths = nodes[kept]
+    paths = crown[kept]
     paths["owned"] = np.isin(kept, leaves)
     paths["left"] = np.where(np.isin(paths["left"], kept), np.searchsorted(kept, paths["left"]), 0)
     paths["parent"] = np.where(paths["parent"] < 0, -1, np.searchsorted(kept, paths["parent"]))
     return paths
 
 
-def finish(nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, bins: np.ndarray, rules: Rules) -> np.ndarray:
-    """Grow the owned leaves to the end, from all the rows that reach them."""
-    entries = Entries.bootstrap(nodes, roots_of(nodes), ids, rules.seed)
+def finish(
+    paths: np.ndarray, open_nodes: np.ndarray, ids: np.ndarray, labels: np.ndarray, bins: np.ndarray, rules: Rules
+) -> np.ndarray:
+    """Grow a grove's open leaves to the end, from all the rows that reach them."""
+    entries = Entries.bootstrap(paths, roots_of(paths), ids, rules.seed)
 
     def find_splits(nodes: np.ndarray, places: np.ndarray, features: np.ndarray) -> Splits:
         nonlocal entries
         entries = entries.at_leaves(nodes, bins)
         entries = entries.where(places[entries.node] >= 0)
-        table = tabulate(entries, places[entries.node], features, labels, bins, len(rules.class_weights))
-        return best_splits(*table, rules)
-
-    return grow(nodes, np.flatnonzero(nodes["owned"] & can_split(nodes, rules)), find_splits, rules)
-
-
-def votes(
-    nodes: np.ndarray, bins: np.ndarray, class_weights: np.ndarray, readings: Sequence[tuple[int, float, int]]
-) -> np.ndarray:
-    """Summed leaf probabilities (reading x row x class) of the rows that end in owned leaves.
-
-    A reading (tree count, max depth, min split) looks at the first trees only, as if they had stopped growing there.
-    """
-    roots, weighted = roots_of(nodes), nodes["counts"][:, :-1] * class_weights
+        return best_splits(*tabulate(entries, places, features, labels, bins, rules), rules)
+
+    return grow(paths, open_nodes, find_splits, rules)
+
+
+def graft(crown: np.ndarray, grove_of: np.ndarray, groves: Sequence[np.ndarray]) -> np.ndarray:
+    """Whole trees again: the crown, with each of its leaves replaced by the subtree that its grove has grown."""
+    parts, size = [as_stored(crown)], len(crown)
+    by_grove = np.argsort(grove_of, kind="stable")
+    crown_leaves = np.split(by_grove, np.searchsorted(grove_of[by_grove], np.arange(len(groves))))[1:]
+    for leaves, grove in zip(crown_leaves, groves):
+        is_below = (grove["parent"] >= 0) & grove["owned"][grove["parent"]]
+        is_top = grove["owned"] & ~is_below
+        moved_to = size + np.cumsum(is_below) - 1
+        moved_to[is_top] = leaves
+        moved = grove.copy()
+        moved["left"] = np.where(grove["left"] > 0, moved_to[grove["left"]], 0)
+        moved["parent"] = moved_to[grove["parent"]]
+        moved["parent"][is_top] = crown["parent"][leaves]
+        parts[0][leaves] = moved[is_top]
+        parts.append(moved[is_below])
+        size += len(parts[-1])
+    return np.concatenate(parts, dtype=parts[0].dtype)
+
+
+def votes(nodes: np.ndarray, bins: np.ndarray, class_weights: np.ndarray, readings: Sequence[Reading]) -> np.ndarray:
+    """Summed leaf probabilities (row x reading x class) of the rows that end in owned leaves."""
+    weighted = nodes["counts"][:, :-1] * class_weights
     shares = np.rint(weighted * (_VOTE_GRID / np.maximum(weighted.sum(axis=1, keepdims=True), 1e-30)))
-    shares = np.vstack([shares, np.zeros(len(class_weights))])
-    rows = np.arange(len(bins))
-    leaves = descend(nodes, roots.repeat(len(rows)), np.tile(rows, len(roots)), bins).reshape(len(roots), len(rows))
-    sums = np.zeros((len(readings), len(rows), len(class_weights)))
-    for max_depth, min_split in {reading[1:] for reading in readings}:
-        stops = (nodes["depth"] >= max_depth) | (nodes["counts"][:, -1] < min_split)
-        ends = np.where((nodes["parent"] >= 0) & stops[nodes["parent"]], nodes["parent"], np.arange(len(nodes)))
-        while (ends != (higher := ends[ends])).any():
-            ends = higher
-        ends[~nodes["owned"]] = -1
+    shares, abstention = np.vstack([shares, np.zeros(len(class_weights))]), len(shares)
+    roots = roots_of(nodes)
+    leaves = Entries.everywhere(roots, len(bins)).at_leaves(nodes, bins).node.reshape(len(roots), len(bins))
+    sums = np.zeros((len(readings), len(bins), len(class_weights)))
+    for limits in {(reading.max_depth, reading.min_split) for reading in readings}:
+        voting_node = np.where(nodes["owned"], _stopping_points(nodes, *limits), abstention)
         for tree, reached in zip(nodes["tree"][roots], leaves):
-            cast = shares.take(ends[reached], axis=0)
-            for total, (tree_count, *limits) in zip(sums, readings):
-                if tree < tree_count and limits == [max_depth, min_split]:
+            cast = shares.take(voting_node[reached], axis=0)
+            for total, reading in zip(sums, readings):
+                if tree < reading.tree_count and (reading.max_depth, reading.min_split) == limits:
                     total += cast
-    return sums
+    return sums.swapaxes(0, 1)
+
+
+def _stopping_points(nodes: np.ndarray, max_depth: float, min_split: int) -> np.ndarray:
+    """For each node, the highest ancestor that these limits would not have split, or else the node itself."""
+    stops = (nodes["depth"] >= max_depth) | (row_counts(nodes) < min_split)
+    points = np.where((nodes["parent"] >= 0) & stops[nodes["parent"]], nodes["parent"], np.arange(len(nodes)))
+    while (points != (higher := points[points])).any():
+        points = higher
+    return points

@@ -87,7 +87,7 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
     widest = Settings(k=max(candidate.k for candidate in candidates))
 
     def search(fold: int) -> DataFrame:
-        return fit(training, widest, fold).index.search(training.rows.where(F.col("fold") == fold))
+        return fit(training, widest, fold).index.search(training.only(fold))
 
     found = reduce(DataFrame.unionByName, concurrently(training.spark, search, training.folds))
     codes = array_of(f"{vote(candidate)}.code" for candidate in candidates)

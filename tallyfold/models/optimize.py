@@ -10,6 +10,7 @@ Each problem is ``loss(w) + sum(l1 * |w|) + sum(l2 * w**2) / 2``. Arrays have on
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ import numpy as np
 
 logger = logging.getLogger(__name__)
 
+# A pass sends at most this many coefficients to the tasks; more problems than that are solved in turns.
+BATCH_CELLS = 2_000_000
 # A longer history saves passes, so it is as long as this many coefficients allow, within limits.
 HISTORY_CELLS = 300_000
 HISTORY_LIMITS = (8, 60)
@@ -32,6 +35,9 @@ class Loss(NamedTuple):
     curvature: np.ndarray
 
 
+LossFunction = Callable[[np.ndarray, np.ndarray], Loss]
+
+
 class Precision(NamedTuple):
     """Stop when a step promises less than ``tolerance`` of the objective, or after ``max_passes``."""
 
@@ -40,20 +46,24 @@ class Precision(NamedTuple):
     dtype: type = np.float64
 
 
-def minimise(
-    loss: Callable[[np.ndarray, np.ndarray], Loss],
-    start: np.ndarray,
-    l1: np.ndarray,
-    l2: np.ndarray,
-    precision: Precision,
-) -> np.ndarray:
+def minimise(loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision) -> np.ndarray:
     """The minimisers, by orthant-wise L-BFGS (Andrew and Gao, 2007).
 
     ``loss(problems, coefficients)`` evaluates the listed problems in one pass. Every problem backtracks on its own,
     so one hard problem never holds up the others.
     """
-    point, l1, l2 = (array.astype(precision.dtype) for array in (start, l1, l2))
-    solution, problems = start.astype(np.float64), np.arange(len(start))
+    solution = start.astype(np.float64)
+    batch_count = min(math.ceil(start.size / BATCH_CELLS), len(start))
+    for problems in np.array_split(np.arange(len(start)), batch_count) if batch_count else ():
+        _descend(loss, solution, problems, l1[problems], l2[problems], precision)
+    return solution
+
+
+def _descend(
+    loss: LossFunction, solution: np.ndarray, problems: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision
+) -> None:
+    """Improve the listed rows of ``solution`` in place. Finished problems drop out of the following passes."""
+    point, l1, l2 = (array.astype(precision.dtype) for array in (solution[problems], l1, l2))
 
     def objective(at: np.ndarray) -> Loss:
         value, gradient, curvature = loss(problems, at)
@@ -69,7 +79,7 @@ def minimise(
         direction = _direction(slope, curvature, history)
         going = (-_dot(slope, direction) > precision.tolerance * np.maximum(value, 1e-3)) & (stride > SHORTEST_STRIDE)
         if not going.any():
-            return solution
+            return
         if not going.all():
             state = (problems, point, slope, direction, value, gradient, curvature, stride, l1, l2)
             problems, point, slope, direction, value, gradient, curvature, stride, l1, l2 = (a[going] for a in state)
@@ -86,8 +96,7 @@ def minimise(
             kept[better] = new[better]
         stride = np.where(better, np.minimum(stride * 4, 1), stride / 4)
         solution[problems] = point
-    logger.info("%d of %d problems stopped after %d passes", len(problems), len(start), precision.max_passes)
-    return solution
+    logger.info("%d problems stopped at the limit of %d passes", len(problems), precision.max_passes)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

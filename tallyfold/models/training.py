@@ -60,10 +60,11 @@ class Examples:
         cls, table: DataFrame, id_column: str, target: str, vector: str, length: int, seed: int = SEED
     ) -> Examples:
         """Take ready-made features from an array column, using the labelled rows with ``length`` finite elements."""
-        features = f"cast({quoted(vector)} AS array<double>) AS features"
-        usable = table.selectExpr(f"bigint({quoted(id_column)}) AS row_id", f"{quoted(target)} AS label", features).where(
-            f"label IS NOT NULL AND size(features) = {length} AND forall(features, number -> {is_finite('number')})"
-        )
+        usable = table.selectExpr(
+            f"bigint({quoted(id_column)}) AS row_id",
+            f"{quoted(target)} AS label",
+            f"cast({quoted(vector)} AS array<double>) AS features",
+        ).where(f"label IS NOT NULL AND size(features) = {length} AND forall(features, x -> {is_finite('x')})")
         is_test, classes = together(
             table.sparkSession, lambda: holdout_rule(usable, "row_id", seed=seed), lambda: Classes.fit(usable, "label")
         )
@@ -152,6 +153,9 @@ class TrainingSet:
     def without(self, held_out: int | None) -> DataFrame:
         return self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
 
+    def only(self, fold: int) -> DataFrame:
+        return self.rows.where(F.col("fold") == fold)
+
     def sample(self, size: int, held_out: int | None = None) -> np.ndarray:
         return sample_vectors(self.without(held_out), self.part(held_out).row_count, size, self.seed)
 

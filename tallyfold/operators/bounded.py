@@ -23,7 +23,7 @@ class TooLarge(ValueError):
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a small aggregate. More than ``limit`` is an error, never a shortened result."""
-    collected = rows.coalesce(1).limit(limit + 1).collect()
+    collected = rows.take(limit + 1)
     if len(collected) > limit:
         raise TooLarge(f"more than {limit:,} {what}")
     return collected
@@ -31,7 +31,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def broadcast_if_small(aggregate: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """The aggregate as a broadcast join side if it has at most ``limit`` rows, otherwise as a shuffled one."""
-    head = aggregate.coalesce(1).limit(limit + 1).collect()
+    head = aggregate.take(limit + 1)
     if len(head) > limit:
         return aggregate
     return F.broadcast(small_table(aggregate.sparkSession, head, aggregate.schema))

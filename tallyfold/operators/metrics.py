@@ -57,7 +57,11 @@ def summary_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         for metric in METRICS
     )
     weighted = (f"sum({metric}_score * support) / sum(support) AS weighted_{metric}" for metric in METRICS)
-    overall = ("int(count(*)) AS class_count", "sum(support) AS case_count", "sum(hit_count) / sum(support) AS accuracy")
+    overall = (
+        "int(count(*)) AS class_count",
+        "sum(support) AS case_count",
+        "sum(hit_count) / sum(support) AS accuracy",
+    )
     return class_scores(counts, by).groupBy(*by).agg(*map(F.expr, (*overall, *macro, *weighted)))
 
 

@@ -11,11 +11,12 @@ way tasks emit at most k rows' worth per query, never the pairs they compared.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import map_vectors, row_slices, to_lists, to_matrix
@@ -112,7 +113,7 @@ class CellIndex:
         def home(vectors: np.ndarray) -> np.ndarray:
             return squared_distances(scaler.apply(vectors), centres).argmin(axis=1).astype(np.int32)
 
-        self._rows = checkpoint(eligible.drop("copy_no").withColumn("cell", map_vectors(home, "int", "features")))
+        self._rows = checkpoint(eligible.drop("copy_no").withColumn("cell", _by_centres(home, "int")))
         self._sizes = self._count_by_cell(self._rows)
 
     def search(self, queries: DataFrame) -> DataFrame:
@@ -129,9 +130,7 @@ class CellIndex:
             return _listed(wanted & (sizes > 0))
 
         bounded_queries = vectors.join(at_home, "row_id").withColumn("reach", reach)
-        plan = checkpoint(
-            bounded_queries.withColumn("cells", map_vectors(further_cells, "array<int>", "features", "reach"))
-        )
+        plan = checkpoint(bounded_queries.withColumn("cells", _by_centres(further_cells, "array<int>", "reach")))
         return queries.join(self._merge(plan.select("row_id", "neighbours").union(self._visit(plan))), "row_id")
 
     def search_nearby(self, queries: DataFrame, recall: float) -> DataFrame:
@@ -177,9 +176,7 @@ class CellIndex:
         def cells(vectors: np.ndarray) -> pa.ListArray:
             return _listed(_closest(squared_distances(scaler.apply(vectors), centres), sizes, probes, k))
 
-        return checkpoint(
-            queries.withColumns({"cells": map_vectors(cells, "array<int>", "features"), "reach": F.lit(math.inf)})
-        )
+        return checkpoint(queries.withColumns({"cells": _by_centres(cells, "array<int>"), "reach": F.lit(math.inf)}))
 
     def _count_by_cell(self, rows: DataFrame) -> np.ndarray:
         counts = dict(rows.groupBy("cell").count().collect())
@@ -206,7 +203,8 @@ class CellIndex:
                 return pa.table({})
             vectors = scaler.apply(to_matrix(lane["features"]))
             found = Points.from_arrow(shard, scaler).nearest(vectors, k, lane["reach"].to_numpy())
-            return pa.table({"row_id": lane["row_id"], "neighbours": found}).filter(found.value_lengths().to_numpy() > 0)
+            found_any = found.value_lengths().to_numpy() > 0
+            return pa.table({"row_id": lane["row_id"], "neighbours": found}).filter(found_any)
 
         keys = ("cell", "shard", "lane")
         task_count = max(task_slots(plan.sparkSession), int(shard_counts @ lane_counts) // 2)
@@ -221,6 +219,11 @@ class CellIndex:
         return best.groupBy("row_id").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
 
 
+def _by_centres(function: Callable, result_type: str, *others: str) -> Column:
+    """A column that compares ``features`` with all centres, on few enough rows at a time to keep that small."""
+    return map_vectors(function, result_type, "features", *others, rows_at_once=1_000)
+
+
 def _closest(to_centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:
     """Mark each query's ``probes`` nearest occupied cells, and further ones until they hold k rows."""
     order = to_centres.argsort(axis=1, kind="stable")

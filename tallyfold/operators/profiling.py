@@ -62,6 +62,12 @@ def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.selectExpr("column_no", column_name(columns), inferred, "record_count", "missing_count")
 
 
+def with_inferred_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast text columns to the types of :func:`infer_types`."""
+    types = infer_types(records, columns).select("column_name", "inferred_type").collect()
+    return records.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types})
+
+
 def infer_roles(records: DataFrame, columns: Sequence[str], threshold: float = 1.0) -> DataFrame:
     """Each column's role and its width once prepared.
 

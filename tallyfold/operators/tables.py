@@ -117,12 +117,12 @@ def fingerprint(rows: DataFrame) -> str:
 def calendar_months(rows: DataFrame, time_column: str) -> list[Month]:
     """The months in which rows fall, in order."""
     time, time_type = F.col(quoted(time_column)), rows.schema[time_column].dataType
-    starts = collect_at_most(rows.select(F.trunc(time.cast("date"), "month")).dropna().distinct(), _MAX_MONTHS, "months")
+    first_days = rows.select(F.trunc(time.cast("date"), "month")).dropna().distinct()
     return [
         Month(
             start.isoformat()[:7],
             time >= F.lit(start).cast(time_type),
             time < F.add_months(F.lit(start), 1).cast(time_type),
         )
-        for (start,) in sorted(starts)
+        for (start,) in sorted(collect_at_most(first_days, _MAX_MONTHS, "months"))
     ]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from tallyfold.sources import files
 
 
 class Tuned(NamedTuple):
-    """The winner of a search, its mean score over the folds, and ``row_id``, ``actual``, ``predicted`` for test rows."""
+    """The winner of a search, its mean score over the folds, and its predictions for the test rows."""
 
     classifier: Classifier
     cv_score: float
@@ -67,11 +67,13 @@ def tune(
 ) -> Tuned:
     """Cross-validate the candidates, refit the best on all training rows, judge it on the test rows and save it.
 
-    ``output`` receives ``fold_scores``, ``predictions``, ``report`` and ``confusion``.
+    ``output`` receives ``fold_scores``, ``best.json``, ``predictions``, ``report`` and ``confusion``.
     """
     require(metric in metrics.METRICS, f"metric must be one of {', '.join(metrics.METRICS)}")
     scores = files.store(search.fold_scores(training, candidates), f"{output}/fold_scores")
     winner, cv_score = search.best_candidate(scores, metric)
+    best = {"candidate_no": winner, "settings": asdict(candidates[winner]), "metric": metric, "cv_score": cv_score}
+    files.write_json(training.spark, f"{output}/best.json", best)
     classifier = Classifier.fit(examples, training, candidates[winner])
 
     def judge() -> DataFrame:
@@ -117,7 +119,9 @@ def fit_ensemble(
 ) -> tuple[Ensemble, Examples]:
     """Fit one model per family on the training part of a labelled table, without a search."""
     examples, tie_order = together(
-        table.sparkSession, lambda: Examples.from_table(table, layout), lambda: first_seen(table, layout.target, layout.id)
+        table.sparkSession,
+        lambda: Examples.from_table(table, layout),
+        lambda: first_seen(table, layout.target, layout.id),
     )
     return Ensemble.fit(examples, list(tie_order), settings), examples
 
@@ -153,5 +157,9 @@ def retrain(
         classifier = Classifier.fit(examples, training, settings, **options)
     classifier.save(spark, model_folder)
     return classifier.answer(classifier.encode(both.where("is_test"), layout.id)).selectExpr(
-        quoted(layout.id), f"{quoted(layout.target)} AS actual", "predicted", "answer", f"{training.row_count}L AS train_rows"
+        quoted(layout.id),
+        f"{quoted(layout.target)} AS actual",
+        "predicted",
+        "answer",
+        f"{training.row_count}L AS train_rows",
     )

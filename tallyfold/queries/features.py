@@ -87,7 +87,8 @@ def fold_scalers(spark: SparkSession, folder: str) -> DataFrame:
         for fold, part in enumerate(parts)
         for feature_no, (mean, scale) in enumerate(zip(*part.scaler))
     ]
-    return small_table(spark, rows, "fold int, feature_no int, fit_rows bigint, feature_mean double, feature_scale double")
+    schema = "fold int, feature_no int, fit_rows bigint, feature_mean double, feature_scale double"
+    return small_table(spark, rows, schema)
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,8 @@ def assert_numeric(spark: SparkSession, folder: str) -> DataFrame:
 def to_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Every typed-in numeric as a number, null where it is none."""
     values = profiling.cells(_forms(spark, folder, PATIENTS.numerics), PATIENTS.numerics, "submission_id")
-    return values.selectExpr("submission_id", profiling.column_name(PATIENTS.numerics), f"{to_number('value')} AS parsed")
+    parsed = f"{to_number('value')} AS parsed"
+    return values.selectExpr("submission_id", profiling.column_name(PATIENTS.numerics), parsed)
 
 
 def numeric_ratio(spark: SparkSession, folder: str) -> DataFrame:

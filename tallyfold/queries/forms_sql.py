@@ -45,7 +45,8 @@ RECORDS_TO_TABLE = f"""
 WITH {MESSAGE_VALUES}
 SELECT message_id, count(request) > 0 AS readable, any_value(full_name) AS full_name, {TYPED_FIELDS}
 FROM message_values
-LEFT JOIN (SELECT message_id, value AS full_name FROM members WHERE heading = 'Full name' AND is_text) USING (message_id)
+LEFT JOIN (SELECT message_id, value AS full_name FROM members WHERE heading = 'Full name' AND is_text)
+    USING (message_id)
 GROUP BY message_id"""
 
 MESSAGE_STATUS = f"""

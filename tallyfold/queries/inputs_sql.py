@@ -18,7 +18,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 def by_role(numeric: str, categorical: str) -> str:
     """A select list of all features, with one template for the numerics and one for the others."""
-    return ", ".join(f"{(numeric if name in NUMERICS else categorical).format(name=name)} AS {name}" for name in FEATURES)
+    templates = {name: numeric if name in NUMERICS else categorical for name in FEATURES}
+    return ", ".join(f"{template.format(name=name)} AS {name}" for name, template in templates.items())
 
 
 def long_form(source: str, names: Iterable[str], carried: str) -> str:

@@ -35,7 +35,8 @@ def _votes(nearest: str) -> str:
         SELECT fit, id, candidate_no, k, weighting, class AS predicted, sum(weight ORDER BY neighbour_no) AS total,
                total / sum(total) OVER (PARTITION BY fit, id, candidate_no) AS vote_share
         FROM (SELECT *, CASE WHEN weighting = 'uniform' THEN 1
-                             WHEN min(distance) OVER (PARTITION BY fit, id, candidate_no) = 0 THEN (distance = 0)::INTEGER
+                             WHEN min(distance) OVER (PARTITION BY fit, id, candidate_no) = 0
+                                 THEN (distance = 0)::INTEGER
                              ELSE 1 / distance END AS weight
               FROM {nearest} JOIN candidates ON neighbour_no <= k)
         GROUP BY fit, id, candidate_no, k, weighting, class
@@ -85,7 +86,8 @@ SELECT id AS record_id, neighbour_no, neighbour_id, class AS neighbour_class, di
 
 KNN_UNIFORM = f"""
 WITH {_PATIENT_MODEL}
-SELECT id AS record_id, k, actual, predicted, total::INTEGER AS vote_count FROM test_votes WHERE weighting = 'uniform'"""
+SELECT id AS record_id, k, actual, predicted, total::INTEGER AS vote_count
+FROM test_votes WHERE weighting = 'uniform'"""
 
 KNN_DISTANCE = f"""
 WITH {_PATIENT_MODEL}

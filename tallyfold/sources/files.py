@@ -6,7 +6,12 @@ import io
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tallyfold.session import checkpoint
+
+# How the names begin of what a finished or interrupted Spark write leaves in its folder.
+_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -81,7 +86,23 @@ def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     return dict(np.load(io.BytesIO(read_bytes(spark, path)), allow_pickle=False))
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and nothing else.
+
+    A folder that holds anything but the files of a Spark table is refused, so a mistyped path cannot cost data. If
+    the rows are read from the folder itself, they are checkpointed first.
+    """
+    spark = rows.sparkSession
+    if exists(spark, path):
+        names = [entry.rsplit("/", 1)[-1] for entry in matching(spark, f"{path}/*")]
+        if is_file(spark, path) or not all(name.startswith(_SPARK_FILES) for name in names):
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+        if {name for name in names if name.startswith("part-")} & {file.rsplit("/")[-1] for file in rows.inputFiles()}:
+            rows = checkpoint(rows)
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows`` and return a scan of what was written."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

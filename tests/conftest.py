@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyfold.session import build_session
+from tests.made_up_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    """Made-up tables full of nulls, copies and awkward text."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     """About 400 training rows."""
@@ -29,5 +38,11 @@ def small_folder():
 
 @pytest.fixture(scope="session")
 def medium_folder():
-    """About 4,000 training rows, enough for the models to be accurate."""
+    """About 4,000 training rows in 13 classes."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["odd", pytest.param("medium", marks=pytest.mark.slow)])
+def folder(request):
+    """The tables on which every query is checked."""
+    return request.getfixturevalue(f"{request.param}_folder")

@@ -44,8 +44,8 @@ def rows_of(table, *columns) -> list[tuple]:
 
 def vector_rows(spark, vectors: np.ndarray, labels: np.ndarray, fold_count: int = 1):
     """Rows as the models take them, with ids counting from 0 and folds dealt in turn."""
-    ids = np.arange(len(labels))
-    rows = zip(ids.tolist(), np.asarray(labels).tolist(), (ids % fold_count).tolist(), np.asarray(vectors, float).tolist())
+    examples = enumerate(zip(labels, np.asarray(vectors, float).tolist()))
+    rows = [(row_id, label, row_id % fold_count, vector) for row_id, (label, vector) in examples]
     return frame(spark, "row_id bigint, label int, fold int, features array<double>", *rows)
 
 

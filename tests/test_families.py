@@ -84,7 +84,8 @@ def test_a_missing_model_is_named(spark, tmp_path):
 
 
 def test_the_first_of_equal_candidates_wins(spark):
-    scores = frame(spark, "candidate_no int, macro_f1 double", (2, 0.7), (2, 0.1), (0, 0.3), (0, 0.3), (1, 0.1), (1, 0.7))
+    rows = [(2, 0.7), (2, 0.1), (0, 0.3), (0, 0.3), (1, 0.1), (1, 0.7)]
+    scores = frame(spark, "candidate_no int, macro_f1 double", *rows)
     assert search.best_candidate(scores, "f1") == (1, pytest.approx(0.4))
 
 

@@ -25,7 +25,8 @@ def test_number_text_is_parsed(spark):
 
 
 def test_other_text_is_null(spark):
-    others = [None, "", " ", "NaN", "1d", "1f", "1_000", "0x1F", "12,5", "١٢", "1\n", "\t1", ".", "e3", "1e", "- 1", "ınf"]
+    others = [None, "", " ", "NaN", "1d", "1f", "1_000", "0x1F", "12,5"]
+    others += ["١٢", "1\n", "\t1", ".", "e3", "1e", "- 1", "ınf"]
     assert evaluate(spark, to_number("v"), others) == [None] * len(others)
 
 

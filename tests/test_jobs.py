@@ -48,6 +48,22 @@ def test_preparing_a_folder_of_files_twice(spark, tmp_path):
     assert PreparedCsv.load(spark, str(output)).tie_order == ["b, slow", "a"]
 
 
+def test_from_csv_files_to_predictions(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = [f"{'ab'[n % 2]},{n % 2 * 50 + n % 7},{n / 4},{'xyz'[n % 3]}" for n in range(60)]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(["Target,Dose (mg),Wt.,Ward", *lines]))
+    (tmp_path / "grid.json").write_text('{"k": [1]}')
+    places = {name: tmp_path / name for name in ("prepared", "model", "output")}
+    command("prepare-csv", csv_folder=tmp_path / "raw", output=places["prepared"])
+    command("train-prepared", family="knn", grid=tmp_path / "grid.json", **places)
+    command("import-csv", csv_folder=tmp_path / "raw", output=tmp_path)
+    command("score-table", table=tmp_path / "table", id_column="line_id", model=places["model"], output=tmp_path)
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert [data_type for _, data_type in table.dtypes] == ["bigint", "string", "bigint", "double", "string"]
+    predictions = spark.read.parquet(str(tmp_path / "predictions"))
+    assert table.join(predictions, "line_id").where("Target = predicted").count() == 60
+
+
 def test_training_writes_all_outputs_and_retraining_replaces_the_model(spark, small_folder, tmp_path):
     table, model, output = inputs.table_path(small_folder, "patient_records"), tmp_path / "model", tmp_path / "output"
     for values in ([1], [3, 9]):

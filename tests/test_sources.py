@@ -14,7 +14,12 @@ from tallyfold.sources.commits import CommitFolder
 from tallyfold.sources.json_requests import judge_requests, parse_requests
 from tests.support import frame, rows_of
 
-FORM = Form((Field("age", "Age", True, minimum=1, maximum=120), Field("smoker", "Smoker", False, ("Yes", "No", "true"))))
+FORM = Form(
+    (
+        Field("age", "Age", is_integer=True, minimum=1, maximum=120),
+        Field("smoker", "Smoker", is_integer=False, choices=("Yes", "No", "true")),
+    )
+)
 
 
 def lines_of(spark, *texts):
@@ -112,7 +117,8 @@ def test_only_one_valid_json_object_is_readable(spark):
     # Deliberately broken payloads, made up for the test.
     broken = [None, "", "null", "[]", '[{"Age": 1}]', "7", '"x"', '""', "timed out", '{"Age": 1', '{"Age": 1} x']
     broken += ['{"Age": 1}{"Age": 2}', '{"Age": 1},{}', '{"Age": 1}]}', '{},{}]}', "{'Age': 1}", '{"Age": 01}']
-    broken += ['{"Age": NaN}', '{"Age": 1,}', '{"Smoker": "a\nb"}', '{"Other": "a\nb"}', '{"Smoker": "\\q"}', "{Age: 1}"]
+    broken += ['{"Age": NaN}', '{"Age": 1,}']
+    broken += ['{"Smoker": "a\nb"}', '{"Other": "a\nb"}', '{"Smoker": "\\q"}', "{Age: 1}"]
     parsed = parse_requests(messages_of(spark, broken), FORM)
     assert rows_of(parsed.where("readable OR age IS NOT NULL OR smoker IS NOT NULL"), "payload") == []
 
@@ -159,6 +165,19 @@ def test_commits_ignore_and_replace_an_interrupted_write(spark, tmp_path):
     assert rows_of(table.current(["key"], among=table.last(), before=1)) == [(1, "old")]
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            csv_export.write_csv(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    stored = files.store(spark.range(3), str(tmp_path))
+    assert rows_of(files.store(stored.where("id > 0"), str(tmp_path))) == [(1,), (2,)]
+
+
 def test_a_cut_off_marker_counts_as_absent(spark, tmp_path):
     (tmp_path / "marker.json").write_text('{"inputs": "ab')
     assert files.read_marker(spark, str(tmp_path / "marker.json")) is None

@@ -4,7 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallyfold.models import blocks, boosting, forest, forest_trees
+from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.operators import bounded
 from tests.support import answers, blobs, training_set
@@ -110,7 +110,7 @@ def test_forest_nodes_obey_the_limits(training):
 def test_a_stump_takes_the_cut_with_the_lowest_weighted_impurity(spark):
     with training_set(spark, VECTORS[:, :1], LABELS) as rows:
         model = forest.fit(rows, forest.Settings(tree_count=1, max_depth=1))
-    (nodes,), bins = nodes_of(model), to_bins(VECTORS[:, :1], model.edges)[:, 0]
+    (nodes,), bins = nodes_of(model), to_bins(VECTORS[:, :1], model.crown.edges)[:, 0]
     drawn = forest_trees.Entries.bootstrap(nodes, np.array([0]), np.arange(len(LABELS)), rows.seed)
     masses = np.eye(3)[LABELS[drawn.row]] * model.class_weights * drawn.draws[:, None]
 
@@ -125,10 +125,10 @@ def test_a_stump_takes_the_cut_with_the_lowest_weighted_impurity(spark):
 def test_a_forest_is_the_same_with_a_crown_and_without_broadcast(spark, training, monkeypatch, max_depth):
     settings = forest.Settings(tree_count=5, max_depth=max_depth)
     expected = answers(forest.fit(training, settings), spark, QUERIES, "probabilities")
-    monkeypatch.setattr(forest, "GROVE_ROWS", 100)
+    monkeypatch.setattr(forest_growth, "GROVE_ROWS", 100)
     monkeypatch.setattr(forest, "LANE_ROWS", 64)
     crowned = forest.fit(training, settings)
-    assert len(crowned.crown) > 5
+    assert len(crowned.crown.nodes) > 5
     assert (answers(crowned, spark, QUERIES, "probabilities") == expected).all()
     monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
     assert (answers(replace(crowned), spark, QUERIES, "probabilities") == expected).all()

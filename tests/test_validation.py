@@ -15,7 +15,8 @@ FORM = Form(
 
 
 def forms(spark, *rows):
-    return frame(spark, "id bigint, age string, gain string, smoker string", *((no, *row) for no, row in enumerate(rows)))
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return frame(spark, "id bigint, age string, gain string, smoker string", *numbered)
 
 
 def test_each_violation_gets_its_first_reason(spark):
@@ -56,7 +57,7 @@ def test_defaults_fill_nulls_only(spark):
 
 
 def test_one_gap_makes_a_column_categorical(spark):
-    table = frame(spark, "a string, b string, c string", ("1", "1", "x"), ("2", "2", "1"), ("3", None, "y"), ("4", "4", "x"))
+    table = frame(spark, "a string, b string, c string", *zip("1234", ["1", "2", None, "4"], "x1yx"))
     assert rows_of(profiling.infer_roles(table, "abc")) == [
         ("a", 1.0, "numeric", 1),
         ("b", 0.75, "categorical", 4),

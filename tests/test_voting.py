@@ -29,7 +29,8 @@ def test_only_each_models_latest_vote_counts(spark):
 
 
 def test_classes_without_hits_stay_in_the_averages(spark):
-    counts = metrics.confusion_counts(frame(spark, "actual string, predicted string", "aa", "aa", "ab", "bb", "bd", "ca"))
+    predictions = frame(spark, "actual string, predicted string", "aa", "aa", "ab", "bb", "bd", "ca")
+    counts = metrics.confusion_counts(predictions)
     assert rows_of(metrics.report(counts), "row_kind", "class_name", "round(f1_score, 6)", "support") == [
         ("accuracy", "", 0.5, 6),
         ("class", "a", 0.666667, 3),
