@@ -39,7 +39,11 @@ def array_of(expressions: Iterable[str], element_type: str = "string") -> str:
 
 def place_in(values: Sequence, expression: str) -> str:
     """The zero-based place of ``expression`` among constant ``values``; null if it is null or absent."""
-    return f"get(sequence(0, {len(values)}), int(array_position({array_of(map(literal, values))}, {expression})) - 1)"
+    if not values:
+        return "int(NULL)"
+    position = f"int(array_position({array_of(map(literal, values))}, {expression}))"
+    # The lookup turns -1 into null; nullif would search the values twice.
+    return f"get(sequence(0, {len(values)}), {position} - 1)"
 
 
 def value_at(values: Sequence, place: str) -> str:

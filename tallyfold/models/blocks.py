@@ -1,7 +1,7 @@
 """Training rows cached as NumPy blocks, for learners that make hundreds of passes over them.
 
-This is the only module that uses RDDs. A pass maps each block to a few model-sized arrays and sums them; there is
-nothing for the optimiser to improve, and planning a query for every pass would double its fixed cost.
+This is the only module that computes on RDDs. A pass maps each block to a few model-sized arrays and sums them;
+there is nothing for the optimiser to improve, and planning a query for every pass would double its fixed cost.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ class Block(NamedTuple):
     def take(self, rows: np.ndarray | slice) -> Block:
         return Block(*(field[rows] for field in self))
 
+    def only(self, fold: int) -> Block:
+        return self.take(self.folds == fold)
+
     def without(self, fold: int | None) -> Block:
         return self if fold is None else self.take(self.folds != fold)
 

@@ -6,6 +6,7 @@ classes, so a round costs ``max_depth`` passes however many classes there are.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
@@ -116,6 +117,9 @@ class _Run(NamedTuple):
         allowed = draws.argsort(axis=1).argsort(axis=1) < max(int(settings.feature_share * width), 1)
         return grow_round(histograms, Cells.of(self.model.edges), allowed, settings.max_depth, settings.learning_rate)
 
+    def model_with(self, rounds: Sequence[Trees]) -> Model:
+        return self.model._replace(rounds=(*self.model.rounds, *rounds))
+
     @property
     def round_nos(self) -> range:
         return range(len(self.model.rounds), self.settings.round_count)
@@ -151,7 +155,10 @@ def untrained(training: TrainingSet, held_out: int | None = None) -> Model:
 
 def fit(training: TrainingSet, settings: Settings, start: Model | None = None) -> Model:
     """Boost up to ``round_count`` rounds. Continuing from ``start`` gives the same model as one unbroken run."""
-    return _boost(training, [_Run(start or untrained(training), settings, None, training.seed)])[0]
+    run = _Run(start or untrained(training), settings, None, training.seed)
+    if _suits_copies(training, run_count=1):
+        return training.blocks.run_on_copies(_boost_on_copy, [run])[0]
+    return _boost_across_blocks(training.blocks, run)
 
 
 def fit_resumably(training: TrainingSet, settings: Settings, folder: str, save_every: int = 25) -> Model:
@@ -175,22 +182,36 @@ def fit_resumably(training: TrainingSet, settings: Settings, folder: str, save_e
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
     """Candidates that differ only in ``round_count`` are read off one run."""
+    folds, class_count = training.folds, training.class_count
     longest = {replace(c, round_count=1): c for c in sorted(candidates, key=lambda c: c.round_count)}
-    run_nos = [list(longest).index(replace(candidate, round_count=1)) for candidate in candidates]
-    folds, stops = training.folds, [candidate.round_count for candidate in candidates]
+    stops = sorted({candidate.round_count for candidate in candidates})
     starts = dict(zip(folds, concurrently(training.spark, lambda fold: untrained(training, fold), folds)))
     runs = [_Run(starts[fold], settings, fold, training.seed) for settings, fold in product(longest.values(), folds)]
-    models = _boost(training, runs)
-    by_fold = {fold: models[place :: len(folds)] for place, fold in enumerate(folds)}
+    runs.sort(key=lambda run: -run.settings.max_depth)
+
+    def judge(model: Model, fold: int, block: Block) -> list[np.ndarray]:
+        """The confusion counts of a block's held-out rows at each stop. Only these outlive a run, not its trees."""
+        rows, counts = block.only(fold), np.zeros((len(stops), class_count, class_count), np.int64)
+        for round_no, margins in enumerate(model.staged_margins(rows.values)):
+            if round_no in stops:
+                np.add.at(counts[stops.index(round_no)], (rows.labels, margins.argmax(axis=0)), 1)
+        return list(counts)
+
+    def on_copy(block: Block, run: _Run) -> Sequence[np.ndarray]:
+        return judge(_boost_on_copy(block, run), run.held_out, block)
 
-    def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
-        staged = [
-            {no: margins.argmax(axis=0) for no, margins in enumerate(model.staged_margins(vectors)) if no in stops}
-            for model in by_fold[fold]
-        ]
-        return np.array([staged[run_no][stop] for run_no, stop in zip(run_nos, stops)])
+    def across_blocks(run: _Run) -> Sequence[np.ndarray]:
+        return training.blocks.total(partial(judge, _boost_across_blocks(training.blocks, run), run.held_out))
 
-    return training.confusion(len(candidates), predict)
+    if _suits_copies(training, len(runs)):
+        judged = training.blocks.run_on_copies(on_copy, runs)
+    else:
+        judged = concurrently(training.spark, across_blocks, runs)
+    by_run = {(run.settings, run.held_out): dict(zip(stops, counts)) for run, counts in zip(runs, judged)}
+    table = training.no_counts(len(candidates))
+    for (number, candidate), fold in product(enumerate(candidates), folds):
+        table[number, fold] = by_run[longest[replace(candidate, round_count=1)], fold][candidate.round_count]
+    return training.confusion_table(table)
 
 
 def loss_curve(model: Model, examples: DataFrame) -> DataFrame:
@@ -228,48 +249,44 @@ def loss_curve(model: Model, examples: DataFrame) -> DataFrame:
     )
 
 
-def _boost(training: TrainingSet, runs: Sequence[_Run]) -> list[Model]:
-    blocks = training.blocks
-    if training.row_count * training.width <= BROADCAST_CELLS and len(runs) >= blocks.partition_count:
-        grown = blocks.run_on_copies(_boost_on_copy, runs)
-    else:
-        grown = concurrently(training.spark, lambda run: _boost_across_blocks(blocks, run), runs)
-    return [run.model._replace(rounds=(*run.model.rounds, *rounds)) for run, rounds in zip(runs, grown)]
+def _suits_copies(training: TrainingSet, run_count: int) -> bool:
+    """Whether the table is small enough to broadcast, and one task per run keeps as many cores busy as its blocks."""
+    return training.row_count * training.width <= BROADCAST_CELLS and run_count >= training.blocks.partition_count
 
 
-def _boost_across_blocks(blocks: Blocks, run: _Run) -> list[Trees]:
-    """Grow each level from histograms that Spark sums over all blocks."""
-    generations, generation_no = [blocks.map(run.rows_of)], 0
-    grown: list[Trees] = []
-    replayed: tuple[Trees, ...] = ()
-    row_share = run.settings.row_share
-
-    def histograms(*request) -> np.ndarray:
-        return generations[-1].total(
-            lambda rows: [rows.after(replayed).in_round(round_no, row_share).histograms(*request)]
-        )[0]
+def _boost_across_blocks(blocks: Blocks, run: _Run) -> Model:
+    """Grow each level from histograms that Spark sums over all blocks.
 
+    Cached blocks cannot change, so passes replay the newest trees until a new generation of blocks takes them in.
+    """
+    stretch = math.ceil(REPLAY_BUDGET / blocks.partition_rows)
+    generations = [blocks.map(run.rows_of)]
+    grown: list[Trees] = []
     try:
         for round_no in run.round_nos:
-            if len(replayed) * blocks.partition_rows >= REPLAY_BUDGET:
-                generation_no += 1
+            generation_no, replay_count = divmod(len(grown), stretch)
+            if grown and not replay_count:
                 durable = generation_no % CHECKPOINT_EVERY == 0
-                generations.append(generations[-1].map(partial(_Rows.after, rounds=replayed), durable))
-                replayed = ()
+                generations.append(generations[-1].map(partial(_Rows.after, rounds=grown[-stretch:]), durable))
+            replayed = grown[len(grown) - replay_count :]
+            histograms = partial(_sum_histograms, generations[-1], replayed, round_no, run.settings.row_share)
             grown.append(run.grow(round_no, histograms))
-            replayed += (grown[-1],)
-            while len(generations) > 1:
+            if len(generations) > 1:
                 generations.pop(0).release()
-        return grown
+        return run.model_with(grown)
     finally:
         for generation in generations:
             generation.release()
 
 
-def _boost_on_copy(block: Block, run: _Run) -> list[Trees]:
+def _sum_histograms(blocks: Blocks, replayed: Sequence[Trees], round_no: int, row_share: float, *request) -> np.ndarray:
+    return blocks.total(lambda rows: [rows.after(replayed).in_round(round_no, row_share).histograms(*request)])[0]
+
+
+def _boost_on_copy(block: Block, run: _Run) -> Model:
     rows, grown = run.rows_of(block), []
     for round_no in run.round_nos:
         current = rows.in_round(round_no, run.settings.row_share)
         grown.append(run.grow(round_no, current.histograms))
         rows = rows._replace(margins=rows.margins + grown[-1].value[current.nodes(grown[-1])])
-    return grown
+    return run.model_with(grown)

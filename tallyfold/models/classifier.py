@@ -70,10 +70,16 @@ class Classifier:
         return self.answer(examples).withColumn("actual", self.classes.name("label"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in ``folder``. Its description is written last, so a half-saved model never loads."""
-        files.clear_marker(spark, f"{folder}/model.json")
-        self.model.save(spark, folder)
+        """Replace the model in ``folder``.
+
+        Saves alternate between two sub-folders, and ``model.json`` is written last to name the current one. So the
+        old model stays usable while the new one is written, and also if that fails.
+        """
+        previous = files.read_marker(spark, f"{folder}/model.json")
+        slot = "second" if previous and previous["slot"] == "first" else "first"
+        self.model.save(spark, f"{folder}/{slot}")
         description = {
+            "slot": slot,
             "family": family_of(self.settings),
             "settings": asdict(self.settings),
             "classes": self.classes.names,
@@ -88,5 +94,5 @@ class Classifier:
             raise MissingModel(f"no saved model in {folder}")
         family = FAMILIES[description["family"]]
         settings = family.Settings(**description["settings"])
-        model = family.Model.load(spark, folder, settings)
+        model = family.Model.load(spark, f"{folder}/{description['slot']}", settings)
         return cls(settings, Encoder(**description["encoder"]), Classes(description["classes"]), model)

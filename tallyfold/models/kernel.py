@@ -12,8 +12,7 @@ import numpy as np
 
 from tallyfold.functions.arrays import with_intercept
 from tallyfold.functions.distances import squared_distances
-from tallyfold.models.blocks import Block
-from tallyfold.models.training import TrainingSet
+from tallyfold.models.training import Part, TrainingSet
 from tallyfold.operators.scaling import Scaler
 
 # Tables with up to this many features are covered well by plain rows as landmarks.
@@ -40,30 +39,24 @@ class Basis(NamedTuple):
 
 def fit_basis(training: TrainingSet, held_out: int | None, gamma: float, landmark_count: int) -> Basis:
     """The basis for the kernel exp(-gamma * squared distance). It is exact if there are fewer rows than landmarks."""
-    scaler = training.part(held_out).scaler
+    part = training.part(held_out)
+    scaler = part.scaler
     if not gamma:
         return Basis(*scaler)
     landmarks = sample = scaler.apply(training.sample(landmark_count, held_out))
     if len(sample) == landmark_count and gamma * training.width <= 2:
         # A few hundred landmarks cannot describe curvature in all of many features. A wide kernel still sees them
         # when they are drawn towards the mean, so they keep their spread only where the classes differ.
-        landmarks = sample * np.maximum(_relevance(training, held_out), min(_FEW_FEATURES / training.width, 1))
+        landmarks = sample * np.maximum(_relevance(part), min(_FEW_FEATURES / training.width, 1))
     strengths, axes = np.linalg.eigh(_gaussian(landmarks, landmarks, gamma))
     kept = strengths > 1e-10 * strengths[-1]
     centre = _gaussian(sample, landmarks, gamma).mean(axis=0)
     return Basis(*scaler, gamma, landmarks, centre, axes[:, kept] / np.sqrt(strengths[kept]))
 
 
-def _relevance(training: TrainingSet, held_out: int | None) -> np.ndarray:
+def _relevance(part: Part) -> np.ndarray:
     """Each feature's variance between classes, relative to that of the most telling feature."""
-    part, codes = training.part(held_out), np.arange(training.class_count)[:, None]
-
-    def class_sums(block: Block) -> list[np.ndarray]:
-        rows = block.without(held_out)
-        return [(rows.labels == codes) @ part.scaler.apply(rows.values)]
-
-    (sums,) = training.blocks.total(class_sums)
-    between = (sums**2 / np.maximum(part.class_sizes, 1)[:, None]).sum(axis=0)
+    between = part.class_sizes @ part.scaler.apply(part.class_means) ** 2
     return between / (between.max() or 1)
 
 

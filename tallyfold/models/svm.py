@@ -6,6 +6,7 @@ narrow band so that it has a gradient (Chapelle, 2007).
 
 from __future__ import annotations
 
+import math
 from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from tallyfold.models.kernel import Basis, fit_basis
 from tallyfold.models.optimize import Loss, Precision, minimise
 from tallyfold.models.settings import require
 from tallyfold.models.training import Part, TrainingSet
+from tallyfold.operators.bounded import BROADCAST_BYTES, TooLarge
 from tallyfold.session import concurrently
 from tallyfold.sources import files
 
@@ -164,6 +166,9 @@ class Fits:
         self._training, self._effort = training, effort
         parts = {fold: training.part(fold) for _, fold in pairings}
         self._wanted = [_Machines((fold, s.gamma_value(parts[fold])), s.c_value, s.balanced) for s, fold in pairings]
+        width = max(training.width, effort.landmark_count if any(s.gamma for s, _ in pairings) else 0) + 1
+        if len(set(self._wanted)) * math.comb(training.class_count, 2) * width * 8 > BROADCAST_BYTES:
+            raise TooLarge("the pair machines are too large: use fewer classes, features or candidates at once")
         self._spaces = list(dict.fromkeys(machines.space for machines in self._wanted))
         self._bases = concurrently(
             training.spark, lambda space: fit_basis(training, *space, effort.landmark_count), self._spaces

@@ -15,14 +15,16 @@ from tallyfold.functions.numbers import is_finite
 from tallyfold.functions.sql import quoted
 from tallyfold.layout import Layout
 from tallyfold.models.blocks import Block, Blocks
-from tallyfold.operators.bounded import sample_vectors, small_table
+from tallyfold.operators.bounded import TooLarge, sample_vectors, small_table
 from tallyfold.operators.encoding import Encoder, split_usable
 from tallyfold.operators.labels import Classes
-from tallyfold.operators.scaling import Moments, Scaler, moments_by_fold, pool
+from tallyfold.operators.scaling import Moments, Scaler, moments_by, pool
 from tallyfold.operators.splitting import SEED, TEST_SHARE, holdout_rule, with_folds
 from tallyfold.session import checkpoint, spread, together
 
 CONFUSION_SCHEMA = "candidate_no int, fold int, actual int, predicted int, case_count bigint"
+# Statistics and coefficients are collected and sent to tasks. They grow with classes and features, never with rows.
+MAX_MODEL_CELLS = 500_000
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,15 @@ class Examples:
 
     def training(self, fold_count: int = 1) -> TrainingSet:
         """The rows that are not held out, dealt into folds and checkpointed."""
+        class_count, width = len(self.classes), len(self.encoder.features)
+        if class_count * max(width, class_count) > MAX_MODEL_CELLS:
+            raise TooLarge(f"{class_count:,} classes and {width:,} features are too many to train on")
         rows = self.rows.where("NOT is_test").drop("is_test")
         if fold_count > 1:
             rows = with_folds(rows, "row_id", "label", fold_count, self.seed)
         else:
             rows = checkpoint(rows.withColumn("fold", F.lit(0)))
-        return TrainingSet(rows, len(self.classes), self.seed)
+        return TrainingSet(rows, class_count, self.seed)
 
 
 class Part(NamedTuple):
@@ -90,6 +95,7 @@ class Part(NamedTuple):
 
     moments: Moments
     class_sizes: np.ndarray
+    class_means: np.ndarray
 
     @property
     def scaler(self) -> Scaler:
@@ -115,17 +121,11 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, class_count: int, seed: int = SEED):
         self.spark, self.rows, self.class_count, self.seed = rows.sparkSession, rows, class_count, seed
-        self._moments, sizes = together(
-            self.spark, lambda: moments_by_fold(rows), rows.groupBy("fold", "label").count().collect
-        )
+        self._moments = moments_by(rows, "fold", "label")
         if not self._moments:
             raise ValueError("there are no rows to train on")
-        self.folds = sorted(self._moments)
-        self._class_sizes = np.zeros((self.folds[-1] + 1, class_count), np.int64)
-        for fold, label, size in sizes:
-            self._class_sizes[fold, label] = size
-        self.row_count = int(self._class_sizes.sum())
-        self.width = len(self.part().moments.mean)
+        self.folds = sorted({fold for fold, _ in self._moments})
+        self.row_count, self.width = self.part().row_count, len(self.part().moments.mean)
         self._blocks: Blocks | None = None
         self._lock = threading.Lock()
 
@@ -145,10 +145,14 @@ class TrainingSet:
             return self._blocks
 
     def part(self, held_out: int | None = None) -> Part:
-        kept = [fold for fold in self.folds if fold != held_out]
+        kept = [(label, moments) for (fold, label), moments in self._moments.items() if fold != held_out]
         if not kept:
             raise ValueError("cross-validation needs rows in at least two folds")
-        return Part(pool(self._moments[fold] for fold in kept), self._class_sizes[kept].sum(axis=0))
+        sizes, sums = np.zeros(self.class_count, np.int64), np.zeros((self.class_count, len(kept[0][1].mean)))
+        for label, moments in kept:
+            sizes[label] += moments.row_count
+            sums[label] += moments.row_count * moments.mean
+        return Part(pool(moments for _, moments in kept), sizes, sums / np.maximum(sizes, 1)[:, None])
 
     def without(self, held_out: int | None) -> DataFrame:
         return self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
@@ -164,14 +168,21 @@ class TrainingSet:
 
         ``predict(fold, vectors)`` gives one row of class codes per candidate, by the models that held that fold out.
         """
-        shape = (candidate_count, self.folds[-1] + 1, self.class_count, self.class_count)
+        no_counts = self.no_counts(candidate_count)
 
         def count(block: Block) -> list[np.ndarray]:
-            counts = np.zeros(shape, np.int64)
+            counts, candidates = no_counts.copy(), np.arange(candidate_count)[:, None]
             for fold in np.unique(block.folds).tolist():
-                rows = block.take(block.folds == fold)
-                np.add.at(counts, (np.arange(shape[0])[:, None], fold, rows.labels, predict(fold, rows.values)), 1)
+                rows = block.only(fold)
+                np.add.at(counts, (candidates, fold, rows.labels, predict(fold, rows.values)), 1)
             return [counts]
 
-        (counts,) = self.blocks.total(count)
-        return small_table(self.spark, np.c_[np.argwhere(counts), counts[counts > 0]].tolist(), CONFUSION_SCHEMA)
+        return self.confusion_table(*self.blocks.total(count))
+
+    def no_counts(self, candidate_count: int) -> np.ndarray:
+        """Zeros by candidate, fold, actual class and predicted class."""
+        return np.zeros((candidate_count, self.folds[-1] + 1, self.class_count, self.class_count), np.int64)
+
+    def confusion_table(self, counts: np.ndarray) -> DataFrame:
+        rows = np.column_stack([np.argwhere(counts), counts[counts > 0]])
+        return small_table(self.spark, rows.tolist(), CONFUSION_SCHEMA)

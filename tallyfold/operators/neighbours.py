@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,8 @@ NEIGHBOURS_TYPE = "array<struct<nearness: double, row_id: bigint, label: int, di
 CELL_ROWS = 16_384
 MAX_CELLS = 4_096
 # Crowded cells are split by id hash, so a task compares about this many stored rows with this many queries at most.
-GROUP_ROWS = 32_768
+GROUP_ROWS = 16_384
+_TASKS_PER_SLOT = 8
 _SAMPLE_ROWS_PER_CELL = 40
 _CENTRING_STEPS = 8
 _CALIBRATION_QUERIES = 500
@@ -206,9 +208,14 @@ class CellIndex:
             found_any = found.value_lengths().to_numpy() > 0
             return pa.table({"row_id": lane["row_id"], "neighbours": found}).filter(found_any)
 
-        keys = ("cell", "shard", "lane")
-        task_count = max(task_slots(plan.sparkSession), int(shard_counts @ lane_counts) // 2)
-        visitors, stored = (side.repartition(task_count, *keys).groupBy(*keys) for side in (visitors, stored))
+        # Numbering the groups deals them out evenly, where hashing would pile several onto some tasks.
+        *firsts, group_count = accumulate((shard_counts * lane_counts).tolist(), initial=0)
+        number = F.expr(f"int({value_at(firsts, 'cell')} + shard * {lanes} + lane)")
+        task_count = int(np.clip(group_count, 1, _TASKS_PER_SLOT * task_slots(plan.sparkSession)))
+        visitors, stored = (
+            side.withColumn("group_no", number).repartitionById(task_count, "group_no").groupBy("group_no")
+            for side in (visitors, stored)
+        )
         return visitors.cogroup(stored).applyInArrow(compare, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}")
 
     def _merge(self, found: DataFrame) -> DataFrame:

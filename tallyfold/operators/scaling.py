@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -57,16 +58,18 @@ def pool(parts: Iterable[Moments]) -> Moments:
     return Moments(int(counts.sum()), mean, variance, lowest.min(axis=0), highest.max(axis=0))
 
 
-def moments_by_fold(rows: DataFrame) -> dict[int, Moments]:
-    """The moments of ``features`` within each ``fold``. One row per fold and feature is collected."""
+def moments_by(rows: DataFrame, *keys: str) -> dict[tuple, Moments]:
+    """The moments of ``features`` in each of a few groups. One row per group and feature is collected."""
+    aggregates = (F.count, F.avg, F.var_pop, F.min, F.max)
     statistics = (
-        rows.selectExpr("fold", "posexplode(features) AS (feature_no, value)")
-        .groupBy("fold", "feature_no")
-        .agg(F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
+        rows.selectExpr(*keys, "posexplode(features) AS (feature_no, value)")
+        .groupBy(*keys, "feature_no")
+        .agg(*(aggregate("value").alias(name) for aggregate, name in zip(aggregates, Moments._fields)))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in (*keys, "feature_no")])
     )
-    table = np.array(sorted(statistics.collect()), dtype=float).reshape(-1, 7)
     moments = {}
-    for fold in np.unique(table[:, 0]):
-        counts, *others = table[table[:, 0] == fold, 2:].T
-        moments[int(fold)] = Moments(int(counts[0]), *others)
+    for group, features in groupby(statistics.to_pylist(), lambda row: tuple(row[key] for key in keys)):
+        counts, *others = np.array([[row[name] for name in Moments._fields] for row in features]).T
+        moments[group] = Moments(int(counts[0]), *others)
     return moments

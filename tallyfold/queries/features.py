@@ -10,7 +10,7 @@ from tallyfold.operators import labels, splitting
 from tallyfold.operators.bounded import small_table
 from tallyfold.operators.encoding import Encoder
 from tallyfold.operators.labels import Classes
-from tallyfold.operators.scaling import moments_by_fold
+from tallyfold.operators.scaling import moments_by
 from tallyfold.patients import PATIENTS
 from tallyfold.plans.prepare import prepare_compact
 from tallyfold.queries.inputs import patient_encoder, patient_examples, patient_records, table
@@ -72,8 +72,8 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the encoded table, standardised by the training rows alone."""
     examples = patient_examples(spark, folder)
-    moments = moments_by_fold(examples.rows.where("NOT is_test").withColumn("fold", F.lit(0)))
-    scaled = moments[0].scaler.scaled("value", "feature_no") if moments else "double(NULL)"
+    moments = moments_by(examples.rows.where("NOT is_test")).get(())
+    scaled = moments.scaler.scaled("value", "feature_no") if moments else "double(NULL)"
     cells = examples.rows.selectExpr("row_id", "is_test", "posexplode(features) AS (feature_no, value)")
     return cells.selectExpr("row_id AS record_id", "feature_no", "is_test", f"{scaled} AS scaled_value")
 

@@ -24,13 +24,13 @@ def _test_neighbours(examples: Examples, k: int = _WIDEST) -> DataFrame:
         return knn.fit(training, knn.Settings(k)).index.search(examples.test)
 
 
-def _listed(found: DataFrame) -> DataFrame:
+def _listed(found: DataFrame, distance: str = "neighbour.distance") -> DataFrame:
     return found.selectExpr("row_id", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         "row_id AS record_id",
         "place + 1 AS neighbour_no",
         "neighbour.row_id AS neighbour_id",
         "neighbour.label",
-        "neighbour.distance",
+        f"{distance} AS distance",
     )
 
 
@@ -54,7 +54,8 @@ def knn_approximate(spark: SparkSession, folder: str) -> DataFrame:
     examples = patient_examples(spark, folder)
     with examples.training() as training:
         found = approximate_search(training.rows, training.row_count, training.part().scaler, _WIDEST, examples.test)
-    return _listed(found).drop("label")
+    # Taking the root of the rounded square gives tied neighbours equal distances.
+    return _listed(found, "sqrt(neighbour.nearness)").drop("label")
 
 
 def knn_uniform(spark: SparkSession, folder: str) -> DataFrame:

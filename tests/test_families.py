@@ -1,6 +1,7 @@
 """What all five families must do alike."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -78,6 +79,17 @@ def test_each_family_replaces_the_last_and_reloads_unchanged(spark, tmp_path):
         assert rows_of(loaded.predict(table, "row no")) == rows_of(fitted.predict(table, "row no"))
 
 
+def test_a_failed_save_keeps_the_old_model(spark, tmp_path):
+    table = spark.range(20).selectExpr("id", "id % 2 AS grade", "id % 2 AS size")
+    old, _ = fit_model(table, Layout.from_schema(table.schema, "id", "grade"), knn.Settings(1))
+    old.save(spark, str(tmp_path))
+    unwritable = replace(old.model, stored=old.model.stored.where("raise_error('lost') IS NULL"))
+    with pytest.raises(Exception, match="lost"):
+        replace(old, settings=knn.Settings(3), model=unwritable).save(spark, str(tmp_path))
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert loaded.settings.k == 1 and loaded.predict(table, "id").where("predicted = grade").count() == 20
+
+
 def test_a_missing_model_is_named(spark, tmp_path):
     with pytest.raises(MissingModel, match=tmp_path.name):
         Classifier.load(spark, str(tmp_path))

@@ -11,7 +11,7 @@ from tallyfold.models.training import Examples
 from tallyfold.operators import bounded, encoding, splitting, tables
 from tallyfold.operators.encoding import Encoder, split_usable
 from tallyfold.operators.labels import Classes, first_seen, with_balanced_weights
-from tallyfold.operators.scaling import moments_by_fold, pool
+from tallyfold.operators.scaling import moments_by, pool
 from tests.support import frame, rows_of
 
 ONE_CATEGORICAL = Layout("id", "target", ("c",), ())
@@ -72,7 +72,7 @@ def test_a_large_side_is_not_broadcast(spark):
 
 def test_pooled_scaler_uses_population_deviation_and_spares_constants(spark):
     rows = frame(spark, "fold int, features array<double>", (0, [1, 0.1]), (1, [2, 0.1]), (1, [3, 0.1]))
-    scaler = pool(moments_by_fold(rows).values()).scaler
+    scaler = pool(moments_by(rows, "fold").values()).scaler
     assert scaler.apply(np.array([[1, 0.1], [3, 4.1]])) == pytest.approx(np.array([[-1.224745, 0], [1.224745, 4]]))
 
 

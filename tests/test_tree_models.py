@@ -7,7 +7,7 @@ import pytest
 from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.operators import bounded
-from tests.support import answers, blobs, training_set
+from tests.support import answers, blobs, rows_of, training_set
 
 VECTORS, LABELS = blobs(600)
 # A third of the rows are copies of one vector, under all three classes.
@@ -75,6 +75,14 @@ def test_boosting_is_the_same_across_partitions_as_on_one_copy(spark, training,
     assert (boosting.fit(training, replace(settings, row_share=1)).margins(QUERIES) != on_copy.margins(QUERIES)).any()
 
 
+def test_a_boosting_search_is_the_same_without_broadcast(spark, monkeypatch):
+    candidates = [boosting.Settings(round_count, max_depth) for round_count, max_depth in [(1, 2), (3, 2), (2, 1)]]
+    with training_set(spark, VECTORS, LABELS, fold_count=2) as folded:
+        on_copies = rows_of(boosting.cross_validate(folded, candidates))
+        monkeypatch.setattr(boosting, "BROADCAST_CELLS", 0)
+        assert rows_of(boosting.cross_validate(folded, candidates)) == on_copies
+
+
 def test_boosting_resumes_with_the_same_model(training, tmp_path, monkeypatch):
     settings, fit = boosting.Settings(round_count=9, row_share=0.8), boosting.fit
     starts = []
