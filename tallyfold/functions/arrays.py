@@ -58,7 +58,8 @@ def map_vectors(function: Callable, result_type: str, *columns: str, rows_at_onc
         parts = row_slices(len(batch[0]), rows_at_once)
         return pa.concat_arrays([to_arrow(function(*(values[part] for values in inputs))) for part in parts])
 
-    return F.arrow_udf(on_batch, result_type)(*columns)
+    # The function is deterministic, but if Spark knew, it would run it a second time for filters that it infers.
+    return F.arrow_udf(on_batch, result_type).asNondeterministic()(*columns)
 
 
 def row_slices(row_count: int, rows_each: int) -> list[slice]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import BooleanType, NumericType, StructType
@@ -17,14 +17,15 @@ class Layout:
     features: tuple[str, ...]
     numerics: tuple[str, ...]
 
+    def __post_init__(self) -> None:
+        forbid_columns((self.id, self.target, *self.features), ("features", "is_test"))
+
     @property
     def categoricals(self) -> tuple[str, ...]:
         return tuple(name for name in self.features if name not in self.numerics)
 
     @classmethod
-    def from_schema(
-        cls, schema: StructType, id_column: str, target: str, keep: Sequence[str] | None = None
-    ) -> Layout:
+    def from_schema(cls, schema: StructType, id_column: str, target: str, keep: Sequence[str] | None = None) -> Layout:
         """Take the roles from column types. Without ``keep``, every other column is a feature."""
         features = tuple(keep or (name for name in schema.names if name not in (id_column, target)))
         require_columns(schema, [id_column, target, *features])
@@ -37,3 +38,10 @@ def require_columns(schema: StructType, names: Sequence[str]) -> None:
     lacking = [name for name in names if name not in schema.names]
     if lacking:
         raise ValueError(f"the table lacks these columns: {', '.join(lacking)}")
+
+
+def forbid_columns(names: Iterable[str], reserved: Collection[str]) -> None:
+    """Stop with an error rather than let a working column silently replace one of the table's own."""
+    clashing = [name for name in names if name.lower() in reserved]
+    if clashing:
+        raise ValueError(f"rename these columns, whose names are reserved: {', '.join(clashing)}")

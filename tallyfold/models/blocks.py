@@ -23,7 +23,7 @@ from tallyfold.session import shared_folder, task_slots
 
 # Below this many rows a further task costs more than it saves.
 MIN_PARTITION_ROWS = 4_096
-MAX_PARTITION_BYTES = 128 * 2**20
+MAX_PARTITION_BYTES = 64 * 2**20
 FAN_IN = 16
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.sql import quoted
+from tallyfold.layout import forbid_columns
 from tallyfold.models import boosting, forest, knn, logistic, svm
 from tallyfold.models.training import Examples, TrainingSet
 from tallyfold.operators.encoding import Encoder
@@ -18,6 +19,7 @@ from tallyfold.sources import files
 
 # A family is a module with Settings, GRID, Model, fit(training, settings) and cross_validate(training, candidates).
 FAMILIES: dict[str, ModuleType] = {"knn": knn, "logistic": logistic, "forest": forest, "svm": svm, "boosting": boosting}
+WORKING_COLUMNS = ("row_id", "features", "neighbours", "answer", "predicted")
 
 Settings = knn.Settings | logistic.Settings | forest.Settings | svm.Settings | boosting.Settings
 
@@ -63,6 +65,7 @@ class Classifier:
 
     def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
         """Add ``predicted`` to raw rows."""
+        forbid_columns(set(rows.columns) - {id_column}, WORKING_COLUMNS)
         return self.answer(self.encode(rows, id_column)).select(*map(quoted, rows.columns), "predicted")
 
     def evaluate(self, examples: DataFrame) -> DataFrame:

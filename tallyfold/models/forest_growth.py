@@ -59,9 +59,7 @@ class Crown(NamedTuple):
             return {"bins": to_binary(bins), "groves": groves}
 
         routed = rows.withColumn("route", map_vectors(route, "bins binary, groves array<int>", "features", "row_id"))
-        # A plain explode would add a filter on the route, for which Spark would compute it a second time.
-        copies = routed.select("*", "route.bins", F.explode_outer("route.groves").alias("grove"))
-        return copies.where("grove IS NOT NULL").drop("features", "route")
+        return routed.select("*", "route.bins", F.explode("route.groves").alias("grove")).drop("features", "route")
 
 
 def grow_forest(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -44,13 +44,8 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, layout: Layout) -> Encoder:
         """Learn the categories of all columns in one scan."""
-        seen = collect_at_most(cells(rows, layout.categoricals).distinct(), MAX_CATEGORIES, "categories")
-        return cls.from_values(layout, seen)
-
-    @classmethod
-    def from_values(cls, layout: Layout, seen: Iterable[tuple[int, str | None]]) -> Encoder:
-        """Build the dictionary from distinct pairs of a categorical's number and a value."""
         columns = layout.categoricals
+        seen = collect_at_most(cells(rows, columns).distinct(), MAX_CATEGORIES, "categories")
         categories: dict[str, list[str | None]] = {column: [] for column in columns}
         for column_no, value in sorted(seen, key=lambda pair: (pair[1] is None, pair[1] or "")):
             categories[columns[column_no]].append(value)

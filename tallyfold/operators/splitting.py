@@ -46,7 +46,7 @@ def holdout_rule(rows: DataFrame, id_column: str, share: float = TEST_SHARE, see
             raise ValueError(f"{id_column} must be unique")
         prefix, size, wanted = _bucket_holding(count_after(prefix), wanted)
     last_key, last_id = sorted(keyed.where(F.col("key").startswith(prefix)).collect())[wanted - 1]
-    return (key < last_key) | ((key == last_key) & (row_id <= last_id))
+    return F.struct(key, row_id.cast("bigint")) <= F.struct(F.lit(last_key), F.lit(last_id).cast("bigint"))
 
 
 def _bucket_holding(counts: list, rank: int) -> tuple[str, int, int]:

@@ -15,6 +15,7 @@ from tallyfold.operators import metrics
 
 # How much the answer of each model family counts.
 WEIGHTS = {"knn": 50, "logistic": 75, "forest": 90, "svm": 75, "boosting": 90}
+WINNER_COLUMNS = ("winner", "weight_total", "model_count", "tied")
 
 
 def vote_column(model: str) -> str:

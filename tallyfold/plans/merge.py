@@ -65,6 +65,7 @@ class LabelledStore:
             lambda: self._changes.append(changes.drop("stored_label")),
             lambda: self._ignored.append(self._unusable(referrals, labels)),
         )
+        self._changes.compact_if_due(["source_id"])
 
     def read(self) -> DataFrame:
         """The current table, keyed by ``origin`` and ``source_id``."""

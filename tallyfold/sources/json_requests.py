@@ -35,7 +35,8 @@ def _as_text(messages: DataFrame, form: Form, show_mistyped: bool) -> DataFrame:
 
     def text(field: Field) -> str:
         value = f"request.{keys[field.name]}"
-        other = value if field.is_integer else f"'<' || {value} || '>'" if show_mistyped else "NULL"
+        mistyped = f"'<' || {value} || '>'" if show_mistyped else "NULL"
+        other = value if field.is_integer else mistyped
         return f"if(startswith({value}, '{_MARK}'), substr({value}, 2), {other}) AS {quoted(field.name)}"
 
     return parsed.selectExpr(*map(quoted, messages.columns), "request IS NOT NULL AS readable", *map(text, fields))

@@ -33,6 +33,7 @@ def track_winners(
         ballots = voting.as_ballots(changed.withColumn("last_vote_id", last_vote_id), weights)
         decided = voting.with_winner(ballots, tie_order, weights).where(F.col("model_count") == len(weights))
         answers.write(decided.select("case_id", "winner", "weight_total", "last_vote_id"), batch_id)
+        answers.compact_if_due(["case_id"])
 
     latest = voting.countable(votes, weights).groupBy("case_id").agg(*voting.latest_votes(weights))
     return run.start(latest, handle, "update")
@@ -67,6 +68,7 @@ def track_confusion(
             terms = terms.union(leaving.selectExpr("actual", "predicted", "-1L")).union(counts.last(before=batch_id))
         totals = terms.groupBy("actual", "predicted").agg(F.sum("case_count").alias("case_count"))
         counts.write(totals.where("case_count > 0").coalesce(1), batch_id)
+        cases.compact_if_due(["case_id"])
 
     events = voting.countable(votes, weights).unionByName(
         outcomes.where("confirmed_class IS NOT NULL"), allowMissingColumns=True

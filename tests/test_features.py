@@ -46,6 +46,11 @@ def test_lacking_columns_are_named(spark):
         Encoder(["n"], {"c": ["a"], "d": ["a"]}).encode(frame(spark, "c string"))
 
 
+def test_reserved_column_names_are_refused():
+    with pytest.raises(ValueError, match="Features"):
+        Layout("id", "target", ("Features",), ())
+
+
 def test_unusable_rows_get_a_reason(spark):
     rows = [(1, "a", 0.0), (2, None, 1.0), (3, "a", math.nan), (4, None, None), (5, "a", -math.inf)]
     usable, others = split_usable(frame(spark, "id int, t string, n double", *rows), ["n"], "t")

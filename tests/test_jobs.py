@@ -172,6 +172,37 @@ def test_the_workflow_redoes_only_unfinished_stages(spark, small_folder, tmp_pat
     assert done == ["knn", "scoring"]
 
 
+@pytest.mark.slow
+def test_the_remaining_commands_write_their_outputs(spark, small_folder, tmp_path):
+    def path(name):
+        return inputs.table_path(small_folder, name)
+
+    table, model = {"table": path("patient_records")}, {"model": tmp_path / "models"}
+    forms = {"rules": path("form_fields"), **model}
+    command("fit-ensemble", output=tmp_path / "holdout", **table, **model)
+    command("combine-models", **table, **model)
+    command("check-numeric", id_column="record_id", columns="age,bmi", **table)
+    jobs = {
+        "export-csv": table,
+        "search-grid": {"family": "knn", **table},
+        "boost": {"model": tmp_path / "boosted", **table},
+        "score-forms": {"forms": path("submissions"), **forms},
+        "score-new-forms": {"forms": path("submissions"), "run_name": "first", **forms},
+        "merge-labels": {"referrals": path("referrals"), "labels": path("referral_labels"), **table},
+        "stream-lines": {"source": path("intake_lines")},
+        "stream-forms": {"source": path("submissions"), **forms},
+        "stream-messages": {"source": path("request_messages"), **forms},
+        "stream-winners": {"source": path("model_votes"), **table},
+        "stream-confusion": {"source": path("model_votes"), "outcomes": path("case_outcomes"), **table},
+        "stream-categories": {"source": path("patient_records")},
+        "stream-scaling": {"source": path("patient_records")},
+    }
+    for job, options in jobs.items():
+        progress = {"progress": tmp_path / f"{job}-progress"} if "source" in options else {}
+        command(job, output=tmp_path / job, **options, **progress)
+        assert any((tmp_path / job).rglob("part-*")), job
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

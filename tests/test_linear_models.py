@@ -1,10 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from tallyfold.models import blocks, logistic, svm
 from tests import exact_solvers
 from tests.exact_solvers import standardise
-from tests.support import answers, blobs, training_set
+from tests.support import answers, blobs, training_set, vector_rows
 
 VECTORS, LABELS = blobs(400)
 SCALED = standardise(VECTORS, VECTORS)
@@ -37,6 +39,13 @@ def test_logistic_fits_meet_their_optimality_conditions(training):
     assert (models[1].coefficients == 0).sum() > 6
 
 
+def test_logistic_fit_agrees_with_spark_ml(spark, training):
+    rows = vector_rows(spark, SCALED, LABELS).select("label", array_to_vector("features").alias("features")).coalesce(1)
+    theirs = LogisticRegression(regParam=1 / (0.1 * len(LABELS)), standardization=False, tol=1e-10).fit(rows)
+    ours = logistic.fit(training, logistic.Settings("l2", 0.1), logistic.EXACT)
+    assert ours.coefficients[:, :-1] == pytest.approx(theirs.coefficientMatrix.toArray(), abs=1e-4)
+
+
 def test_a_fold_fit_equals_a_fit_on_the_other_rows(spark, training):
     settings = logistic.Settings(balanced=True)
     (held_out,) = logistic.Fits(training, [(settings, 0)]).solve(logistic.EXACT)

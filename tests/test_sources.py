@@ -9,7 +9,7 @@ import pytest
 from tallyfold.layout import Layout
 from tallyfold.operators.encoding import Encoder
 from tallyfold.operators.validation import Field, Form
-from tallyfold.sources import csv_export, csv_lines, files
+from tallyfold.sources import commits, csv_export, csv_lines, files
 from tallyfold.sources.commits import CommitFolder
 from tallyfold.sources.json_requests import judge_requests, parse_requests
 from tests.support import frame, rows_of
@@ -165,6 +165,17 @@ def test_commits_ignore_and_replace_an_interrupted_write(spark, tmp_path):
     assert rows_of(table.current(["key"], among=table.last(), before=1)) == [(1, "old")]
 
 
+def test_compaction_shortens_reads_without_changing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+    table = CommitFolder(spark, str(tmp_path))
+    for value, key in enumerate([1, 2, 2, 3]):
+        table.append(frame(spark, "key int, value int", (key, value)))
+        table.compact_if_due(["key"])
+    assert rows_of(table.current(["key"])) == [(1, 0), (2, 2), (3, 3)]
+    assert not any("commit=0" in path for path in table.current(["key"]).inputFiles())
+    assert rows_of(table.current(["key"], before=2)) == [(1, 0), (2, 1)]
+
+
 def test_only_earlier_outputs_are_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):

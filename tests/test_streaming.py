@@ -10,6 +10,7 @@ from tallyfold.patients import INTAKE_COLUMNS, PATIENTS
 from tallyfold.plans.score import outcomes, score_forms
 from tallyfold.plans.train import fit_ensemble
 from tallyfold.queries import features_sql, forms_sql, inputs, intake_sql, votes_sql
+from tallyfold.sources import commits
 from tallyfold.sources.csv_lines import LINES_SCHEMA
 from tallyfold.sources.json_requests import MESSAGES_SCHEMA
 from tallyfold.streaming import ingest, requests, statistics, votes
@@ -20,6 +21,7 @@ from tests.support import assert_same_table, rows_of, run_sql
 @pytest.fixture
 def play(spark, small_folder, tmp_path, monkeypatch):
     """Run a job on three parts of its tables. In the second it first dies after writing, before it records progress."""
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 1)
     start = Run.start
 
     def start_doomed(run, rows, handle, *mode):

@@ -75,6 +75,22 @@ def test_boosting_is_the_same_across_partitions_as_on_one_copy(spark, training,
     assert (boosting.fit(training, replace(settings, row_share=1)).margins(QUERIES) != on_copy.margins(QUERIES)).any()
 
 
+def test_boosting_survives_losing_its_cached_blocks(training, monkeypatch):
+    settings = boosting.Settings(round_count=5, max_depth=2, row_share=0.8)
+    expected, total = boosting.fit(training, settings), blocks.Blocks.total
+
+    def lose_cache_then_total(self, measure):
+        for rdd in training.spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        return total(self, measure)
+
+    monkeypatch.setattr(blocks.Blocks, "total", lose_cache_then_total)
+    monkeypatch.setattr(boosting, "BROADCAST_CELLS", 0)
+    monkeypatch.setattr(boosting, "REPLAY_BUDGET", 1)
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
+    assert (boosting.fit(training, settings).margins(QUERIES) == expected.margins(QUERIES)).all()
+
+
 def test_a_boosting_search_is_the_same_without_broadcast(spark, monkeypatch):
     candidates = [boosting.Settings(round_count, max_depth) for round_count, max_depth in [(1, 2), (3, 2), (2, 1)]]
     with training_set(spark, VECTORS, LABELS, fold_count=2) as folded:
