@@ -150,7 +150,7 @@ def fit_ensemble(
     """Fit and save all five families without a search, and report on them and their vote."""
     ensemble, examples = train.fit_ensemble(*_labelled(spark, table, id_column, target))
     ensemble.save(spark, model)
-    train.judge_ensemble(ensemble, examples, output)
+    train.evaluate_ensemble(ensemble, examples, output)
 
 
 def combine_models(spark: SparkSession, table: str, model: str, id_column: str = ID, target: str = TARGET) -> None:

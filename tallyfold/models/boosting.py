@@ -31,6 +31,7 @@ from tallyfold.operators.tables import fingerprint
 from tallyfold.session import concurrently
 from tallyfold.sources import files
 
+# The values that a full search tries.
 GRID = {
     "feature_share": [0.8, 1.0],
     "learning_rate": [0.01, 0.1],
@@ -189,7 +190,7 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
     runs = [_Run(starts[fold], settings, fold, training.seed) for settings, fold in product(longest.values(), folds)]
     runs.sort(key=lambda run: -run.settings.max_depth)
 
-    def judge(model: Model, fold: int, block: Block) -> list[np.ndarray]:
+    def assess(model: Model, fold: int, block: Block) -> list[np.ndarray]:
         """The confusion counts of a block's held-out rows at each stop. Only these outlive a run, not its trees."""
         rows, counts = block.only(fold), np.zeros((len(stops), class_count, class_count), np.int64)
         for round_no, margins in enumerate(model.staged_margins(rows.values)):
@@ -198,16 +199,16 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
         return list(counts)
 
     def on_copy(block: Block, run: _Run) -> Sequence[np.ndarray]:
-        return judge(_boost_on_copy(block, run), run.held_out, block)
+        return assess(_boost_on_copy(block, run), run.held_out, block)
 
     def across_blocks(run: _Run) -> Sequence[np.ndarray]:
-        return training.blocks.total(partial(judge, _boost_across_blocks(training.blocks, run), run.held_out))
+        return training.blocks.total(partial(assess, _boost_across_blocks(training.blocks, run), run.held_out))
 
     if _suits_copies(training, len(runs)):
-        judged = training.blocks.run_on_copies(on_copy, runs)
+        assessed = training.blocks.run_on_copies(on_copy, runs)
     else:
-        judged = concurrently(training.spark, across_blocks, runs)
-    by_run = {(run.settings, run.held_out): dict(zip(stops, counts)) for run, counts in zip(runs, judged)}
+        assessed = concurrently(training.spark, across_blocks, runs)
+    by_run = {(run.settings, run.held_out): dict(zip(stops, counts)) for run, counts in zip(runs, assessed)}
     table = training.no_counts(len(candidates))
     for (number, candidate), fold in product(enumerate(candidates), folds):
         table[number, fold] = by_run[longest[replace(candidate, round_count=1)], fold][candidate.round_count]

@@ -33,6 +33,7 @@ from tallyfold.operators.metrics import confusion_counts
 from tallyfold.session import checkpoint, concurrently, task_slots
 from tallyfold.sources import files
 
+# The values that a full search tries.
 GRID = {"max_depth": [None, 10, 20], "min_leaf": [1, 2], "min_split": [2, 5], "tree_count": [50, 100, 200]}
 
 # When rows are shuffled to a large forest, a task handles about this many at a time.

@@ -18,6 +18,7 @@ from tallyfold.operators.scaling import Scaler
 from tallyfold.session import concurrently
 from tallyfold.sources import files
 
+# The values that a full search tries.
 GRID = {"k": [3, 5, 7, 9, 11], "weighting": ["uniform", "distance"]}
 
 

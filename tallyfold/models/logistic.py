@@ -19,12 +19,12 @@ from tallyfold.models.training import TrainingSet
 from tallyfold.operators.scaling import Scaler
 from tallyfold.sources import files
 
-_STRENGTHS, _EITHER = [0.01, 0.1, 1.0, 10.0], [False, True]
+# The values that a full search tries.
 GRID = [
-    {"penalty": ["l1"], "c_value": _STRENGTHS, "balanced": _EITHER, "one_vs_rest": [True, False]},
-    {"penalty": ["l2"], "c_value": _STRENGTHS, "balanced": _EITHER},
-    {"penalty": ["elasticnet"], "c_value": [0.1, 1.0, 10.0], "balanced": _EITHER, "l1_ratio": [0.25, 0.5, 0.75]},
-    {"penalty": ["none"], "c_value": [None], "balanced": _EITHER},
+    {"penalty": ["l1"], "c_value": [0.01, 0.1, 1.0, 10.0], "balanced": [False, True], "one_vs_rest": [True, False]},
+    {"penalty": ["l2"], "c_value": [0.01, 0.1, 1.0, 10.0], "balanced": [False, True]},
+    {"penalty": ["elasticnet"], "c_value": [0.1, 1.0, 10.0], "balanced": [False, True], "l1_ratio": [0.25, 0.5, 0.75]},
+    {"penalty": ["none"], "c_value": [None], "balanced": [False, True]},
 ]
 
 # Probabilities agree with the exact minimiser's to about six decimals.

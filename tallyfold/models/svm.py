@@ -27,10 +27,10 @@ from tallyfold.operators.bounded import BROADCAST_BYTES, TooLarge
 from tallyfold.session import concurrently
 from tallyfold.sources import files
 
-_STRENGTHS, _EITHER = [0.1, 1.0, 10.0], [False, True]
+# The values that a full search tries.
 GRID = [
-    {"kernel": ["linear"], "c_value": _STRENGTHS, "balanced": _EITHER},
-    {"kernel": ["rbf"], "c_value": _STRENGTHS, "balanced": _EITHER, "gamma": ["scale", "auto"]},
+    {"kernel": ["linear"], "c_value": [0.1, 1.0, 10.0], "balanced": [False, True]},
+    {"kernel": ["rbf"], "c_value": [0.1, 1.0, 10.0], "balanced": [False, True], "gamma": ["scale", "auto"]},
 ]
 
 

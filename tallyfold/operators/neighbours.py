@@ -11,7 +11,7 @@ way tasks emit at most k rows' worth per query, never the pairs they compared.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -35,7 +35,8 @@ CELL_ROWS = 16_384
 MAX_CELLS = 4_096
 # Crowded cells are split by id hash, so a task compares about this many stored rows with this many queries at most.
 GROUP_ROWS = 16_384
-_TASKS_PER_SLOT = 8
+_TASKS_PER_SLOT = 4
+_TASK_ROWS = 250_000
 _SAMPLE_ROWS_PER_CELL = 40
 _CENTRING_STEPS = 8
 _CALIBRATION_QUERIES = 500
@@ -122,18 +123,19 @@ class CellIndex:
         """Exact search. The nearest cell bounds the k-th distance, and only cells within that reach follow."""
         queries, k = checkpoint(queries), self._k
         scaler, centres, sizes = self._scaler, self._centres, self._sizes
-        vectors = queries.select("row_id", "features")
-        at_home = self._merge(self._visit(self._nearest_cells(vectors, 1)))
-        reach = F.expr(f"coalesce(get(neighbours, {k - 1}).nearness + 1e-9, double('inf'))")
 
-        def further_cells(raw: np.ndarray, reach: np.ndarray) -> pa.ListArray:
-            to_centres = squared_distances(scaler.apply(raw), centres)
-            wanted = _within_reach(to_centres, centres, reach) & ~_closest(to_centres, sizes, 1, k)
-            return _listed(wanted & (sizes > 0))
+        def cells_in_reach(vectors: np.ndarray, reach: np.ndarray) -> pa.ListArray:
+            to_centres = squared_distances(scaler.apply(vectors), centres)
+            return _listed(_within_reach(to_centres, centres, reach) & (sizes > 0))
 
-        bounded_queries = vectors.join(at_home, "row_id").withColumn("reach", reach)
-        plan = checkpoint(bounded_queries.withColumn("cells", _by_centres(further_cells, "array<int>", "reach")))
-        return queries.join(self._merge(plan.select("row_id", "neighbours").union(self._visit(plan))), "row_id")
+        first_plan = self._nearest_cells(queries.select("row_id", "features"), 1)
+        second_plan = checkpoint(
+            first_plan.join(self._merge(self._visit(first_plan)), "row_id")
+            .withColumn("reach", F.expr(f"coalesce(get(neighbours, {k - 1}).nearness + 1e-9, double('inf'))"))
+            .withColumn("cells", F.array_except(_by_centres(cells_in_reach, "array<int>", "reach"), "cells"))
+        )
+        found = second_plan.select("row_id", "neighbours").union(self._visit(second_plan))
+        return queries.join(self._merge(found), "row_id")
 
     def search_nearby(self, queries: DataFrame, recall: float) -> DataFrame:
         """Approximate search, with true distances for the neighbours that it finds."""
@@ -161,7 +163,7 @@ class CellIndex:
             return 1
         sample = scaler.apply(sample)
 
-        def scan(batches):
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
             for batch in batches:
                 found = Points.from_arrow(batch, scaler).nearest(sample, k)
                 yield pa.record_batch([np.arange(len(sample)), found], ["row_id", "neighbours"])
@@ -191,7 +193,8 @@ class CellIndex:
         """
         scaler, k = self._scaler, self._k
         visits = plan.select("row_id", "features", "reach", F.explode("cells").alias("cell"))
-        shard_counts, lane_counts = (-(-counts // GROUP_ROWS) for counts in (self._sizes, self._count_by_cell(visits)))
+        visit_counts = self._count_by_cell(visits)
+        shard_counts, lane_counts = (np.ceil(counts / GROUP_ROWS).astype(int) for counts in (self._sizes, visit_counts))
         shards, lanes = (value_at(counts.tolist(), "cell") for counts in (shard_counts, lane_counts))
         stored = self._rows.where(f"{lanes} > 0").selectExpr(
             "*", f"int(pmod(xxhash64(row_id), {shards})) AS shard", f"explode(sequence(0, {lanes} - 1)) AS lane"
@@ -210,10 +213,16 @@ class CellIndex:
 
         # Numbering the groups deals them out evenly, where hashing would pile several onto some tasks.
         *firsts, group_count = accumulate((shard_counts * lane_counts).tolist(), initial=0)
-        number = F.expr(f"int({value_at(firsts, 'cell')} + shard * {lanes} + lane)")
-        task_count = int(np.clip(group_count, 1, _TASKS_PER_SLOT * task_slots(plan.sparkSession)))
+        group_no = F.expr(f"{value_at(firsts, 'cell')} + bigint(shard) * {lanes} + lane")
+        shuffled_rows = int(self._sizes @ lane_counts + visit_counts @ shard_counts)
+        enough_tasks = max(_TASKS_PER_SLOT * task_slots(plan.sparkSession), shuffled_rows // _TASK_ROWS)
+        task_count = int(np.clip(group_count, 1, enough_tasks))
+        task_no = (F.col("group_no") % task_count).cast("int")
         visitors, stored = (
-            side.withColumn("group_no", number).repartitionById(task_count, "group_no").groupBy("group_no")
+            side.withColumn("group_no", group_no)
+            .withColumn("task_no", task_no)
+            .repartitionById(task_count, "task_no")
+            .groupBy("task_no", "group_no")
             for side in (visitors, stored)
         )
         return visitors.cogroup(stored).applyInArrow(compare, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}")

@@ -65,7 +65,7 @@ def tune(
     output: str,
     metric: str = "precision",
 ) -> Tuned:
-    """Cross-validate the candidates, refit the best on all training rows, judge it on the test rows and save it.
+    """Cross-validate the candidates, refit the best on all training rows, evaluate it on the test rows and save it.
 
     ``output`` receives ``fold_scores``, ``best.json``, ``predictions``, ``report`` and ``confusion``.
     """
@@ -76,13 +76,13 @@ def tune(
     files.write_json(training.spark, f"{output}/best.json", best)
     classifier = Classifier.fit(examples, training, candidates[winner])
 
-    def judge() -> DataFrame:
+    def assess() -> DataFrame:
         answers = classifier.evaluate(examples.test).select("row_id", "actual", "predicted")
         predictions = files.store(answers, f"{output}/predictions")
         write_evaluation(predictions, output)
         return predictions
 
-    predictions, _ = together(training.spark, judge, lambda: classifier.save(training.spark, model_folder))
+    predictions, _ = together(training.spark, assess, lambda: classifier.save(training.spark, model_folder))
     return Tuned(classifier, cv_score, predictions)
 
 
@@ -126,7 +126,7 @@ def fit_ensemble(
     return Ensemble.fit(examples, list(tie_order), settings), examples
 
 
-def judge_ensemble(ensemble: Ensemble, examples: Examples, output: str) -> DataFrame:
+def evaluate_ensemble(ensemble: Ensemble, examples: Examples, output: str) -> DataFrame:
     """Write the test rows' votes, and the report and confusion matrix of each member and of the vote."""
     answered = ensemble.answer(examples.test).withColumn("actual", examples.classes.name("label"))
     votes = files.store(answered.select("row_id", "actual", *ensemble.answer_columns), f"{output}/predictions")
@@ -140,7 +140,7 @@ def retrain(
 ) -> DataFrame:
     """Refit with a labelled batch appended, relearning categories and scaling, and replace the saved model.
 
-    The test rows are drawn from ``table`` alone, so the new model is judged on the same rows as the old one. They
+    The test rows are drawn from ``table`` alone, so the new model is evaluated on the same rows as the old one. They
     are returned with their id, ``actual``, ``predicted``, ``answer`` and the number of ``train_rows``.
     """
     spark, content = table.sparkSession, [quoted(name) for name in (layout.target, *layout.features)]

@@ -50,8 +50,8 @@ def parse_requests(messages: DataFrame, form: Form) -> DataFrame:
     return validation.with_types(_as_text(messages, form, show_mistyped=False), form)
 
 
-def judge_requests(messages: DataFrame, form: Form) -> DataFrame:
-    """Judge requests like forms. A payload that is not one JSON object is "unreadable" and has null ``faults``."""
-    judged = validation.judge(_as_text(messages, form, show_mistyped=True), form)
+def assess_requests(messages: DataFrame, form: Form) -> DataFrame:
+    """Assess requests like forms. A payload that is not one JSON object is "unreadable" and has null ``faults``."""
+    assessed = validation.assess(_as_text(messages, form, show_mistyped=True), form)
     verdict = {"status": F.expr("if(readable, status, 'unreadable')"), "faults": F.expr("if(readable, faults, NULL)")}
-    return judged.withColumns(verdict).drop("readable")
+    return assessed.withColumns(verdict).drop("readable")

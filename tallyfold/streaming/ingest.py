@@ -23,7 +23,7 @@ def ingest_lines(
 ) -> StreamingQuery:
     """Route every line to ``stored`` (typed records), ``rejected`` (malformed) or ``skipped`` (headers, empty lines).
 
-    Lines are judged one by one, so those of a file may arrive apart and in any order.
+    Lines are evaluated one by one, so those of a file may arrive apart and in any order.
     """
     spark = lines.sparkSession
     stored, rejected, skipped = (CommitFolder(spark, f"{output}/{name}") for name in _OUTPUTS)

@@ -11,7 +11,7 @@ from tallyfold.operators.encoding import Encoder
 from tallyfold.operators.validation import Field, Form
 from tallyfold.sources import commits, csv_export, csv_lines, files
 from tallyfold.sources.commits import CommitFolder
-from tallyfold.sources.json_requests import judge_requests, parse_requests
+from tallyfold.sources.json_requests import assess_requests, parse_requests
 from tests.support import frame, rows_of
 
 FORM = Form(
@@ -139,10 +139,10 @@ def test_request_values_are_typed_one_by_one(spark):
     assert [row[1:] for row in parsed] == [(True, *values) for values in cases.values()]
 
 
-def test_requests_are_judged_like_forms(spark):
+def test_requests_are_assessed_like_forms(spark):
     requests = [{"Age": "45.0", "Smoker": "true"}, {"Age": 45, "Smoker": True}, {"Age": "NaN", "Smoker": "no"}, {}, []]
-    judged = judge_requests(messages_of(spark, map(json.dumps, requests)), FORM)
-    assert [row[1:] for row in rows_of(judged, "message_id", "status", "faults.field_name")] == [
+    assessed = assess_requests(messages_of(spark, map(json.dumps, requests)), FORM)
+    assert [row[1:] for row in rows_of(assessed, "message_id", "status", "faults.field_name")] == [
         ("accepted", []),
         ("invalid", ["smoker"]),
         ("incomplete", ["age", "smoker"]),

@@ -31,9 +31,9 @@ def test_each_violation_gets_its_first_reason(spark):
 
 def test_forms_split_into_typed_and_unchanged_rows(spark):
     rows = [("4e1", "0", "No"), ("40", "2147483648", "yes"), ("NaN", "x", "No"), ("40", "1", None), ("40", "1", "NaN")]
-    judged = validation.judge(forms(spark, *rows), FORM)
-    assert rows_of(validation.accepted(judged, FORM)) == [(0, 40, 0, "No")]
-    assert rows_of(validation.rejected(judged), "id", "gain", "status", "faults.reason") == [
+    assessed = validation.assess(forms(spark, *rows), FORM)
+    assert rows_of(validation.accepted(assessed, FORM)) == [(0, 40, 0, "No")]
+    assert rows_of(validation.rejected(assessed), "id", "gain", "status", "faults.reason") == [
         (1, "2147483648", "invalid", ["out_of_range", "not_allowed"]),
         (2, "x", "incomplete", ["not_number", "not_number"]),
         (3, "1", "incomplete", ["missing"]),
