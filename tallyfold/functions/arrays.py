@@ -75,6 +75,16 @@ def narrowed(values: np.ndarray) -> np.ndarray:
         return next((copy for copy in copies if np.array_equal(copy, values)), values)
 
 
+def steadied(values: np.ndarray) -> np.ndarray:
+    """The values to about nine digits.
+
+    The last digits of an aggregate depend on the order in which Spark merged it. An iterative fit would amplify
+    that, so its inputs are rounded until they are the same on every run.
+    """
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(fractions * 2**30), exponents - 30)
+
+
 def with_intercept(vectors: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The vectors, each followed by a 1."""
     design = np.ones((len(vectors), vectors.shape[1] + 1), dtype)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyfold.functions.arrays import with_intercept
+from tallyfold.functions.arrays import steadied, with_intercept
 from tallyfold.functions.distances import squared_distances
 from tallyfold.models.training import Part, TrainingSet
 from tallyfold.operators.scaling import Scaler
@@ -40,7 +40,7 @@ class Basis(NamedTuple):
 def fit_basis(training: TrainingSet, held_out: int | None, gamma: float, landmark_count: int) -> Basis:
     """The basis for the kernel exp(-gamma * squared distance). It is exact if there are fewer rows than landmarks."""
     part = training.part(held_out)
-    scaler = part.scaler
+    scaler = part.steady_scaler
     if not gamma:
         return Basis(*scaler)
     landmarks = sample = scaler.apply(training.sample(landmark_count, held_out))
@@ -57,7 +57,7 @@ def fit_basis(training: TrainingSet, held_out: int | None, gamma: float, landmar
 def _relevance(part: Part) -> np.ndarray:
     """Each feature's variance between classes, relative to that of the most telling feature."""
     between = part.class_sizes @ part.scaler.apply(part.class_means) ** 2
-    return between / (between.max() or 1)
+    return steadied(between / (between.max() or 1))
 
 
 def _gaussian(left: np.ndarray, right: np.ndarray, gamma: float) -> np.ndarray:

@@ -129,7 +129,7 @@ class Fits:
     def solve(self, precision: Precision) -> list[Model]:
         solved = minimise(self._loss, self._start(), self._l1, self._l2, precision)
         return [
-            Model(self._parts[fold].scaler, coefficients.reshape(self._shape), settings.one_vs_rest)
+            Model(self._parts[fold].steady_scaler, coefficients.reshape(self._shape), settings.one_vs_rest)
             for (settings, fold), coefficients in zip(self._pairings, solved)
         ]
 
@@ -148,7 +148,7 @@ class Fits:
 
     def _loss(self, problems: np.ndarray, points: np.ndarray) -> Loss:
         coefficients, weights = points.reshape(-1, *self._shape), self._weights[problems].astype(points.dtype)
-        scalers = {fold: part.scaler for fold, part in self._parts.items()}
+        scalers = {fold: part.steady_scaler for fold, part in self._parts.items()}
         # Problems with the same fold and link function share their matrix products.
         groups: dict[tuple[int | None, bool], list[int]] = {}
         for place, problem in enumerate(problems):

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.arrays import steadied
 from tallyfold.functions.numbers import is_finite
 from tallyfold.functions.sql import quoted
 from tallyfold.layout import Layout
@@ -101,6 +102,11 @@ class Part(NamedTuple):
     def scaler(self) -> Scaler:
         return self.moments.scaler
 
+    @property
+    def steady_scaler(self) -> Scaler:
+        """The scaler for iterative fits; see :func:`steadied`."""
+        return Scaler(*map(steadied, self.scaler))
+
     @property
     def row_count(self) -> int:
         return self.moments.row_count

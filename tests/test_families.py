@@ -9,8 +9,9 @@ import pytest
 from tallyfold.layout import Layout
 from tallyfold.models import boosting, forest, knn, logistic, search, svm
 from tallyfold.models.classifier import FAMILIES, Classifier, MissingModel
+from tallyfold.models.training import TrainingSet
 from tallyfold.plans.train import candidates_of, fit_model
-from tests.support import answers, blobs, frame, rows_of, training_set
+from tests.support import answers, blobs, frame, rows_of, training_set, vector_rows
 
 CANDIDATES = {
     "knn": [knn.Settings(3), knn.Settings(7, "distance")],
@@ -41,7 +42,7 @@ def test_shared_cross_validation_equals_separate_fits(spark, family):
     vectors, labels = blobs(400)
     with training_set(spark, vectors, labels, fold_count=2) as training:
         counts = FAMILIES[family].cross_validate(training, CANDIDATES[family]).where("fold = 1").collect()
-        with type(training)(training.without(1), 3) as others:
+        with TrainingSet(training.without(1), 3) as others:
             models = [FAMILIES[family].fit(others, settings) for settings in CANDIDATES[family]]
     # Linear searches stop earlier than single fits, which can move a borderline row.
     allowed = 4 if family in ("logistic", "svm") else 0
@@ -60,6 +61,15 @@ def test_only_classes_seen_in_training_are_predicted(spark, family, codes):
     assert set(answers(model, spark, np.vstack([vectors, -1e9 * vectors]))) == set(codes)
 
 
+@pytest.mark.parametrize("family", ["logistic", "svm"])
+def test_iterative_fits_repeat_exactly_whatever_the_stored_order(spark, family):
+    rows, fitted = vector_rows(spark, *blobs(900)), []
+    for arranged in (rows, rows.repartition(3)):
+        with TrainingSet(arranged, 3) as training:
+            fitted.append(FAMILIES[family].fit(training, CANDIDATES[family][1]).coefficients)
+    assert np.array_equal(*fitted)
+
+
 @pytest.mark.parametrize("family", FAMILIES)
 def test_constant_features_still_give_a_model(spark, family):
     with training_set(spark, np.ones((7, 2)), [0, 1, 1, 1, 1, 1, 1]) as training:
