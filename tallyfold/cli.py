@@ -16,7 +16,7 @@ from tallyfold.models import boosting, search
 from tallyfold.models.classifier import Classifier
 from tallyfold.models.ensemble import Ensemble, save_vote
 from tallyfold.models.training import Examples
-from tallyfold.operators import profiling
+from tallyfold.operators import metrics, profiling
 from tallyfold.operators.labels import Classes, first_seen
 from tallyfold.operators.splitting import FOLD_COUNT
 from tallyfold.operators.validation import Form
@@ -51,7 +51,9 @@ def _tie_order(spark: SparkSession, table: str, id_column: str, target: str) ->
 def _show_tuning(spark: SparkSession, output: str) -> None:
     print(files.read_json(spark, f"{output}/best.json"))
     report = spark.read.parquet(f"{output}/report")
-    report.orderBy(report.row_kind != "class", "row_kind", "class_name").show(report.count(), truncate=False)
+    report = report.orderBy(report.row_kind != "class", "row_kind", "class_name")
+    for table in (report, metrics.wide_matrix(spark.read.parquet(f"{output}/confusion"))):
+        table.show(table.count(), truncate=False)
 
 
 def import_csv(spark: SparkSession, csv_folder: str, output: str, columns: str | None = None) -> None:

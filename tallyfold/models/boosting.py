@@ -45,6 +45,7 @@ GRID = {
 BROADCAST_CELLS = 8_000_000
 # Passes replay the trees grown since margins were last cached, until that is this many row-rounds per partition.
 REPLAY_BUDGET = 40_000
+# Every so many cached generations of margins are also checkpointed.
 CHECKPOINT_EVERY = 10
 
 
@@ -65,7 +66,10 @@ class Settings:
 
 
 class Model(NamedTuple):
-    """``base`` holds the starting margins, which are equal for all classes seen in training."""
+    """``base`` holds the starting margins, which are equal for all classes seen in training.
+
+    The model travels to every task. Its size is bounded by rounds, classes and depth, whatever the number of rows.
+    """
 
     edges: np.ndarray
     base: np.ndarray
@@ -188,6 +192,7 @@ def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> Dat
     stops = sorted({candidate.round_count for candidate in candidates})
     starts = dict(zip(folds, concurrently(training.spark, lambda fold: untrained(training, fold), folds)))
     runs = [_Run(starts[fold], settings, fold, training.seed) for settings, fold in product(longest.values(), folds)]
+    # The slowest runs go first, so that none of them is left running alone at the end.
     runs.sort(key=lambda run: -run.settings.max_depth)
 
     def assess(model: Model, fold: int, block: Block) -> list[np.ndarray]:

@@ -28,9 +28,9 @@ GRID = [
 ]
 
 # Probabilities agree with the exact minimiser's to about six decimals.
-EXACT = Precision(tolerance=1e-13, max_passes=500)
+EXACT = Precision(tolerance=1e-13, max_passes=500, should_converge=True)
 # Predicted classes have all but settled, which is what votes and coefficient reports need.
-SETTLED = Precision(tolerance=1e-6, max_passes=300)
+SETTLED = Precision(tolerance=1e-6, max_passes=300, should_converge=True)
 # Enough to rank candidates.
 RANKING = Precision(tolerance=1e-5, max_passes=100, dtype=np.float32)
 

@@ -39,11 +39,24 @@ LossFunction = Callable[[np.ndarray, np.ndarray], Loss]
 
 
 class Precision(NamedTuple):
-    """Stop when a step promises less than ``tolerance`` of the objective, or after ``max_passes``."""
+    """Stop when a step promises less than ``tolerance`` of the objective, or after ``max_passes``.
+
+    Running out of passes is logged as a warning if the fit ``should_converge``; rough fits use it as their budget.
+    """
 
     tolerance: float
     max_passes: int
     dtype: type = np.float64
+    should_converge: bool = False
+
+
+class _Position(NamedTuple):
+    """Where some problems stand. The other fields describe the objective at ``point``, its gradient without L1."""
+
+    point: np.ndarray
+    value: np.ndarray
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 def minimise(loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision) -> np.ndarray:
@@ -53,8 +66,10 @@ def minimise(loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarr
     so one hard problem never holds up the others.
     """
     solution = start.astype(np.float64)
-    batch_count = min(math.ceil(start.size / BATCH_CELLS), len(start))
-    for problems in np.array_split(np.arange(len(start)), batch_count) if batch_count else ():
+    if not len(start):
+        return solution
+    l1, l2 = l1.astype(precision.dtype), l2.astype(precision.dtype)
+    for problems in np.array_split(np.arange(len(start)), min(math.ceil(start.size / BATCH_CELLS), len(start))):
         _descend(loss, solution, problems, l1[problems], l2[problems], precision)
     return solution
 
@@ -63,40 +78,43 @@ def _descend(
     loss: LossFunction, solution: np.ndarray, problems: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision
 ) -> None:
     """Improve the listed rows of ``solution`` in place. Finished problems drop out of the following passes."""
-    point, l1, l2 = (array.astype(precision.dtype) for array in (solution[problems], l1, l2))
-
-    def objective(at: np.ndarray) -> Loss:
-        value, gradient, curvature = loss(problems, at)
-        value = value + _dot(l1, np.abs(at)) + _dot(l2, at * at) / 2
-        return Loss(value, gradient.astype(at.dtype) + l2 * at, curvature.astype(at.dtype) + l2)
-
-    value, gradient, curvature = objective(point)
-    stride = np.ones(len(point), precision.dtype)
+    here = _evaluate(loss, problems, solution[problems].astype(precision.dtype), l1, l2)
+    stride = np.ones(len(problems), precision.dtype)
     history: list[tuple[np.ndarray, np.ndarray]] = []
-    history_length = np.clip(HISTORY_CELLS // max(point.size, 1), *HISTORY_LIMITS)
+    history_length = np.clip(HISTORY_CELLS // here.point.size, *HISTORY_LIMITS)
     for _ in range(precision.max_passes):
-        slope = _steepest(point, gradient, l1)
-        direction = _direction(slope, curvature, history)
-        going = (-_dot(slope, direction) > precision.tolerance * np.maximum(value, 1e-3)) & (stride > SHORTEST_STRIDE)
+        slope = _steepest(here.point, here.gradient, l1)
+        direction = _direction(slope, here.curvature, history)
+        promising = -_dot(slope, direction) > precision.tolerance * np.maximum(here.value, 1e-3)
+        going = promising & (stride > SHORTEST_STRIDE)
         if not going.any():
             return
         if not going.all():
-            state = (problems, point, slope, direction, value, gradient, curvature, stride, l1, l2)
-            problems, point, slope, direction, value, gradient, curvature, stride, l1, l2 = (a[going] for a in state)
+            problems, l1, l2 = problems[going], l1[going], l2[going]
+            slope, direction, stride = slope[going], direction[going], stride[going]
+            here = _Position(*(field[going] for field in here))
             history = [(step[going], change[going]) for step, change in history]
 
-        trial = point + stride[:, None] * direction
+        trial = here.point + stride[:, None] * direction
         if l1.any():
-            trial[(l1 > 0) & (trial * np.where(point == 0, -slope, point) <= 0)] = 0
-        reached, step = objective(trial), trial - point
+            # A coefficient under an L1 penalty stops at zero rather than change its sign.
+            trial[(l1 > 0) & (trial * np.where(here.point == 0, -slope, here.point) <= 0)] = 0
+        reached, step = _evaluate(loss, problems, trial, l1, l2), trial - here.point
         # On a convex loss even a rejected step measures the curvature correctly.
-        history = [*history[1 - history_length :], (step, (reached.gradient - gradient) * (step != 0))]
-        better = value - reached.value > SUFFICIENT_DECREASE * np.abs(_dot(slope, step))
-        for kept, new in zip((point, value, gradient, curvature), (trial, *reached)):
+        history = [*history, (step, (reached.gradient - here.gradient) * (step != 0))][-history_length:]
+        better = here.value - reached.value > SUFFICIENT_DECREASE * np.abs(_dot(slope, step))
+        for kept, new in zip(here, reached):
             kept[better] = new[better]
         stride = np.where(better, np.minimum(stride * 4, 1), stride / 4)
-        solution[problems] = point
-    logger.info("%d problems stopped at the limit of %d passes", len(problems), precision.max_passes)
+        solution[problems] = here.point
+    level = logging.WARNING if precision.should_converge else logging.DEBUG
+    logger.log(level, "%d fits had not converged after %d passes", len(problems), precision.max_passes)
+
+
+def _evaluate(loss: LossFunction, problems: np.ndarray, point: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> _Position:
+    value, gradient, curvature = loss(problems, point)
+    value = value + _dot(l1, np.abs(point)) + _dot(l2, point * point) / 2
+    return _Position(point, value, gradient.astype(point.dtype) + l2 * point, curvature.astype(point.dtype) + l2)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:

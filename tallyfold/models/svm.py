@@ -46,7 +46,9 @@ class Effort(NamedTuple):
 
 
 # Every pair's objective ends within about 1% of its minimum.
-EXACT = Effort(1_024, {1.0: Precision(1e-3, 30), 0.1: Precision(1e-4, 80), 0.01: Precision(1e-5, 400)})
+EXACT = Effort(
+    1_024, {1.0: Precision(1e-3, 30), 0.1: Precision(1e-4, 80), 0.01: Precision(5e-6, 500, should_converge=True)}
+)
 # Predicted classes have all but settled.
 SETTLED = Effort(768, {0.5: Precision(1e-3, 30, np.float32), 0.1: Precision(1e-4, 50, np.float32)})
 # Enough to rank candidates.

@@ -28,6 +28,11 @@ def full_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.unionByName(zeros).groupBy(*by, "actual", "predicted").agg(F.sum("case_count").alias("case_count"))
 
 
+def wide_matrix(matrix: DataFrame) -> DataFrame:
+    """One group's :func:`full_matrix` for reading: a row per actual class and a column per predicted class."""
+    return matrix.groupBy("actual").pivot("predicted").sum("case_count").orderBy("actual")
+
+
 def class_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per class: ``support``, ``predicted_count``, ``hit_count``, and precision, recall and F1."""
     sides = counts.selectExpr(

@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from tallyfold.models import blocks, logistic, svm
+from tallyfold.models import blocks, logistic, optimize, svm
 from tests import exact_solvers
 from tests.exact_solvers import standardise
 from tests.support import answers, blobs, training_set, vector_rows
@@ -19,6 +19,23 @@ def training(spark):
         yield rows
 
 
+def test_problems_beyond_one_batch_are_solved_in_turns(monkeypatch, caplog):
+    monkeypatch.setattr(optimize, "BATCH_CELLS", 8)
+    targets, sizes = np.random.default_rng(0).normal(0, 2, (5, 4)), []
+
+    def squared_error(problems, points):
+        sizes.append(points.size)
+        gaps = points - targets[problems]
+        return optimize.Loss((gaps**2).sum(axis=1) / 2, gaps, np.ones_like(gaps))
+
+    ones, precision = np.ones_like(targets), optimize.Precision(1e-14, 20, should_converge=True)
+    solved = optimize.minimise(squared_error, ones, ones, ones, precision)
+    assert solved == pytest.approx(np.sign(targets) * np.maximum(np.abs(targets) - 1, 0) / 2, abs=1e-6)
+    assert max(sizes) == 8 and not caplog.records
+    optimize.minimise(squared_error, ones, ones, ones, precision._replace(max_passes=0))
+    assert "not converged" in caplog.text
+
+
 def test_logistic_fits_meet_their_optimality_conditions(training):
     candidates = [
         logistic.Settings("l2", 0.1, balanced=True),

@@ -40,8 +40,12 @@ def test_classes_without_hits_stay_in_the_averages(spark):
         ("macro", "", 0.291667, 6),
         ("weighted", "", 0.5, 6),
     ]
-    matrix = rows_of(metrics.full_matrix(counts))
-    assert [count for *_, count in matrix] == [2, 1, 0, 0, 0, 1, 0, 1, 1, 0, 0, 0, 0, 0, 0, 0]
+    assert rows_of(metrics.wide_matrix(metrics.full_matrix(counts))) == [
+        ("a", 2, 1, 0, 0),
+        ("b", 0, 1, 0, 1),
+        ("c", 1, 0, 0, 0),
+        ("d", 0, 0, 0, 0),
+    ]
 
 
 def test_macro_f1_is_the_mean_of_class_f1(spark):
