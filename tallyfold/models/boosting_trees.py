@@ -14,6 +14,7 @@ import numpy as np
 from tallyfold.functions.arrays import row_slices
 from tallyfold.functions.probabilities import softmax
 
+# The L2 penalty on leaf values, and the least summed Hessian that a leaf may hold.
 LEAF_PENALTY = 1.0
 MIN_CHILD_WEIGHT = 1.0
 _MIN_GAIN = 1e-6
@@ -46,10 +47,6 @@ class Cells(NamedTuple):
         running = histograms.cumsum(axis=1)
         return running.take(self.last_of_feature, axis=1) - running[:, :-1] + histograms[:, :-1]
 
-    def narrower_side(self, cuts: np.ndarray) -> np.ndarray:
-        """0 for the left or 1 for the right side of each cut. Bins are quantiles, so fewer bins mean fewer rows."""
-        return (self.last_of_feature[cuts] - cuts < self.bin[cuts]).astype(int)
-
 
 class Trees(NamedTuple):
     """The trees of one round as flat node arrays; node k is the root for class k.
@@ -119,7 +116,7 @@ class RoundRows:
         offsets[wanted] = np.arange(len(wanted)) * width
         row_offsets = offsets[self.nodes(trees)]
         entries = np.flatnonzero((row_offsets >= 0) & self._contributes)
-        rows = entries - entries // len(self._bins) * len(self._bins)
+        rows = entries % len(self._bins)
         row_offsets, weights = row_offsets.ravel()[entries], self._weights.ravel()[entries]
         sums, per_row = np.zeros(len(wanted) * width, complex), self._touched.shape[1]
         for part in row_slices(len(entries), 512):
@@ -170,7 +167,7 @@ def grow_round(
 ) -> Trees:
     """Grow every class's tree level by level, with second-order gains (Chen and Guestrin, 2016).
 
-    ``histograms`` is called once per level, for one child of each split; its sibling follows by subtraction.
+    ``histograms`` is called once per level, for the lighter child of each split; the other follows by subtraction.
     ``allowed`` marks the features that each class's tree may use.
     """
     roots, cell_count = np.arange(len(allowed)), len(cells.bin)
@@ -193,7 +190,7 @@ def grow_round(
         places = places[divisible.any(axis=1)]
         if depth == max_depth or not len(places):
             break
-        measured_side = cells.narrower_side(cuts[places])
+        measured_side = totals[places].imag.argmin(axis=1)
         measured = cells.at_or_above(histograms(trees, children[places, measured_side], cell_count))
         place, side = np.tile(places, 2), np.concatenate([measured_side, 1 - measured_side])
         above = np.vstack([measured, parents.above[places] - measured])
