@@ -1,27 +1,65 @@
-"""Candidate thresholds for trees. Trees only compare values, so standardising first would change nothing."""
+"""Candidate thresholds for trees. Trees only compare values, so standardising first would change nothing.
+
+Every feature's values are surveyed over all rows as *spans*: a lowest value, a highest value and an exact count.
+Spans that are still too coarse are cut into equal parts and surveyed again, usually once or twice. Unlike a quantile
+sketch this gives the same edges on every run, and unlike a sample it misses no rare value.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyfold.functions.arrays import to_matrix
 from tallyfold.models.training import TrainingSet
 
 MAX_BINS = 32
-_SAMPLE_ROWS = 4_096
+_PARTS = 256
+# A span is fine enough once it holds no more than a quarter of a bin.
+_FINE_SHARE = 1 / (4 * MAX_BINS)
+
+
+class _Spans(NamedTuple):
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+
+    @property
+    def is_coarse(self) -> np.ndarray:
+        is_wanted = (len(self.low) < MAX_BINS) | (self.count > _FINE_SHARE * self.weights.sum())
+        return (self.low < self.high) & is_wanted
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The counts, but a single value cannot fill more than one bin, which leaves the other bins to the rest."""
+        weights = self.count
+        for _ in range(MAX_BINS if len(weights) > MAX_BINS else 0):
+            weights = np.where(self.low < self.high, weights, np.minimum(weights, weights.sum() / MAX_BINS))
+        return weights
+
+    def edges(self) -> np.ndarray:
+        between = self.high[:-1] / 2 + self.low[1:] / 2
+        if len(between) < MAX_BINS:
+            return between
+        filled = self.weights.cumsum()
+        places = np.searchsorted(filled, filled[-1] * np.arange(1, MAX_BINS) / MAX_BINS)
+        return np.unique(between[np.minimum(places, len(between) - 1)])
 
 
 def fit_edges(training: TrainingSet, held_out: int | None = None) -> np.ndarray:
     """For each feature, ascending bin edges padded with infinity: between all values if few, else at quantiles."""
     moments = training.part(held_out).moments
-    # With the true extremes added, an indicator too rare for the sample still gets its edge.
-    sample = np.vstack([training.sample(_SAMPLE_ROWS, held_out), moments.lowest, moments.highest])
+    spans = [_Spans(*np.c_[[low, high, moments.row_count]]) for low, high in zip(moments.lowest, moments.highest)]
+    while coarse := {feature: own for feature, own in enumerate(spans) if own.is_coarse.any()}:
+        for feature, finer in zip(coarse, _survey(training.without(held_out), coarse)):
+            spans[feature] = finer
     edges = np.full((training.width, MAX_BINS - 1), np.inf)
-    for feature, values in enumerate(sample.T):
-        distinct = np.unique(values)
-        between = distinct[:-1] / 2 + distinct[1:] / 2
-        if len(between) >= MAX_BINS:
-            quantiles = np.quantile(values, np.arange(1, MAX_BINS) / MAX_BINS, method="lower")
-            between = np.unique(between[np.minimum(np.searchsorted(distinct, quantiles), len(between) - 1)])
+    for feature, between in enumerate(map(_Spans.edges, spans)):
         edges[feature, : len(between)] = between
     return edges
 
@@ -32,3 +70,31 @@ def to_bins(vectors: np.ndarray, edges: np.ndarray) -> np.ndarray:
     for feature in np.flatnonzero(np.isfinite(edges[:, 1])):
         bins[:, feature] = np.searchsorted(edges[feature], vectors[:, feature])
     return bins
+
+
+def _survey(rows: DataFrame, spans: dict[int, _Spans]) -> Sequence[_Spans]:
+    """The spans of these features, with each coarse one replaced by its occupied parts."""
+    widths = {feature: np.where(own.is_coarse, own.high - own.low, np.inf) for feature, own in spans.items()}
+    lows = {feature: own.low for feature, own in spans.items()}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            vectors, found = to_matrix(batch["features"]), []
+            for feature, low in lows.items():
+                values = np.sort(vectors[:, feature])
+                span = low.searchsorted(values, side="right") - 1
+                parts = span * (_PARTS + 1) + ((values - low[span]) / widths[feature][span] * _PARTS).astype(int)
+                parts, firsts, counts = np.unique(parts, return_index=True, return_counts=True)
+                found.append([np.full(len(parts), feature), parts, values[firsts], values[firsts + counts - 1], counts])
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["feature", "part", *_Spans._fields])
+
+    surveyed = (
+        rows.select("features")
+        .mapInArrow(count, "feature bigint, part bigint, low double, high double, count bigint")
+        .groupBy("feature", "part")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("count").alias("count"))
+        .toArrow()
+        .sort_by([("feature", "ascending"), ("part", "ascending")])
+    )
+    starts = np.flatnonzero(np.diff(surveyed["feature"].to_numpy())) + 1
+    return list(map(_Spans, *(np.split(surveyed[name].to_numpy(), starts) for name in _Spans._fields)))

@@ -18,13 +18,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tallyfold.functions.arrays import narrowed, to_matrix
-from tallyfold.operators import bounded
 from tallyfold.session import shared_folder, task_slots
 
 # Below this many rows a further task costs more than it saves.
 MIN_PARTITION_ROWS = 4_096
 MAX_PARTITION_BYTES = 64 * 2**20
 FAN_IN = 16
+# Partial sums up to this size in all are collected, which saves a shuffle.
+COLLECT_BYTES = 8 * 2**20
 
 
 class Block(NamedTuple):
@@ -46,16 +47,21 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """A cached, distributed collection of blocks. Lost partitions are rebuilt from their lineage."""
+    """A cached, distributed collection of blocks. Lost partitions are rebuilt from their lineage.
 
-    def __init__(self, rdd: RDD, row_count: int):
+    ``partition_count`` is the number of parts that the rows are cut into; each lane has a task for each of them.
+    """
+
+    def __init__(self, rdd: RDD, row_count: int, partition_count: int):
         self._rdd, self._row_count = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER), row_count
-        self.partition_count = rdd.getNumPartitions()
-        self.partition_rows = math.ceil(row_count / self.partition_count)
+        self.partition_count, self.partition_rows = partition_count, math.ceil(row_count / partition_count)
 
     @classmethod
-    def of(cls, rows: DataFrame, row_count: int, width: int) -> Blocks:
-        """Pack rows by id hash, so that blocks are even and the same whatever the stored order."""
+    def of(cls, rows: DataFrame, row_count: int, width: int, change: Callable = lambda block: block) -> Blocks:
+        """Pack rows by id hash, so that blocks are even and the same whatever the stored order.
+
+        What ``change`` makes of the blocks is cached, in partitions that are sized for ``width`` numbers per row.
+        """
         shared_folder(rows.sparkSession)
         busy = min(math.ceil(row_count / MIN_PARTITION_ROWS), task_slots(rows.sparkSession))
         partition_count = max(busy, math.ceil(row_count * width * 8 / MAX_PARTITION_BYTES), 1)
@@ -68,7 +74,7 @@ class Blocks:
 
         ordered = rows.repartition(partition_count, "row_id").sortWithinPartitions("row_id")
         packed = ordered.mapInArrow(pack, "block binary")
-        return cls(packed.rdd.map(lambda row: Block(*pickle.loads(row.block))), row_count)
+        return cls(packed.rdd.map(lambda row: change(Block(*pickle.loads(row.block)))), row_count, partition_count)
 
     def total(self, measure: Callable[[Block], Sequence[np.ndarray]]) -> Sequence[np.ndarray]:
         """One pass: the sums of the arrays that ``measure`` returns for each block.
@@ -90,9 +96,42 @@ class Blocks:
             partials = partials.groupBy(lambda pair: pair[0] // fan_in, count).mapValues(add_in_order)
         return add_in_order(partials.collect())
 
+    def total_by_key(self, measure: Callable[..., dict[int, np.ndarray]], finish: Callable, size: int) -> dict:
+        """One pass: for each key, ``finish(key, sum)`` of the arrays that ``measure`` files under it for each block.
+
+        The arrays must hold whole numbers, whose sums are the same in any order. ``size`` is their bytes for all keys.
+        Unless that is little, the sums meet and are finished on the executors.
+        """
+
+        def add_by_key(pairs: Iterable[tuple[int, np.ndarray]]) -> Iterable[tuple[int, np.ndarray]]:
+            sums = {}
+            for key, values in pairs:
+                sums[key] = sums[key] + values if key in sums else values
+            return sums.items()
+
+        def measure_task(number: int, blocks: Iterable) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
+            pairs = (pair for block in blocks for pair in measure(block).items())
+            return (((key, number % partition_count), values) for key, values in add_by_key(pairs))
+
+        count = partition_count = self.partition_count
+        lane_count, fan_in = self._rdd.getNumPartitions() // count, FAN_IN
+        partials = self._rdd.mapPartitionsWithIndex(measure_task)
+        while count > 1 and count * size > COLLECT_BYTES:
+            count = math.ceil(count / fan_in)
+            regrouped = partials.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
+            partials = regrouped.reduceByKey(np.add, count * lane_count, lambda key: key[0] + key[1] * lane_count)
+        if count == 1:
+            return dict(partials.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collect())
+        return {key: finish(key, sums) for key, sums in add_by_key((key, v) for (key, _), v in partials.collect())}
+
+    def in_lanes(self, changes: Sequence[Callable]) -> Blocks:
+        """Every block changed in each of several ways, each way in tasks of its own. No row is shuffled."""
+        lanes = self._rdd.context.union([self._rdd.map(change) for change in changes])
+        return Blocks(lanes, self._row_count, self.partition_count)
+
     def map(self, change: Callable, durable: bool = False) -> Blocks:
         """Changed blocks, cached by their first pass. ``durable`` also checkpoints them, which cuts their lineage."""
-        changed = Blocks(self._rdd.map(change), self._row_count)
+        changed = Blocks(self._rdd.map(change), self._row_count, self.partition_count)
         if durable:
             changed._rdd.checkpoint()
         return changed
@@ -105,18 +144,3 @@ class Blocks:
 
     def release(self) -> None:
         self._rdd.unpersist()
-
-    def run_on_copies(self, work: Callable, items: Sequence) -> list:
-        """Run ``work(all rows, item)`` as one task per item, on a broadcast copy of the rows.
-
-        This suits many independent fits on a small table. The size is checked before anything is collected.
-        """
-        (size,) = self.total(lambda block: [sum(field.nbytes for field in block)])
-        if size > bounded.BROADCAST_BYTES:
-            raise bounded.TooLarge(f"{size:,} bytes of training rows are too many to broadcast")
-        context = self._rdd.context
-        copy = context.broadcast([np.concatenate(field) for field in zip(*self._rdd.collect())])
-        try:
-            return context.parallelize(items, len(items)).map(lambda item: work(Block(*copy.value), item)).collect()
-        finally:
-            copy.destroy()

@@ -1,17 +1,18 @@
 """Gradient-boosted trees on the softmax loss, which Spark ML offers for two classes only.
 
 Rows stay partitioned and keep their margins beside them. One pass sums the histograms of one tree level for all
-classes, so a round costs ``max_depth`` passes however many classes there are.
+classes of all fits in a search, so a search takes as many passes as its deepest fit. The fits are shared out among
+*lanes*, and a task holds one partition's margins for one lane, which bounds its memory however many fits there are.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import groupby, product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +25,11 @@ from tallyfold.functions.hashing import mix, uniform
 from tallyfold.functions.probabilities import ABSENT_MARGIN, ANSWER_TYPE, likeliest, softmax
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.models.blocks import Block, Blocks
-from tallyfold.models.boosting_trees import Cells, Histograms, RoundRows, Trees, grow_round
+from tallyfold.models.boosting_trees import Cells, Gradients, Growth, Trees
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators.tables import fingerprint
-from tallyfold.session import concurrently
+from tallyfold.session import concurrently, task_slots
 from tallyfold.sources import files
 
 # The values that a full search tries.
@@ -40,13 +41,10 @@ GRID = {
     "row_share": [0.8, 1.0],
 }
 
-# A search has many more fits than a small table has partitions. Up to this many cells (64 MB) the rows are
-# broadcast and Spark spreads the fits instead. Both ways grow the same trees.
-BROADCAST_CELLS = 8_000_000
-# Passes replay the trees grown since margins were last cached, until that is this many row-rounds per partition.
-REPLAY_BUDGET = 40_000
-# Every so many cached generations of margins are also checkpointed.
-CHECKPOINT_EVERY = 10
+# What a task may hold in margins, gradients and histograms.
+LANE_BYTES = 256 * 2**20
+# Margins are cached once per round, and every so many rounds also checkpointed.
+CHECKPOINT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -103,51 +101,58 @@ class Model(NamedTuple):
 
 
 class _Run(NamedTuple):
-    """One fit: continue ``model`` up to the settings' number of rounds, without the rows of ``held_out``."""
+    """One fit: some settings, without the rows of fold ``held_out``."""
 
-    model: Model
     settings: Settings
     held_out: int | None
     seed: int
 
-    def rows_of(self, block: Block) -> _Rows:
-        block = block.without(self.held_out)
-        bins = to_bins(block.values, self.model.edges)
-        touched = Cells.of(self.model.edges).touched_by(bins)
-        return _Rows(mix(block.ids, self.seed), block.labels, bins, touched, self.model.margins(block.values))
+    def features(self, round_no: int, class_count: int, width: int) -> np.ndarray:
+        """For each class, which features its tree may use in this round."""
+        draws = mix(mix(_tree_numbers(round_no, class_count), self.seed), np.arange(width))
+        return draws.argsort(axis=1).argsort(axis=1) < max(int(self.settings.feature_share * width), 1)
 
-    def grow(self, round_no: int, histograms: Histograms) -> Trees:
-        width, settings = len(self.model.edges), self.settings
-        draws = mix(mix(_tree_numbers(round_no, len(self.model.base)), self.seed), np.arange(width))
-        allowed = draws.argsort(axis=1).argsort(axis=1) < max(int(settings.feature_share * width), 1)
-        return grow_round(histograms, Cells.of(self.model.edges), allowed, settings.max_depth, settings.learning_rate)
-
-    def model_with(self, rounds: Sequence[Trees]) -> Model:
-        return self.model._replace(rounds=(*self.model.rounds, *rounds))
-
-    @property
-    def round_nos(self) -> range:
-        return range(len(self.model.rounds), self.settings.round_count)
+    def sampled(self, round_no: int, class_count: int, keys: np.ndarray) -> np.ndarray | bool:
+        """For each class, which rows its tree sees in this round."""
+        share = self.settings.row_share
+        return share == 1 or uniform(keys, _tree_numbers(round_no, class_count)) < share
 
 
 class _Rows(NamedTuple):
-    """A block as boosting keeps it between passes."""
+    """A block, binned once for the runs of a lane that hold out the same fold. Held-out rows come last.
 
+    ``keys`` and ``touched`` cover only the training rows. ``margins`` and ``gradients`` are filed by run number.
+    """
+
+    cells: Cells
     keys: np.ndarray
     labels: np.ndarray
     bins: np.ndarray
     touched: np.ndarray
-    margins: np.ndarray
-
-    def after(self, rounds: Iterable[Trees]) -> _Rows:
-        margins = self.margins
-        for trees in rounds:
-            margins = margins + trees.outputs(self.bins, len(margins))
-        return self._replace(margins=margins)
+    margins: dict[int, np.ndarray]
+    gradients: dict[int, Gradients]
 
-    def in_round(self, round_no: int, row_share: float) -> RoundRows:
-        sampled = row_share == 1 or uniform(self.keys, _tree_numbers(round_no, len(self.margins))) < row_share
-        return RoundRows(self.labels, self.bins, self.touched, self.margins, sampled)
+    @classmethod
+    def of(cls, block: Block, start: Model, run: _Run, run_nos: Sequence[int]) -> _Rows:
+        is_held_out = block.folds == run.held_out
+        block, trained = block.take(np.argsort(is_held_out, kind="stable")), slice(np.count_nonzero(~is_held_out))
+        cells, bins = Cells.of(start.edges), to_bins(block.values, start.edges)
+        keys, margins = mix(block.ids[trained], run.seed), dict.fromkeys(run_nos, start.margins(block.values))
+        return cls(cells, keys, block.labels, bins, cells.touched_by(bins[trained]), margins, {})
+
+    def in_round(self, round_no: int, runs: dict[int, _Run], grown: dict[int, Trees]) -> _Rows:
+        """Take in the trees of the round before, and compute the gradients of the runs that go on."""
+        trained, marks = slice(len(self.keys)), self.cells.marks(self.touched)
+        margins, gradients = {}, {}
+        for run_no in runs.keys() & self.margins.keys():
+            margins[run_no] = own = self.margins_with(run_no, grown.get(run_no))
+            sampled = runs[run_no].sampled(round_no, len(own), self.keys)
+            gradients[run_no] = Gradients.of(own[:, trained], self.labels[trained], sampled, marks)
+        return self._replace(margins=margins, gradients=gradients)
+
+    def margins_with(self, run_no: int, trees: Trees | None) -> np.ndarray:
+        margins = self.margins[run_no]
+        return margins if trees is None else margins + trees.outputs(self.bins, len(margins))
 
 
 def _tree_numbers(round_no: int, class_count: int) -> np.ndarray:
@@ -160,10 +165,9 @@ def untrained(training: TrainingSet, held_out: int | None = None) -> Model:
 
 def fit(training: TrainingSet, settings: Settings, start: Model | None = None) -> Model:
     """Boost up to ``round_count`` rounds. Continuing from ``start`` gives the same model as one unbroken run."""
-    run = _Run(start or untrained(training), settings, None, training.seed)
-    if _suits_copies(training, run_count=1):
-        return training.blocks.run_on_copies(_boost_on_copy, [run])[0]
-    return _boost_across_blocks(training.blocks, run)
+    start = start or untrained(training)
+    rounds = _boost(training, [_Run(settings, None, training.seed)], {None: start})
+    return start._replace(rounds=(*start.rounds, *(grown[0] for grown, _ in rounds)))
 
 
 def fit_resumably(training: TrainingSet, settings: Settings, folder: str, save_every: int = 25) -> Model:
@@ -186,37 +190,21 @@ def fit_resumably(training: TrainingSet, settings: Settings, folder: str, save_e
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
-    """Candidates that differ only in ``round_count`` are read off one run."""
-    folds, class_count = training.folds, training.class_count
+    """Candidates that differ only in ``round_count`` are read off one run, of which only the margins are kept."""
+    folds, table = training.folds, training.no_counts(len(candidates))
     longest = {replace(c, round_count=1): c for c in sorted(candidates, key=lambda c: c.round_count)}
-    stops = sorted({candidate.round_count for candidate in candidates})
     starts = dict(zip(folds, concurrently(training.spark, lambda fold: untrained(training, fold), folds)))
-    runs = [_Run(starts[fold], settings, fold, training.seed) for settings, fold in product(longest.values(), folds)]
-    # The slowest runs go first, so that none of them is left running alone at the end.
-    runs.sort(key=lambda run: -run.settings.max_depth)
-
-    def assess(model: Model, fold: int, block: Block) -> list[np.ndarray]:
-        """The confusion counts of a block's held-out rows at each stop. Only these outlive a run, not its trees."""
-        rows, counts = block.only(fold), np.zeros((len(stops), class_count, class_count), np.int64)
-        for round_no, margins in enumerate(model.staged_margins(rows.values)):
-            if round_no in stops:
-                np.add.at(counts[stops.index(round_no)], (rows.labels, margins.argmax(axis=0)), 1)
-        return list(counts)
-
-    def on_copy(block: Block, run: _Run) -> Sequence[np.ndarray]:
-        return assess(_boost_on_copy(block, run), run.held_out, block)
-
-    def across_blocks(run: _Run) -> Sequence[np.ndarray]:
-        return training.blocks.total(partial(assess, _boost_across_blocks(training.blocks, run), run.held_out))
-
-    if _suits_copies(training, len(runs)):
-        assessed = training.blocks.run_on_copies(on_copy, runs)
-    else:
-        assessed = concurrently(training.spark, across_blocks, runs)
-    by_run = {(run.settings, run.held_out): dict(zip(stops, counts)) for run, counts in zip(runs, assessed)}
-    table = training.no_counts(len(candidates))
-    for (number, candidate), fold in product(enumerate(candidates), folds):
-        table[number, fold] = by_run[longest[replace(candidate, round_count=1)], fold][candidate.round_count]
+    # Depths alternate, so that lanes of consecutive runs have even work at every level.
+    mixed = sorted(longest.values(), key=lambda s: (s.row_share, s.feature_share, s.learning_rate, s.max_depth))
+    runs = [_Run(settings, fold, training.seed) for fold, settings in product(folds, mixed)]
+    for round_count, (grown, lanes) in enumerate(_boost(training, runs, starts), 1):
+        due = [number for number, candidate in enumerate(candidates) if candidate.round_count == round_count]
+        if due:
+            size = len(runs) * table[0, 0].nbytes
+            counts = lanes.total_by_key(partial(_count_held_out, grown), lambda _, sums: sums, size)
+            for number, fold in product(due, folds):
+                run = _Run(longest[replace(candidates[number], round_count=1)], fold, training.seed)
+                table[number, fold] = counts[runs.index(run)]
     return training.confusion_table(table)
 
 
@@ -255,44 +243,81 @@ def loss_curve(model: Model, examples: DataFrame) -> DataFrame:
     )
 
 
-def _suits_copies(training: TrainingSet, run_count: int) -> bool:
-    """Whether the table is small enough to broadcast, and one task per run keeps as many cores busy as its blocks."""
-    return training.row_count * training.width <= BROADCAST_CELLS and run_count >= training.blocks.partition_count
-
-
-def _boost_across_blocks(blocks: Blocks, run: _Run) -> Model:
-    """Grow each level from histograms that Spark sums over all blocks.
+def _boost(
+    training: TrainingSet, runs: Sequence[_Run], starts: dict[int | None, Model]
+) -> Iterator[tuple[dict[int, Trees], Blocks]]:
+    """Advance all runs together from the model of their fold.
 
-    Cached blocks cannot change, so passes replay the newest trees until a new generation of blocks takes them in.
+    Yields, after each round, its trees by run number and the blocks whose margins do not include them yet.
     """
-    stretch = math.ceil(REPLAY_BUDGET / blocks.partition_rows)
-    generations = [blocks.map(run.rows_of)]
-    grown: list[Trees] = []
+    cells = {fold: Cells.of(start.edges) for fold, start in starts.items()}
+    lanes = _lanes(training, runs, max(len(of_fold.bin) for of_fold in cells.values()))
+    generations = [training.blocks.in_lanes([partial(_enter_lane, lane, starts) for lane in lanes])]
+    grown: dict[int, Trees] = {}
     try:
-        for round_no in run.round_nos:
-            generation_no, replay_count = divmod(len(grown), stretch)
-            if grown and not replay_count:
-                durable = generation_no % CHECKPOINT_EVERY == 0
-                generations.append(generations[-1].map(partial(_Rows.after, rounds=grown[-stretch:]), durable))
-            replayed = grown[len(grown) - replay_count :]
-            histograms = partial(_sum_histograms, generations[-1], replayed, round_no, run.settings.row_share)
-            grown.append(run.grow(round_no, histograms))
-            if len(generations) > 1:
-                generations.pop(0).release()
-        return run.model_with(grown)
+        for round_no in range(len(starts[runs[0].held_out].rounds), max(run.settings.round_count for run in runs)):
+            going = {run_no: run for run_no, run in enumerate(runs) if round_no < run.settings.round_count}
+            durable = (round_no + 1) % CHECKPOINT_EVERY == 0
+            generations.append(generations[-1].map(partial(_enter_round, round_no, going, grown), durable))
+            grown = _grow_round(generations[-1], round_no, going, cells, (training.class_count, training.width))
+            generations.pop(0).release()
+            yield grown, generations[-1]
     finally:
         for generation in generations:
             generation.release()
 
 
-def _sum_histograms(blocks: Blocks, replayed: Sequence[Trees], round_no: int, row_share: float, *request) -> np.ndarray:
-    return blocks.total(lambda rows: [rows.after(replayed).in_round(round_no, row_share).histograms(*request)])[0]
-
-
-def _boost_on_copy(block: Block, run: _Run) -> Model:
-    rows, grown = run.rows_of(block), []
-    for round_no in run.round_nos:
-        current = rows.in_round(round_no, run.settings.row_share)
-        grown.append(run.grow(round_no, current.histograms))
-        rows = rows._replace(margins=rows.margins + grown[-1].value[current.nodes(grown[-1])])
-    return run.model_with(grown)
+def _lanes(training: TrainingSet, runs: Sequence[_Run], cell_count: int) -> list[dict[int, _Run]]:
+    """Enough lanes to keep a task within ``LANE_BYTES`` and to give every task slot work."""
+    blocks, class_count = training.blocks, training.class_count
+    leaves = sum(min(class_count * 2 ** (run.settings.max_depth - 1), training.row_count) for run in runs)
+    size = 16 * (len(runs) * class_count * blocks.partition_rows + leaves * cell_count)
+    count = min(max(math.ceil(size / LANE_BYTES), task_slots(training.spark) // blocks.partition_count), len(runs))
+    return [{run_no: runs[run_no] for run_no in lane.tolist()} for lane in np.array_split(range(len(runs)), count)]
+
+
+def _enter_lane(lane: dict[int, _Run], starts: dict[int | None, Model], block: Block) -> list[_Rows]:
+    by_fold = (list(run_nos) for _, run_nos in groupby(lane, key=lambda run_no: lane[run_no].held_out))
+    return [_Rows.of(block, starts[lane[run_nos[0]].held_out], lane[run_nos[0]], run_nos) for run_nos in by_fold]
+
+
+def _enter_round(round_no: int, runs: dict[int, _Run], grown: dict[int, Trees], lane: list[_Rows]) -> list[_Rows]:
+    return [rows.in_round(round_no, runs, grown) for rows in lane]
+
+
+def _grow_round(
+    lanes: Blocks, round_no: int, runs: dict[int, _Run], cells: dict[int | None, Cells], shape: tuple[int, int]
+) -> dict[int, Trees]:
+    """One pass per level: tasks sum the histograms of all open leaves, and each run's sums decide its splits."""
+    growing, trees = dict.fromkeys(runs, Growth.roots(shape[0])), {}
+
+    def measure(lane: list[_Rows]) -> dict[int, np.ndarray]:
+        return {
+            run_no: rows.gradients[run_no].histograms(growing[run_no], rows.bins[: len(rows.keys)], rows.touched)
+            for rows in lane
+            for run_no in rows.gradients.keys() & growing.keys()
+        }
+
+    def split(run_no: int, sums: np.ndarray) -> Growth:
+        run, settings = runs[run_no], runs[run_no].settings
+        allowed = run.features(round_no, *shape)
+        return growing[run_no].deeper(sums, cells[run.held_out], allowed, settings.max_depth, settings.learning_rate)
+
+    while growing:
+        size = 16 * sum(len(g.open_nodes) * len(cells[runs[run_no].held_out].bin) for run_no, g in growing.items())
+        deeper = lanes.total_by_key(measure, split, size)
+        trees |= {run_no: growth.trees for run_no, growth in deeper.items()}
+        growing = {run_no: growth for run_no, growth in deeper.items() if len(growth.open_nodes)}
+    return trees
+
+
+def _count_held_out(grown: dict[int, Trees], lane: list[_Rows]) -> dict[int, np.ndarray]:
+    """Per run, the confusion counts of a block's held-out rows once the newest trees are added."""
+    counts = {}
+    for rows in lane:
+        held_out = slice(len(rows.keys), None)
+        for run_no in rows.margins:
+            margins = rows.margins_with(run_no, grown[run_no])[:, held_out]
+            counts[run_no] = np.zeros((len(margins), len(margins)), np.int64)
+            np.add.at(counts[run_no], (rows.labels[held_out], margins.argmax(axis=0)), 1)
+    return counts

@@ -6,7 +6,6 @@ exact, so the trees do not depend on how rows are partitioned or in which order
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +41,12 @@ class Cells(NamedTuple):
         width = np.count_nonzero(bins, axis=1).max(initial=0) + 1
         return np.sort(columns, axis=1)[:, :width].astype(np.min_scalar_type(count + 1))
 
+    def marks(self, touched: np.ndarray) -> np.ndarray:
+        """A matrix with a 1 for every row and column that it touches."""
+        marks = np.zeros((len(touched), len(self.feature) + 2), np.float32)
+        np.put_along_axis(marks, touched, 1, axis=1)
+        return marks
+
     def at_or_above(self, histograms: np.ndarray) -> np.ndarray:
         """Each cell's sum plus those of the higher bins of its feature."""
         running = histograms.cumsum(axis=1)
@@ -82,121 +87,97 @@ class Trees(NamedTuple):
         return self.value[self.descend(np.arange(class_count)[:, None], bins, self.depth[-1])]
 
 
-# Given the trees so far, some of their leaves and the number of cells: those leaves' histograms over all rows.
-Histograms = Callable[[Trees, np.ndarray, int], np.ndarray]
-
+class Growth(NamedTuple):
+    """A round's trees while they grow: the leaves that may still split, and the class that each of those is for."""
 
-class RoundRows:
-    """A task's rows during one round. ``sampled`` marks, per class, the rows that its tree sees."""
+    trees: Trees
+    open_nodes: np.ndarray
+    open_classes: np.ndarray
 
-    def __init__(
-        self, labels: np.ndarray, bins: np.ndarray, touched: np.ndarray, margins: np.ndarray, sampled: np.ndarray | bool
-    ):
-        chances = softmax(margins)
-        self._weights = np.empty(margins.shape, complex)
-        self._weights.imag = np.rint(2 * _GRID * chances * (1 - chances)) * sampled
-        chances[labels, np.arange(len(labels))] -= 1
-        self._weights.real = np.rint(_GRID * chances) * sampled
-        self._contributes = self._weights != 0
-        self._bins, self._touched = bins, touched
-        self._nodes, self._depth = np.arange(len(margins))[:, None], 0
-
-    def nodes(self, trees: Trees) -> np.ndarray:
-        """Each row's leaf in each tree, continuing from the previous call."""
-        self._nodes = trees.descend(self._nodes, self._bins, trees.depth[-1] - self._depth)
-        self._depth = trees.depth[-1]
-        return self._nodes
-
-    def histograms(self, trees: Trees, wanted: np.ndarray, cell_count: int) -> np.ndarray:
-        """For each wanted leaf, the summed gradients and Hessians per cell, and last their total."""
-        width = cell_count + 2
-        if trees.depth[-1] == 0:
-            return self._root_histograms(width)[:, :-1]
-        offsets = np.full(len(trees.left), -1)
-        offsets[wanted] = np.arange(len(wanted)) * width
-        row_offsets = offsets[self.nodes(trees)]
-        entries = np.flatnonzero((row_offsets >= 0) & self._contributes)
-        rows = entries % len(self._bins)
-        row_offsets, weights = row_offsets.ravel()[entries], self._weights.ravel()[entries]
-        sums, per_row = np.zeros(len(wanted) * width, complex), self._touched.shape[1]
-        for part in row_slices(len(entries), 512):
-            columns = row_offsets[part].repeat(per_row)
-            columns += self._touched.take(rows[part], axis=0).ravel()
-            np.add.at(sums, columns, weights[part].repeat(per_row))
-        return sums.reshape(len(wanted), width)[:, :-1]
+    @classmethod
+    def roots(cls, class_count: int) -> Growth:
+        roots = np.arange(class_count)
+        return cls(Trees.leaves(roots, np.zeros(class_count), 0), roots, roots)
 
-    def _root_histograms(self, width: int) -> np.ndarray:
-        """All roots hold all rows, which makes their histograms one matrix product.
+    def deeper(self, sums: np.ndarray, cells: Cells, allowed: np.ndarray, max_depth: int, rate: float) -> Growth:
+        """Split every open leaf that gains from it, by the second-order gains of Chen and Guestrin (2016).
 
-        Tiles of 256 rows keep its sums below 2**24, where single precision is still exact.
+        ``sums`` holds the open leaves' histograms over all rows, and ``allowed`` marks each class's features.
         """
-        stacked = np.vstack([self._weights.real, self._weights.imag], dtype=np.float32)
-        sums, marks = np.zeros((len(stacked), width)), np.zeros((256, width), np.float32)
-        for part in row_slices(len(self._bins), len(marks)):
-            touched = self._touched[part]
-            marks.fill(0)
-            marks.ravel()[touched + np.arange(len(touched))[:, None] * width] = 1
-            sums += stacked[:, part] @ marks[: len(touched)]
-        return sums[: len(sums) // 2] + 1j * sums[len(sums) // 2 :]
-
-
-class _Level(NamedTuple):
-    """The leaves that may still split, with one row each.
-
-    ``above`` holds, per cell, the sum over the leaf's rows at or above that bin, and ``usable`` marks the cells of
-    the features that the leaf's tree may use.
-    """
-
-    nodes: np.ndarray
-    totals: np.ndarray
-    above: np.ndarray
-    usable: np.ndarray
+        trees, totals, depth = self.trees, sums[:, -1], self.trees.depth[-1] + 1
+        if depth == 1:
+            trees = trees._replace(value=rate * _newton_step(totals))
+        above = cells.at_or_above(sums)
+        qualities = (_quality(above) + _quality(totals[:, None] - above)) * allowed[:, cells.feature][self.open_classes]
+        gains = qualities.max(axis=1, initial=0) - np.maximum(_quality(totals), 0)
+        places = np.flatnonzero(gains > _MIN_GAIN * _GRID)
+        if not len(places):
+            return Growth(trees, places, places)
+
+        cuts = qualities[places].argmax(axis=1)
+        right = above[places, cuts]
+        child_totals = np.column_stack([totals[places] - right, right]).ravel()
+        children = len(trees.left) + np.arange(len(child_totals))
+        leaves = Trees.leaves(children, rate * _newton_step(child_totals), depth)
+        trees = trees.split(self.open_nodes[places], cells.feature[cuts], cells.bin[cuts], leaves)
+        divisible = (child_totals.imag >= 2 * MIN_CHILD_WEIGHT * _GRID) & (depth < max_depth)
+        return Growth(trees, children[divisible], self.open_classes[places].repeat(2)[divisible])
+
+
+class Gradients(NamedTuple):
+    """A block's gradients and Hessians (class x row) during one round, and their histograms at the roots."""
+
+    weights: np.ndarray
+    at_roots: np.ndarray
 
-    def take(self, rows: np.ndarray) -> _Level:
-        return _Level(*(field[rows] for field in self))
+    @classmethod
+    def of(cls, margins: np.ndarray, labels: np.ndarray, sampled: np.ndarray | bool, marks: np.ndarray) -> Gradients:
+        """``sampled`` says, per class, which rows its tree sees, and ``marks`` is 1 for the cells that a row touches.
 
-    def best_cuts(self) -> tuple[_Level, np.ndarray]:
-        """The leaves that gain from a split, and the cell at which each gains most."""
-        qualities = (_quality(self.above) + _quality(self.totals[:, None] - self.above)) * self.usable
-        gains = qualities.max(axis=1) - np.maximum(_quality(self.totals), 0) > _MIN_GAIN * _GRID
-        return self.take(gains), qualities.argmax(axis=1)[gains]
+        All roots hold all rows, which makes their histograms a matrix product. Tiles of 256 rows keep its sums below
+        2**24, where single precision is still exact.
+        """
+        chances, weights = softmax(margins), np.empty(margins.shape, np.complex64)
+        weights.imag = np.rint(2 * _GRID * chances * (1 - chances)) * sampled
+        chances[labels, np.arange(len(labels))] -= 1
+        weights.real = np.rint(_GRID * chances) * sampled
+        stacked, sums = np.vstack([weights.real, weights.imag]), np.zeros((2 * len(weights), marks.shape[1]))
+        for part in row_slices(len(labels), 256):
+            sums += stacked[:, part] @ marks[part]
+        return cls(weights, sums[: len(weights)] + 1j * sums[len(weights) :])
 
+    def histograms(self, growth: Growth, bins: np.ndarray, touched: np.ndarray) -> np.ndarray:
+        """For each open leaf, the summed gradients and Hessians per cell, and last their total.
 
-def grow_round(
-    histograms: Histograms, cells: Cells, allowed: np.ndarray, max_depth: int, learning_rate: float
-) -> Trees:
-    """Grow every class's tree level by level, with second-order gains (Chen and Guestrin, 2016).
+        A leaf that holds most rows of its tree is not counted, but follows from the root by subtraction.
+        """
+        trees, open_nodes, open_classes = growth
+        if trees.depth[-1] == 0:
+            return self.at_roots[:, :-1]
+        (class_count, width), roots = self.at_roots.shape, np.arange(len(self.at_roots))
+        nodes = trees.descend(roots[:, None], bins, trees.depth[-1])
+        derived = np.flatnonzero(2 * np.bincount(nodes.ravel(), minlength=len(trees.left))[open_nodes] > len(bins))
+
+        # The slots are the open leaves, and then one per tree for the closed leaves that a subtraction needs.
+        slot_of, closed_slots = np.full(len(trees.left), -2), np.full(class_count, -1)
+        slot_of[open_nodes] = np.arange(len(open_nodes))
+        slot_of[open_nodes[derived]] = -1
+        closed_slots[open_classes[derived]] = len(open_nodes) + open_classes[derived]
+        slots = slot_of[nodes]
+        slots = np.where(slots == -2, closed_slots[:, None], slots)
+        entries = np.flatnonzero((slots >= 0) & (self.weights != 0))
+        rows, row_offsets = entries % len(bins), slots.ravel()[entries] * width
+        weights, per_row = self.weights.ravel()[entries].astype(complex), touched.shape[1]
+        sums = np.zeros((len(open_nodes) + class_count) * width, complex)
+        for part in row_slices(len(entries), 512):
+            columns = row_offsets[part].repeat(per_row)
+            columns += touched.take(rows[part], axis=0).ravel()
+            np.add.at(sums, columns, weights[part].repeat(per_row))
 
-    ``histograms`` is called once per level, for the lighter child of each split; the other follows by subtraction.
-    ``allowed`` marks the features that each class's tree may use.
-    """
-    roots, cell_count = np.arange(len(allowed)), len(cells.bin)
-    sums = histograms(Trees.leaves(roots, np.zeros(len(roots)), 0), roots, cell_count)
-    level = _Level(roots, sums[:, -1], cells.at_or_above(sums), allowed[:, cells.feature])
-    trees = Trees.leaves(roots, learning_rate * _newton_step(level.totals), 0)
-    if not cell_count:
-        return trees
-
-    for depth in range(1, max_depth + 1):
-        parents, cuts = level.best_cuts()
-        places = np.arange(len(cuts))
-        children = len(trees.left) + np.arange(2 * len(cuts)).reshape(-1, 2)
-        right_totals = parents.above[places, cuts]
-        totals = np.column_stack([parents.totals - right_totals, right_totals])
-        leaves = Trees.leaves(children.ravel(), learning_rate * _newton_step(totals.ravel()), depth)
-        trees = trees.split(parents.nodes, cells.feature[cuts], cells.bin[cuts], leaves)
-
-        divisible = totals.imag >= 2 * MIN_CHILD_WEIGHT * _GRID
-        places = places[divisible.any(axis=1)]
-        if depth == max_depth or not len(places):
-            break
-        measured_side = totals[places].imag.argmin(axis=1)
-        measured = cells.at_or_above(histograms(trees, children[places, measured_side], cell_count))
-        place, side = np.tile(places, 2), np.concatenate([measured_side, 1 - measured_side])
-        above = np.vstack([measured, parents.above[places] - measured])
-        level = _Level(children[place, side], totals[place, side], above, parents.usable[place])
-        level = level.take(divisible[place, side])
-    return trees
+        sums, slot_classes = sums.reshape(-1, width), np.append(open_classes, roots)
+        for slot in derived:
+            sums[slot] = self.at_roots[open_classes[slot]] - sums[slot_classes == open_classes[slot]].sum(axis=0)
+        return sums[: len(open_nodes), :-1]
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Helpers that several test modules share."""
 
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,18 @@ def rows_of(table, *columns) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def job_count(spark, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def vector_rows(spark, vectors: np.ndarray, labels: np.ndarray, fold_count: int = 1):
     """Rows as the models take them, with ids counting from 0 and folds dealt in turn."""
     examples = enumerate(zip(labels, np.asarray(vectors, float).tolist()))
