@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PACKED_TYPES = (np.int8, np.int16, np.float32, np.float64)
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long lists as the rows of a matrix."""
@@ -47,14 +50,39 @@ def from_binary(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(content, dtype).reshape(len(fixed), -1)
 
 
-def map_vectors(function: Callable, result_type: str, *columns: str, rows_at_once: int = 10_000) -> Column:
+def pack_vectors(vectors: np.ndarray) -> pa.Array:
+    """Each vector as bytes of the smallest type that holds it exactly. Equal vectors get equal bytes."""
+    parts, places, waiting, vectors = [], [], np.arange(len(vectors)), vectors + 0.0
+    for dtype in _PACKED_TYPES:
+        with np.errstate(over="ignore", invalid="ignore"):
+            copies = vectors[waiting].astype(dtype)
+        fits = (copies == vectors[waiting]).all(axis=1) | (dtype is np.float64)
+        parts.append(to_binary(copies[fits]))
+        places.append(waiting[fits])
+        waiting = waiting[~fits]
+    return pa.concat_arrays(parts).take(np.concatenate(places).argsort())
+
+
+def unpack_vectors(packed: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The matrix whose rows :func:`pack_vectors` packed."""
+    vectors, sizes = np.empty((len(packed), width)), pc.binary_length(packed).to_numpy()
+    for dtype in _PACKED_TYPES:
+        rows = sizes == width * np.dtype(dtype).itemsize
+        if rows.any():
+            vectors[rows] = from_binary(pa.chunked_array(packed.filter(rows)), dtype)
+    return vectors
+
+
+def map_vectors(
+    function: Callable, result_type: str, *columns: str, rows_at_once: int = 10_000, read: Callable = to_matrix
+) -> Column:
     """A column computed by ``function`` on many rows at a time, which returns anything :func:`to_arrow` takes.
 
-    The first of ``columns`` arrives as a matrix, and any others as vectors.
+    The first of ``columns`` arrives as the matrix that ``read`` makes of it, and any others as vectors.
     """
 
     def on_batch(*batch: pa.Array) -> pa.Array:
-        inputs = [to_matrix(batch[0]), *(column.to_numpy(zero_copy_only=False) for column in batch[1:])]
+        inputs = [read(batch[0]), *(column.to_numpy(zero_copy_only=False) for column in batch[1:])]
         parts = row_slices(len(batch[0]), rows_at_once)
         return pa.concat_arrays([to_arrow(function(*(values[part] for values in inputs))) for part in parts])
 
@@ -85,8 +113,8 @@ def steadied(values: np.ndarray) -> np.ndarray:
     return np.ldexp(np.rint(fractions * 2**30), exponents - 30)
 
 
-def with_intercept(vectors: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+def with_intercept(vectors: np.ndarray) -> np.ndarray:
     """The vectors, each followed by a 1."""
-    design = np.ones((len(vectors), vectors.shape[1] + 1), dtype)
+    design = np.ones((len(vectors), vectors.shape[1] + 1))
     design[:, :-1] = vectors
     return design

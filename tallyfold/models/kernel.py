@@ -1,7 +1,7 @@
 """The space in which support vector machines are linear.
 
 The Gaussian kernel becomes linear through Nystroem features (Williams and Seeger, 2001), so a row is never compared
-with other rows, only with a fixed number of landmarks.
+with other rows, only with a chosen number of landmarks.
 """
 
 from __future__ import annotations
@@ -29,25 +29,27 @@ class Basis(NamedTuple):
     centre: np.ndarray = np.empty(0)
     whitening: np.ndarray = np.empty(0)
 
-    def design(self, vectors: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    def design(self, vectors: np.ndarray) -> np.ndarray:
         """The mapped vectors, each followed by a 1 for the intercept."""
         mapped = Scaler(self.mean, self.scale).apply(vectors)
         if self.gamma:
             mapped = (_gaussian(mapped, self.landmarks, self.gamma) - self.centre) @ self.whitening
-        return with_intercept(mapped, dtype)
+        return with_intercept(mapped)
 
 
 def fit_basis(training: TrainingSet, held_out: int | None, gamma: float, landmark_count: int) -> Basis:
-    """The basis for the kernel exp(-gamma * squared distance). It is exact if there are fewer rows than landmarks."""
+    """The basis for the kernel exp(-gamma * squared distance).
+
+    Half of the landmarks are rows, which makes the kernel exact once they are all of the rows. A few hundred rows
+    cannot describe curvature in all of many features, so the other half are the same rows drawn towards the mean:
+    these keep their spread only where the classes differ.
+    """
     part = training.part(held_out)
     scaler = part.steady_scaler
     if not gamma:
         return Basis(*scaler)
-    landmarks = sample = scaler.apply(training.sample(landmark_count, held_out))
-    if len(sample) == landmark_count and gamma * training.width <= 2:
-        # A few hundred landmarks cannot describe curvature in all of many features. A wide kernel still sees them
-        # when they are drawn towards the mean, so they keep their spread only where the classes differ.
-        landmarks = sample * np.maximum(_relevance(part), min(_FEW_FEATURES / training.width, 1))
+    sample = scaler.apply(training.sample(landmark_count // 2, held_out))
+    landmarks = np.vstack([sample, sample * np.maximum(_relevance(part), min(_FEW_FEATURES / training.width, 1))])
     strengths, axes = np.linalg.eigh(_gaussian(landmarks, landmarks, gamma))
     kept = strengths > 1e-10 * strengths[-1]
     centre = _gaussian(sample, landmarks, gamma).mean(axis=0)

@@ -28,11 +28,9 @@ GRID = [
 ]
 
 # Probabilities agree with the exact minimiser's to about six decimals.
-EXACT = Precision(tolerance=1e-13, max_passes=500, should_converge=True)
-# Predicted classes have all but settled, which is what votes and coefficient reports need.
-SETTLED = Precision(tolerance=1e-6, max_passes=300, should_converge=True)
-# Enough to rank candidates.
-RANKING = Precision(tolerance=1e-5, max_passes=100, dtype=np.float32)
+EXACT = Precision(tolerance=1e-13)
+# Predicted classes have all but settled, which is what searches, votes and coefficient reports need.
+SETTLED = Precision(tolerance=1e-6)
 
 _TILE_CELLS = 200_000
 
@@ -106,8 +104,8 @@ def fit_path(training: TrainingSet, path: Sequence[Settings]) -> list[tuple[Mode
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
-    pairings = list(product(candidates, training.folds))
-    models = Fits(training, pairings).solve(RANKING)
+    """Candidates are fitted as precisely as the winner will be."""
+    models = Fits(training, list(product(candidates, training.folds))).solve(SETTLED)
     by_fold = {fold: models[place :: len(training.folds)] for place, fold in enumerate(training.folds)}
     return training.confusion(
         len(candidates), lambda fold, vectors: np.array([m.margins(vectors).argmax(axis=0) for m in by_fold[fold]])
@@ -147,7 +145,7 @@ class Fits:
         return start.reshape(len(masses), -1)
 
     def _loss(self, problems: np.ndarray, points: np.ndarray) -> Loss:
-        coefficients, weights = points.reshape(-1, *self._shape), self._weights[problems].astype(points.dtype)
+        coefficients, weights = points.reshape(-1, *self._shape), self._weights[problems]
         scalers = {fold: part.steady_scaler for fold, part in self._parts.items()}
         # Problems with the same fold and link function share their matrix products.
         groups: dict[tuple[int | None, bool], list[int]] = {}
@@ -160,7 +158,7 @@ class Fits:
             for (fold, one_vs_rest), members in groups.items():
                 rows, chosen = block.without(fold), coefficients[members]
                 for tile in row_slices(len(rows.ids), max(_TILE_CELLS // weights[members].size, 256)):
-                    design = with_intercept(scalers[fold].apply(rows.values[tile]), chosen.dtype)
+                    design = with_intercept(scalers[fold].apply(rows.values[tile]))
                     found = _log_loss(design, rows.labels[tile], chosen, weights[members], one_vs_rest)
                     for total, part in zip(sums, found):
                         total[members] += part
@@ -194,7 +192,7 @@ def _log_loss(
     spreads = np.multiply(errors, np.subtract(1, chances, out=chances), out=chances)
     errors[:, labels, rows] -= weights
     return Loss(
-        (losses * weights).sum(axis=1, dtype=np.float64),
+        (losses * weights).sum(axis=1),
         (errors.reshape(flat) @ design).reshape(coefficients.shape),
         (spreads.reshape(flat) @ (design * design)).reshape(coefficients.shape),
     )

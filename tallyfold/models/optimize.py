@@ -18,17 +18,22 @@ import numpy as np
 
 logger = logging.getLogger(__name__)
 
-# A pass sends at most this many coefficients to the tasks; more problems than that are solved in turns.
-BATCH_CELLS = 2_000_000
+# A pass returns at most this many numbers per array; more problems than that are solved in turns.
+BATCH_CELLS = 2_500_000
 # A longer history saves passes, so it is as long as this many coefficients allow, within limits.
 HISTORY_CELLS = 300_000
 HISTORY_LIMITS = (8, 60)
 SUFFICIENT_DECREASE = 1e-4
 SHORTEST_STRIDE = 1e-8
+# Keeps a Newton step finite along an unpenalised direction in which the loss is flat.
+LEAST_CURVATURE = 0.1
 
 
 class Loss(NamedTuple):
-    """Summed loss at given coefficients. ``curvature`` estimates the Hessian's diagonal and only guides the steps."""
+    """Summed loss at given coefficients.
+
+    ``curvature`` only guides the steps. It is the Hessian's diagonal, or for Newton steps the whole Hessian.
+    """
 
     value: np.ndarray
     gradient: np.ndarray
@@ -39,15 +44,13 @@ LossFunction = Callable[[np.ndarray, np.ndarray], Loss]
 
 
 class Precision(NamedTuple):
-    """Stop when a step promises less than ``tolerance`` of the objective, or after ``max_passes``.
+    """Stop when a step promises less than ``tolerance`` of the objective.
 
-    Running out of passes is logged as a warning if the fit ``should_converge``; rough fits use it as their budget.
+    ``max_passes`` only guards against a fit that never ends. Reaching it is logged as a warning.
     """
 
     tolerance: float
-    max_passes: int
-    dtype: type = np.float64
-    should_converge: bool = False
+    max_passes: int = 10_000
 
 
 class _Position(NamedTuple):
@@ -59,8 +62,10 @@ class _Position(NamedTuple):
     curvature: np.ndarray
 
 
-def minimise(loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision) -> np.ndarray:
-    """The minimisers, by orthant-wise L-BFGS (Andrew and Gao, 2007).
+def minimise(
+    loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision, newton: bool = False
+) -> np.ndarray:
+    """The minimisers, by orthant-wise L-BFGS (Andrew and Gao, 2007) or, from whole Hessians, by ``newton`` steps.
 
     ``loss(problems, coefficients)`` evaluates the listed problems in one pass. Every problem backtracks on its own,
     so one hard problem never holds up the others.
@@ -68,8 +73,8 @@ def minimise(loss: LossFunction, start: np.ndarray, l1: np.ndarray, l2: np.ndarr
     solution = start.astype(np.float64)
     if not len(start):
         return solution
-    l1, l2 = l1.astype(precision.dtype), l2.astype(precision.dtype)
-    for problems in np.array_split(np.arange(len(start)), min(math.ceil(start.size / BATCH_CELLS), len(start))):
+    cells = start.size * (start.shape[1] if newton else 1)
+    for problems in np.array_split(np.arange(len(start)), min(math.ceil(cells / BATCH_CELLS), len(start))):
         _descend(loss, solution, problems, l1[problems], l2[problems], precision)
     return solution
 
@@ -78,10 +83,9 @@ def _descend(
     loss: LossFunction, solution: np.ndarray, problems: np.ndarray, l1: np.ndarray, l2: np.ndarray, precision: Precision
 ) -> None:
     """Improve the listed rows of ``solution`` in place. Finished problems drop out of the following passes."""
-    here = _evaluate(loss, problems, solution[problems].astype(precision.dtype), l1, l2)
-    stride = np.ones(len(problems), precision.dtype)
+    here = _evaluate(loss, problems, solution[problems], l1, l2)
+    stride = np.ones(len(problems))
     history: list[tuple[np.ndarray, np.ndarray]] = []
-    history_length = np.clip(HISTORY_CELLS // here.point.size, *HISTORY_LIMITS)
     for _ in range(precision.max_passes):
         slope = _steepest(here.point, here.gradient, l1)
         direction = _direction(slope, here.curvature, history)
@@ -100,6 +104,7 @@ def _descend(
             # A coefficient under an L1 penalty stops at zero rather than change its sign.
             trial[(l1 > 0) & (trial * np.where(here.point == 0, -slope, here.point) <= 0)] = 0
         reached, step = _evaluate(loss, problems, trial, l1, l2), trial - here.point
+        history_length = np.clip(HISTORY_CELLS // here.point.size, *HISTORY_LIMITS)
         # On a convex loss even a rejected step measures the curvature correctly.
         history = [*history, (step, (reached.gradient - here.gradient) * (step != 0))][-history_length:]
         better = here.value - reached.value > SUFFICIENT_DECREASE * np.abs(_dot(slope, step))
@@ -107,14 +112,14 @@ def _descend(
             kept[better] = new[better]
         stride = np.where(better, np.minimum(stride * 4, 1), stride / 4)
         solution[problems] = here.point
-    level = logging.WARNING if precision.should_converge else logging.DEBUG
-    logger.log(level, "%d fits had not converged after %d passes", len(problems), precision.max_passes)
+    logger.warning("%d fits had not converged after %d passes", len(problems), precision.max_passes)
 
 
 def _evaluate(loss: LossFunction, problems: np.ndarray, point: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> _Position:
     value, gradient, curvature = loss(problems, point)
     value = value + _dot(l1, np.abs(point)) + _dot(l2, point * point) / 2
-    return _Position(point, value, gradient.astype(point.dtype) + l2 * point, curvature.astype(point.dtype) + l2)
+    bend = l2 if curvature.ndim == 2 else np.maximum(l2, LEAST_CURVATURE)[:, None] * np.eye(l2.shape[1])
+    return _Position(point, value, gradient + l2 * point, curvature + bend)
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -129,7 +134,9 @@ def _steepest(point: np.ndarray, gradient: np.ndarray, l1: np.ndarray) -> np.nda
 
 
 def _direction(slope: np.ndarray, curvature: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The L-BFGS direction. Starting from the Hessian's diagonal lets rare categories and classes keep pace."""
+    """Newton's direction or that of L-BFGS, where starting from the diagonal lets rare categories keep pace."""
+    if curvature.ndim == 3:
+        return -np.linalg.solve(curvature, slope[..., None])[..., 0]
     direction, corrections = -slope, []
     for step, change in reversed(history):
         bend = _dot(step, change)

@@ -1,14 +1,16 @@
 """One-against-one support vector machines with a linear or a Gaussian kernel.
 
-The machines of all class pairs, candidates and folds share each pass over the rows. The hinge is rounded off over a
-narrow band so that it has a gradient (Chapelle, 2007).
+The machines of all class pairs and candidates that see the same mapped rows share each pass over them. The hinge is
+rounded off over a band so that it has a gradient (Chapelle, 2007). The band of each pair narrows until the duality gap
+shows that its true objective is within ``GAP`` of the minimum, in a search just as in a final fit.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, product
@@ -33,26 +35,18 @@ GRID = [
     {"kernel": ["rbf"], "c_value": [0.1, 1.0, 10.0], "balanced": [False, True], "gamma": ["scale", "auto"]},
 ]
 
+logger = logging.getLogger(__name__)
 
-class Effort(NamedTuple):
-    """How finely the kernel is approximated, and ever narrower bands of the hinge, each solved from the one before."""
-
-    landmark_count: int
-    bands: dict[float, Precision]
-
-    @property
-    def dtype(self) -> type:
-        return self.bands[min(self.bands)].dtype
-
-
-# Every pair's objective ends within about 1% of its minimum.
-EXACT = Effort(
-    1_024, {1.0: Precision(1e-3, 30), 0.1: Precision(1e-4, 80), 0.01: Precision(5e-6, 500, should_converge=True)}
-)
-# Predicted classes have all but settled.
-SETTLED = Effort(768, {0.5: Precision(1e-3, 30, np.float32), 0.1: Precision(1e-4, 50, np.float32)})
-# Enough to rank candidates.
-RANKING = Effort(256, {0.5: Precision(3e-4, 50, np.float32)})
+# A pair is finished once its objective is at most this share above its dual bound.
+GAP = 0.01
+# Each narrowing quarters the band. Pairs that are unfinished after this many are logged as a warning.
+MAX_NARROWINGS = 16
+# Up to this many coefficients, summing whole Hessians costs less than the passes that Newton steps save.
+NEWTON_WIDTH = 128
+# The first band keeps one row's curvature below this, where the problem is still easy.
+_FIRST_CURVATURE = 30
+# A rounded hinge leaves margins a little short of 1, so the solution is also tried at these multiples.
+_STRETCHES = 1 + np.append(0, 2.0 ** np.arange(-10, -2, 0.5))
 
 
 @dataclass(frozen=True)
@@ -60,17 +54,20 @@ class Settings:
     """Each pair minimises ``c_value`` times its summed hinge loss plus half its squared coefficients.
 
     ``gamma`` goes with the Gaussian kernel: a number, "auto" for 1 / features, or "scale" for that divided by the
-    variance of all standardised cells.
+    variance of all standardised cells. That kernel is approximated through ``landmark_count`` landmarks, which cost
+    time and memory in proportion. Boundaries that curve in many features need more, and twice the rows are exact.
     """
 
     kernel: str = "linear"
     c_value: float = 1.0
     gamma: str | float | None = None
     balanced: bool = False
+    landmark_count: int = 768
 
     def __post_init__(self) -> None:
         require(self.kernel in ("linear", "rbf"), "kernel must be 'linear' or 'rbf'")
         require(self.c_value > 0, "c_value must be positive")
+        require(2 <= self.landmark_count <= math.isqrt(BROADCAST_BYTES // 8), "landmark_count must be from 2 to 4,096")
         require((self.kernel == "rbf") == (self.gamma is not None), "gamma goes with the rbf kernel only")
         is_positive = isinstance(self.gamma, (int, float)) and self.gamma > 0
         require(self.gamma in (None, "auto", "scale") or is_positive, "gamma must be 'auto', 'scale' or positive")
@@ -122,120 +119,146 @@ def _pairs(classes: np.ndarray) -> np.ndarray:
     return np.array(list(combinations(classes, 2)), int).reshape(-1, 2)
 
 
-def fit(training: TrainingSet, settings: Settings, effort: Effort = SETTLED) -> Model:
-    return Fits(training, [(settings, None)], effort).solve()[0]
+def fit(training: TrainingSet, settings: Settings) -> Model:
+    return fit_with_objectives(training, settings)[0]
 
 
 def fit_with_objectives(training: TrainingSet, settings: Settings) -> tuple[Model, np.ndarray]:
-    """A precise fit, and each pair's objective under the true, unrounded hinge."""
-    fits = Fits(training, [(settings, None)], EXACT)
-    (model,) = fits.solve()
-    return model, fits.objectives(model.coefficients)
+    """The model, and each pair's objective under the true, unrounded hinge."""
+    return _Space.of(training, settings, None).fit(training, [settings])[0]
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
-    def solve(kernel: str) -> dict[tuple[Settings, int], Model]:
-        pairings = [pairing for pairing in product(candidates, training.folds) if pairing[0].kernel == kernel]
-        return dict(zip(pairings, Fits(training, pairings, RANKING).solve()))
+    by_space: dict[_Space, list[Settings]] = {}
+    for candidate, fold in product(candidates, training.folds):
+        by_space.setdefault(_Space.of(training, candidate, fold), []).append(candidate)
 
-    # The kernels have very different numbers of coefficients, so each gets its own batch.
-    models = ChainMap(*concurrently(training.spark, solve, {candidate.kernel for candidate in candidates}))
+    def solve(space: _Space) -> dict[tuple[Settings, int], Model]:
+        fitted = zip(by_space[space], space.fit(training, by_space[space]))
+        return {(settings, space.held_out): model for settings, (model, _) in fitted}
+
+    models = ChainMap(*concurrently(training.spark, solve, by_space, width=10))
     by_fold = {fold: [models[candidate, fold] for candidate in candidates] for fold in training.folds}
 
     def predict(fold: int, vectors: np.ndarray) -> np.ndarray:
-        bases = {model.basis.gamma: model.basis for model in by_fold[fold]}
-        designs = {gamma: basis.design(vectors) for gamma, basis in bases.items()}
-        return np.array([model.answer(designs[model.basis.gamma])["code"] for model in by_fold[fold]])
+        bases = {id(model.basis): model.basis for model in by_fold[fold]}
+        designs = {key: basis.design(vectors) for key, basis in bases.items()}
+        return np.array([model.answer(designs[id(model.basis)])["code"] for model in by_fold[fold]])
 
     return training.confusion(len(candidates), predict)
 
 
-class _Machines(NamedTuple):
-    """What the pair machines of one fit depend on. A ``space`` is a held-out fold and a value of gamma."""
+class _Space(NamedTuple):
+    """What decides how rows are mapped. A linear kernel has no gamma and no landmarks."""
 
-    space: tuple[int | None, float]
-    c_value: float
-    balanced: bool
+    held_out: int | None
+    gamma: float
+    landmark_count: int
 
+    @classmethod
+    def of(cls, training: TrainingSet, settings: Settings, held_out: int | None) -> _Space:
+        gamma = settings.gamma_value(training.part(held_out))
+        return cls(held_out, gamma, settings.landmark_count if gamma else 0)
+
+    def fit(self, training: TrainingSet, wanted: Sequence[Settings]) -> list[tuple[Model, np.ndarray]]:
+        """Settings that amount to the same machines, as "auto" and "scale" usually do, are solved once."""
+        part, kinds = training.part(self.held_out), sorted({(s.c_value, s.balanced) for s in wanted})
+        classes, width = np.flatnonzero(part.class_sizes), (self.landmark_count or training.width) + 1
+        if len(kinds) * math.comb(len(classes), 2) * width * 8 > BROADCAST_BYTES:
+            raise TooLarge("the pair machines are too large: use fewer classes, features or candidates at once")
+        basis, pairs = fit_basis(training, *self), _pairs(classes)
+        costs = np.vstack([c_value * part.class_weights(balanced)[pairs] for c_value, balanced in kinds])
 
-class Fits:
-    """The pair problems of a batch of settings, each with the fold that it holds out.
+        def by_class(block: Block) -> dict[int, np.ndarray]:
+            return {label: basis.design(block.values[block.labels == label]) for label in np.unique(block.labels)}
 
-    Settings that amount to the same machines, as "auto" and "scale" usually do, are solved once.
-    """
+        # Standardised rows have a squared length of about their width, and kernel features of at most 1.
+        row_size = 1 if self.gamma else training.width
+        bands = np.maximum(costs.mean(axis=1) * row_size / _FIRST_CURVATURE, 1.2)
+        with Blocks.of(training.without(self.held_out), part.row_count, width, by_class) as designs:
+            machines = _Machines(designs, np.tile(pairs, (len(kinds), 1)), costs)
+            solved = machines.solve(bands, basis.design(basis.mean[None]).shape[1])
+        coefficients, objectives = (np.split(values, len(kinds)) for values in solved)
+        places = (kinds.index((settings.c_value, settings.balanced)) for settings in wanted)
+        return [(Model(basis, classes, coefficients[place]), objectives[place]) for place in places]
 
-    def __init__(self, training: TrainingSet, pairings: Sequence[tuple[Settings, int | None]], effort: Effort):
-        self._training, self._effort = training, effort
-        parts = {fold: training.part(fold) for _, fold in pairings}
-        self._wanted = [_Machines((fold, s.gamma_value(parts[fold])), s.c_value, s.balanced) for s, fold in pairings]
-        width = max(training.width, effort.landmark_count if any(s.gamma for s, _ in pairings) else 0) + 1
-        if len(set(self._wanted)) * math.comb(training.class_count, 2) * width * 8 > BROADCAST_BYTES:
-            raise TooLarge("the pair machines are too large: use fewer classes, features or candidates at once")
-        self._spaces = list(dict.fromkeys(machines.space for machines in self._wanted))
-        self._bases = concurrently(
-            training.spark, lambda space: fit_basis(training, *space, effort.landmark_count), self._spaces
-        )
-
-        # Problems are numbered through all distinct machines; each has a space, two classes and a cost per class.
-        self._places: dict[_Machines, tuple[int, np.ndarray, slice]] = {}
-        space_nos, pairs, costs = [], [], []
-        for machines in dict.fromkeys(self._wanted):
-            part, space_no = parts[machines.space[0]], self._spaces.index(machines.space)
-            classes = np.flatnonzero(part.class_sizes)
-            pairs.append(_pairs(classes))
-            costs.append(machines.c_value * part.class_weights(machines.balanced)[pairs[-1]])
-            self._places[machines] = (space_no, classes, slice(len(space_nos), len(space_nos) + len(pairs[-1])))
-            space_nos += [space_no] * len(pairs[-1])
-        self._space_nos, self._pairs, self._costs = np.array(space_nos, int), np.vstack(pairs), np.vstack(costs)
-
-    def solve(self) -> list[Model]:
-        # Narrower problems are padded with coefficients that no row touches, so that all fit in one matrix.
-        widths = np.array([basis.design(basis.mean[None]).shape[1] for basis in self._bases])
-        penalised = (np.arange(widths.max()) != widths[self._space_nos, None] - 1).astype(float)
-        solved = no_l1 = np.zeros_like(penalised)
-        with self._designs() as designs:
-            for band, precision in self._effort.bands.items():
-                solved = minimise(partial(self._loss, designs, band), solved, no_l1, penalised, precision)
-        return [
-            Model(self._bases[space_no], classes, solved[problems, : widths[space_no]])
-            for space_no, classes, problems in map(self._places.get, self._wanted)
-        ]
-
-    def objectives(self, points: np.ndarray) -> np.ndarray:
-        with self._designs() as designs:
-            hinge = self._loss(designs, 1e-12, np.arange(len(points)), points).value
-        return hinge + (points[:, :-1] ** 2).sum(axis=1) / 2
-
-    def _designs(self) -> Blocks:
-        """Blocks that hold the rows already mapped, by space and class."""
-        folds, bases, dtype = [fold for fold, _ in self._spaces], self._bases, self._effort.dtype
-
-        def map_rows(block: Block) -> dict[tuple[int, int], np.ndarray]:
-            return {
-                (space_no, label): bases[space_no].design(rows.values[rows.labels == label], dtype)
-                for space_no, rows in enumerate(map(block.without, folds))
-                for label in np.unique(rows.labels)
-            }
-
-        return self._training.blocks.map(map_rows)
-
-    def _loss(self, designs: Blocks, band: float, problems: np.ndarray, points: np.ndarray) -> Loss:
-        """The hinge loss, made quadratic for margins within ``band`` / 2 of 1."""
-        space_nos, pairs = self._space_nos[problems], self._pairs[problems]
-        costs, signs = self._costs[problems].astype(points.dtype), np.array([-1, 1], points.dtype)
-
-        def measure(block: dict[tuple[int, int], np.ndarray]) -> Loss:
-            sums = Loss(np.zeros(len(points)), np.zeros_like(points), np.zeros_like(points))
-            for (space_no, label), design in block.items():
-                # A row only meets the machines whose pair includes its class.
-                members, side = np.nonzero((pairs == label) & (space_nos == space_no)[:, None])
-                used, cost, sign = slice(design.shape[1]), costs[members, side, None], signs[side, None]
-                shortfall = 1 + band / 2 - (sign * points[members, used]) @ design.T
+
+class _Machines(NamedTuple):
+    """Pair problems over the same mapped rows: each has two classes, and a cost per row of either."""
+
+    designs: Blocks
+    pairs: np.ndarray
+    costs: np.ndarray
+
+    def take(self, problems: np.ndarray) -> _Machines:
+        return self._replace(pairs=self.pairs[problems], costs=self.costs[problems])
+
+    def solve(self, bands: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every problem's coefficients and objective. Each band is solved from the solution of the one before."""
+        points, solved = np.zeros((2, len(bands), width))
+        objectives, bounds = np.zeros((2, len(bands)))
+        penalised, newton = np.tile(np.arange(width) < width - 1, (len(bands), 1)).astype(float), width <= NEWTON_WIDTH
+        going = np.arange(len(bands))
+        for narrowing in range(MAX_NARROWINGS):
+            if not len(going):
+                break
+            machines, narrowed, l2 = self.take(going), bands[going] / 4**narrowing, penalised[going]
+            precision = Precision(max(1e-3 / 10**narrowing, 1e-12))
+            loss = partial(machines.rounded_loss, narrowed, newton)
+            points[going] = minimise(loss, points[going], np.zeros_like(l2), l2, precision, newton)
+            solved[going], objectives[going], bound = machines.assess(points[going], narrowed)
+            bounds[going] = np.maximum(bounds[going], bound)
+            going = going[objectives[going] > (1 + GAP) * bounds[going]]
+        if len(going):
+            logger.warning("%d pair machines had not converged after %d bands", len(going), MAX_NARROWINGS)
+        return solved, objectives
+
+    def rounded_loss(self, all_bands: np.ndarray, newton: bool, problems: np.ndarray, points: np.ndarray) -> Loss:
+        """The hinge loss, made quadratic for margins that fall short of 1 by less than the band."""
+        (_, pairs, costs), bands = self.take(problems), all_bands[problems, None]
+
+        def measure(block: dict[int, np.ndarray]) -> Loss:
+            curvature = np.zeros((*points.shape, points.shape[1]) if newton else points.shape)
+            sums = Loss(np.zeros(len(points)), np.zeros_like(points), curvature)
+            for members, cost, sign, design in _meetings(block, pairs, costs):
+                band, shortfall = bands[members], 1 - (sign * points[members]) @ design.T
                 pull = np.clip(shortfall / band, 0, 1)
-                in_band = ((pull > 0) & (pull < 1)).astype(points.dtype)
-                sums.value[members] += cost[:, 0] * (pull * (shortfall - band / 2 * pull)).sum(axis=1, dtype=float)
-                sums.gradient[members, used] -= cost * sign * (pull @ design)
-                sums.curvature[members, used] += cost / band * (in_band @ (design * design))
+                in_band = (pull > 0) & (pull < 1)
+                sums.value[members] += cost[:, 0] * (pull * (shortfall - band / 2 * pull)).sum(axis=1)
+                sums.gradient[members] -= cost * sign * (pull @ design)
+                if newton:
+                    for member, weight, rows in zip(members, cost / band, map(design.__getitem__, in_band)):
+                        curvature[member] += weight * (rows.T @ rows)
+                else:
+                    curvature[members] += cost / band * (in_band.astype(float) @ (design * design))
             return sums
 
-        return Loss(*designs.total(measure))
+        return Loss(*self.designs.total(measure))
+
+    def assess(self, points: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best multiple of each point, its true objective, and the dual objective of the rows' pulls on it."""
+        _, pairs, costs = self
+
+        def measure(block: dict[int, np.ndarray]) -> list[np.ndarray]:
+            hinges, pulls, implied = np.zeros((len(points), len(_STRETCHES))), np.zeros(len(points)), 0 * points
+            for members, cost, sign, design in _meetings(block, pairs, costs):
+                margins = (sign * points[members]) @ design.T
+                pull = cost * np.clip((1 - margins) / bands[members, None], 0, 1)
+                hinges[members] += cost * np.transpose([np.maximum(1 - s * margins, 0).sum(axis=1) for s in _STRETCHES])
+                pulls[members] += pull.sum(axis=1)
+                implied[members] += sign * (pull @ design)
+            return [hinges, pulls, implied]
+
+        hinges, pulls, implied = self.designs.total(measure)
+        objectives = hinges + np.outer(np.square(points[:, :-1]).sum(axis=1), _STRETCHES**2) / 2
+        # The last term accounts for pulls that do not quite balance between the two classes.
+        bounds = pulls - np.square(implied[:, :-1]).sum(axis=1) / 2 - points[:, -1] * implied[:, -1]
+        return points * _STRETCHES[objectives.argmin(axis=1), None], objectives.min(axis=1), bounds
+
+
+def _meetings(block: dict[int, np.ndarray], pairs: np.ndarray, costs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each class in a block: the machines whose pair includes it, its cost and sign in them, and its rows."""
+    for label, design in block.items():
+        members, side = np.nonzero(pairs == label)
+        if len(members):
+            yield members, costs[members, side, None], 2 * side[:, None] - 1, design

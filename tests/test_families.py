@@ -44,12 +44,10 @@ def test_shared_cross_validation_equals_separate_fits(spark, family):
         counts = FAMILIES[family].cross_validate(training, CANDIDATES[family]).where("fold = 1").collect()
         with TrainingSet(training.without(1), 3) as others:
             models = [FAMILIES[family].fit(others, settings) for settings in CANDIDATES[family]]
-    # Linear searches stop earlier than single fits, which can move a borderline row.
-    allowed = 4 if family in ("logistic", "svm") else 0
     for number, model in enumerate(models):
         shared = Counter({(row.actual, row.predicted): row.case_count for row in counts if row.candidate_no == number})
         separate = Counter(zip(labels[1::2], answers(model, spark, vectors[1::2])))
-        assert shared.total() == 200 and (shared - separate).total() <= allowed
+        assert shared.total() == 200 and shared == separate
 
 
 @pytest.mark.parametrize("family", FAMILIES)

@@ -28,7 +28,7 @@ def test_problems_beyond_one_batch_are_solved_in_turns(monkeypatch, caplog):
         gaps = points - targets[problems]
         return optimize.Loss((gaps**2).sum(axis=1) / 2, gaps, np.ones_like(gaps))
 
-    ones, precision = np.ones_like(targets), optimize.Precision(1e-14, 20, should_converge=True)
+    ones, precision = np.ones_like(targets), optimize.Precision(1e-14, 20)
     solved = optimize.minimise(squared_error, ones, ones, ones, precision)
     assert solved == pytest.approx(np.sign(targets) * np.maximum(np.abs(targets) - 1, 0) / 2, abs=1e-6)
     assert max(sizes) == 8 and not caplog.records
@@ -80,20 +80,30 @@ def test_sums_climb_a_tree_over_many_and_empty_partitions(spark, monkeypatch):
     assert count == 9 and sums == pytest.approx(VECTORS[:9].sum(axis=0))
 
 
-def test_svm_objectives_are_within_a_percent_of_the_dual_bound(training):
-    model, objectives = svm.fit_with_objectives(training, svm.Settings("linear", 0.1, balanced=True))
+@pytest.mark.parametrize("c_value", [0.1, 10])
+@pytest.mark.parametrize("newton_width", [0, svm.NEWTON_WIDTH], ids=["quasi-newton", "newton"])
+def test_svm_objectives_are_within_a_percent_of_the_dual_bound(training, monkeypatch, c_value, newton_width):
+    monkeypatch.setattr(svm, "NEWTON_WIDTH", newton_width)
+    model, objectives = svm.fit_with_objectives(training, svm.Settings("linear", c_value, balanced=True))
     for pair, coefficients, reported in zip(model.pairs, model.coefficients, objectives):
         rows = np.isin(LABELS, pair)
-        signs, costs = np.where(LABELS[rows] == pair[1], 1, -1), 0.1 * BALANCED[rows]
+        signs, costs = np.where(LABELS[rows] == pair[1], 1, -1), c_value * BALANCED[rows]
         hinge = np.maximum(1 - signs * (SCALED[rows] @ coefficients[:-1] + coefficients[-1]), 0)
         assert reported == pytest.approx(costs @ hinge + (coefficients[:-1] ** 2).sum() / 2)
         assert reported < 1.01 * exact_solvers.svm_dual(SCALED[rows] @ SCALED[rows].T, signs, costs)[2]
 
 
-def test_two_point_machines_match_their_closed_forms(spark):
+def test_an_unfinished_machine_is_reported(training, monkeypatch, caplog):
+    monkeypatch.setattr(svm, "MAX_NARROWINGS", 1)
+    svm.fit(training, svm.Settings("linear", 10))
+    assert "3 pair machines had not converged" in caplog.text
+
+
+def test_two_point_machines_match_their_closed_forms(spark, monkeypatch):
+    monkeypatch.setattr(svm, "GAP", 1e-6)
     with training_set(spark, [[-1], [1]], [0, 1]) as pair:
-        linear = svm.fit(pair, svm.Settings("linear", 0.1), svm.EXACT)
-        kernel = svm.fit(pair, svm.Settings("rbf", 10, gamma=1.0), svm.EXACT)
+        linear = svm.fit(pair, svm.Settings("linear", 0.1))
+        kernel = svm.fit(pair, svm.Settings("rbf", 10, gamma=1.0))
     assert linear.coefficients[0, 0] == pytest.approx(0.2, abs=1e-3)
     assert (kernel.basis.design(np.array([[0.5]])) @ kernel.coefficients.T).item() == pytest.approx(0.686, abs=0.01)
 
@@ -106,6 +116,18 @@ def test_the_gaussian_kernel_separates_rings(spark):
     assert (answers(model, spark, points[600:]) == rings[600:]).mean() > 0.95
 
 
+def test_enough_landmarks_follow_a_curved_boundary_among_68_features(spark):
+    points = np.random.default_rng(4).normal(size=(2_800, 68))
+    points[:, 2:8] = np.tile(points[:, :2], 3) + points[:, 2:8] / 4
+    labels, known, asked = (points[:, 0] * points[:, 1] > 0).astype(int), slice(800), slice(800, None)
+    scaled, kernel = standardise(points, points[known]), exact_solvers.gaussian(1 / 68)
+    exact = exact_solvers.svm_predictions(kernel, scaled[known], labels[known], 10.0, scaled[asked])
+    with training_set(spark, points[known], labels[known]) as rows:
+        model = svm.fit(rows, svm.Settings("rbf", 10, "auto", landmark_count=1_200))
+    accuracy = (answers(model, spark, points[asked]) == labels[asked]).mean()
+    assert accuracy > (exact == labels[asked]).mean() - 0.03 > 0.7
+
+
 def test_scale_and_auto_differ_by_constant_features(training):
     assert svm.Settings("rbf", gamma="auto").gamma_value(training.part()) == 1 / 6
     assert svm.Settings("rbf", gamma="scale").gamma_value(training.part()) == pytest.approx(1 / (6 * SCALED.var()))
