@@ -2,7 +2,7 @@
 
 Spark ML's forest stops at depth 30, has no minimum split size and must fit in one process, while trees of unlimited
 depth grow with the data. Here a small forest is broadcast for scoring, and for a large one rows are shuffled to the
-subtrees that they reach. See :mod:`forest_growth` for how it is grown.
+subtrees that they reach, one stand of trees at a time. See :mod:`forest_growth` for how it is grown.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import from_binary, map_vectors, to_arrow, to_binary
+from tallyfold.functions.arrays import from_binary, map_vectors, to_binary
 from tallyfold.functions.probabilities import ANSWER_TYPE, likeliest
 from tallyfold.functions.sql import value_at
 from tallyfold.models import forest_trees as trees
 from tallyfold.models.binning import fit_edges, to_bins
-from tallyfold.models.forest_growth import GROVES_SCHEMA, Crown, grow_forest
-from tallyfold.models.forest_trees import Reading, Rules
+from tallyfold.models.forest_growth import CROWNS_SCHEMA, GROVES_SCHEMA, Crown, grow_forest
+from tallyfold.models.forest_trees import Reading, Rules, Voter
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators import bounded
@@ -63,7 +63,8 @@ class Settings:
 class Model:
     settings: Settings
     class_weights: np.ndarray
-    crown: Crown
+    edges: np.ndarray
+    crowns: DataFrame
     groves: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -76,24 +77,28 @@ class Model:
     def consult(self, rows: DataFrame, variants: Sequence[Settings], decide: Callable, answer_type: str) -> DataFrame:
         """Add ``answer``: what ``decide`` makes of the votes (row x variant x class) of smaller forests in this one."""
         readings = [Reading(variant.tree_count, variant.depth_limit, variant.min_split) for variant in variants]
-        edges, weights, whole_trees = self.crown.edges, self.class_weights, self._whole_trees
+        edges, weights, whole_trees, voters = self.edges, self.class_weights, self._whole_trees, []
         if whole_trees is None:
             return self._consult_by_shuffle(checkpoint(rows), readings, decide, answer_type)
 
         def answer(vectors: np.ndarray) -> np.ndarray | dict:
-            return decide(trees.votes(whole_trees.value, to_bins(vectors, edges), weights, readings))
+            # Each task has its own copy of the list, and fills it for its first batch.
+            voters[:] = voters or [Voter(stand, weights, readings) for stand in whole_trees.value]
+            bins = to_bins(vectors, edges)
+            return decide(sum(voter.votes(bins) for voter in voters))
 
         return rows.withColumn("answer", map_vectors(answer, answer_type, "features"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        files.store(self.crowns, f"{folder}/crowns")
         files.store(self.groves, f"{folder}/groves")
-        files.write_arrays(spark, f"{folder}/arrays.npz", class_weights=self.class_weights, **self.crown._asdict())
+        files.write_arrays(spark, f"{folder}/arrays.npz", class_weights=self.class_weights, edges=self.edges)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, settings: Settings) -> Model:
-        arrays = files.read_arrays(spark, f"{folder}/arrays.npz")
-        groves = spark.read.schema(GROVES_SCHEMA).parquet(f"{folder}/groves")
-        return cls(settings, arrays.pop("class_weights"), Crown(**arrays), groves)
+        crowns = spark.read.schema(CROWNS_SCHEMA).parquet(files.literally(f"{folder}/crowns"))
+        groves = spark.read.schema(GROVES_SCHEMA).parquet(files.literally(f"{folder}/groves"))
+        return cls(settings, **files.read_arrays(spark, f"{folder}/arrays.npz"), crowns=crowns, groves=groves)
 
     @property
     def _node_type(self) -> np.dtype:
@@ -101,51 +106,59 @@ class Model:
 
     @cached_property
     def _whole_trees(self) -> Broadcast | None:
-        """The forest in one piece on every executor, if it passes the size check."""
+        """Every stand in one piece on every executor, if the forest passes the size check."""
         (size,) = self.groves.agg(F.sum(F.length("nodes"))).first()
         if size > bounded.BROADCAST_BYTES:
             return None
-        contents = self.groves.toArrow().sort_by("grove")["nodes"].to_pylist()
-        groves = [np.frombuffer(content, self._node_type) for content in contents]
-        whole_trees = trees.graft(self.crown.nodes, self.crown.grove_of, groves)
-        return self.groves.sparkSession.sparkContext.broadcast(whole_trees)
+        groves, stands = self.groves.toArrow().sort_by("grove").to_pylist(), []
+        for row in self.crowns.toArrow().to_pylist():
+            crown = Crown.from_row(self.edges, len(self.class_weights), row)
+            own = [np.frombuffer(grove["nodes"], self._node_type) for grove in groves if grove["stand"] == row["stand"]]
+            stands.append(trees.graft(crown.nodes, crown.grove_of, own))
+        return self.groves.sparkSession.sparkContext.broadcast(stands)
 
     def _consult_by_shuffle(
         self, rows: DataFrame, readings: Sequence[Reading], decide: Callable, answer_type: str
     ) -> DataFrame:
-        """Rows visit the groves that they reach, and each row's partial votes are then added up.
+        """Add up each row's votes stand by stand, so that only one stand's copies of the rows exist at a time."""
 
-        A grove with many visitors is copied into as many lanes as it takes to share them out.
-        """
-        weights, node_type = self.class_weights, self._node_type
+        def add_up(partials: pa.Table) -> pa.Table:
+            partials = partials.sort_by("row_id")
+            ids, starts = np.unique(partials["row_id"].to_numpy(), return_index=True)
+            totals = np.add.reduceat(from_binary(partials["votes"], np.float64), starts)
+            return pa.table({"row_id": ids, "votes": to_binary(totals)})
+
+        def read(votes: pa.Array) -> np.ndarray:
+            return from_binary(pa.chunked_array(votes), np.float64).reshape(len(votes), len(readings), -1)
+
+        totals, group_count = [], math.ceil(rows.count() * self.settings.tree_count / LANE_ROWS)
+        group = F.expr(f"pmod(xxhash64(row_id), {max(group_count, task_slots(rows.sparkSession))})")
+        for stand in range(self.crowns.count()):
+            partials = reduce(DataFrame.union, totals, self._partial_votes(rows, stand, readings))
+            totals = [checkpoint(partials.groupBy(group).applyInArrow(add_up, "row_id bigint, votes binary"))]
+        answer = map_vectors(decide, answer_type, "votes", read=read)
+        return rows.join(totals[0].select("row_id", answer.alias("answer")), "row_id")
+
+    def _partial_votes(self, rows: DataFrame, stand: int, readings: Sequence[Reading]) -> DataFrame:
+        """Rows visit the groves that they reach. One with many visitors is copied into lanes to share them out."""
+        weights, node_type, in_stand = self.class_weights, self._node_type, F.col("stand") == stand
 
         def vote(visitors: pa.Table, grove: pa.Table) -> pa.Table:
             if not visitors.num_rows:
                 return pa.table({})
-            nodes = np.frombuffer(grove["nodes"][0].as_py(), node_type)
-            votes = trees.votes(nodes, from_binary(visitors["bins"], np.uint8), weights, readings)
+            voter = Voter(np.frombuffer(grove["nodes"][0].as_py(), node_type), weights, readings)
+            votes = voter.votes(from_binary(visitors["bins"], np.uint8))
             return pa.table({"row_id": visitors["row_id"], "votes": to_binary(votes)})
 
-        def add_up(partials: pa.Table) -> pa.Table:
-            partials = partials.sort_by("row_id")
-            ids, starts = np.unique(partials["row_id"].to_numpy(), return_index=True)
-            totals = np.add.reduceat(from_binary(partials["votes"], np.float64), starts)
-            return pa.table({"row_id": ids, "answer": to_arrow(decide(totals.reshape(len(ids), len(readings), -1)))})
-
-        visits = checkpoint(self.crown.visits(rows.select("row_id", "features")))
+        crown = Crown.from_row(self.edges, len(weights), *self.crowns.where(in_stand).toArrow().to_pylist())
+        visits = checkpoint(crown.visits(rows.select("row_id", "features")))
         lane_counts = visits.groupBy("grove").agg(F.ceil(F.count("*") / LANE_ROWS).alias("lane_count"))
         lane_counts = bounded.broadcast_if_small(lane_counts)
         visitors = visits.join(lane_counts, "grove").withColumn("lane", F.expr("pmod(xxhash64(row_id), lane_count)"))
-        copies = self.groves.join(lane_counts, "grove").selectExpr("*", "explode(sequence(0L, lane_count - 1)) AS lane")
+        groves = self.groves.where(in_stand).join(lane_counts, "grove")
+        copies = groves.selectExpr("*", "explode(sequence(0L, lane_count - 1)) AS lane")
         visitors, copies = (side.drop("lane_count").groupBy("grove", "lane") for side in (visitors, copies))
-        group_count = max(math.ceil(visits.count() / LANE_ROWS), task_slots(rows.sparkSession))
-        answers = (
-            visitors.cogroup(copies)
-            .applyInArrow(vote, "row_id bigint, votes binary")
-            .groupBy(F.expr(f"pmod(xxhash64(row_id), {group_count})"))
-            .applyInArrow(add_up, f"row_id bigint, answer {answer_type}")
-        )
-        return rows.join(answers, "row_id")
+        return visitors.cogroup(copies).applyInArrow(vote, "row_id bigint, votes binary")
 
 
 def fit(training: TrainingSet, settings: Settings, held_out: int | None = None) -> Model:
@@ -153,7 +166,7 @@ def fit(training: TrainingSet, settings: Settings, held_out: int | None = None)
     weights = part.class_weights(settings.balanced)
     rules = Rules(weights, training.width, settings.depth_limit, settings.min_split, settings.min_leaf, training.seed)
     rows = training.without(held_out).select("row_id", "label", "features")
-    return Model(settings, weights, *grow_forest(rows, part.row_count, edges, settings.tree_count, rules))
+    return Model(settings, weights, edges, *grow_forest(rows, part.row_count, edges, settings.tree_count, rules))
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:

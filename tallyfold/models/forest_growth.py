@@ -2,14 +2,17 @@
 
 1. The *crown*: nodes with too many rows for one task are split from histograms that Spark aggregates.
 2. The *groves*: the crown's leaves are packed into groups of bounded size, rows are shuffled to their groups, and
-   each task finishes its subtrees. The result is a table with one row per grove.
+   each task finishes its subtrees.
+
+Trees are grown a *stand* at a time, so that neither the crown nor the shuffle has to hold the whole forest. Finished
+stands are two tables, with one row per crown and one per grove.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +24,21 @@ from tallyfold.functions.arrays import from_binary, map_vectors, to_arrow, to_bi
 from tallyfold.models import forest_trees as trees
 from tallyfold.models.binning import MAX_BINS, to_bins
 from tallyfold.models.forest_trees import Entries, Rules, Splits
-from tallyfold.operators.bounded import TooLarge
+from tallyfold.operators.bounded import small_table
 from tallyfold.session import checkpoint, task_slots
 
-GROVES_SCHEMA = "grove int, nodes binary"
+CROWNS_SCHEMA = "stand int, nodes binary, grove_of binary"
+GROVES_SCHEMA = "grove int, nodes binary, stand int"
 
 # Nodes with more rows than this are split in the crown, and a grove gets at most twice as many.
 GROVE_ROWS = 131_072
-# Every task receives the crown. 200 trees of depth 10 stay below this on any number of rows.
-MAX_CROWN_BYTES = 256 * 2**20
+# Every task receives a stand's crown, so a stand has no more trees than keep that at about this size.
+CROWN_BYTES = 64 * 2**20
+# A row is shuffled at most once per tree of a stand. This many copies in all, but at least eight trees' worth.
+STAND_COPIES = 2**27
+_LEAST_STAND = 8
+# About how many crown nodes a tree has for each grove's worth of rows, given that its splits are uneven.
+_NODES_PER_GROVE = 4
 _TREES_AT_ONCE = 16
 _NODES_PER_GROUP = 64
 
@@ -41,6 +50,11 @@ class Crown(NamedTuple):
     nodes: np.ndarray
     grove_of: np.ndarray
 
+    @classmethod
+    def from_row(cls, edges: np.ndarray, class_count: int, row: dict) -> Crown:
+        nodes = np.frombuffer(row["nodes"], trees.node_type(class_count, stored=True))
+        return cls(edges, nodes, np.frombuffer(row["grove_of"], np.int32))
+
     def visits(self, rows: DataFrame, seed: int | None = None) -> DataFrame:
         """One copy of each row, with ``features`` turned into ``bins``, per ``grove`` that it reaches.
 
@@ -64,15 +78,25 @@ class Crown(NamedTuple):
 
 def grow_forest(
     rows: DataFrame, row_count: int, edges: np.ndarray, tree_count: int, rules: Rules
-) -> tuple[Crown, DataFrame]:
-    """The crown and the checkpointed groves for rows with ``row_id``, ``label`` and ``features``."""
-    nodes = trees.plant(tree_count, rules)
-    if row_count > GROVE_ROWS:
-        find_splits = partial(_split_across_tasks, rows, edges, rules)
-        nodes = trees.grow(nodes, trees.roots_of(nodes), find_splits, rules, above_rows=GROVE_ROWS)
-    fewest_groves = min(task_slots(rows.sparkSession), tree_count)
-    crown = Crown(edges, nodes, _pack_groves(nodes, rules, row_count, fewest_groves))
-    return crown, _grow_groves(rows, crown, rules)
+) -> tuple[DataFrame, DataFrame]:
+    """The checkpointed crowns and groves for rows with ``row_id``, ``label`` and ``features``."""
+    spark, size, crowns, groves = rows.sparkSession, _stand_size(row_count, rules), [], []
+    for stand, first in enumerate(range(0, tree_count, size)):
+        nodes = roots = trees.plant(range(tree_count)[first : first + size], rules)
+        if row_count > GROVE_ROWS:
+            find_splits = partial(_split_across_tasks, rows, edges, rules)
+            nodes = trees.grow(roots, trees.roots_of(roots), find_splits, rules, above_rows=GROVE_ROWS)
+        crown = Crown(edges, nodes, _pack_groves(nodes, rules, row_count, min(task_slots(spark), len(roots))))
+        groves.append(_grow_groves(rows, crown, rules).withColumn("stand", F.lit(stand)))
+        stored = (stand, trees.as_stored(nodes).tobytes(), crown.grove_of.tobytes())
+        crowns.append(checkpoint(small_table(spark, [stored], CROWNS_SCHEMA)))
+    return reduce(DataFrame.union, crowns), reduce(DataFrame.union, groves)
+
+
+def _stand_size(row_count: int, rules: Rules) -> int:
+    crown_nodes = min(_NODES_PER_GROVE * row_count / GROVE_ROWS + 1, 2 ** (min(rules.max_depth, 60) + 1))
+    by_crown = int(CROWN_BYTES / crown_nodes / trees.node_type(len(rules.class_weights)).itemsize)
+    return max(min(by_crown, max(STAND_COPIES // row_count, _LEAST_STAND)), 1)
 
 
 def _reached(nodes: np.ndarray, ids: np.ndarray, bins: np.ndarray, seed: int | None) -> Iterable[Entries]:
@@ -87,8 +111,6 @@ def _split_across_tasks(
     rows: DataFrame, edges: np.ndarray, rules: Rules, nodes: np.ndarray, places: np.ndarray, features: np.ndarray
 ) -> Splits:
     """One level of the crown: count per batch, sum per cell, and choose each node's split where its cells meet."""
-    if nodes.nbytes > MAX_CROWN_BYTES:
-        raise TooLarge("the forest is too large: lower max_depth or tree_count")
     count_columns = [f"count_{number}" for number in range(len(rules.class_weights) + 1)]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
@@ -150,4 +172,4 @@ def _grow_groves(rows: DataFrame, crown: Crown, rules: Rules) -> DataFrame:
     every_grove = spark.range(grove_count, numPartitions=1).selectExpr("int(id) AS grove")
     task_count = min(grove_count, max(4 * task_slots(spark), grove_count // 8))
     every_grove, visits = (side.repartitionById(task_count, "grove").groupBy("grove") for side in (every_grove, visits))
-    return checkpoint(every_grove.cogroup(visits).applyInArrow(finish, GROVES_SCHEMA))
+    return checkpoint(every_grove.cogroup(visits).applyInArrow(finish, "grove int, nodes binary"))

@@ -102,10 +102,10 @@ def as_stored(nodes: np.ndarray) -> np.ndarray:
     return nodes[list(layout.names)].astype(layout)
 
 
-def plant(tree_count: int, rules: Rules) -> np.ndarray:
-    """The roots of a new forest."""
-    roots = np.zeros(tree_count, node_type(len(rules.class_weights)))
-    roots["tree"] = np.arange(tree_count)
+def plant(tree_numbers: range, rules: Rules) -> np.ndarray:
+    """The roots of these trees."""
+    roots = np.zeros(len(tree_numbers), node_type(len(rules.class_weights)))
+    roots["tree"] = tree_numbers
     roots["parent"] = -1
     roots["key"] = mix(roots["tree"], rules.seed)
     return roots
@@ -268,22 +268,31 @@ def graft(crown: np.ndarray, grove_of: np.ndarray, groves: Sequence[np.ndarray])
     return np.concatenate(parts, dtype=parts[0].dtype)
 
 
-def votes(nodes: np.ndarray, bins: np.ndarray, class_weights: np.ndarray, readings: Sequence[Reading]) -> np.ndarray:
-    """Summed leaf probabilities (row x reading x class) of the rows that end in owned leaves."""
-    weighted = nodes["counts"][:, :-1] * class_weights
-    shares = np.rint(weighted * (_VOTE_GRID / np.maximum(weighted.sum(axis=1, keepdims=True), 1e-30)))
-    shares, abstention = np.vstack([shares, np.zeros(len(class_weights))]), len(shares)
-    roots = roots_of(nodes)
-    leaves = Entries.everywhere(roots, len(bins)).at_leaves(nodes, bins).node.reshape(len(roots), len(bins))
-    sums = np.zeros((len(readings), len(bins), len(class_weights)))
-    for limits in {(reading.max_depth, reading.min_split) for reading in readings}:
-        voting_node = np.where(nodes["owned"], _stopping_points(nodes, *limits), abstention)
-        for tree, reached in zip(nodes["tree"][roots], leaves):
-            cast = shares.take(voting_node[reached], axis=0)
-            for total, reading in zip(sums, readings):
-                if tree < reading.tree_count and (reading.max_depth, reading.min_split) == limits:
-                    total += cast
-    return sums.swapaxes(0, 1)
+class Voter:
+    """Trees that are ready to vote. Making one costs a pass over the nodes, so a task keeps it for all its rows."""
+
+    def __init__(self, nodes: np.ndarray, class_weights: np.ndarray, readings: Sequence[Reading]):
+        weighted = nodes["counts"][:, :-1] * class_weights
+        shares = np.rint(weighted * (_VOTE_GRID / np.maximum(weighted.sum(axis=1, keepdims=True), 1e-30)))
+        self._nodes, self._readings = nodes, readings
+        self._shares, abstention = np.vstack([shares, np.zeros(len(class_weights))]), len(shares)
+        self._voting_nodes = {
+            limits: np.where(nodes["owned"], _stopping_points(nodes, *limits), abstention)
+            for limits in {(reading.max_depth, reading.min_split) for reading in readings}
+        }
+
+    def votes(self, bins: np.ndarray) -> np.ndarray:
+        """Summed leaf probabilities (row x reading x class) of the rows that end in owned leaves."""
+        nodes, roots = self._nodes, roots_of(self._nodes)
+        leaves = Entries.everywhere(roots, len(bins)).at_leaves(nodes, bins).node.reshape(len(roots), len(bins))
+        sums = np.zeros((len(self._readings), len(bins), self._shares.shape[1]))
+        for limits, voting_node in self._voting_nodes.items():
+            for tree, reached in zip(nodes["tree"][roots], leaves):
+                cast = self._shares.take(voting_node[reached], axis=0)
+                for total, reading in zip(sums, self._readings):
+                    if tree < reading.tree_count and (reading.max_depth, reading.min_split) == limits:
+                        total += cast
+        return sums.swapaxes(0, 1)
 
 
 def _stopping_points(nodes: np.ndarray, max_depth: float, min_split: int) -> np.ndarray:

@@ -7,7 +7,8 @@ import pytest
 from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.operators import bounded
-from tests.support import answers, blobs, rows_of, training_set
+from tallyfold.queries.inputs import patient_examples
+from tests.support import answers, blobs, job_count, rows_of, training_set
 
 VECTORS, LABELS = blobs(600)
 # A third of the rows are copies of one vector, under all three classes.
@@ -29,6 +30,20 @@ def test_a_rare_indicator_gets_an_edge(spark):
     assert np.bincount(bins[:, 0]) == pytest.approx(9_000 / 32, rel=0.3)
 
 
+def test_rare_values_and_long_tails_keep_their_edges_in_a_large_table(spark):
+    random, size = np.random.default_rng(0), 60_000
+    rare, sparse = np.arange(size) % 2 * 1e6, np.zeros(size)
+    rare[:9], sparse[:320] = 1 + np.arange(9) / 1e9, 1 + np.arange(320)
+    vectors = np.c_[rare, sparse, np.exp(random.normal(0, 6, size)), 1.7e9 + random.random(size)]
+    with training_set(spark, vectors, np.zeros(size, int)) as rows:
+        edges = fit_edges(rows)
+        rows.rows = rows.rows.repartition(3)
+        assert (fit_edges(rows) == edges).all()
+    sizes = list(map(np.bincount, to_bins(vectors, edges).T))
+    assert len(sizes[0]) == 11 and sizes[0].all() and len(sizes[1]) > 28
+    assert np.concatenate(sizes[2:]) == pytest.approx([size / 32] * 64, rel=0.3)
+
+
 def test_one_boosting_step_by_hand(spark):
     vectors = np.arange(12.0)[:, None]
     with training_set(spark, vectors, np.arange(12) // 4) as rows:
@@ -62,41 +77,54 @@ def test_boosting_equals_a_plain_recursive_version(training):
     assert model.margins(VECTORS) == pytest.approx(margins, abs=1e-3)
 
 
-def test_boosting_is_the_same_across_partitions_as_on_one_copy(spark, training, monkeypatch):
-    settings = boosting.Settings(round_count=6, max_depth=3, row_share=0.8, feature_share=0.8)
-    on_copy = boosting.fit(training, settings)
+@pytest.mark.parametrize("collect_bytes", [0, blocks.COLLECT_BYTES], ids=["shuffled", "collected"])
+def test_boosting_is_the_same_however_rows_are_partitioned(spark, training, monkeypatch, collect_bytes):
+    settings = boosting.Settings(round_count=4, max_depth=3, row_share=0.8, feature_share=0.8)
+    expected = boosting.fit(training, settings).margins(QUERIES)
     monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 200)
-    monkeypatch.setattr(boosting, "BROADCAST_CELLS", 0)
-    monkeypatch.setattr(boosting, "REPLAY_BUDGET", 400)
+    monkeypatch.setattr(blocks, "COLLECT_BYTES", collect_bytes)
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
     with training_set(spark, VECTORS, LABELS) as spread_out:
-        across = boosting.fit(spread_out, settings)
-    assert (across.margins(QUERIES) == on_copy.margins(QUERIES)).all()
-    assert (boosting.fit(training, replace(settings, row_share=1)).margins(QUERIES) != on_copy.margins(QUERIES)).any()
+        assert (boosting.fit(spread_out, settings).margins(QUERIES) == expected).all()
+    assert (boosting.fit(training, replace(settings, row_share=1)).margins(QUERIES) != expected).any()
 
 
 def test_boosting_survives_losing_its_cached_blocks(training, monkeypatch):
     settings = boosting.Settings(round_count=5, max_depth=2, row_share=0.8)
-    expected, total = boosting.fit(training, settings), blocks.Blocks.total
+    expected, total_by_key = boosting.fit(training, settings), blocks.Blocks.total_by_key
 
-    def lose_cache_then_total(self, measure):
+    def lose_cache_then_total(self, *arguments):
         for rdd in training.spark.sparkContext._jsc.getPersistentRDDs().values():
             rdd.unpersist(True)
-        return total(self, measure)
+        return total_by_key(self, *arguments)
 
-    monkeypatch.setattr(blocks.Blocks, "total", lose_cache_then_total)
-    monkeypatch.setattr(boosting, "BROADCAST_CELLS", 0)
-    monkeypatch.setattr(boosting, "REPLAY_BUDGET", 1)
+    monkeypatch.setattr(blocks.Blocks, "total_by_key", lose_cache_then_total)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
     assert (boosting.fit(training, settings).margins(QUERIES) == expected.margins(QUERIES)).all()
 
 
-def test_a_boosting_search_is_the_same_without_broadcast(spark, monkeypatch):
+def test_a_boosting_search_is_the_same_over_many_partitions_and_lanes(spark, monkeypatch):
     candidates = [boosting.Settings(round_count, max_depth) for round_count, max_depth in [(1, 2), (3, 2), (2, 1)]]
     with training_set(spark, VECTORS, LABELS, fold_count=2) as folded:
-        on_copies = rows_of(boosting.cross_validate(folded, candidates))
-        monkeypatch.setattr(boosting, "BROADCAST_CELLS", 0)
-        assert rows_of(boosting.cross_validate(folded, candidates)) == on_copies
+        expected = rows_of(boosting.cross_validate(folded, candidates))
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 200)
+    monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
+    monkeypatch.setattr(boosting, "LANE_BYTES", 1)
+    with training_set(spark, VECTORS, LABELS, fold_count=2) as folded:
+        assert rows_of(boosting.cross_validate(folded, candidates)) == expected
+
+
+def test_a_batch_of_boosting_fits_takes_no_more_jobs_than_its_deepest(spark, monkeypatch):
+    deepest = boosting.Settings(round_count=2, max_depth=4)
+    batch = [replace(deepest, max_depth=depth, row_share=share) for depth in (1, 2, 3, 4) for share in (0.5, 1)]
+    with training_set(spark, VECTORS, LABELS, fold_count=3) as folded:
+        start = boosting.untrained(folded)
+        monkeypatch.setattr(boosting, "untrained", lambda *_: start)
+        boosting.fit(folded, deepest)
+        alone = job_count(spark, lambda: boosting.fit(folded, deepest))
+        # One more pass counts the held-out rows.
+        assert job_count(spark, lambda: boosting.cross_validate(folded, batch)) == alone + 1 == 9
 
 
 def test_boosting_resumes_with_the_same_model(training, tmp_path, monkeypatch):
@@ -134,7 +162,7 @@ def test_forest_nodes_obey_the_limits(training):
 def test_a_stump_takes_the_cut_with_the_lowest_weighted_impurity(spark):
     with training_set(spark, VECTORS[:, :1], LABELS) as rows:
         model = forest.fit(rows, forest.Settings(tree_count=1, max_depth=1))
-    (nodes,), bins = nodes_of(model), to_bins(VECTORS[:, :1], model.crown.edges)[:, 0]
+    (nodes,), bins = nodes_of(model), to_bins(VECTORS[:, :1], model.edges)[:, 0]
     drawn = forest_trees.Entries.bootstrap(nodes, np.array([0]), np.arange(len(LABELS)), rows.seed)
     masses = np.eye(3)[LABELS[drawn.row]] * model.class_weights * drawn.draws[:, None]
 
@@ -152,8 +180,25 @@ def test_a_forest_is_the_same_with_a_crown_and_without_broadcast(spark, training
     monkeypatch.setattr(forest_growth, "GROVE_ROWS", 100)
     monkeypatch.setattr(forest, "LANE_ROWS", 64)
     crowned = forest.fit(training, settings)
-    assert len(crowned.crown.nodes) > 5
+    assert len(crowned.crowns.first().grove_of) > 5 * 4
     assert (answers(crowned, spark, QUERIES, "probabilities") == expected).all()
     monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
     assert (answers(replace(crowned), spark, QUERIES, "probabilities") == expected).all()
     assert expected.sum(axis=1) == pytest.approx(1)
+
+
+def test_a_small_crown_budget_gives_the_same_unlimited_forest_of_patients(spark, small_folder, monkeypatch, tmp_path):
+    examples, settings = patient_examples(spark, small_folder), forest.Settings(tree_count=3)
+
+    def probabilities(model):
+        return rows_of(model.predict(examples.test), "row_id", "answer.probabilities")
+
+    with examples.training() as patients:
+        expected = probabilities(forest.fit(patients, settings))
+        monkeypatch.setattr(forest_growth, "GROVE_ROWS", 150)
+        monkeypatch.setattr(forest_growth, "CROWN_BYTES", 1)
+        forest.fit(patients, settings).save(spark, str(tmp_path))
+    loaded = forest.Model.load(spark, str(tmp_path), settings)
+    assert loaded.crowns.count() == 3 and probabilities(loaded) == expected
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
+    assert probabilities(replace(loaded)) == expected
