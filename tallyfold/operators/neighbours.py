@@ -4,14 +4,16 @@ Stored rows have ``row_id``, ``label`` and ``features``; queries have a unique `
 adds ``neighbours``, nearest first. Nearness is squared Euclidean distance rounded to nine decimals, then ``row_id``.
 
 Stored rows that pass a size check are broadcast, and the search is one map over the queries. Larger tables are cut
-into cells around centres, and each query is shuffled only to the cells that can hold one of its neighbours. Either
-way tasks emit at most k rows' worth per query, never the pairs they compared.
+into cells around centres and packed into narrow bytes, and each distinct query vector is searched once. A small batch
+of queries is then broadcast to the stored rows, which stay where they are; a large one is shuffled to the cells that
+can hold its neighbours. Tasks always emit at most k rows' worth per query, never the pairs they compared.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import map_vectors, row_slices, to_lists, to_matrix
+from tallyfold.functions.arrays import map_vectors, pack_vectors, row_slices, to_lists, to_matrix, unpack_vectors
 from tallyfold.functions.distances import k_nearest, squared_distances
 from tallyfold.functions.sql import value_at
 from tallyfold.operators import bounded
@@ -31,15 +33,19 @@ from tallyfold.session import checkpoint, task_slots
 NEIGHBOURS_TYPE = "array<struct<nearness: double, row_id: bigint, label: int, distance: double>>"
 
 # Cells of an exact search are large, so that comparing a query with a cell costs more than shuffling it there.
-CELL_ROWS = 16_384
+CELL_ROWS = 65_536
 MAX_CELLS = 4_096
 # Crowded cells are split by id hash, so a task compares about this many stored rows with this many queries at most.
-GROUP_ROWS = 16_384
+GROUP_ROWS = 131_072
+# Up to this size, unpacked, a batch of queries is broadcast.
+SMALL_BATCH_BYTES = 16 * 2**20
+_GROUP_BYTES = 80 * 2**20
 _TASKS_PER_SLOT = 4
 _TASK_ROWS = 250_000
 _SAMPLE_ROWS_PER_CELL = 40
 _CENTRING_STEPS = 8
 _CALIBRATION_QUERIES = 500
+_PACKED = "_packed_features"
 
 
 class Points(NamedTuple):
@@ -51,7 +57,7 @@ class Points(NamedTuple):
 
     @classmethod
     def from_arrow(cls, table: pa.Table | pa.RecordBatch, scaler: Scaler) -> Points:
-        return cls(table["row_id"].to_numpy(), table["label"].to_numpy(), scaler.apply(to_matrix(table["features"])))
+        return cls(table["row_id"].to_numpy(), table["label"].to_numpy(), _scaled_vectors(table, scaler))
 
     def nearest(self, queries: np.ndarray, k: int, reach: np.ndarray | None = None) -> pa.ListArray:
         with np.errstate(over="ignore", invalid="ignore"):
@@ -110,39 +116,72 @@ class CellIndex:
         self._centres = centres = self._place_centres(stored, row_count, min(cell_count, MAX_CELLS))
         # Of rows with equal features only the k lowest ids can be anyone's neighbours. Spark applies this limit
         # before the shuffle too, so a huge group of copies never gathers in one task. The hash speeds up the sort.
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("features"), "features").orderBy("row_id"))
-        eligible = stored.select("row_id", "label", "features", copy_no.alias("copy_no")).where(f"copy_no <= {k}")
-
-        def home(vectors: np.ndarray) -> np.ndarray:
-            return squared_distances(scaler.apply(vectors), centres).argmin(axis=1).astype(np.int32)
-
-        self._rows = checkpoint(eligible.drop("copy_no").withColumn("cell", _by_centres(home, "int")))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(_PACKED), _PACKED).orderBy("row_id"))
+        packed = _with_packed(stored).select("row_id", "label", _PACKED)
+        eligible = packed.withColumn("copy_no", copy_no).where(f"copy_no <= {k}").drop("copy_no")
+        home = self._by_centres(lambda to_centres: to_centres.argmin(axis=1).astype(np.int32), "int")
+        self._rows = checkpoint(eligible.withColumn("cell", home))
         self._sizes = self._count_by_cell(self._rows)
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Exact search. The nearest cell bounds the k-th distance, and only cells within that reach follow."""
-        queries, k = checkpoint(queries), self._k
-        scaler, centres, sizes = self._scaler, self._centres, self._sizes
+        """Exact search."""
+        queries = checkpoint(_with_packed(queries))
+        distinct = checkpoint(queries.groupBy(_PACKED).agg(F.min("row_id").alias("row_id")))
+        if distinct.count() * len(self._scaler.mean) * 8 <= SMALL_BATCH_BYTES:
+            batch = distinct.toArrow()
+            found = self._scan(self._rows, batch["row_id"].to_numpy(), _scaled_vectors(batch, self._scaler))
+        else:
+            found = self._visit_cells_in_reach(distinct)
+        return queries.join(distinct.join(self._merge(found), "row_id").drop("row_id"), _PACKED).drop(_PACKED)
+
+    def search_nearby(self, queries: DataFrame, recall: float) -> DataFrame:
+        """Approximate search, with true distances for the neighbours that it finds."""
+        queries = checkpoint(queries)
+        plan = self._nearest_cells(_with_packed(queries).select("row_id", _PACKED), self._probes_for(queries, recall))
+        return queries.join(self._merge(self._visit(plan)), "row_id")
+
+    def _scan(self, stored: DataFrame, ids: np.ndarray, vectors: np.ndarray) -> DataFrame:
+        """Compare a few queries with all stored rows where they lie.
+
+        Each batch of rows narrows the reach for the next, so a task emits little more than k rows per query.
+        """
+        scaler, k, sent = self._scaler, self._k, stored.sparkSession.sparkContext.broadcast(vectors)
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            nearest = np.full((len(ids), 2 * k), np.inf)
+            for batch in batches:
+                found = Points.from_arrow(batch, scaler).nearest(sent.value, k, nearest[:, k - 1] + 1e-9)
+                lengths = found.value_lengths().to_numpy()
+                nearest[:, k:][np.arange(k) < lengths[:, None]] = found.flatten().field("nearness").to_numpy()
+                nearest.sort(axis=1)
+                yield pa.record_batch({"row_id": ids, "neighbours": found}).filter(lengths > 0)
+
+        return stored.mapInArrow(scan, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}")
+
+    def _visit_cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        """The nearest cell bounds the k-th distance, and only cells within that reach follow."""
+        centres, sizes = self._centres, self._sizes
 
-        def cells_in_reach(vectors: np.ndarray, reach: np.ndarray) -> pa.ListArray:
-            to_centres = squared_distances(scaler.apply(vectors), centres)
+        def cells_in_reach(to_centres: np.ndarray, reach: np.ndarray) -> pa.ListArray:
             return _listed(_within_reach(to_centres, centres, reach) & (sizes > 0))
 
-        first_plan = self._nearest_cells(queries.select("row_id", "features"), 1)
+        first_plan = self._nearest_cells(queries, 1)
         second_plan = checkpoint(
             first_plan.join(self._merge(self._visit(first_plan)), "row_id")
-            .withColumn("reach", F.expr(f"coalesce(get(neighbours, {k - 1}).nearness + 1e-9, double('inf'))"))
-            .withColumn("cells", F.array_except(_by_centres(cells_in_reach, "array<int>", "reach"), "cells"))
+            .withColumn("reach", F.expr(f"coalesce(get(neighbours, {self._k - 1}).nearness + 1e-9, double('inf'))"))
+            .withColumn("cells", F.array_except(self._by_centres(cells_in_reach, "array<int>", "reach"), "cells"))
         )
-        found = second_plan.select("row_id", "neighbours").union(self._visit(second_plan))
-        return queries.join(self._merge(found), "row_id")
+        return second_plan.select("row_id", "neighbours").union(self._visit(second_plan))
 
-    def search_nearby(self, queries: DataFrame, recall: float) -> DataFrame:
-        """Approximate search, with true distances for the neighbours that it finds."""
-        queries = checkpoint(queries)
-        vectors = queries.select("row_id", "features")
-        plan = self._nearest_cells(vectors, self._probes_for(vectors, recall))
-        return queries.join(self._merge(self._visit(plan)), "row_id")
+    def _by_centres(self, function: Callable, result_type: str, *others: str) -> Column:
+        """What ``function`` makes of rows' squared distances to all centres, on few enough rows to keep those small."""
+        scaler, centres = self._scaler, self._centres
+
+        def compare(vectors: np.ndarray, *more: np.ndarray) -> np.ndarray | pa.Array:
+            return function(squared_distances(scaler.apply(vectors), centres), *more)
+
+        read = partial(unpack_vectors, width=len(scaler.mean))
+        return map_vectors(compare, result_type, _PACKED, *others, rows_at_once=1_000, read=read)
 
     def _place_centres(self, stored: DataFrame, row_count: int, cell_count: int) -> np.ndarray:
         """A few k-means steps on a sample. Poor centres cost time but never change an exact result."""
@@ -157,30 +196,20 @@ class CellIndex:
 
     def _probes_for(self, queries: DataFrame, recall: float) -> int:
         """How many cells hold ``recall`` of the true neighbours, measured by an exact scan for sampled queries."""
-        scaler, k = self._scaler, self._k
         sample = bounded.sample_vectors(queries, queries.count(), _CALIBRATION_QUERIES, SEED)
         if not len(sample):
             return 1
-        sample = scaler.apply(sample)
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            for batch in batches:
-                found = Points.from_arrow(batch, scaler).nearest(sample, k)
-                yield pa.record_batch([np.arange(len(sample)), found], ["row_id", "neighbours"])
-
-        labelled_by_cell = self._rows.selectExpr("row_id", "cell AS label", "features")
-        truth = self._merge(labelled_by_cell.mapInArrow(scan, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}"))
+        sample = self._scaler.apply(sample)
+        labelled_by_cell = self._rows.withColumn("label", F.col("cell"))
+        truth = self._merge(self._scan(labelled_by_cell, np.arange(len(sample)), sample))
         cell_rank = squared_distances(sample, self._centres).argsort(axis=1).argsort(axis=1)
         ranks = [cell_rank[query, cells] for query, cells in truth.select("row_id", "neighbours.label").collect()]
         return int(np.quantile(np.concatenate(ranks), recall, method="higher")) + 1
 
     def _nearest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        scaler, centres, sizes, k = self._scaler, self._centres, self._sizes, self._k
-
-        def cells(vectors: np.ndarray) -> pa.ListArray:
-            return _listed(_closest(squared_distances(scaler.apply(vectors), centres), sizes, probes, k))
-
-        return checkpoint(queries.withColumns({"cells": _by_centres(cells, "array<int>"), "reach": F.lit(math.inf)}))
+        sizes, k = self._sizes, self._k
+        cells = self._by_centres(lambda to_centres: _listed(_closest(to_centres, sizes, probes, k)), "array<int>")
+        return checkpoint(queries.withColumns({"cells": cells, "reach": F.lit(math.inf)}))
 
     def _count_by_cell(self, rows: DataFrame) -> np.ndarray:
         counts = dict(rows.groupBy("cell").count().collect())
@@ -192,9 +221,12 @@ class CellIndex:
         A cell's stored rows are split into shards and its visitors into lanes, and every shard meets every lane.
         """
         scaler, k = self._scaler, self._k
-        visits = plan.select("row_id", "features", "reach", F.explode("cells").alias("cell"))
+        visits = plan.select("row_id", _PACKED, "reach", F.explode("cells").alias("cell"))
         visit_counts = self._count_by_cell(visits)
-        shard_counts, lane_counts = (np.ceil(counts / GROUP_ROWS).astype(int) for counts in (self._sizes, visit_counts))
+        # Larger groups copy each row less often, but there must be enough of them to fill the cluster.
+        even_side = math.sqrt(self._sizes.astype(float) @ visit_counts / task_slots(plan.sparkSession))
+        side = min(GROUP_ROWS, _GROUP_BYTES / (8 * len(scaler.mean)), max(even_side, 1_024))
+        shard_counts, lane_counts = (np.ceil(counts / side).astype(int) for counts in (self._sizes, visit_counts))
         shards, lanes = (value_at(counts.tolist(), "cell") for counts in (shard_counts, lane_counts))
         stored = self._rows.where(f"{lanes} > 0").selectExpr(
             "*", f"int(pmod(xxhash64(row_id), {shards})) AS shard", f"explode(sequence(0, {lanes} - 1)) AS lane"
@@ -206,8 +238,7 @@ class CellIndex:
         def compare(lane: pa.Table, shard: pa.Table) -> pa.Table:
             if not lane.num_rows or not shard.num_rows:
                 return pa.table({})
-            vectors = scaler.apply(to_matrix(lane["features"]))
-            found = Points.from_arrow(shard, scaler).nearest(vectors, k, lane["reach"].to_numpy())
+            found = Points.from_arrow(shard, scaler).nearest(_scaled_vectors(lane, scaler), k, lane["reach"].to_numpy())
             found_any = found.value_lengths().to_numpy() > 0
             return pa.table({"row_id": lane["row_id"], "neighbours": found}).filter(found_any)
 
@@ -219,11 +250,11 @@ class CellIndex:
         task_count = int(np.clip(group_count, 1, enough_tasks))
         task_no = (F.col("group_no") % task_count).cast("int")
         visitors, stored = (
-            side.withColumn("group_no", group_no)
+            rows.withColumn("group_no", group_no)
             .withColumn("task_no", task_no)
             .repartitionById(task_count, "task_no")
             .groupBy("task_no", "group_no")
-            for side in (visitors, stored)
+            for rows in (visitors, stored)
         )
         return visitors.cogroup(stored).applyInArrow(compare, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}")
 
@@ -235,9 +266,14 @@ class CellIndex:
         return best.groupBy("row_id").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
 
 
-def _by_centres(function: Callable, result_type: str, *others: str) -> Column:
-    """A column that compares ``features`` with all centres, on few enough rows at a time to keep that small."""
-    return map_vectors(function, result_type, "features", *others, rows_at_once=1_000)
+def _with_packed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_PACKED, map_vectors(pack_vectors, "binary", "features"))
+
+
+def _scaled_vectors(table: pa.Table | pa.RecordBatch, scaler: Scaler) -> np.ndarray:
+    if _PACKED in table.column_names:
+        return scaler.apply(unpack_vectors(table[_PACKED], len(scaler.mean)))
+    return scaler.apply(to_matrix(table["features"]))
 
 
 def _closest(to_centres: np.ndarray, sizes: np.ndarray, probes: int, k: int) -> np.ndarray:

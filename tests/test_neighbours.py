@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
 
+from tallyfold.functions.arrays import pack_vectors, to_matrix, unpack_vectors
 from tallyfold.models import knn
 from tallyfold.operators import bounded, neighbours
 from tallyfold.operators.scaling import Scaler
+from tallyfold.queries.inputs import patient_examples
 from tests.support import answers, rows_of, vector_rows
 
 UNSCALED = Scaler(np.zeros(4), np.ones(4))
@@ -31,9 +33,13 @@ def table(spark, vectors):
     return vector_rows(spark, vectors, np.zeros(len(vectors), int))
 
 
-@pytest.mark.parametrize("broadcast_bytes, kind", [(2**20, neighbours.BroadcastIndex), (0, neighbours.CellIndex)])
-def test_exact_search_equals_brute_force(spark, monkeypatch, crowd, broadcast_bytes, kind):
+@pytest.mark.parametrize(
+    "broadcast_bytes, batch_bytes, kind",
+    [(2**20, 0, neighbours.BroadcastIndex), (0, 0, neighbours.CellIndex), (0, 2**20, neighbours.CellIndex)],
+)
+def test_exact_search_equals_brute_force(spark, monkeypatch, crowd, broadcast_bytes, batch_bytes, kind):
     monkeypatch.setattr(bounded, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(neighbours, "SMALL_BATCH_BYTES", batch_bytes)
     monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
     monkeypatch.setattr(neighbours, "GROUP_ROWS", 40)
     stored, queries = crowd
@@ -43,7 +49,37 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, crowd, broadcast_by
     assert index.search(table(spark, queries[:0])).collect() == []
 
 
-def test_cells_smaller_than_k_and_fewer_rows_than_k(spark, crowd):
+def test_cells_find_the_exact_neighbours_of_patients(spark, medium_folder, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALL_BATCH_BYTES", 0)
+    examples = patient_examples(spark, medium_folder).rows.orderBy("row_id").toArrow()
+    vectors, is_test = to_matrix(examples["features"]), examples["is_test"].to_numpy()
+    stored, queries = vectors[~is_test], vectors[is_test]
+    scaler = Scaler(stored.mean(axis=0), np.where(stored.std(axis=0) > 0, stored.std(axis=0), 1))
+    found = neighbours.CellIndex(table(spark, stored), len(stored), scaler, 11, 12).search(table(spark, queries))
+    scaled = scaler.apply(stored)
+    assert found_ids(found) == [brute_force(scaled, query[None], 11)[0] for query in scaler.apply(queries)]
+
+
+def test_a_small_batch_goes_to_the_stored_rows(spark, crowd):
+    few_at_once = spark.newSession()
+    few_at_once.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    stored, queries = (table(few_at_once, vectors) for vectors in crowd)
+    found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 3, cell_count=8).search(queries)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("MapInArrow")[1].split("Scan ExistingRDD")[0] and "CoGroups" not in plan
+    assert found_ids(found) == brute_force(*crowd, 3)
+
+
+def test_packing_keeps_vectors_exact_and_small():
+    vectors = np.array([[0.1, 1], [1, 0], [0.5, 1e5], [300, -1], [1, -0.0], [1e300, 0]])
+    packed = pack_vectors(vectors)
+    assert (unpack_vectors(packed, 2) == vectors).all() and packed[1] == packed[4]
+    assert list(map(len, packed.to_pylist())) == [16, 2, 8, 4, 2, 16]
+
+
+@pytest.mark.parametrize("batch_bytes", [0, 2**20])
+def test_cells_smaller_than_k_and_fewer_rows_than_k(spark, monkeypatch, crowd, batch_bytes):
+    monkeypatch.setattr(neighbours, "SMALL_BATCH_BYTES", batch_bytes)
     stored, queries = crowd[0][:9], crowd[1][:20]
     index = neighbours.CellIndex(table(spark, stored), len(stored), UNSCALED, 11, cell_count=4)
     assert found_ids(index.search(table(spark, queries))) == brute_force(stored, queries, 11)
