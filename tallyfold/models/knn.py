@@ -74,7 +74,8 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, settings: Settings) -> Model:
         arrays = files.read_arrays(spark, f"{folder}/arrays.npz")
-        stored = spark.read.schema("row_id bigint, label int, features array<double>").parquet(f"{folder}/rows")
+        reader = spark.read.schema("row_id bigint, label int, features array<double>")
+        stored = reader.parquet(files.literally(f"{folder}/rows"))
         return cls(settings, stored, int(arrays["row_count"]), Scaler(arrays["mean"], arrays["scale"]))
 
 

@@ -58,14 +58,17 @@ class LabelledStore:
             *self._stored_columns("referrals", "referral_id"), f"struct({', '.join(LABEL_ORDER)}) AS label"
         )
         if self._changes.numbers():
-            stored = self._changes.read().groupBy("source_id").agg(F.max("label").alias("stored_label"))
+            stored = self._changes.current(["source_id"]).selectExpr("source_id", "label AS stored_label")
             changes = changes.join(stored, "source_id", "left").where("stored_label IS NULL OR label > stored_label")
+        unusable = self._unusable(referrals, labels)
+        unusable = unusable.subtract(self.ignored_labels()) if self._ignored.numbers() else unusable.distinct()
         together(
             labels.sparkSession,
             lambda: self._changes.append(changes.drop("stored_label")),
-            lambda: self._ignored.append(self._unusable(referrals, labels)),
+            lambda: self._ignored.append(unusable),
         )
         self._changes.compact_if_due(["source_id"])
+        self._ignored.compact_if_due()
 
     def read(self) -> DataFrame:
         """The current table, keyed by ``origin`` and ``source_id``."""
@@ -75,7 +78,7 @@ class LabelledStore:
 
     def ignored_labels(self) -> DataFrame:
         """Each distinct label that was set aside, with its ``reason``."""
-        return self._ignored.read().distinct()
+        return self._ignored.read()
 
     def _stored_columns(self, origin: str, id_column: str) -> list[str]:
         layout = self._layout

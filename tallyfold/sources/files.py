@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -31,10 +32,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything directly in a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
+def literally(path: str) -> str:
+    """The path as Spark's readers need it, which would otherwise take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 @contextmanager
@@ -108,7 +115,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """
     spark = rows.sparkSession
     if exists(spark, path):
-        names = [entry.rsplit("/", 1)[-1] for entry in matching(spark, f"{path}/*")]
+        names = names_in(spark, path)
         if is_file(spark, path) or not all(name.startswith(_SPARK_FILES) for name in names):
             raise FileExistsError(f"{path} holds something other than an earlier output")
         if {name for name in names if name.startswith("part-")} & {file.rsplit("/")[-1] for file in rows.inputFiles()}:
@@ -119,4 +126,9 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows`` and return a scan of what was written."""
     replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
+
+
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """A scan of the Parquet table at ``path``."""
+    return spark.read.parquet(literally(path))

@@ -36,6 +36,7 @@ def ingest_lines(
             lambda: rejected.write(csv_lines.malformed_lines(batch, len(columns)), batch_id),
             lambda: skipped.write(no_data, batch_id),
         )
+        together(spark, stored.compact_if_due, rejected.compact_if_due, skipped.compact_if_due)
 
     return run.start(lines, handle)
 

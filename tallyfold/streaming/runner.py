@@ -17,10 +17,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def read_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, as a stream."""
-    if files.is_file(spark, path):
-        # A file source wants a folder or a pattern, so the file is named by a pattern that matches only it.
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # A file source wants a folder or a pattern, so a file is named by a pattern that matches only it.
+    pattern = f"{files.literally(path[:-1])}[{path[-1]}]" if files.is_file(spark, path) else files.literally(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 @dataclass(frozen=True)

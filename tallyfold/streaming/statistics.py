@@ -6,8 +6,9 @@ Both are aggregates with one row of state per category, and each batch commits a
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +16,7 @@ from tallyfold.functions.sql import array_of, quoted
 from tallyfold.layout import Layout
 from tallyfold.operators.bounded import collect_at_most, small_table
 from tallyfold.operators.encoding import MAX_CATEGORIES, split_usable
-from tallyfold.operators.profiling import cells, column_name
+from tallyfold.operators.profiling import cells
 from tallyfold.sources.commits import CommitFolder
 from tallyfold.streaming.runner import Run
 
@@ -26,20 +27,26 @@ def records_schema(layout: Layout, number_type: str = "int") -> str:
 
 
 def track_categories(records: DataFrame, layout: Layout, output: str, run: Run) -> StreamingQuery:
-    """Keep every class and category with its number, row count and first id. Null is a category but not a class."""
-    dictionary, columns = CommitFolder(records.sparkSession, output), (layout.target, *layout.categoricals)
-    number = F.row_number().over(Window.partitionBy("column_no").orderBy(F.asc_nulls_last("value"))) - 1
+    """Keep every class and category with its number, row count and first id. Null is a category but not a class.
+
+    Like the batch encoder, the stream stops with an error when the dictionary outgrows ``MAX_CATEGORIES``.
+    """
+    spark = records.sparkSession
+    dictionary, columns = CommitFolder(spark, output), (layout.target, *layout.categoricals)
 
     def handle(seen: DataFrame, batch_id: int) -> None:
-        numbered = seen.withColumn("category_no", number).selectExpr(
-            column_name(columns), "category_no", "value AS category", "row_count", "first_record_id"
-        )
-        dictionary.write(numbered, batch_id)
+        rows = [
+            (columns[column_no], number, *entry[1:])
+            for column_no, entries in groupby(_in_feature_order(seen, "categories"), key=lambda entry: entry.column_no)
+            for number, entry in enumerate(entries)
+        ]
+        schema = "column_name string, category_no int, category string, row_count bigint, first_record_id bigint"
+        dictionary.write(small_table(spark, rows, schema).coalesce(1), batch_id)
 
     seen = (
         cells(records, columns, f"{quoted(layout.id)} AS id")
         .where("column_no > 0 OR value IS NOT NULL")
-        .groupBy("column_no", "value")
+        .groupBy("column_no", F.col("value").alias("category"))
         .agg(F.count("*").alias("row_count"), F.min("id").alias("first_record_id"))
     )
     return run.start(seen, handle, "complete")
@@ -54,8 +61,7 @@ def track_scaling(records: DataFrame, layout: Layout, output: str, run: Run) ->
     statistics = CommitFolder(spark, output)
 
     def handle(state: DataFrame, batch_id: int) -> None:
-        features = collect_at_most(state, MAX_CATEGORIES, "features")
-        features.sort(key=lambda row: (row.column_no, row.category is None, row.category or ""))
+        features = _in_feature_order(state, "features")
         row_count = sum(row.size for row in features if row.column_no == 0)
         rows = [(number, row_count, *_mean_and_scale(row, row_count)) for number, row in enumerate(features)]
         schema = "feature_no int, row_count bigint, feature_mean double, feature_scale double"
@@ -77,6 +83,11 @@ def track_scaling(records: DataFrame, layout: Layout, output: str, run: Run) ->
     return run.start(state, handle, "complete")
 
 
+def _in_feature_order(state: DataFrame, what: str) -> list[Row]:
+    rows = collect_at_most(state, MAX_CATEGORIES, what)
+    return sorted(rows, key=lambda row: (row.column_no, row.category is None, row.category or ""))
+
+
 def _mean_and_scale(feature: Row, row_count: int) -> tuple[float, float]:
     if feature.mean is not None:
         return feature.mean, feature.scale
@@ -86,4 +97,4 @@ def _mean_and_scale(feature: Row, row_count: int) -> tuple[float, float]:
 
 def read_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The latest dictionary or statistics."""
-    return CommitFolder(spark, output).last()
+    return CommitFolder(spark, output).snapshot()

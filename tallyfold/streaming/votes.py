@@ -1,25 +1,32 @@
 """Keeping winners and confusion counts current while votes and confirmed diagnoses arrive.
 
-State is one row per case with each model's latest vote. It is a built-in aggregate, so arrival order does not matter
-and the votes of a hot case are merged before the shuffle.
+State holds each model's latest vote per case, so arrival order does not matter. The votes of a hot case are merged
+before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from tallyfold.functions.sql import quoted
+from tallyfold.functions.sql import place_in, quoted
 from tallyfold.operators import voting
-from tallyfold.operators.voting import WEIGHTS
+from tallyfold.operators.voting import WEIGHTS, vote_column
 from tallyfold.sources.commits import CommitFolder
 from tallyfold.streaming.runner import Run
 
 VOTES_SCHEMA = "vote_id bigint, case_id bigint, model_name string, voted_class string, voted_at timestamp_ntz"
 OUTCOMES_SCHEMA = "case_id bigint, confirmed_class string, confirmed_at timestamp_ntz"
+# Cases with neighbouring ids share a row of state, which spreads the fixed cost of calling Python for it.
+_CASES_PER_STATE = 64
+# What is said about a case: speaker 0 is the confirmed diagnosis, and the models follow.
+_STATEMENT = "case_id bigint, speaker int, micros bigint, vote_id bigint, class_name string"
 
 
 def track_winners(
@@ -53,29 +60,72 @@ def track_confusion(
 ) -> StreamingQuery:
     """Keep the counts of confirmed class against winner, with each case under its current winner only.
 
-    ``cases`` records where each case is counted. A batch takes its changed cases out of their old cells, adds them
-    to their new ones and commits a snapshot of ``counts``. It reads only earlier commits, so a replay is harmless.
+    The stream's state emits a changed case twice, as it was and as it is. A batch adds those changes to the counts of
+    the batch before, so its cost does not grow with history, and a replay is harmless.
     """
-    cases, counts = (CommitFolder(votes.sparkSession, f"{output}/{name}") for name in ("cases", "counts"))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        decided = voting.with_winner(voting.as_ballots(changed, weights), tie_order, weights)
-        cells = decided.selectExpr("case_id", "outcome.confirmed_class AS actual", "winner AS predicted").dropna()
-        entering = cases.write(cells, batch_id)
-        terms = entering.selectExpr("actual", "predicted", "1L AS case_count")
-        if counts.numbers(before=batch_id):
-            leaving = cases.current(["case_id"], among=entering, before=batch_id)
-            terms = terms.union(leaving.selectExpr("actual", "predicted", "-1L")).union(counts.last(before=batch_id))
+    counts = CommitFolder(votes.sparkSession, output)
+    named = [f"said[{place}] AS {quoted(name)}" for place, name in enumerate(["actual", *map(vote_column, weights)])]
+
+    def handle(changes: DataFrame, batch_id: int) -> None:
+        decided = voting.with_winner(changes.selectExpr("case_count", *named), tie_order, weights)
+        terms = decided.selectExpr("actual", "winner AS predicted", "case_count")
+        if counts.has(batch_id - 1):
+            terms = terms.union(counts.snapshot(batch_id - 1))
         totals = terms.groupBy("actual", "predicted").agg(F.sum("case_count").alias("case_count"))
-        counts.write(totals.where("case_count > 0").coalesce(1), batch_id)
-        cases.compact_if_due(["case_id"])
+        counts.write(totals.dropna().where("case_count > 0").coalesce(1), batch_id)
 
-    events = voting.countable(votes, weights).unionByName(
-        outcomes.where("confirmed_class IS NOT NULL"), allowMissingColumns=True
+    def micros(time: str) -> str:
+        return f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', {time}), -1) AS micros"
+
+    cast = voting.countable(votes, weights).selectExpr(
+        "case_id",
+        f"{place_in(list(weights), 'model_name')} + 1 AS speaker",
+        micros("voted_at"),
+        "coalesce(vote_id, -1) AS vote_id",
+        "voted_class AS class_name",
+    )
+    confirmed = outcomes.selectExpr("case_id", "0", micros("confirmed_at"), "0L", "confirmed_class")
+    changes = (
+        cast.union(confirmed)
+        .dropna()
+        .mapInPandas(_latest_statements, _STATEMENT)
+        .withColumn("neighbourhood", F.expr(f"case_id div {_CASES_PER_STATE}"))
+        .groupBy("neighbourhood")
+        .applyInPandasWithState(
+            partial(_changed_cases, len(weights) + 1),
+            "case_count bigint, said array<string>",
+            f"statements array<struct<{_STATEMENT}>>",
+            "update",
+            "NoTimeout",
+        )
     )
-    outcome = F.max(F.struct("confirmed_at", "confirmed_class")).alias("outcome")
-    return run.start(events.groupBy("case_id").agg(outcome, *voting.latest_votes(weights)), handle, "update")
+    return run.start(changes, handle, "update")
 
 
 def read_confusion(spark: SparkSession, output: str) -> DataFrame:
-    return CommitFolder(spark, f"{output}/counts").last()
+    return CommitFolder(spark, output).snapshot()
+
+
+def _latest_statements(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.sort_values(list(batch.columns)).drop_duplicates(["case_id", "speaker"], keep="last")
+
+
+def _changed_cases(
+    speaker_count: int, _: tuple, batches: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """For each case that hears something new: what had been said, with count -1, and what is said now, with 1."""
+    before = {tuple(statement[:2]): tuple(statement) for statement in (state.get[0] if state.exists else ())}
+    after = dict(before)
+    for batch in batches:
+        for statement in zip(*(batch[name].tolist() for name in batch.columns[:-1])):
+            after[statement[:2]] = max(statement, after.get(statement[:2], statement))
+    state.update((list(after.values()),))
+    changed = {case_id for case_id, speaker in after if after[case_id, speaker] != before.get((case_id, speaker))}
+    rows = [
+        (sign, [said.get((case_id, speaker), [None])[-1] for speaker in range(speaker_count)])
+        for case_id in changed
+        for sign, said in ((-1, before), (1, after))
+    ]
+    if rows:
+        yield pd.DataFrame(rows, columns=["case_count", "said"])

@@ -1,6 +1,9 @@
 """Streams fed in shuffled parts and stopped in between must end where one batch over all rows does."""
 
+from datetime import datetime
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +13,7 @@ from tallyfold.patients import INTAKE_COLUMNS, PATIENTS
 from tallyfold.plans.score import outcomes, score_forms
 from tallyfold.plans.train import fit_ensemble
 from tallyfold.queries import features_sql, forms_sql, inputs, intake_sql, votes_sql
-from tallyfold.sources import commits
+from tallyfold.sources import commits, files
 from tallyfold.sources.csv_lines import LINES_SCHEMA
 from tallyfold.sources.json_requests import MESSAGES_SCHEMA
 from tallyfold.streaming import ingest, requests, statistics, votes
@@ -109,3 +112,35 @@ def test_statistics_take_in_late_categories(spark, small_folder, play, track, st
     schema = statistics.records_schema(PATIENTS)
     output = play(lambda rows, *places: track(rows, PATIENTS, *places), patient_records=schema)
     assert_same_table(statistics.read_snapshot(spark, output).toArrow(), run_sql(small_folder, statement))
+
+
+def test_the_dictionary_stream_stops_at_the_encoders_limit(spark, small_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(statistics, "MAX_CATEGORIES", 10)
+    path, run = inputs.table_path(small_folder, "patient_records"), Run(f"{tmp_path}/progress")
+    records = read_stream(spark, path, statistics.records_schema(PATIENTS))
+    with pytest.raises(StreamingQueryException, match="more than 10 categories"):
+        statistics.track_categories(records, PATIENTS, f"{tmp_path}/out", run).awaitTermination()
+
+
+def test_sixty_batches_read_no_more_at_the_end_than_at_the_start(spark, tmp_path, monkeypatch):
+    session, time = spark.newSession(), datetime(2025, 1, 1)
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    for name in ("votes", "outcomes"):
+        (tmp_path / name).mkdir()
+    for case_id in range(0, 6_000, 100):
+        vote = {"vote_id": 1, "case_id": case_id, "model_name": "svm", "voted_class": "a", "voted_at": time}
+        outcome = {"case_id": case_id, "confirmed_class": "b", "confirmed_at": time}
+        for name, row in (("votes", vote), ("outcomes", outcome)):
+            pq.write_table(pa.Table.from_pylist([row]), tmp_path / name / f"{case_id}.parquet")
+
+    located, locate, write = [[]], files._locate, commits.CommitFolder.write
+    monkeypatch.setattr(files, "_locate", lambda *where: located[-1].append(where[1]) or locate(*where))
+    monkeypatch.setattr(commits.CommitFolder, "write", lambda *commit: located.append([]) or write(*commit))
+    cast = read_stream(session, f"{tmp_path}/votes", votes.VOTES_SCHEMA, files_per_batch=1)
+    confirmed = read_stream(session, f"{tmp_path}/outcomes", votes.OUTCOMES_SCHEMA)
+    query = votes.track_confusion(cast, confirmed, [], f"{tmp_path}/out", Run(f"{tmp_path}/progress"))
+    query.awaitTermination()
+    assert len(located) == 61 and len({len(paths) for paths in located[1:-1]}) == 1
+    assert not any(f"{tmp_path}/out" in paths for paths in located)
+    assert all(batch.numInputRows == batch.stateOperators[0].numRowsUpdated == 1 for batch in query.recentProgress[1:])
+    assert rows_of(votes.read_confusion(spark, f"{tmp_path}/out")) == [("b", "a", 60)]
