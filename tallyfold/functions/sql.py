@@ -7,10 +7,13 @@ JVM, where the Column API costs several for every node of every expression.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Sequence
 
 # Characters that would end a string literal, start an escape or trigger variable substitution.
 _SPECIAL = re.compile(r"['\\$\x00-\x1f]")
+# Longer lists of constants are split by hash, so that a look-up searches about this many.
+_BUCKET_VALUES = 32
 
 
 def quoted(name: str) -> str:
@@ -41,11 +44,23 @@ def place_in(values: Sequence, expression: str) -> str:
     """The zero-based place of ``expression`` among constant ``values``; null if it is null or absent."""
     if not values:
         return "int(NULL)"
+    if len(values) > 2 * _BUCKET_VALUES and all(type(value) in (str, int) for value in values):
+        return _place_by_bucket(values, expression)
     position = f"int(array_position({array_of(map(literal, values))}, {expression}))"
     # The lookup turns -1 into null; nullif would search the values twice.
     return f"get(sequence(0, {len(values)}), {position} - 1)"
 
 
+def _place_by_bucket(values: Sequence, expression: str) -> str:
+    buckets = [[] for _ in range(len(values) // _BUCKET_VALUES)]
+    for place, value in enumerate(values):
+        buckets[zlib.crc32(str(value).encode()) % len(buckets)].append(place)
+    texts = array_of(array_of(literal(str(values[place])) for place in bucket) for bucket in buckets)
+    places = array_of(array_of(map(str, bucket), "int") for bucket in buckets)
+    bucket_no = f"int(crc32(string({expression})) % {len(buckets)})"
+    return f"get({places}[{bucket_no}], int(array_position({texts}[{bucket_no}], string({expression}))) - 1)"
+
+
 def value_at(values: Sequence, place: str) -> str:
     """The constant at a zero-based ``place``; null if the place is null or out of range."""
     return f"get({array_of(map(literal, values))}, {place})"

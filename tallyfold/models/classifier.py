@@ -78,24 +78,42 @@ class Classifier:
         Saves alternate between two sub-folders, and ``model.json`` is written last to name the current one. So the
         old model stays usable while the new one is written, and also if that fails.
         """
-        previous = files.read_marker(spark, f"{folder}/model.json")
-        slot = "second" if previous and previous["slot"] == "first" else "first"
+        slot = other_slot(current_slot(spark, folder))
+        self.save_to_slot(spark, folder, slot)
+        make_current(spark, folder, slot)
+
+    def save_to_slot(self, spark: SparkSession, folder: str, slot: str) -> None:
+        """Write the model into one of the two sub-folders without making it the current one."""
+        files.clear_marker(spark, f"{folder}/{slot}/description.json")
         self.model.save(spark, f"{folder}/{slot}")
         description = {
-            "slot": slot,
             "family": family_of(self.settings),
             "settings": asdict(self.settings),
             "classes": self.classes.names,
             "encoder": asdict(self.encoder),
         }
-        files.write_json(spark, f"{folder}/model.json", description)
+        files.write_json(spark, f"{folder}/{slot}/description.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Classifier:
-        description = files.read_marker(spark, f"{folder}/model.json")
+    def load(cls, spark: SparkSession, folder: str, slot: str | None = None) -> Classifier:
+        """The model in the given sub-folder, by default the current one."""
+        slot = slot or current_slot(spark, folder)
+        description = slot and files.read_marker(spark, f"{folder}/{slot}/description.json")
         if description is None:
             raise MissingModel(f"no saved model in {folder}")
         family = FAMILIES[description["family"]]
         settings = family.Settings(**description["settings"])
-        model = family.Model.load(spark, f"{folder}/{description['slot']}", settings)
+        model = family.Model.load(spark, f"{folder}/{slot}", settings)
         return cls(settings, Encoder(**description["encoder"]), Classes(description["classes"]), model)
+
+
+def current_slot(spark: SparkSession, folder: str) -> str | None:
+    return (files.read_marker(spark, f"{folder}/model.json") or {}).get("slot")
+
+
+def other_slot(slot: str | None) -> str:
+    return "second" if slot == "first" else "first"
+
+
+def make_current(spark: SparkSession, folder: str, slot: str) -> None:
+    files.write_json(spark, f"{folder}/model.json", {"slot": slot})

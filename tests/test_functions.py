@@ -54,6 +54,12 @@ def test_constant_lookups_never_fail(spark):
     assert evaluate(spark, place_in([], "v"), ["a"]) == [None]
 
 
+def test_long_dictionaries_are_looked_up_by_bucket(spark):
+    names, numbers = [f"é'{number}" for number in range(500)], list(range(-300, 300, 3))
+    assert evaluate(spark, place_in(names, "v"), [*names, "other", None]) == [*range(500), None, None]
+    assert evaluate(spark, place_in(numbers, "v"), [*numbers, 1], "bigint") == [*range(200), None]
+
+
 def test_matrices_round_trip_through_sliced_arrow_arrays():
     matrix = np.arange(12.0).reshape(4, 3)
     assert (to_matrix(to_arrow(matrix)[1:3]) == matrix[1:3]).all()
