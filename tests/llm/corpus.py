@@ -63,7 +63,7 @@ def odd_rows() -> list[tuple]:
 def documents(spark, rows):
     """``(doc_id, text)`` rows with the usual further columns, nulls among them, and many with clashing names."""
     full = [
-        (doc_id, text, "en" if number % 7 else None, f"src{number % 3}" if number % 5 else None, text and len(text) or 0)
+        (doc_id, text, "en" if number % 7 else None, f"src{number % 3}" if number % 5 else None, len(text or ""))
         for number, (doc_id, text) in enumerate(rows)
     ]
     table = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", *full)

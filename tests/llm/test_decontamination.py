@@ -7,6 +7,7 @@ import pytest
 
 from tallyfold.llm import decontamination, queries, simhash
 from tallyfold.llm.decontamination import contamination_report, find_benchmark_items, without_contaminated
+from tallyfold.queries.inputs import table
 from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import frame, rows_of
 
@@ -98,7 +99,7 @@ def test_the_query_flags_the_documents_that_hold_an_item_and_uses_no_python(spar
 
 
 def test_the_generated_fingerprint_code_is_small_enough_for_the_jvm_to_compile(spark, medium_folder):
-    found = find_benchmark_items(*(spark.read.parquet(f"{medium_folder}/{t}.parquet") for t in ("documents", "benchmark")))
+    found = find_benchmark_items(*(table(spark, medium_folder, name) for name in ("documents", "benchmark")))
     found.collect()
     code = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000

@@ -31,14 +31,14 @@ PARTS = {
 }
 LAYOUTS = [
     "<header><h1>Site</h1></header><nav>{links}</nav><article>{title}{start}{end}</article><footer>{blurb}</footer>",
-    "<main><article><header>{title}</header>{start}<aside>{blurb}</aside>{end}<footer>{blurb}</footer></article></main>",
+    "<main><article><header>{title}</header>{start}<aside>{blurb}</aside>{end}<footer>{blurb}</footer></article>",
     "<article>{title}{start}<div class='adSlot top'>{blurb}</div>{end}<form>{blurb}</form>{links}</article>",
     "<article>{title}{start}{end}</article><section id=comments><article>{long}</article></section>",
     "<article>{title}{start}{end}<section><h3>2 thoughts</h3><article>{long}</article><article>{blurb}</article>",
-    "<div class='cookie-notice'>{blurb}</div><div class='post has-sidebar'>{title}{start}{end}</div><div id=side>{long}",
+    "<div class=cookie-notice>{blurb}</div><div class='post has-sidebar'>{title}{start}{end}</div><div id=side>{long}",
     "<div>{links}</div><div>{blurb}</div><div>{title}{start}{end}</div><div>{blurb}{links}</div><div>© Site</div>",
     "<div><div>{title}{start}{end}</div><div><div><b>Ada</b>{long}</div><div><b>Bo</b>{blurb}</div></div></div>",
-    "<div class=a1>{links}</div><div class=x3ad9>{title}<div class=b2>{start}{end}</div></div><div class=c3>{blurb}</div>",
+    "<div class=a1>{links}</div><div class=x3ad9>{title}<div class=b2>{start}{end}</div></div><div class=c3>{blurb}",
     "<div>{title}<div class=k>{start}</div><div class=z>{blurb}</div><div class=k>{end}</div></div><div>{blurb}</div>",
     "<div>{title}<section>{start}</section><section>{end}</section></div><div>{blurb}</div>",
     "<div>{links}</div><div>{title}{divs}</div><div>{blurb}</div>",

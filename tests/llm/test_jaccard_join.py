@@ -33,7 +33,7 @@ def brute_force(rows, width=5, percent=80):
             merged = groups[a] | groups[b]
             for member in merged if groups[a] is not groups[b] else ():
                 groups[member] = merged
-    names = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    names = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return in_order(zip((doc_id for doc_id, _ in rows), map(len, sets), names, links))
 
 

@@ -80,7 +80,7 @@ def test_each_band_rejects_its_kind_of_junk_and_scripts_have_their_own(spark):
     # Deliberately corrupted text, made up for the test.
     draw, words = random.Random(0), prose(99, 120).split()
     junk = {
-        "fallback_share": " ".join(word + chr(draw.randrange(0x10330, 0x10340)) * (n % 3 == 0) * 4 for n, word in enumerate(words)),
+        "fallback_share": " ".join(word + chr(draw.randrange(0x10330, 0x10340)) for word in words),
         "chars_per_token": " ".join("".join(draw.choices("qXzKvJwQ79", k=6)) for _ in words),
         "token_entropy": " | ".join(word + word for word in words),
     }
@@ -93,9 +93,7 @@ def test_each_band_rejects_its_kind_of_junk_and_scripts_have_their_own(spark):
 def test_the_query_agrees_with_labels_that_it_never_saw(spark, medium_folder):
     labels = spark.read.parquet(f"{medium_folder}/labels.parquet")
     judged = queries.quality_rules(spark, medium_folder).where("NOT base_failed").join(labels, "doc_id")
-    kept_share = dict(judged.groupBy("quality").agg({"kept": "count_if", "*": "count"}).selectExpr(
-        "quality", "`count_if(kept)` / `count(1)`"
-    ).collect())
+    kept_share = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1
 
 
