@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.layout import Layout
 from tallyfold.models import boosting, search
 from tallyfold.models.classifier import Classifier
-from tallyfold.models.ensemble import Ensemble, save_vote
 from tallyfold.models.training import Examples
 from tallyfold.operators import metrics, profiling
 from tallyfold.operators.labels import Classes, first_seen
@@ -32,12 +31,12 @@ ID, TARGET = PATIENTS.id, PATIENTS.target
 
 
 def _labelled(spark: SparkSession, path: str, id_column: str, target: str) -> tuple[DataFrame, Layout]:
-    table = spark.read.parquet(path)
+    table = files.load(spark, path)
     return table, Layout.from_schema(table.schema, id_column, target)
 
 
 def _form(spark: SparkSession, rules: str) -> Form:
-    return Form.from_table(spark.read.parquet(rules))
+    return Form.from_table(files.load(spark, rules))
 
 
 def _document(spark: SparkSession, path: str | None) -> dict | list | None:
@@ -45,19 +44,19 @@ def _document(spark: SparkSession, path: str | None) -> dict | list | None:
 
 
 def _tie_order(spark: SparkSession, table: str, id_column: str, target: str) -> list:
-    return list(first_seen(spark.read.parquet(table), target, id_column))
+    return list(first_seen(files.load(spark, table), target, id_column))
 
 
 def _show_tuning(spark: SparkSession, output: str) -> None:
     print(files.read_json(spark, f"{output}/best.json"))
-    report = spark.read.parquet(f"{output}/report")
+    report = files.load(spark, f"{output}/report")
     report = report.orderBy(report.row_kind != "class", "row_kind", "class_name")
-    for table in (report, metrics.wide_matrix(spark.read.parquet(f"{output}/confusion"))):
+    for table in (report, metrics.wide_matrix(files.load(spark, f"{output}/confusion"))):
         table.show(table.count(), truncate=False)
 
 
 def import_csv(spark: SparkSession, csv_folder: str, output: str, columns: str | None = None) -> None:
-    """Store a folder of CSV files as a Parquet table with inferred types and the id column line_id."""
+    """Store a folder of CSV files as a Parquet table with inferred types and the id column row_no."""
     prepare.import_csv(csv_lines.read_lines(spark, csv_folder), output, columns and columns.split(","))
 
 
@@ -68,19 +67,27 @@ def prepare_csv(
     prepare.prepare_csv(csv_lines.read_lines(spark, csv_folder), output, target, columns and columns.split(","))
 
 
+def prepare_imported(
+    spark: SparkSession, csv_folder: str, output: str, target: str = "Target", leave_out: str | None = None
+) -> None:
+    """Like prepare-csv, but by inferred types, so that columns of true and false are numeric."""
+    lines = csv_lines.read_lines(spark, csv_folder)
+    prepare.prepare_imported(lines, output, target, leave_out.split(",") if leave_out else ())
+
+
 def export_csv(spark: SparkSession, table: str, output: str) -> None:
     """Replace the CSV export of a Parquet table."""
-    csv_export.write_csv(spark.read.parquet(table), output)
+    csv_export.write_csv(files.load(spark, table), output)
 
 
 def check_numeric(spark: SparkSession, table: str, id_column: str, columns: str) -> None:
     """Fail if one of the comma-separated text columns holds a value that is no number."""
-    profiling.check_numeric(spark.read.parquet(table), id_column, columns.split(","), strict=True)
+    profiling.check_numeric(files.load(spark, table), id_column, columns.split(","), strict=True)
 
 
 def validate_forms(spark: SparkSession, forms: str, rules: str, output: str) -> None:
     """Split forms into a typed table and a table of rejects with reasons."""
-    score.validate_forms(spark.read.parquet(forms), _form(spark, rules), output)
+    score.validate_forms(files.load(spark, forms), _form(spark, rules), output)
 
 
 def train_model(
@@ -109,11 +116,8 @@ def train_prepared(
     grid: str | None = None,
     metric: str = "precision",
 ) -> None:
-    """Like train-model, starting from the output of prepare-csv."""
-    candidates = train.candidates_of(family, _document(spark, grid))
-    examples = prepare.PreparedCsv.load(spark, prepared).examples()
-    with examples.training(FOLD_COUNT) as training:
-        train.tune(examples, training, candidates, model, output, metric)
+    """Like train-model, starting from a prepared folder."""
+    train.train_prepared(spark, prepared, family, model, output, _document(spark, grid), metric)
     _show_tuning(spark, output)
 
 
@@ -155,40 +159,39 @@ def fit_ensemble(
     train.evaluate_ensemble(ensemble, examples, output)
 
 
-def combine_models(spark: SparkSession, table: str, model: str, id_column: str = ID, target: str = TARGET) -> None:
-    """Make an ensemble of the five models that train-model saved in <model>/<family>."""
-    save_vote(spark, model, _tie_order(spark, table, id_column, target))
-    Ensemble.load(spark, model)
+def combine_models(spark: SparkSession, prepared: str, model: str) -> None:
+    """Make an ensemble of the five models that were saved in <model>/<family>."""
+    score.combine_models(spark, model, prepared)
 
 
 def score_forms(spark: SparkSession, forms: str, rules: str, model: str, output: str) -> None:
     """Validate forms and answer them with a saved ensemble or model."""
-    score.score_forms(spark.read.parquet(forms), _form(spark, rules), model, output)
+    score.score_forms(files.load(spark, forms), _form(spark, rules), model, output)
 
 
 def score_new_forms(spark: SparkSession, forms: str, rules: str, model: str, output: str, run_name: str) -> None:
     """Add the forms that are not answered yet to a results table."""
     scorer = score.load_scorer(spark, model)
-    score.score_unanswered(spark.read.parquet(forms), _form(spark, rules), scorer, output, run_name)
+    score.score_unanswered(files.load(spark, forms), _form(spark, rules), scorer, output, run_name)
 
 
 def score_table(spark: SparkSession, table: str, id_column: str, model: str, output: str) -> None:
-    """Apply one saved model to an unlabelled table."""
-    score.score_table(spark.read.parquet(table), id_column, model, output)
+    """Apply a saved ensemble or model to an unlabelled table."""
+    score.score_table(files.load(spark, table), id_column, model, output)
 
 
 def merge_labels(spark: SparkSession, table: str, referrals: str, labels: str, output: str) -> None:
     """Merge a batch of referral labels into the stored labelled table, which starts as a copy of --table."""
     store = merge.LabelledStore(spark, output, PATIENTS)
-    store.start_from(spark.read.parquet(table), "patient_records")
-    store.merge(spark.read.parquet(referrals), spark.read.parquet(labels))
+    store.start_from(files.load(spark, table), "patient_records")
+    store.merge(files.load(spark, referrals), files.load(spark, labels))
 
 
 def retrain(spark: SparkSession, table: str, referrals: str, labels: str, model: str, output: str) -> None:
     """Refit a saved model, with its own settings, on the table plus the labelled referrals, and replace it."""
-    rows, settings = spark.read.parquet(table), Classifier.load(spark, model).settings
+    rows, settings = files.load(spark, table), Classifier.load(spark, model).settings
     classes = Classes.fit(rows, TARGET)
-    batch = merge.label_referrals(spark.read.parquet(referrals), spark.read.parquet(labels), classes, TARGET)
+    batch = merge.label_referrals(files.load(spark, referrals), files.load(spark, labels), classes, TARGET)
     train.write_evaluation(train.retrain(rows, PATIENTS, batch, "referral_id", settings, model), output)
 
 
@@ -197,7 +200,7 @@ def run_workflow(
 ) -> None:
     """Prepare CSV files, tune five models and answer forms, skipping the stages that are already finished."""
     lines = csv_lines.read_lines(spark, csv_folder)
-    workflow.run_workflow(lines, spark.read.parquet(forms), _form(spark, rules), output, _document(spark, grids))
+    workflow.run_workflow(lines, files.load(spark, forms), _form(spark, rules), output, _document(spark, grids))
 
 
 def stream_lines(spark: SparkSession, source: str, output: str, progress: str, interval: str | None = None) -> None:
@@ -269,6 +272,7 @@ def stream_scaling(spark: SparkSession, source: str, output: str, progress: str,
 JOBS = (
     import_csv,
     prepare_csv,
+    prepare_imported,
     export_csv,
     check_numeric,
     validate_forms,
@@ -303,11 +307,12 @@ OPTION_HELP = {
     "id_column": "unique integer column",
     "interval": "time between batches, such as '30 seconds'; omit it to work off what has arrived and stop",
     "labels": "Parquet table of referral labels",
+    "leave_out": "comma-separated columns that are no features",
     "metric": "macro metric that picks the best candidate: precision, recall or f1",
     "model": "folder of the saved model or ensemble",
     "outcomes": "folder in which Parquet files of confirmed diagnoses arrive",
     "output": "folder for the job's results",
-    "prepared": "output folder of prepare-csv",
+    "prepared": "output folder of prepare-csv, prepare-imported or train-model",
     "progress": "folder in which the stream keeps its position and state",
     "referrals": "Parquet table of a partner's records",
     "rules": "Parquet table of the form's rules",

@@ -9,6 +9,7 @@ from tallyfold.functions.sql import literal
 NUMBER_TEXT = r"\A *+[+-]?+(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|(?i:inf(?:inity)?+)) *+\z"
 INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
 PLAIN_DIGITS = r"\A[0-9]{1,9}\z"
+FLAG_TEXT = r"\A(?i:true|false)\z"
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -23,6 +24,11 @@ def is_bigint(text: str) -> str:
     return f"if({text} RLIKE {literal(INTEGER_TEXT)}, try_cast({text} AS bigint) IS NOT NULL, false)"
 
 
+def is_flag(text: str) -> str:
+    """Whether the text is true or false in any ASCII case; false for null."""
+    return f"coalesce({text} RLIKE {literal(FLAG_TEXT)}, false)"
+
+
 def to_number(text: str) -> str:
     """The double nearest to the number that the text spells, or null."""
     return f"if({text} RLIKE {literal(NUMBER_TEXT)}, try_cast({text} AS double), NULL)"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from tallyfold.functions.numbers import is_finite, to_number
 from tallyfold.functions.sql import array_of, literal, names_where, place_in, quoted
@@ -34,8 +34,8 @@ class Feature(NamedTuple):
 class Encoder:
     """The features of a model: the numerics, then one 0/1 indicator per category.
 
-    Categories compare exactly and sort by code point, with null last. None is dropped, and a value that the
-    dictionary lacks sets no indicator.
+    Categories compare exactly and sort by code point, or by size in a column of numbers, with null last. None is
+    dropped, and a value that the dictionary lacks sets no indicator.
     """
 
     numerics: list[str]
@@ -46,9 +46,12 @@ class Encoder:
         """Learn the categories of all columns in one scan."""
         columns = layout.categoricals
         seen = collect_at_most(cells(rows, columns).distinct(), MAX_CATEGORIES, "categories")
+        sort_keys = [float if isinstance(rows.schema[column].dataType, NumericType) else str for column in columns]
         categories: dict[str, list[str | None]] = {column: [] for column in columns}
-        for column_no, value in sorted(seen, key=lambda pair: (pair[1] is None, pair[1] or "")):
+        for column_no, value in seen:
             categories[columns[column_no]].append(value)
+        for values, sort_key in zip(categories.values(), sort_keys):
+            values.sort(key=lambda value: (True,) if value is None else (False, sort_key(value)))
         return cls(list(layout.numerics), categories)
 
     @property

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.numbers import is_bigint, is_number
+from tallyfold.functions.numbers import is_bigint, is_flag, is_number
 from tallyfold.functions.sql import array_of, quoted, value_at
 
 # A sketch with 2**14 registers errs by about 0.8%.
@@ -48,23 +48,28 @@ def number_ratios(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def infer_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The narrowest of bigint, double and string that holds every value. Whole numbers with a gap are double."""
+def infer_types(records: DataFrame, columns: Sequence[str], booleans: bool = False) -> DataFrame:
+    """The narrowest of bigint, double and string that holds every value. Whole numbers with a gap are double.
+
+    With ``booleans``, a column of nothing but true and false, in any case, is boolean rather than string.
+    """
     profile = _per_column(
         cells(records, columns).groupBy("column_no", "value").count(),
         f"every({is_bigint('value')}) AS whole",
         f"every(value IS NULL OR {is_number('value')}) AS numeric",
+        f"every(value IS NULL OR {booleans} AND {is_flag('value')}) AS flags",
         "sum(count) AS record_count",
         "sum(if(value IS NULL, count, 0)) AS missing_count",
     )
     profile = _for_every_column(profile, columns).fillna({"whole": True, "record_count": 0, "missing_count": 0})
-    inferred = "CASE WHEN whole THEN 'bigint' WHEN numeric THEN 'double' ELSE 'string' END AS inferred_type"
-    return profile.selectExpr("column_no", column_name(columns), inferred, "record_count", "missing_count")
+    inferred = "CASE WHEN whole THEN 'bigint' WHEN numeric THEN 'double' WHEN flags THEN 'boolean' ELSE 'string' END"
+    counts = "record_count", "missing_count"
+    return profile.selectExpr("column_no", column_name(columns), f"{inferred} AS inferred_type", *counts)
 
 
 def with_inferred_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast text columns to the types of :func:`infer_types`."""
-    types = infer_types(records, columns).select("column_name", "inferred_type").collect()
+    """Cast text columns to the types of :func:`infer_types`, booleans included."""
+    types = infer_types(records, columns, booleans=True).select("column_name", "inferred_type").collect()
     return records.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types})
 
 

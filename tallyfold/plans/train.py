@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.sql import quoted
@@ -22,7 +22,7 @@ from tallyfold.operators.labels import Classes, first_seen
 from tallyfold.operators.splitting import FOLD_COUNT, with_holdout
 from tallyfold.operators.tables import append_by_name
 from tallyfold.operators.voting import answers_by_scorer
-from tallyfold.plans.prepare import prepare_examples
+from tallyfold.plans.prepare import load_examples, prepare_examples
 from tallyfold.session import checkpoint, together
 from tallyfold.sources import files
 
@@ -57,6 +57,29 @@ def train_model(
         return tune(examples, training, candidates, model_folder, output, metric)
 
 
+def train_prepared(
+    spark: SparkSession,
+    prepared: str,
+    family: str,
+    model_folder: str,
+    output: str,
+    grid: Grid | None = None,
+    metric: str = "precision",
+) -> Tuned:
+    """Like :func:`train_model`, from nothing but the folder that a preparing job wrote, which stays as it is."""
+    candidates = candidates_of(family, grid)
+    examples = load_examples(spark, prepared, output)
+    with examples.training(FOLD_COUNT) as training:
+        return tune(examples, training, candidates, model_folder, output, metric)
+
+
+def fit_prepared(spark: SparkSession, prepared: str, settings: Settings, model_folder: str) -> None:
+    """Fit and save one model on the training part of a prepared folder, without a search."""
+    examples = load_examples(spark, prepared, model_folder)
+    with examples.training() as training:
+        Classifier.fit(examples, training, settings).save(spark, model_folder)
+
+
 def tune(
     examples: Examples,
     training: TrainingSet,

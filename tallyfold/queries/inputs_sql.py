@@ -49,13 +49,22 @@ def encoded_cells(source: str, id_column: str) -> str:
 
 FOLD = "((row_number() OVER (ORDER BY target_class, md5('42:fold:' || record_id), record_id) - 1) % 5)::INTEGER"
 SCALE = "CASE WHEN min(value) < max(value) THEN stddev_pop(value) ELSE 1 END"
+FOLDS = f"folds AS MATERIALIZED (SELECT record_id AS id, target_class, {FOLD} AS fold FROM used WHERE NOT is_test)"
+# The scaling of the whole training part and of each fold's complement.
+SCALING = f"""
+scaling AS (
+    SELECT feature_no, avg(value) AS mean, {SCALE} AS scale FROM cells JOIN folds USING (id) GROUP BY feature_no),
+fold_scaling AS (
+    SELECT left_out::INTEGER AS fold, feature_no, count(*) AS fit_rows, avg(value) AS mean, {SCALE} AS scale
+    FROM cells JOIN folds USING (id) JOIN range(5) AS five(left_out) ON folds.fold <> left_out
+    GROUP BY left_out, feature_no)"""
 
-# The usable records, their features, and the scaling of the whole training part and of each fold's complement.
+# The usable patient records and their features.
 EXAMPLES = f"""
 used AS MATERIALIZED (
     SELECT *, {held_out("record_id")} AS is_test
     FROM patient_records WHERE target_class IS NOT NULL AND {each("{name} IS NOT NULL", NUMERICS, " AND ")}),
-folds AS MATERIALIZED (SELECT record_id AS id, target_class, {FOLD} AS fold FROM used WHERE NOT is_test),
+{FOLDS},
 features AS MATERIALIZED (
     SELECT (row_number() OVER (ORDER BY part, column_no, category NULLS LAST) - 1)::INTEGER AS feature_no,
            feature_name, column_name, category
@@ -64,12 +73,7 @@ features AS MATERIALIZED (
           FROM {long_form("used", CATEGORICALS, "record_id")}
           UNION ALL {each("SELECT 0, {no}, '{name}', NULL, '{name}'", NUMERICS, " UNION ALL ")})),
 cells AS MATERIALIZED {encoded_cells("used", "record_id")},
-scaling AS (
-    SELECT feature_no, avg(value) AS mean, {SCALE} AS scale FROM cells JOIN folds USING (id) GROUP BY feature_no),
-fold_scaling AS (
-    SELECT left_out::INTEGER AS fold, feature_no, count(*) AS fit_rows, avg(value) AS mean, {SCALE} AS scale
-    FROM cells JOIN folds USING (id) JOIN range(5) AS five(left_out) ON folds.fold <> left_out
-    GROUP BY left_out, feature_no)"""
+{SCALING}"""
 
 
 def class_scores(pairs: str, keys: str) -> str:

@@ -50,4 +50,4 @@ def prepare_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the prepared table as CSV, and return what was written in sparse form."""
     lines, output = table(spark, folder, "intake_lines"), scratch_folder(spark, "prepared")
     prepared = prepare_csv(lines, output, PATIENTS.target, INTAKE_COLUMNS)
-    return prepared.sparse().withColumnsRenamed({"row_id": "line_id", "target": PATIENTS.target})
+    return prepared.sparse().drop("column_name").withColumnsRenamed({"row_id": "line_id", "target": PATIENTS.target})

@@ -3,14 +3,17 @@
 from tallyfold.queries.forms_sql import FORM_VALUES, MESSAGE_VALUES, TYPED_FIELDS
 from tallyfold.queries.inputs_sql import (
     EXAMPLES,
+    FOLDS,
     MACRO_SCORES,
     NUMERICS,
     SCALE,
+    SCALING,
     class_scores,
     each,
     encoded_cells,
     held_out,
 )
+from tallyfold.queries.intake_sql import PREPARE_TABLE
 
 
 def _vectors(cells: str) -> str:
@@ -59,11 +62,10 @@ stored AS (SELECT * FROM vectors WHERE NOT is_test),
 test_nearest AS MATERIALIZED {_nearest("(SELECT * FROM vectors WHERE is_test)", "stored")},
 test_votes AS MATERIALIZED (SELECT *, class AS actual FROM {_votes("test_nearest")} JOIN labelled USING (id))"""
 
-_PATIENT_MODEL = f"""{EXAMPLES},
-labelled AS (SELECT record_id AS id, target_class AS class, is_test FROM used),
-{_MODEL}"""
+_LABELLED = "labelled AS (SELECT record_id AS id, target_class AS class, is_test FROM used)"
+_PATIENT_MODEL = f"{EXAMPLES}, {_LABELLED}, {_MODEL}"
 
-_SEARCH = f"""{_PATIENT_MODEL},
+_TUNING = f"""
 fold_vectors AS MATERIALIZED (
     SELECT fold_scaling.fold AS fit, id, target_class AS class, fold_scaling.fold = folds.fold AS is_asked,
            list((value - mean) / scale ORDER BY feature_no) AS vector
@@ -79,6 +81,7 @@ best AS (
     FROM (UNPIVOT fold_scores ON macro_precision, macro_recall, macro_f1 INTO NAME metric VALUE score)
     GROUP BY metric, candidate_no, k, weighting
     QUALIFY row_number() OVER (PARTITION BY metric ORDER BY round(cv_score, 12) DESC, candidate_no) = 1)"""
+_SEARCH = f"{_PATIENT_MODEL}, {_TUNING}"
 
 KNN_NEIGHBOURS = f"""
 WITH {_PATIENT_MODEL}
@@ -125,12 +128,31 @@ WITH {_SEARCH}
 SELECT id AS record_id, actual, predicted, k, weighting, cv_score
 FROM test_votes JOIN best USING (k, weighting) WHERE metric = 'macro_precision'"""
 
+TRAIN_PREPARED = f"""
+WITH sparse AS MATERIALIZED ({PREPARE_TABLE}),
+used AS MATERIALIZED (
+    SELECT line_id AS record_id, target_class, {held_out("line_id")} AS is_test
+    FROM sparse WHERE target_class IS NOT NULL GROUP BY line_id, target_class HAVING bool_and(isfinite(feature_value))),
+cells AS MATERIALIZED (
+    SELECT line_id AS id, feature_no, coalesce(feature_value, 0) AS value
+    FROM (SELECT record_id AS line_id, feature_no FROM used, (SELECT DISTINCT feature_no FROM sparse))
+    LEFT JOIN sparse USING (line_id, feature_no)),
+{FOLDS}, {SCALING}, {_LABELLED}, {_MODEL}, {_TUNING}
+SELECT id AS line_id, actual, predicted, k, weighting, cv_score
+FROM test_votes JOIN best USING (k, weighting) WHERE metric = 'macro_precision'"""
+
+_SCORABLE = f"scorable AS MATERIALIZED (SELECT * FROM referrals WHERE {each('isfinite({name})', NUMERICS, ' AND ')})"
+
 BATCH_PREDICT = f"""
-WITH {_PATIENT_MODEL},
-scorable AS MATERIALIZED (SELECT * FROM referrals WHERE {each("isfinite({name})", NUMERICS, " AND ")})
+WITH {_PATIENT_MODEL}, {_SCORABLE}
 SELECT referral_id, predicted
 FROM referrals LEFT JOIN {_answers("scorable", "referral_id", 11, "distance")} USING (referral_id)"""
 
+REFERRAL_VOTES = f"""
+WITH {_PATIENT_MODEL}, {_SCORABLE}
+SELECT referral_id, predicted AS knn_vote
+FROM referrals LEFT JOIN {_answers("scorable", "referral_id", 5, "uniform")} USING (referral_id)"""
+
 SCORE_NEW_SUBMISSIONS = f"""
 WITH {_PATIENT_MODEL}, {FORM_VALUES},
 accepted AS MATERIALIZED (

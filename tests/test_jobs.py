@@ -2,12 +2,13 @@
 
 import csv
 import json
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 
 from tallyfold import cli, session
-from tallyfold.models import knn
+from tallyfold.models import classifier, knn
 from tallyfold.models.classifier import Classifier, MissingModel
 from tallyfold.models.ensemble import Ensemble, save_vote
 from tallyfold.operators.tables import calendar_months
@@ -16,8 +17,17 @@ from tallyfold.plans import score, workflow
 from tallyfold.plans.merge import LabelledStore
 from tallyfold.plans.prepare import PreparedCsv
 from tallyfold.queries import inputs, scoring, tables_sql
+from tallyfold.sources.csv_lines import MISSING_TOKENS
 from tests.support import assert_same_table, rows_of, run_sql
 
+SMALL_GRIDS = {
+    "knn": {"k": [5]},
+    "logistic": {"c_value": [0.01]},
+    "forest": {"tree_count": [4]},
+    "svm": {"c_value": [0.001]},
+    "boosting": {"round_count": [2]},
+}
+
 
 def command(job, **options):
     cli.main([job, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
@@ -48,20 +58,57 @@ def test_preparing_a_folder_of_files_twice(spark, tmp_path):
     assert PreparedCsv.load(spark, str(output)).tie_order == ["b, slow", "a"]
 
 
-def test_from_csv_files_to_predictions(spark, tmp_path):
+def test_from_csv_files_to_a_vote_of_five_models(spark, tmp_path):
     (tmp_path / "raw").mkdir()
-    lines = [f"{'ab'[n % 2]},{n % 2 * 50 + n % 7},{n / 4},{'xyz'[n % 3]}" for n in range(60)]
-    (tmp_path / "raw" / "a.csv").write_text("\n".join(["Target,Dose (mg),Wt.,Ward", *lines]))
-    (tmp_path / "grid.json").write_text('{"k": [1]}')
-    places = {name: tmp_path / name for name in ("prepared", "model", "output")}
-    command("prepare-csv", csv_folder=tmp_path / "raw", output=places["prepared"])
-    command("train-prepared", family="knn", grid=tmp_path / "grid.json", **places)
+    lines = [f'{"ba"[n % 2]},{n % 2 * 50 + n % 7},{n / 4},{"xyz"[n % 3]},{n % 5 > 1},"note\n{n}"' for n in range(60)]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(["Target,Dose (mg),Wt.,Ward,Fasted,Note", *lines]))
+    prepared, models = tmp_path / "prepared[1]", tmp_path / "models[1]"
+    command("prepare-imported", csv_folder=tmp_path / "raw", output=prepared, leave_out="Note")
+    assert PreparedCsv.load(spark, str(prepared)).encoder.numerics == ["Dose (mg)", "Wt.", "Fasted"]
+    for family, grid in SMALL_GRIDS.items():
+        (tmp_path / "grid.json").write_text(json.dumps(grid))
+        places = {"prepared": prepared, "model": models / family, "output": tmp_path / family}
+        command("train-prepared", family=family, grid=tmp_path / "grid.json", **places)
+    command("combine-models", prepared=prepared, model=models)
     command("import-csv", csv_folder=tmp_path / "raw", output=tmp_path)
-    command("score-table", table=tmp_path / "table", id_column="line_id", model=places["model"], output=tmp_path)
+    command("score-table", table=tmp_path / "table", id_column="row_no", model=models, output=tmp_path / "scored")
     table = spark.read.parquet(str(tmp_path / "table"))
-    assert [data_type for _, data_type in table.dtypes] == ["bigint", "string", "bigint", "double", "string"]
-    predictions = spark.read.parquet(str(tmp_path / "predictions"))
-    assert table.join(predictions, "line_id").where("Target = predicted").count() == 60
+    assert [kind for _, kind in table.dtypes] == ["bigint", "string", "bigint", "double", "string", "boolean", "string"]
+    predictions = spark.read.parquet(str(tmp_path / "scored" / "predictions"))
+    assert len(predictions.columns) == 7 and Ensemble.load(spark, str(models)).tie_order == ["b", "a"]
+    assert table.join(predictions, "row_no").where("Target = predicted").count() == 60
+
+
+def test_exported_referrals_import_without_loss(spark, odd_folder, tmp_path):
+    referrals = inputs.table(spark, odd_folder, "referrals")
+    command("export-csv", table=inputs.table_path(odd_folder, "referrals"), output=tmp_path / "export")
+    command("import-csv", csv_folder=tmp_path / "export", output=tmp_path)
+    note = f"if(referral_note IN {MISSING_TOKENS}, NULL, referral_note)"
+    imported = rows_of(spark.read.parquet(str(tmp_path / "table")), "referral_id", "referral_note")
+    assert imported == rows_of(referrals, "referral_id", note) and any("\n" in (text or "") for _, text in imported)
+
+
+def test_imported_values_are_categories_by_value_and_other_files_are_set_aside(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = ["Target,N,Flag", "01,10,TRUE", '"two\nlines",7.0,true', "1,7,", "1,-0,False", ",0,NA"]
+    (tmp_path / "raw" / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "raw" / "b.csv").write_text('"Target","N","Flag"\r\n1,,false\r\n1,2\r\n')
+    (tmp_path / "raw" / "c.csv").write_text("N,Target,Flag\n5,1,true\n")
+    command("prepare-imported", csv_folder=tmp_path / "raw", output=tmp_path)
+    prepared = PreparedCsv.load(spark, str(tmp_path))
+    assert prepared.encoder.categories == {"N": ["0.0", "7.0", "10.0", None], "Flag": ["false", "true", None]}
+    assert [row[-1] for row in rows_of(prepared.rows)] == ["01", "two\nlines", "1", "1", None, "1"]
+    set_aside = spark.read.parquet(str(tmp_path / "imported" / "set_aside"))
+    assert rows_of(set_aside, "line_no", "reason") == [(1, "another header"), (3, "not 3 fields")]
+
+
+def test_prepared_records_that_cannot_be_trained_on_are_set_aside(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.csv").write_text("Target,N\na,1\nb,inf\n,2\n")
+    command("prepare-csv", csv_folder=tmp_path / "raw", output=tmp_path)
+    assert PreparedCsv.load(spark, str(tmp_path)).examples(str(tmp_path)).rows.count() == 1
+    set_aside = spark.read.parquet(str(tmp_path / "set_aside"))
+    assert rows_of(set_aside, "row_id", "reason") == [(2, "holds an infinite number"), (3, "lacks its class")]
 
 
 def test_training_writes_all_outputs_and_retraining_replaces_the_model(spark, small_folder, tmp_path):
@@ -106,6 +153,25 @@ def test_an_ensemble_names_its_missing_member(spark, knn_folder, tmp_path):
         Ensemble.load(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("step, k", [((knn.Model, "save"), 1), ((classifier, "make_current"), 3)])
+def test_a_save_that_stops_midway_leaves_one_whole_ensemble(spark, knn_folder, tmp_path, monkeypatch, step, k):
+    def ensemble(size):
+        member = replace(Classifier.load(spark, knn_folder), settings=knn.Settings(size))
+        return Ensemble({"early": member, "late": member}, [], {"early": 1, "late": 1})
+
+    def fail_for_one_member(*arguments):
+        if any("/late" in str(argument) for argument in arguments):
+            raise RuntimeError("lost")
+        work(*arguments)
+
+    ensemble(1).save(spark, str(tmp_path))
+    work = getattr(*step)
+    monkeypatch.setattr(*step, fail_for_one_member)
+    with pytest.raises(RuntimeError, match="lost"):
+        ensemble(3).save(spark, str(tmp_path))
+    assert [member.settings.k for member in Ensemble.load(spark, str(tmp_path)).members.values()] == [k, k]
+
+
 def test_incremental_scoring_survives_repeats_and_interruptions(spark, small_folder, knn_folder, tmp_path):
     forms, form = inputs.table(spark, small_folder, "submissions"), inputs.patient_form(spark, small_folder)
     early, scorer = forms.where("month(submitted_at) = 1"), score.load_scorer(spark, knn_folder)
@@ -129,17 +195,13 @@ def test_merges_may_be_reordered_repeated_and_interrupted(spark, small_folder, t
             (tmp_path / "referrals" / "commit=0" / "_SUCCESS").unlink()
     assert_same_table(store.read().toArrow(), run_sql(small_folder, tables_sql.MERGE_REFERRALS))
     assert set(rows_of(store.ignored_labels(), "reason")) == {("no code",), ("unknown code",), ("no such referral",)}
+    stored = spark.read.parquet(str(tmp_path / "ignored_labels")).drop("commit")
+    assert stored.count() == stored.distinct().count()
 
 
 def test_the_workflow_redoes_only_unfinished_stages(spark, small_folder, tmp_path, monkeypatch):
     lines, forms = (inputs.table(spark, small_folder, name) for name in ("intake_lines", "submissions"))
-    grids = {
-        "knn": {"k": [5]},
-        "logistic": {"c_value": [0.01]},
-        "forest": {"tree_count": [4]},
-        "svm": {"c_value": [0.001]},
-        "boosting": {"round_count": [2]},
-    }
+    grids = dict(SMALL_GRIDS)
     done, failing = [], {"svm"}
 
     def watch(name, folder_place):
@@ -180,7 +242,6 @@ def test_the_remaining_commands_write_their_outputs(spark, small_folder, tmp_pat
     table, model = {"table": path("patient_records")}, {"model": tmp_path / "models"}
     forms = {"rules": path("form_fields"), **model}
     command("fit-ensemble", output=tmp_path / "holdout", **table, **model)
-    command("combine-models", **table, **model)
     command("check-numeric", id_column="record_id", columns="age,bmi", **table)
     jobs = {
         "export-csv": table,

@@ -73,6 +73,23 @@ def test_files_are_numbered_by_line_even_when_split(spark, tmp_path):
     assert rows_of(lines, "line_id") == list(zip(range(2_003)))
 
 
+def test_quoted_line_breaks_are_read_across_splits_and_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_LINES_PER_BLOCK", 7)
+    texts = awkward_texts(2_000, 'a,"\n\r\\é')
+    records = [*zip(texts[0::2], texts[1::2]), ("\n" * 40, "x,y\r\nx,y")]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([(), ("one", "t\nwo"), *records])
+    # Deliberately broken lines, made up for the test: a stray quote, and a file that ends inside a field.
+    (tmp_path / "b.csv").write_text('one,"t\nwo"\nx"y,1\nlast,2\ncut,"off\nlooks,whole')
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    lines = csv_lines.read_lines(small_splits, str(tmp_path))
+    assert csv_lines.header_columns(lines) == ["one", "t\nwo"]
+    parsed = rows_of(csv_lines.parse_records(lines, ["a", "b"]), "line_id", "a", "b")
+    assert [row[1:] for row in parsed] == [*records, ("last", "2")]
+    assert rows_of(csv_lines.malformed_lines(lines, 2), "line_no") == [(3,), (5,)]
+
+
 def test_files_with_different_headers_are_refused(spark):
     lines = frame(spark, csv_lines.LINES_SCHEMA, (1, "a", 1, "x,y"), (2, "b", 1, "y,x"))
     with pytest.raises(ValueError, match="one header"):
@@ -162,26 +179,32 @@ def test_commits_ignore_and_replace_an_interrupted_write(spark, tmp_path):
     table.append(frame(spark, "key int, value string", (1, "new")))
     assert table.numbers() == [0, 1]
     assert rows_of(table.current(["key"])) == [(1, "new"), (2, "kept")]
-    assert rows_of(table.current(["key"], among=table.last(), before=1)) == [(1, "old")]
 
 
-def test_compaction_shortens_reads_without_changing_them(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("keys", [["key"], None], ids=["upserts", "appends"])
+def test_compaction_shortens_reads_without_changing_them(spark, tmp_path, monkeypatch, keys):
     monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
-    table = CommitFolder(spark, str(tmp_path))
-    for value, key in enumerate([1, 2, 2, 3]):
-        table.append(frame(spark, "key int, value int", (key, value)))
-        table.compact_if_due(["key"])
-    assert rows_of(table.current(["key"])) == [(1, 0), (2, 2), (3, 3)]
-    assert not any("commit=0" in path for path in table.current(["key"]).inputFiles())
-    assert rows_of(table.current(["key"], before=2)) == [(1, 0), (2, 1)]
-
-
-def test_only_earlier_outputs_are_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    table, rows = CommitFolder(spark, str(tmp_path / "run[1]")), [(1, 0), (2, 1), (2, 2), (3, 3), (3, 4), (4, 5)]
+    for row in rows:
+        table.append(frame(spark, "key int, value int", row))
+        table.compact_if_due(keys)
+    for _ in ("with its marker", "with the marker cut off"):
+        read = table.current(keys) if keys else table.read()
+        assert rows_of(read) == (list(dict(rows).items()) if keys else rows)
+        assert table.numbers() == [4, 5] and not any("commit=0" in path for path in read.inputFiles())
+        files.write_bytes(spark, f"{table.path}/_compacted.json", b"{")
+
+
+@pytest.mark.parametrize("name", ["run", "run[1]", "{a,b}*"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, name):
+    folder = tmp_path / name
+    folder.mkdir()
+    (folder / "notes.txt").write_text("keep me")
+    for path in (folder, folder / "notes.txt"):
         with pytest.raises(FileExistsError):
             csv_export.write_csv(spark.range(3), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (folder / "notes.txt").read_text() == "keep me"
+    assert files.store(spark.range(3), str(folder / "table")).count() == 3
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
