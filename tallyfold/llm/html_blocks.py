@@ -87,7 +87,7 @@ class Page:
     def __init__(self, source: str):
         self.elements, self.blocks = [Element("body", "", None)], []
         self._current, self._open = self.elements[0], Counter()
-        self._pieces, self._link_length, self._in_link = [], 0, False
+        self._pieces, self._link_length, self._in_link, self._after_break = [], 0, False, False
         position = 0
         for markup in _MARKUP.finditer(source):
             if markup.start() > position:
@@ -104,6 +104,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not self._current.hidden:
             self._pieces.append(html.unescape(text))
+            self._after_break &= text.isspace()
             if self._in_link:
                 self._link_length += len(self._pieces[-1].strip())
 
@@ -117,9 +118,12 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
-        if tag in _VOID or tag in ("html", "head", "body") or tag in _UNSEEN and attributes.endswith("/"):
+        if tag == "br" and self._after_break:
+            self._end_block()
+        elif tag in _VOID or tag in ("html", "head", "body") or tag in _UNSEEN and attributes.endswith("/"):
             if tag not in _INLINE:
                 self._add_text(" ")
+            self._after_break = tag == "br" and not self._current.hidden
         elif tag not in _INLINE:
             while self._current.tag in _CLOSED_BY_SIBLING.get(tag, ()) or self._closes_paragraph(tag):
                 self._pop()
@@ -148,7 +152,7 @@ class Page:
         elif element.tag not in _INLINE:
             self._add_text(" ")
         self.elements.append(element)
-        self._current = element
+        self._current, self._after_break = element, False
         self._open[element.tag] += 1
 
     def _pop(self) -> Element:

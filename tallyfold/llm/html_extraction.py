@@ -9,6 +9,7 @@ sentence in a link list goes with the list.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
@@ -32,6 +33,7 @@ PRIOR_WEIGHTS = {
     "in_main_region": 4.0,
     "is_headline": 3.0,
     "heads_nothing": -5.0,
+    "reads_like_notice": -5.0,
     "link_share": -5.0,
     "length": 1.0,
     "ends_sentence": 0.3,
@@ -40,6 +42,7 @@ PRIOR_WEIGHTS = {
 ADJACENCY_COST, PROXIMITY_COST = 0.3, 1.0
 _CAPACITY_PER_COST = 100
 _PRIOR_STRENGTH = 0.1
+_NOTICE = re.compile(r"^(?:©|copyright [©(\d]|advertisement$|sponsored$)|\b(?:we|site) uses? cookies", re.IGNORECASE)
 _SUBHEADINGS = {"h2", "h3", "h4", "h5", "h6"}
 # Elements that are part of the running text of the element around them.
 _FLOW_TAGS = set("blockquote caption dd dl dt figcaption figure h1 li ol p pre table tbody td th thead tr ul".split())
@@ -125,7 +128,12 @@ class _Layout:
     def features(self) -> np.ndarray:
         """One row per block, in the order of ``PRIOR_WEIGHTS``."""
         blocks, marks = self._page.blocks, self._marks
-        titles = [block.element for block in blocks if block.element.tag == "h1" and marks[block.element] >= 0]
+        # A top heading that is a link names the site, unless it stands in marked content.
+        titles = [
+            element
+            for _, link_share, element in blocks
+            if element.tag == "h1" and (marks[element] == CONTENT or not marks[element] and link_share < 0.5)
+        ]
         region = self._main_region(titles)
         headline = self._headline(titles, region)
         running_text = (
@@ -142,6 +150,7 @@ class _Layout:
                 element in region,
                 element is headline,
                 number > last_text and element.tag in _SUBHEADINGS,
+                len(text) < 200 and bool(_NOTICE.search(text)),
                 link_share,
                 min(math.log1p(len(text)) / 6, 1),
                 text[-1] in ".!?。",
@@ -162,16 +171,28 @@ class _Layout:
                 yield latest[container], number, close
             latest[container] = number
 
+    def _subtree_sums(self, of_blocks: list[float]) -> Counter:
+        """For each element, the sum of these values over the blocks inside it. None stands for the page."""
+        sums = Counter()
+        for block, value in zip(self._page.blocks, of_blocks):
+            sums[block.element] += value
+        for element in reversed(self._page.elements):
+            sums[element.parent] += sums[element]
+        return sums
+
     def _containers(self) -> dict[Element, Element]:
         """For each element, the one whose running text it is part of.
 
-        An unnamed ``div`` without children is a paragraph. A table cell that has children lays out the page.
+        A table cell or ``div`` with a single block is a paragraph, unless the ``div`` is named and stands among larger
+        ones, as an advert does.
         """
-        parents = {element.parent for element in self._page.elements if not element.hidden}
-        containers = {}
-        for element in self._page.elements:
+        elements, containers = self._page.elements, {}
+        sizes = self._subtree_sums([1] * len(self._page.blocks))
+        divided = {element.parent for element in elements if sizes[element] > 1 and element.tag not in _FLOW_TAGS}
+        for element in elements:
             if element.tag in ("div", "td"):
-                flows = element not in parents and not element.mark and (element.tag == "td" or not element.classes)
+                stands_apart = element.tag == "div" and element.classes and element.parent in divided
+                flows = sizes[element] <= 1 and not element.mark and not stands_apart
             else:
                 flows = element.tag in _FLOW_TAGS
             containers[element] = containers[element.parent] if flows else element
@@ -183,11 +204,8 @@ class _Layout:
         An element around the headline and most of the prose wraps the page, whatever it is called. And a headline in
         the header of an article belongs to that article.
         """
-        elements, prose, headed = self._page.elements, Counter(), set()
-        for block, length in zip(self._page.blocks, self._prose):
-            prose[block.element] += length
+        elements, prose, headed = self._page.elements, self._subtree_sums(self._prose), set()
         for element in reversed(elements):
-            prose[element.parent] += prose[element]
             if element in headed or element.tag in ("h1", "main"):
                 headed.add(element.parent)
         marks, in_article = {None: 0}, set()

@@ -25,6 +25,8 @@ PARTS = {
     "end": f"<p>{ARTICLE[3]}</p>",
     "divs": "".join(f"<div>{text}</div>" for text in ARTICLE[1:]),
     "named_divs": "".join(f"<div class=t>{text}</div>" for text in ARTICLE[1:]),
+    "wrapped": "".join(f"<div class=w{number}><p>{text}</p></div>" for number, text in enumerate(ARTICLE[1:])),
+    "broken": "<br> <br>".join(ARTICLE),
     "links": "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 2)}</a>' for n in range(6)) + "</ul>",
     "blurb": f"<p>{prose(3, 25)}.</p>",
     "long": f"<p>{prose(4, 300)}.</p>",
@@ -43,6 +45,10 @@ LAYOUTS = [
     "<div>{title}<section>{start}</section><section>{end}</section></div><div>{blurb}</div>",
     "<div>{links}</div><div>{title}{divs}</div><div>{blurb}</div>",
     "<div>{links}</div><div>{title}{named_divs}</div><div>{blurb}</div>",
+    "<div>{links}</div><div>{title}{wrapped}</div><div>{blurb}</div>",
+    "<div><h1><a href=/>Site</a></h1>{blurb}</div><div>{broken}</div><div>{blurb}</div>",
+    "<table><tr><td>{links}<td>{broken}<td>{blurb}</table>",
+    "<p>We use cookies.</p>{links}{title}{start}{end}<p>&copy; 2020 Site",
     "<table><tr><td>{links}<td>{title}{start}{end}<td>{blurb}<tr><td>© Site</table>",
     "<form><div class=menu>{links}</div><div>{title}{start}{end}</div></form>",
     "<nav>{links}<div>{title}{start}{end}",
