@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyfold.llm import queries
+from tallyfold.llm import queries, queries_sql
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.jaccard_join import link_similar, without_near_duplicates
 from tallyfold.llm.prefix_join import PrefixIndex
 from tallyfold.llm.words import offsets_of
 from tests.llm.corpus import ascii_lower, documents, edited, in_order, odd_rows, prose, words_of
-from tests.support import frame, rows_of
+from tests.support import assert_same_table, frame, rows_of, run_sql
 
 COLUMNS = "doc_id", "n_shingles", "component_id", "n_links"
 
@@ -42,8 +42,10 @@ def test_odd_rows_match_brute_force(odd_documents, width, percent):
     assert rows_of(link_similar(odd_documents, width, percent), *COLUMNS) == brute_force(odd_rows(), width, percent)
 
 
-def test_the_query_matches_brute_force(spark, medium_folder, stored_texts):
-    assert rows_of(queries.jaccard_join(spark, medium_folder)) == brute_force(stored_texts)
+def test_the_query_matches_brute_force_and_sql(spark, medium_folder, stored_texts):
+    result = queries.jaccard_join(spark, medium_folder)
+    assert rows_of(result) == brute_force(stored_texts)
+    assert_same_table(result.toArrow(), run_sql(medium_folder, queries_sql.NEAR_DUPLICATE_GROUPS))
 
 
 def test_large_groups_that_are_split_over_many_tiles_lose_no_link(spark):

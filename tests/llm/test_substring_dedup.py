@@ -3,10 +3,10 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from tallyfold.llm import queries, substring_dedup
+from tallyfold.llm import queries, queries_sql, substring_dedup
 from tallyfold.llm.substring_dedup import count_min_estimates, remove_repeated_windows
 from tests.llm.corpus import documents, in_order, odd_rows, prose, words_of
-from tests.support import rows_of
+from tests.support import assert_same_table, rows_of, run_sql
 
 
 def brute_force(rows, width):
@@ -35,9 +35,11 @@ def test_odd_rows_match_brute_force(odd_documents, width, chunk_bytes):
     assert outcome(result) == in_order(brute_force(odd_rows(), width))
 
 
-def test_the_query_matches_brute_force(spark, medium_folder, stored_texts):
+def test_the_query_matches_brute_force_and_sql(spark, medium_folder, stored_texts):
     expected = [(*row[:3], sha256(" ".join(row[3]).encode()).hexdigest()) for row in brute_force(stored_texts, 13)]
-    assert rows_of(queries.substring_dedup(spark, medium_folder)) == in_order(expected)
+    result = queries.substring_dedup(spark, medium_folder)
+    assert rows_of(result) == in_order(expected)
+    assert_same_table(result.toArrow(), run_sql(medium_folder, queries_sql.WORDS_LEFT_AFTER_DEDUP))
 
 
 def test_a_passage_in_every_document_stays_only_in_the_first(spark):
