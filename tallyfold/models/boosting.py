@@ -1,7 +1,7 @@
 """Gradient-boosted trees on the softmax loss, which Spark ML offers for two classes only.
 
 Rows stay partitioned and keep their margins beside them. One pass sums the histograms of one tree level for all
-classes of all fits in a search, so a search takes as many passes as its deepest fit. The fits are shared out among
+classes of all fits in a batch, so a batch takes as many passes as its deepest fit. The fits are shared out among
 *lanes*, and a task holds one partition's margins for one lane, which bounds its memory however many fits there are.
 """
 
@@ -75,7 +75,7 @@ class Model(NamedTuple):
 
     def staged_margins(self, vectors: np.ndarray) -> Iterable[np.ndarray]:
         """The margins (class x row) before the first round and after each."""
-        bins, margins = to_bins(vectors, self.edges), np.repeat(self.base[:, None], len(vectors), axis=1)
+        bins, margins = to_bins(vectors, self.edges), np.repeat(np.float32(self.base)[:, None], len(vectors), axis=1)
         yield margins
         for trees in self.rounds:
             margins = margins + trees.outputs(bins, len(self.base))
@@ -85,7 +85,7 @@ class Model(NamedTuple):
         return deque(self.staged_margins(vectors), maxlen=1).pop()
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        answer = map_vectors(lambda vectors: likeliest(softmax(self.margins(vectors))), ANSWER_TYPE, "features")
+        answer = map_vectors(lambda vectors: likeliest(_chances(self.margins(vectors))), ANSWER_TYPE, "features")
         return rows.withColumn("answer", answer)
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -121,7 +121,7 @@ class _Run(NamedTuple):
 class _Rows(NamedTuple):
     """A block, binned once for the runs of a lane that hold out the same fold. Held-out rows come last.
 
-    ``keys`` and ``touched`` cover only the training rows. ``margins`` and ``gradients`` are filed by run number.
+    ``keys``, ``touched`` and ``of_cells`` cover only the training rows. The dictionaries are keyed by run number.
     """
 
     cells: Cells
@@ -129,6 +129,7 @@ class _Rows(NamedTuple):
     labels: np.ndarray
     bins: np.ndarray
     touched: np.ndarray
+    of_cells: np.ndarray
     margins: dict[int, np.ndarray]
     gradients: dict[int, Gradients]
 
@@ -138,23 +139,28 @@ class _Rows(NamedTuple):
         block, trained = block.take(np.argsort(is_held_out, kind="stable")), slice(np.count_nonzero(~is_held_out))
         cells, bins = Cells.of(start.edges), to_bins(block.values, start.edges)
         keys, margins = mix(block.ids[trained], run.seed), dict.fromkeys(run_nos, start.margins(block.values))
-        return cls(cells, keys, block.labels, bins, cells.touched_by(bins[trained]), margins, {})
+        touched, of_cells = cells.touched_by(bins[trained]), cells.row_sets(bins[trained])
+        return cls(cells, keys, block.labels, bins, touched, of_cells, margins, {})
 
     def in_round(self, round_no: int, runs: dict[int, _Run], grown: dict[int, Trees]) -> _Rows:
         """Take in the trees of the round before, and compute the gradients of the runs that go on."""
-        trained, marks = slice(len(self.keys)), self.cells.marks(self.touched)
-        margins, gradients = {}, {}
+        trained, margins, weights = slice(len(self.keys)), {}, []
         for run_no in runs.keys() & self.margins.keys():
             margins[run_no] = own = self.margins_with(run_no, grown.get(run_no))
             sampled = runs[run_no].sampled(round_no, len(own), self.keys)
-            gradients[run_no] = Gradients.of(own[:, trained], self.labels[trained], sampled, marks)
-        return self._replace(margins=margins, gradients=gradients)
+            weights.append(Gradients.weights_at(own[:, trained], self.labels[trained], sampled))
+        gradients = Gradients.of_each(weights, self.cells, self.touched)
+        return self._replace(margins=margins, gradients=dict(zip(margins, gradients)))
 
     def margins_with(self, run_no: int, trees: Trees | None) -> np.ndarray:
         margins = self.margins[run_no]
         return margins if trees is None else margins + trees.outputs(self.bins, len(margins))
 
 
+def _chances(margins: np.ndarray) -> np.ndarray:
+    return softmax(margins.astype(float))
+
+
 def _tree_numbers(round_no: int, class_count: int) -> np.ndarray:
     return round_no * class_count + np.arange(class_count)[:, None]
 
@@ -166,7 +172,7 @@ def untrained(training: TrainingSet, held_out: int | None = None) -> Model:
 def fit(training: TrainingSet, settings: Settings, start: Model | None = None) -> Model:
     """Boost up to ``round_count`` rounds. Continuing from ``start`` gives the same model as one unbroken run."""
     start = start or untrained(training)
-    rounds = _boost(training, [_Run(settings, None, training.seed)], {None: start})
+    rounds = _boost(training, [_Run(settings, None, training.seed)], {None: start}, task_slots(training.spark))
     return start._replace(rounds=(*start.rounds, *(grown[0] for grown, _ in rounds)))
 
 
@@ -190,21 +196,29 @@ def fit_resumably(training: TrainingSet, settings: Settings, folder: str, save_e
 
 
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
-    """Candidates that differ only in ``round_count`` are read off one run, of which only the margins are kept."""
-    folds, table = training.folds, training.no_counts(len(candidates))
+    """Candidates that differ only in ``round_count`` are read off one run, of which only the margins are kept.
+
+    The runs of each depth are one batch, so that no pass reads the margins of runs that have finished their round.
+    Batches go side by side, and the shallow ones take so few task slots that they end with the deepest.
+    """
+    spark, folds, table = training.spark, training.folds, training.no_counts(len(candidates))
     longest = {replace(c, round_count=1): c for c in sorted(candidates, key=lambda c: c.round_count)}
-    starts = dict(zip(folds, concurrently(training.spark, lambda fold: untrained(training, fold), folds)))
-    # Depths alternate, so that lanes of consecutive runs have even work at every level.
-    mixed = sorted(longest.values(), key=lambda s: (s.row_share, s.feature_share, s.learning_rate, s.max_depth))
-    runs = [_Run(settings, fold, training.seed) for fold, settings in product(folds, mixed)]
-    for round_count, (grown, lanes) in enumerate(_boost(training, runs, starts), 1):
-        due = [number for number, candidate in enumerate(candidates) if candidate.round_count == round_count]
-        if due:
-            size = len(runs) * table[0, 0].nbytes
-            counts = lanes.total_by_key(partial(_count_held_out, grown), lambda _, sums: sums, size)
-            for number, fold in product(due, folds):
-                run = _Run(longest[replace(candidates[number], round_count=1)], fold, training.seed)
-                table[number, fold] = counts[runs.index(run)]
+    starts = dict(zip(folds, concurrently(spark, lambda fold: untrained(training, fold), folds)))
+    depths = sorted({candidate.max_depth for candidate in candidates}, reverse=True)
+
+    def search(depth: int) -> None:
+        runs = [_Run(s, fold, training.seed) for fold, s in product(folds, longest.values()) if s.max_depth == depth]
+        slots = math.ceil(task_slots(spark) * (depth / depths[0]) ** 2)
+        for round_count, (grown, lanes) in enumerate(_boost(training, runs, starts, slots), 1):
+            due = [n for n, c in enumerate(candidates) if (c.max_depth, c.round_count) == (depth, round_count)]
+            if due:
+                size = len(runs) * table[0, 0].nbytes
+                counts = lanes.total_by_key(partial(_count_held_out, grown), lambda _, sums: sums, size)
+                for number, fold in product(due, folds):
+                    run = _Run(longest[replace(candidates[number], round_count=1)], fold, training.seed)
+                    table[number, fold] = counts[runs.index(run)]
+
+    concurrently(spark, search, depths)
     return training.confusion_table(table)
 
 
@@ -218,7 +232,7 @@ def loss_curve(model: Model, examples: DataFrame) -> DataFrame:
             sums = [
                 {
                     "round_no": round_no,
-                    "loss": -np.log(softmax(margins)[labels[trained], trained]).sum(),
+                    "loss": -np.log(_chances(margins)[labels[trained], trained]).sum(),
                     "train_rows": len(trained),
                     "hits": int((margins.argmax(axis=0) == labels)[is_test].sum()),
                     "test_rows": int(is_test.sum()),
@@ -244,14 +258,14 @@ def loss_curve(model: Model, examples: DataFrame) -> DataFrame:
 
 
 def _boost(
-    training: TrainingSet, runs: Sequence[_Run], starts: dict[int | None, Model]
+    training: TrainingSet, runs: Sequence[_Run], starts: dict[int | None, Model], slots: int
 ) -> Iterator[tuple[dict[int, Trees], Blocks]]:
     """Advance all runs together from the model of their fold.
 
     Yields, after each round, its trees by run number and the blocks whose margins do not include them yet.
     """
     cells = {fold: Cells.of(start.edges) for fold, start in starts.items()}
-    lanes = _lanes(training, runs, max(len(of_fold.bin) for of_fold in cells.values()))
+    lanes = _lanes(training, runs, max(len(of_fold.bin) for of_fold in cells.values()), slots)
     generations = [training.blocks.in_lanes([partial(_enter_lane, lane, starts) for lane in lanes])]
     grown: dict[int, Trees] = {}
     try:
@@ -267,12 +281,12 @@ def _boost(
             generation.release()
 
 
-def _lanes(training: TrainingSet, runs: Sequence[_Run], cell_count: int) -> list[dict[int, _Run]]:
-    """Enough lanes to keep a task within ``LANE_BYTES`` and to give every task slot work."""
+def _lanes(training: TrainingSet, runs: Sequence[_Run], cell_count: int, slots: int) -> list[dict[int, _Run]]:
+    """Enough lanes to keep a task within ``LANE_BYTES`` and to give that many task slots work."""
     blocks, class_count = training.blocks, training.class_count
     leaves = sum(min(class_count * 2 ** (run.settings.max_depth - 1), training.row_count) for run in runs)
-    size = 16 * (len(runs) * class_count * blocks.partition_rows + leaves * cell_count)
-    count = min(max(math.ceil(size / LANE_BYTES), task_slots(training.spark) // blocks.partition_count), len(runs))
+    size = 12 * len(runs) * class_count * blocks.partition_rows + 16 * leaves * cell_count
+    count = min(max(math.ceil(size / LANE_BYTES), slots // blocks.partition_count), len(runs))
     return [{run_no: runs[run_no] for run_no in lane.tolist()} for lane in np.array_split(range(len(runs)), count)]
 
 
@@ -293,7 +307,7 @@ def _grow_round(
 
     def measure(lane: list[_Rows]) -> dict[int, np.ndarray]:
         return {
-            run_no: rows.gradients[run_no].histograms(growing[run_no], rows.bins[: len(rows.keys)], rows.touched)
+            run_no: rows.gradients[run_no].histograms(growing[run_no], rows.cells, rows.of_cells, rows.touched)
             for rows in lane
             for run_no in rows.gradients.keys() & growing.keys()
         }

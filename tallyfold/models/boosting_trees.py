@@ -41,11 +41,23 @@ class Cells(NamedTuple):
         width = np.count_nonzero(bins, axis=1).max(initial=0) + 1
         return np.sort(columns, axis=1)[:, :width].astype(np.min_scalar_type(count + 1))
 
-    def marks(self, touched: np.ndarray) -> np.ndarray:
-        """A matrix with a 1 for every row and column that it touches."""
-        marks = np.zeros((len(touched), len(self.feature) + 2), np.float32)
-        np.put_along_axis(marks, touched, 1, axis=1)
-        return marks
+    def row_sets(self, bins: np.ndarray) -> np.ndarray:
+        """For each cell, the rows at or above its bin, as packed bits."""
+        return np.packbits(bins.T[self.feature] >= self.bin[:, None], axis=1)
+
+    def histograms_of_all(self, weights: np.ndarray, touched: np.ndarray) -> np.ndarray:
+        """The histogram over all rows for each row of ``weights``, which is one matrix product.
+
+        Tiles of 256 rows keep its sums below 2**24, where single precision is still exact.
+        """
+        stacked, marks = np.vstack([weights.real, weights.imag]), np.zeros((256, len(self.feature) + 2), np.float32)
+        sums = np.zeros((len(stacked), marks.shape[1]))
+        for part in row_slices(len(touched), len(marks)):
+            tile = marks[: len(touched[part])]
+            tile.fill(0)
+            np.put_along_axis(tile, touched[part], 1, axis=1)
+            sums += stacked[:, part] @ tile
+        return sums[: len(weights)] + 1j * sums[len(weights) :]
 
     def at_or_above(self, histograms: np.ndarray) -> np.ndarray:
         """Each cell's sum plus those of the higher bins of its feature."""
@@ -67,8 +79,8 @@ class Trees(NamedTuple):
 
     @classmethod
     def leaves(cls, nodes: np.ndarray, values: np.ndarray, depth: int) -> Trees:
-        no_cuts = np.full(len(nodes), _NO_CUT, np.uint8)
-        return cls(np.zeros_like(nodes), no_cuts, nodes, values, np.full_like(nodes, depth))
+        nodes, no_cuts = nodes.astype(np.int32), np.full(len(nodes), _NO_CUT, np.uint8)
+        return cls(np.zeros_like(nodes), no_cuts, nodes, values.astype(np.float32), np.full(len(nodes), depth, "i2"))
 
     def split(self, parents: np.ndarray, features: np.ndarray, cuts: np.ndarray, children: Trees) -> Trees:
         """These trees with two of ``children``, in order, under each of ``parents``."""
@@ -76,15 +88,23 @@ class Trees(NamedTuple):
         grown.feature[parents], grown.cut[parents], grown.left[parents] = features, cuts, children.left[::2]
         return grown
 
-    def descend(self, nodes: np.ndarray, bins: np.ndarray, steps: int) -> np.ndarray:
-        flat, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
-        for _ in range(steps):
-            nodes = self.left[nodes] + (flat[self.feature[nodes] + row_starts] >= self.cut[nodes])
-        return nodes
-
     def outputs(self, bins: np.ndarray, class_count: int) -> np.ndarray:
         """What the round adds to the margins, which have one row per class."""
-        return self.value[self.descend(np.arange(class_count)[:, None], bins, self.depth[-1])]
+        nodes, flat, row_starts = np.arange(class_count)[:, None], bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+        feature, left = self.feature.astype(int), self.left.astype(int)
+        for _ in range(self.depth[-1]):
+            nodes = left[nodes] + (flat[feature[nodes] + row_starts] >= self.cut[nodes])
+        return self.value[nodes]
+
+    def row_sets(self, of_roots: np.ndarray, cells: Cells, of_cells: np.ndarray) -> np.ndarray:
+        """The rows in every node as packed bits, which takes two bit operations per split."""
+        sets = np.empty((len(self.left), of_roots.shape[1]), np.uint8)
+        sets[: len(of_roots)] = of_roots
+        inner = np.flatnonzero(self.cut != _NO_CUT)
+        for parents in np.split(inner, self.depth[inner].searchsorted(range(1, self.depth[-1]))):
+            right = sets[parents] & of_cells[cells.feature.searchsorted(self.feature[parents]) + self.cut[parents] - 1]
+            sets[self.left[parents]], sets[self.left[parents] + 1] = sets[parents] ^ right, right
+        return sets
 
 
 class Growth(NamedTuple):
@@ -106,7 +126,7 @@ class Growth(NamedTuple):
         """
         trees, totals, depth = self.trees, sums[:, -1], self.trees.depth[-1] + 1
         if depth == 1:
-            trees = trees._replace(value=rate * _newton_step(totals))
+            trees = trees._replace(value=np.float32(rate * _newton_step(totals)))
         above = cells.at_or_above(sums)
         qualities = (_quality(above) + _quality(totals[:, None] - above)) * allowed[:, cells.feature][self.open_classes]
         gains = qualities.max(axis=1, initial=0) - np.maximum(_quality(totals), 0)
@@ -125,28 +145,27 @@ class Growth(NamedTuple):
 
 
 class Gradients(NamedTuple):
-    """A block's gradients and Hessians (class x row) during one round, and their histograms at the roots."""
+    """A block's gradients and Hessians (class x row) during one round, with each root's rows and histogram."""
 
     weights: np.ndarray
+    in_roots: np.ndarray
     at_roots: np.ndarray
 
-    @classmethod
-    def of(cls, margins: np.ndarray, labels: np.ndarray, sampled: np.ndarray | bool, marks: np.ndarray) -> Gradients:
-        """``sampled`` says, per class, which rows its tree sees, and ``marks`` is 1 for the cells that a row touches.
-
-        All roots hold all rows, which makes their histograms a matrix product. Tiles of 256 rows keep its sums below
-        2**24, where single precision is still exact.
-        """
+    @staticmethod
+    def weights_at(margins: np.ndarray, labels: np.ndarray, sampled: np.ndarray | bool) -> np.ndarray:
+        """``sampled`` says, per class, which rows its tree sees."""
         chances, weights = softmax(margins), np.empty(margins.shape, np.complex64)
         weights.imag = np.rint(2 * _GRID * chances * (1 - chances)) * sampled
         chances[labels, np.arange(len(labels))] -= 1
         weights.real = np.rint(_GRID * chances) * sampled
-        stacked, sums = np.vstack([weights.real, weights.imag]), np.zeros((2 * len(weights), marks.shape[1]))
-        for part in row_slices(len(labels), 256):
-            sums += stacked[:, part] @ marks[part]
-        return cls(weights, sums[: len(weights)] + 1j * sums[len(weights) :])
+        return weights
 
-    def histograms(self, growth: Growth, bins: np.ndarray, touched: np.ndarray) -> np.ndarray:
+    @classmethod
+    def of_each(cls, weights: list[np.ndarray], cells: Cells, touched: np.ndarray) -> list[Gradients]:
+        at_roots = np.split(cells.histograms_of_all(np.vstack(weights), touched), len(weights)) if weights else []
+        return [cls(own, np.packbits(own != 0, axis=1), sums) for own, sums in zip(weights, at_roots)]
+
+    def histograms(self, growth: Growth, cells: Cells, of_cells: np.ndarray, touched: np.ndarray) -> np.ndarray:
         """For each open leaf, the summed gradients and Hessians per cell, and last their total.
 
         A leaf that holds most rows of its tree is not counted, but follows from the root by subtraction.
@@ -154,30 +173,33 @@ class Gradients(NamedTuple):
         trees, open_nodes, open_classes = growth
         if trees.depth[-1] == 0:
             return self.at_roots[:, :-1]
-        (class_count, width), roots = self.at_roots.shape, np.arange(len(self.at_roots))
-        nodes = trees.descend(roots[:, None], bins, trees.depth[-1])
-        derived = np.flatnonzero(2 * np.bincount(nodes.ravel(), minlength=len(trees.left))[open_nodes] > len(bins))
-
-        # The slots are the open leaves, and then one per tree for the closed leaves that a subtraction needs.
-        slot_of, closed_slots = np.full(len(trees.left), -2), np.full(class_count, -1)
-        slot_of[open_nodes] = np.arange(len(open_nodes))
-        slot_of[open_nodes[derived]] = -1
-        closed_slots[open_classes[derived]] = len(open_nodes) + open_classes[derived]
-        slots = slot_of[nodes]
-        slots = np.where(slots == -2, closed_slots[:, None], slots)
-        entries = np.flatnonzero((slots >= 0) & (self.weights != 0))
-        rows, row_offsets = entries % len(bins), slots.ravel()[entries] * width
-        weights, per_row = self.weights.ravel()[entries].astype(complex), touched.shape[1]
-        sums = np.zeros((len(open_nodes) + class_count) * width, complex)
-        for part in row_slices(len(entries), 512):
-            columns = row_offsets[part].repeat(per_row)
+        sets = trees.row_sets(self.in_roots, cells, of_cells)
+        sizes, width = np.bitwise_count(sets).sum(axis=1), self.at_roots.shape[1]
+        derived = np.flatnonzero(2 * sizes[open_nodes] > sizes[open_classes])
+        classes, firsts = np.unique(open_classes, return_index=True)
+        roots, places = open_classes[derived], classes.searchsorted(open_classes[derived])
+        # In the place of such a leaf, the tree's closed leaves are counted, which the subtraction needs.
+        counted = sets[open_nodes]
+        counted[derived] = sets[roots] ^ np.bitwise_or.reduceat(counted, firsts)[places]
+
+        leaves, rows = _members(counted)
+        weights, per_row = self.weights[open_classes[leaves], rows].astype(complex), touched.shape[1]
+        sums = np.zeros((len(open_nodes), width), complex)
+        for part in row_slices(len(rows), 512):
+            columns = (leaves[part] * width).repeat(per_row)
             columns += touched.take(rows[part], axis=0).ravel()
-            np.add.at(sums, columns, weights[part].repeat(per_row))
-
-        sums, slot_classes = sums.reshape(-1, width), np.append(open_classes, roots)
-        for slot in derived:
-            sums[slot] = self.at_roots[open_classes[slot]] - sums[slot_classes == open_classes[slot]].sum(axis=0)
-        return sums[: len(open_nodes), :-1]
+            np.add.at(sums.ravel(), columns, weights[part].repeat(per_row))
+        for leaf, root, first, end in zip(derived, roots, firsts[places], np.append(firsts[1:], len(sums))[places]):
+            sums[leaf] = self.at_roots[root] - sums[first:end].sum(axis=0)
+        return sums[:, :-1]
+
+
+def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The set and the row of every bit that is 1."""
+    filled = np.flatnonzero(sets > 0)
+    bits = np.flatnonzero(np.unpackbits(sets.take(filled)).view(bool))
+    owners, places = np.divmod(filled, sets.shape[1])
+    return owners[bits >> 3], places[bits >> 3] << 3 | bits & 7
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:

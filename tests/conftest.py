@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
+            # TCP would add a delayed acknowledgement to every task on such small blocks.
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -117,7 +117,7 @@ def test_a_boosting_search_is_the_same_over_many_partitions_and_lanes(spark, mon
 
 def test_a_batch_of_boosting_fits_takes_no_more_jobs_than_its_deepest(spark, monkeypatch):
     deepest = boosting.Settings(round_count=2, max_depth=4)
-    batch = [replace(deepest, max_depth=depth, row_share=share) for depth in (1, 2, 3, 4) for share in (0.5, 1)]
+    batch = [replace(deepest, learning_rate=rate, row_share=share) for rate in (0.1, 0.2, 0.5) for share in (0.5, 1)]
     with training_set(spark, VECTORS, LABELS, fold_count=3) as folded:
         start = boosting.untrained(folded)
         monkeypatch.setattr(boosting, "untrained", lambda *_: start)
