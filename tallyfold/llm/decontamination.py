@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.sql import array_of, computed_once, literal
 from tallyfold.llm import simhash
-from tallyfold.llm.tables import id_and_text, match_rows, text_hash, whole_text
-from tallyfold.session import checkpoint, spread
+from tallyfold.llm.tables import id_and_text, match_rows, over_all_slots, text_hash, whole_text, with_group_values
+from tallyfold.session import checkpoint
 
 INDEX_ROWS = 4_000_000
 # Window sizes in words. Items of similar length share one, so that documents need few kinds of window.
@@ -26,6 +26,7 @@ _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 27, 31, 39, 47, 55, simhash.MAX_WIDTH)
 _STRIDE = "int(greatest((width + 1) div 4, 1))"
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _WORDS = f"array_remove(split(upper(text), {literal(_NOT_A_WORD)}), '')"
+_SHINGLES = "transform(sequence(1, greatest(size(words) - span + 1, 1)), i -> array_join(slice(words, i, span), ' '))"
 
 
 def find_benchmark_items(
@@ -44,19 +45,24 @@ def find_benchmark_items(
     1 / (1 + ln n), so a shared instruction counts for little.
 
     A verbatim item is always found. An edited one is found if one of its windows stays within ``radius`` bits. The
-    index is broadcast in parts of about ``index_rows`` rows, and each part costs one scan of the documents.
+    items are broadcast in parts of about ``index_rows`` index rows, and each part costs one scan of the documents.
 
     Items without words match nothing, and shorter items than a shingle must occur whole. Repeated documents or items
     give one row, and null ids are reported as null.
     """
-    items = checkpoint(_items(benchmark))
-    item_windows = checkpoint(_item_windows(items))
-    sizes = dict(item_windows.groupBy("width").count().collect())
-    part_count = max(math.ceil(sum(sizes.values()) * simhash.keys_per_fingerprint(radius) / index_rows), 1)
-    parts = (item_windows.where(f"pmod(xxhash64(item, start), {part_count}) = {part}") for part in range(part_count))
-    probes = simhash.probe_keys(_document_windows(documents, sorted(sizes)))
-    passages = reduce(DataFrame.union, (_candidate_passages(probes, part, radius) for part in parts)).distinct()
-    return _verify(passages, items, threshold, shingle_width)
+    items = checkpoint(_with_weights(checkpoint(_items(benchmark)), shingle_width))
+    windows = dict(items.groupBy("width").agg(F.expr("sum(size(words) - width + 1)")).collect())
+    part_count = max(math.ceil(sum(windows.values()) * simhash.keys_per_fingerprint(radius) / index_rows), 1)
+    parts = (items.where(f"pmod(item, {part_count}) = {part}") for part in range(part_count))
+    probes = simhash.probe_keys(_document_windows(documents, sorted(windows)))
+    verified = (_with_similarity(_candidate_passages(probes, part, radius), part) for part in parts)
+    return (
+        reduce(DataFrame.union, verified)
+        .where(F.col("similarity") >= threshold)
+        .groupBy("doc_id", "text_hash", "item_id")
+        .agg(F.expr("min(struct(-similarity, word_start, word_end, similarity)) AS best"))
+        .select("doc_id", "text_hash", "item_id", "best.similarity", "best.word_start", "best.word_end")
+    )
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -88,6 +94,18 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return items.selectExpr("*", "xxhash64(item_id, words) AS item", f"array_max({fitting}) AS width")
 
 
+def _with_weights(items: DataFrame, shingle_width: int) -> DataFrame:
+    """Add ``weighed``: the item's distinct shingles of ``span`` words, in one list per weight.
+
+    Weights are whole numbers, so a complete item scores exactly 1.
+    """
+    items = items.withColumn("span", F.expr(f"least(size(words), {shingle_width})"))
+    listed = items.selectExpr("item", f"explode(array_distinct({_SHINGLES})) AS shingle")
+    weights = with_group_values(listed, "shingle", F.expr("bigint(1e6 / (1 + ln(count(*)))) AS weight"))
+    lists = weights.groupBy("item", "weight").agg(F.collect_list("shingle").alias("shingles"))
+    return items.join(lists.groupBy("item").agg(F.expr("collect_list(struct(weight, shingles)) AS weighed")), "item")
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", computed_once("transform(words, word -> xxhash64(word))", "hashes"))
 
@@ -100,21 +118,23 @@ def _item_windows(items: DataFrame) -> DataFrame:
 
 
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
-    texts = spread(id_and_text(documents, text_hash()))
+    texts = over_all_slots(id_and_text(documents, text_hash()))
     words = _with_hashes(texts.selectExpr("doc_id", "text_hash", computed_once(_WORDS, "words")))
     sized = words.selectExpr("*", f"explode({array_of(map(str, widths), 'int')}) AS width")
     starts = f"explode(sequence(0, size(hashes) - width, {_STRIDE})) AS start"
     return simhash.with_fingerprint(sized.where("size(hashes) >= width").selectExpr("*", starts))
 
 
-def _candidate_passages(probes: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
+def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """The words at each place where an item may lie, with a margin of an eighth for inserted and deleted words."""
-    index = simhash.index_keys(item_windows, radius).selectExpr(
-        "block_key", "item", "length", "start AS offset", "width AS item_width", "fingerprint AS item_fingerprint"
+    key = f"block_key * {simhash.MAX_WIDTH + 1} + width AS sized_key"
+    index = simhash.index_keys(_item_windows(items), radius).selectExpr(
+        key, "item", "length", "start AS offset", "fingerprint AS item_fingerprint"
     )
     return (
-        probes.join(F.broadcast(index), "block_key")
-        .where(f"width = item_width AND bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        probes.selectExpr("*", key)
+        .join(F.broadcast(index), "sized_key")
+        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         .selectExpr(
             "doc_id",
             "text_hash",
@@ -123,29 +143,17 @@ def _candidate_passages(probes: DataFrame, item_windows: DataFrame, radius: int)
             "least(start - offset + length, size(words)) AS word_end",
             "slice(words, int(greatest(start - offset - length div 8, 0)) + 1, int(length + length div 4)) AS words",
         )
+        .distinct()
     )
 
 
-def _verify(passages: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Weights are whole numbers, so sums do not depend on their order and a complete item scores exactly 1."""
-    starts = "sequence(1, greatest(size(words) - span + 1, 1))"
-    shingles = f"explode(array_distinct(transform({starts}, i -> array_join(slice(words, i, span), ' ')))) AS shingle"
-    items = items.withColumn("span", F.expr(f"least(size(words), {width})"))
-    listed = items.selectExpr("item", shingles)
-    rarity = listed.groupBy("shingle").agg(F.expr("bigint(1e6 / (1 + ln(count(*)))) AS weight"))
-    weights = checkpoint(listed.join(rarity, "shingle"))
-    totals = items.select("item", "item_id", "span").join(weights.groupBy("item").sum("weight"), "item")
+def _with_similarity(passages: DataFrame, items: DataFrame) -> DataFrame:
+    def weight(shingles: str) -> str:
+        return f"aggregate(weighed, 0L, (total, list) -> total + list.weight * size({shingles}))"
 
-    place = ["doc_id", "text_hash", "item", "item_id", "total", "word_start", "word_end"]
+    similarity = f"{weight('array_intersect(list.shingles, found)')} / {weight('list.shingles')}"
     return (
-        passages.join(totals.withColumnRenamed("sum(weight)", "total"), "item")
-        .selectExpr(*place, shingles)
-        .join(weights, ["item", "shingle"])
-        .distinct()
-        .groupBy(*place)
-        .agg(F.expr("sum(weight) / total AS similarity"))
-        .where(F.col("similarity") >= threshold)
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.expr("min(struct(-similarity, word_start, word_end, similarity)) AS best"))
-        .select("doc_id", "text_hash", "item_id", "best.similarity", "best.word_start", "best.word_end")
+        passages.join(F.broadcast(items.select("item", "item_id", "span", "weighed")), "item")
+        .selectExpr("*", computed_once(_SHINGLES, "found"))
+        .selectExpr("*", computed_once(similarity, "similarity"))
     )

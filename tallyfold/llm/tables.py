@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.session import checkpoint
+from tallyfold.session import checkpoint, task_slots
 from tallyfold.sources import files
 
 # A key takes 16 bytes, so this many are a broadcast of bounded size.
@@ -31,6 +31,12 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def over_all_slots(rows: DataFrame) -> DataFrame:
+    """Deal out rows that lie in too few partitions, such as one Parquet row group, for the work that follows."""
+    slots, filled = task_slots(rows.sparkSession), rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(slots) if 2 * filled <= slots else rows
+
+
 def match_rows(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """The documents that have (``semi``) or lack (``anti``) a row with their ``doc_id`` and ``text_hash``.
 
@@ -42,6 +48,15 @@ def match_rows(documents: DataFrame, verdicts: DataFrame, how: str) -> DataFrame
     return documents.join(F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys, same_row, how)
 
 
+def with_group_values(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Every row with aggregates over the rows that share its ``key``.
+
+    Unlike a window, this never gathers a group: the aggregates shrink before their shuffle, and because they are
+    stored first, Spark may split the join's oversized partitions.
+    """
+    return rows.join(checkpoint(rows.groupBy(key).agg(*aggregates)), key)
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that writes rows to the shared folder and returns a scan of them, valid until the block ends.
