@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.sql import array_of, literal, value_at
-from tallyfold.llm.tables import id_and_text, match_rows, text_hash
-from tallyfold.session import checkpoint, spread
+from tallyfold.functions.sql import array_of, computed_once, literal, value_at
+from tallyfold.llm.tables import id_and_text, match_rows, over_all_slots, text_hash
+from tallyfold.session import checkpoint
 
 
 class Kind(NamedTuple):
@@ -155,7 +155,8 @@ def _parts(documents: DataFrame) -> DataFrame:
     and of the pieces between them.
     """
     suspicious = " OR ".join(f"text RLIKE {literal(k.pattern)}" for k in KINDS if k.strong or k.role == "secret")
-    texts = spread(id_and_text(documents)).where(suspicious).select(_row_key().alias("row"), "text").distinct()
+    suspects = over_all_slots(id_and_text(documents)).selectExpr("*", computed_once(suspicious, "suspect"))
+    texts = suspects.where("suspect").select(_row_key().alias("row"), "text").distinct()
     by_kind = texts.selectExpr("row", f"posexplode({array_of(map(_matches, KINDS))}) AS (kind_no, matches)")
     matches = by_kind.selectExpr("row", "kind_no", "posexplode(matches) AS (match_no, match)").repartition("row")
     so_far = Window.partitionBy("row", "kind_no").orderBy("match_no")
