@@ -5,7 +5,8 @@ as keep a shard bounded too. A chunk reduces its windows to one entry per distin
 as one row of packed arrays. The shard answers with one byte per entry. The chunk can compute its entries again in the
 same order, so neither ids nor positions have to travel.
 
-A window that fills a third of the corpus therefore costs one entry per chunk.
+A window that fills a third of the corpus therefore costs one entry per chunk. Copies of a text are spread
+by their ids; only rows that are equal in id and text always share a chunk.
 """
 
 from __future__ import annotations

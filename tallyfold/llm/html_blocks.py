@@ -40,6 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to parse thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" or "tag-cookies" describe an element without naming its role.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
@@ -103,7 +105,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._current.hidden:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._after_break &= text.isspace()
             if self._in_link:
                 self._link_length += len(self._pieces[-1].strip())

@@ -59,7 +59,7 @@ _CREATIVE_COMMONS = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 )
 
-TEMPLATES = (
+_NOTICES = (
     Template("MIT", "permissive", "sublicense", _MIT),
     Template("MIT", "permissive", "License MIT", "MIT License"),
     Template("ISC", "permissive", "hereby fee", _ISC),
@@ -88,3 +88,10 @@ TEMPLATES = (
         for phrase in (f"CC {code}", f"Creative Commons {name}")
     ),
 )
+_SPDX_TAGS = {
+    name: Template(name, category, f"SPDX {name}", f"SPDX-License-Identifier: {name}")
+    for name, category, _, _ in _NOTICES
+    if name != "All-Rights-Reserved"
+}
+
+TEMPLATES = (*_NOTICES, *_SPDX_TAGS.values())

@@ -96,6 +96,7 @@ def test_smoothness_keeps_a_link_heavy_sentence_that_the_classifier_alone_would_
         ("<script>s = '</p><p>x'</script><STYLE>p {}</STYLE><!-- <p>y --><p title='a>b'>1 < 2", ["1 < 2"]),
         ("<title>t</title><p>a</span>b</i><svg/><button>x</button><svg><text>y</text></svg>c", ["ab c"]),
         ("<pre>x <span class=comment># why</span></pre><p>cut <a hre", ["x # why", "cut"]),
+        pytest.param(f"&#{'0' * 5_000}65;&#{'9' * 5_000};", ["A\ufffd"], id="endless references"),
         ("<p>a<span hidden><span>x</span>y</span>b<script>never closed", ["ab"]),
     ],
 )
