@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyfold.functions.arrays import narrowed, to_matrix
@@ -26,6 +27,7 @@ MAX_PARTITION_BYTES = 64 * 2**20
 FAN_IN = 16
 # Partial sums up to this size in all are collected, which saves a shuffle.
 COLLECT_BYTES = 8 * 2**20
+_INLINE_BYTES = 1_000_000
 
 
 class Block(NamedTuple):
@@ -89,12 +91,13 @@ class Blocks:
         def add_in_order(numbered: Iterable[tuple[int, Sequence[np.ndarray] | None]]) -> Sequence[np.ndarray] | None:
             return add(part for _, part in sorted(numbered, key=lambda pair: pair[0]) if part is not None)
 
-        partials = self._rdd.mapPartitionsWithIndex(lambda number, blocks: [(number, add(map(measure, blocks)))])
-        count, fan_in = self.partition_count, FAN_IN
-        while count > fan_in:
-            count = math.ceil(count / fan_in)
-            partials = partials.groupBy(lambda pair: pair[0] // fan_in, count).mapValues(add_in_order)
-        return add_in_order(partials.collect())
+        with self._shipped(measure) as shipped:
+            partials = self._rdd.mapPartitionsWithIndex(lambda number, blocks: [(number, add(map(shipped(), blocks)))])
+            count, fan_in = self.partition_count, FAN_IN
+            while count > fan_in:
+                count = math.ceil(count / fan_in)
+                partials = partials.groupBy(lambda pair: pair[0] // fan_in, count).mapValues(add_in_order)
+            return add_in_order(partials.collect())
 
     def total_by_key(self, measure: Callable[..., dict[int, np.ndarray]], finish: Callable, size: int) -> dict:
         """One pass: for each key, ``finish(key, sum)`` of the arrays that ``measure`` files under it for each block.
@@ -131,7 +134,10 @@ class Blocks:
 
     def map(self, change: Callable, durable: bool = False) -> Blocks:
         """Changed blocks, cached by their first pass. ``durable`` also checkpoints them, which cuts their lineage."""
-        changed = Blocks(self._rdd.map(change), self._row_count, self.partition_count)
+        # Every later task carries the whole lineage, so the function stays out of it.
+        sent = self._rdd.context.broadcast(cloudpickle.dumps(change))
+        rdd = self._rdd.mapPartitions(lambda blocks: map(pickle.loads(sent.value), blocks))
+        changed = Blocks(rdd, self._row_count, self.partition_count)
         if durable:
             changed._rdd.checkpoint()
         return changed
@@ -144,3 +150,19 @@ class Blocks:
 
     def release(self) -> None:
         self._rdd.unpersist()
+
+    @contextmanager
+    def _shipped(self, function: Callable) -> Iterator[Callable[[], Callable]]:
+        """A getter of ``function`` for the tasks of one pass.
+
+        Spark would broadcast a large function by itself, but leave every pass's copy on disk.
+        """
+        content = cloudpickle.dumps(function)
+        if len(content) < _INLINE_BYTES:
+            yield lambda: pickle.loads(content)
+            return
+        sent = self._rdd.context.broadcast(content)
+        try:
+            yield lambda: pickle.loads(sent.value)
+        finally:
+            sent.destroy()

@@ -44,7 +44,7 @@ GRID = {
 # What a task may hold in margins, gradients and histograms.
 LANE_BYTES = 256 * 2**20
 # Margins are cached once per round, and every so many rounds also checkpointed.
-CHECKPOINT_EVERY = 20
+CHECKPOINT_EVERY = 10
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ class Model(NamedTuple):
 
     def staged_margins(self, vectors: np.ndarray) -> Iterable[np.ndarray]:
         """The margins (class x row) before the first round and after each."""
-        bins, margins = to_bins(vectors, self.edges), np.repeat(np.float32(self.base)[:, None], len(vectors), axis=1)
+        bins = to_bins(vectors, self.edges)
+        margins = np.repeat(self.base[:, None].astype(np.float32), len(vectors), axis=1)
         yield margins
         for trees in self.rounds:
             margins = margins + trees.outputs(bins, len(self.base))

@@ -126,7 +126,7 @@ class Growth(NamedTuple):
         """
         trees, totals, depth = self.trees, sums[:, -1], self.trees.depth[-1] + 1
         if depth == 1:
-            trees = trees._replace(value=np.float32(rate * _newton_step(totals)))
+            trees = trees._replace(value=(rate * _newton_step(totals)).astype(np.float32))
         above = cells.at_or_above(sums)
         qualities = (_quality(above) + _quality(totals[:, None] - above)) * allowed[:, cells.feature][self.open_classes]
         gains = qualities.max(axis=1, initial=0) - np.maximum(_quality(totals), 0)

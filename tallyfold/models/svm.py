@@ -167,17 +167,20 @@ class _Space(NamedTuple):
         if len(kinds) * math.comb(len(classes), 2) * width * 8 > BROADCAST_BYTES:
             raise TooLarge("the pair machines are too large: use fewer classes, features or candidates at once")
         basis, pairs = fit_basis(training, *self), _pairs(classes)
+        width = basis.design(basis.mean[None]).shape[1]
         costs = np.vstack([c_value * part.class_weights(balanced)[pairs] for c_value, balanced in kinds])
+        # Many kernel features are an approximation anyway, and single precision halves what a pass must read.
+        dtype = np.float32 if self.gamma and width > NEWTON_WIDTH else np.float64
 
         def by_class(block: Block) -> dict[int, np.ndarray]:
-            return {label: basis.design(block.values[block.labels == label]) for label in np.unique(block.labels)}
+            design = basis.design(block.values).astype(dtype)
+            return {label: design[block.labels == label] for label in np.unique(block.labels)}
 
         # Standardised rows have a squared length of about their width, and kernel features of at most 1.
         row_size = 1 if self.gamma else training.width
         bands = np.maximum(costs.mean(axis=1) * row_size / _FIRST_CURVATURE, 1.2)
         with Blocks.of(training.without(self.held_out), part.row_count, width, by_class) as designs:
-            machines = _Machines(designs, np.tile(pairs, (len(kinds), 1)), costs)
-            solved = machines.solve(bands, basis.design(basis.mean[None]).shape[1])
+            solved = _Machines(designs, dtype, np.tile(pairs, (len(kinds), 1)), costs).solve(bands, width)
         coefficients, objectives = (np.split(values, len(kinds)) for values in solved)
         places = (kinds.index((settings.c_value, settings.balanced)) for settings in wanted)
         return [(Model(basis, classes, coefficients[place]), objectives[place]) for place in places]
@@ -187,6 +190,7 @@ class _Machines(NamedTuple):
     """Pair problems over the same mapped rows: each has two classes, and a cost per row of either."""
 
     designs: Blocks
+    dtype: type
     pairs: np.ndarray
     costs: np.ndarray
 
@@ -215,29 +219,30 @@ class _Machines(NamedTuple):
 
     def rounded_loss(self, all_bands: np.ndarray, newton: bool, problems: np.ndarray, points: np.ndarray) -> Loss:
         """The hinge loss, made quadratic for margins that fall short of 1 by less than the band."""
-        (_, pairs, costs), bands = self.take(problems), all_bands[problems, None]
+        _, dtype, pairs, costs = self.take(problems)
+        costs, bands, points = (values.astype(dtype) for values in (costs, all_bands[problems, None], points))
 
         def measure(block: dict[int, np.ndarray]) -> Loss:
-            curvature = np.zeros((*points.shape, points.shape[1]) if newton else points.shape)
+            curvature = np.zeros((*points.shape, points.shape[1]) if newton else points.shape, dtype)
             sums = Loss(np.zeros(len(points)), np.zeros_like(points), curvature)
             for members, cost, sign, design in _meetings(block, pairs, costs):
                 band, shortfall = bands[members], 1 - (sign * points[members]) @ design.T
                 pull = np.clip(shortfall / band, 0, 1)
                 in_band = (pull > 0) & (pull < 1)
-                sums.value[members] += cost[:, 0] * (pull * (shortfall - band / 2 * pull)).sum(axis=1)
+                sums.value[members] += cost[:, 0] * (pull * (shortfall - band / 2 * pull)).sum(axis=1, dtype=float)
                 sums.gradient[members] -= cost * sign * (pull @ design)
                 if newton:
                     for member, weight, rows in zip(members, cost / band, map(design.__getitem__, in_band)):
                         curvature[member] += weight * (rows.T @ rows)
                 else:
-                    curvature[members] += cost / band * (in_band.astype(float) @ (design * design))
+                    curvature[members] += cost / band * (in_band.astype(dtype) @ (design * design))
             return sums
 
         return Loss(*self.designs.total(measure))
 
     def assess(self, points: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The best multiple of each point, its true objective, and the dual objective of the rows' pulls on it."""
-        _, pairs, costs = self
+        pairs, costs = self.pairs, self.costs
 
         def measure(block: dict[int, np.ndarray]) -> list[np.ndarray]:
             hinges, pulls, implied = np.zeros((len(points), len(_STRETCHES))), np.zeros(len(points)), 0 * points
@@ -261,4 +266,4 @@ def _meetings(block: dict[int, np.ndarray], pairs: np.ndarray, costs: np.ndarray
     for label, design in block.items():
         members, side = np.nonzero(pairs == label)
         if len(members):
-            yield members, costs[members, side, None], 2 * side[:, None] - 1, design
+            yield members, costs[members, side, None], (2 * side[:, None] - 1).astype(costs.dtype), design

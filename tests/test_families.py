@@ -11,6 +11,8 @@ from tallyfold.models import boosting, forest, knn, logistic, search, svm
 from tallyfold.models.classifier import FAMILIES, Classifier, MissingModel
 from tallyfold.models.training import TrainingSet
 from tallyfold.plans.train import candidates_of, fit_model
+from tallyfold.queries import classifiers
+from tallyfold.session import concurrently
 from tests.support import answers, blobs, frame, rows_of, training_set, vector_rows
 
 CANDIDATES = {
@@ -75,6 +77,21 @@ def test_constant_features_still_give_a_model(spark, family):
     assert set(answers(model, spark, [[1, 1], [5, 0]])) <= {0, 1}
 
 
+def test_every_family_reaches_its_accuracy_on_the_stored_patients(spark, medium_folder):
+    floors = {
+        classifiers.boosted_trees: 0.85,
+        classifiers.logistic_l1_one_vs_rest: 0.8,
+        classifiers.random_forest: 0.85,
+        classifiers.svm_linear: 0.8,
+        classifiers.svm_rbf: 0.83,
+    }
+
+    def accuracy(query):
+        return query(spark, medium_folder).selectExpr("avg(int(predicted = actual))").first()[0]
+
+    assert (np.array(concurrently(spark, accuracy, floors)) > list(floors.values())).all()
+
+
 def test_each_family_replaces_the_last_and_reloads_unchanged(spark, tmp_path):
     table = spark.range(200).selectExpr("id AS `row no`", "int(id % 3) * 5 AS grade", "id % 3 + id % 7 / 9 AS `a.b`")
     table = table.selectExpr("*", "if(`row no` % 5 = 0, NULL, string(`row no` % 4)) AS kind")

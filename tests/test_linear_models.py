@@ -3,7 +3,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
+from tallyfold.functions.arrays import to_matrix
 from tallyfold.models import blocks, logistic, optimize, svm
+from tallyfold.queries.inputs import patient_examples
 from tests import exact_solvers
 from tests.exact_solvers import standardise
 from tests.support import answers, blobs, training_set, vector_rows
@@ -93,6 +95,19 @@ def test_svm_objectives_are_within_a_percent_of_the_dual_bound(training, monkeyp
         assert reported < 1.01 * exact_solvers.svm_dual(SCALED[rows] @ SCALED[rows].T, signs, costs)[2]
 
 
+def test_hard_machines_for_the_stored_patients_reach_their_dual_bounds(spark, medium_folder, caplog):
+    with patient_examples(spark, medium_folder).training() as patients:
+        model, objectives = svm.fit_with_objectives(patients, svm.Settings("linear", 10))
+    stored = patients.rows.toArrow()
+    scaled, labels = model.basis.design(to_matrix(stored["features"]))[:, :-1], stored["label"].to_numpy()
+    assert len(objectives) == 78 and "not converged" not in caplog.text
+    for pair, reported in zip(model.pairs[::6], objectives[::6]):
+        rows = np.isin(labels, pair)
+        signs = np.where(labels[rows] == pair[1], 1, -1)
+        bound = exact_solvers.svm_dual(scaled[rows] @ scaled[rows].T, signs, np.full(len(signs), 10.0))[2]
+        assert bound <= reported < 1.02 * bound
+
+
 def test_an_unfinished_machine_is_reported(training, monkeypatch, caplog):
     monkeypatch.setattr(svm, "MAX_NARROWINGS", 1)
     svm.fit(training, svm.Settings("linear", 10))
