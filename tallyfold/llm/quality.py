@@ -57,8 +57,8 @@ def judge_quality(
     """One row per input row: the columns of :func:`measure`, ``base_failed``, the first broken ``rule`` and ``kept``.
 
     Medians are taken over all documents that pass the base rules; repeated rows count as often as they occur. Null and
-    empty texts fail the base rules. A null language is a group like any other, and ``language=None`` groups by script
-    alone. A value on the edge of a band is kept.
+    empty texts fail the base rules, and a text without letters is rejected. A null language is a group like any other,
+    and ``language=None`` groups by script alone. A value on the edge of a band is kept.
     """
     base_failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = checkpoint(measure(documents, language, tokenizer_folder).withColumn("base_failed", F.expr(base_failed)))
@@ -77,6 +77,7 @@ def judge_quality(
     rule = f"""CASE
         WHEN n_words < {rules.min_words} THEN 'too_short'
         WHEN base_failed THEN 'repetitive'
+        WHEN script = 'None' THEN 'no_letters'
         WHEN fallback_share > usual.fallback_share + {rules.max_extra_fallback} THEN 'fallback_share'
         {outside("chars_per_token", rules.chars_per_token_band)}
         {outside("token_entropy", rules.entropy_band)}
@@ -154,11 +155,13 @@ def _character_measures(words: Words, falls_back: tokenizers.ByteFallback) -> di
     script_of, fallback_of = np.zeros((2, len(seen)), np.uint8)
     for point in np.flatnonzero(seen):
         letter = regex.match(_SCRIPT_PATTERN, chr(point))
-        script_of[point], fallback_of[point] = letter.lastindex if letter else 0, falls_back(chr(point))
+        script_of[point] = letter.lastindex if letter else len(_SCRIPT_NAMES)
+        fallback_of[point] = falls_back(chr(point))
 
     bounds = offsets_of(lengths)
-    word_scripts = np.maximum.reduceat(script_of[points], bounds[:-1])[words.codes]
     shape = len(words.counts), len(_SCRIPT_NAMES)
+    # A word of mixed scripts counts for the one listed first, so stray letters cannot move a text to another group.
+    word_scripts = (np.minimum.reduceat(script_of[points], bounds[:-1]) % shape[1])[words.codes]
     votes = np.bincount(words.owners() * shape[1] + word_scripts, word_scripts > 0, shape[0] * shape[1])
     fallen = run_sums(run_sums(fallback_of[points], bounds)[words.codes], words.offsets)
     return {

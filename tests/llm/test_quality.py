@@ -82,6 +82,7 @@ def test_each_band_rejects_its_kind_of_junk_and_scripts_have_their_own(spark):
     junk = {
         "fallback_share": " ".join(word + chr(draw.randrange(0x10330, 0x10340)) for word in words),
         "chars_per_token": " ".join("".join(draw.choices("qXzKvJwQ79", k=6)) for _ in words),
+        "no_letters": " ".join(map(str, draw.sample(range(10**6), 100))),
         "token_entropy": " | ".join(word + word for word in words),
     }
     clean = [prose(seed, 60 + 20 * seed) for seed in range(40)]
