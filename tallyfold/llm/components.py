@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is a minimum per node and a join, so a hub shrinks before the shuffle and its join can be split. The number
-of rounds grows with the logarithm of a component's length.
+Each step is a stored minimum per node and a join, so a hub shrinks before the shuffle and its join can be split. The
+number of rounds grows with the logarithm of a component's length.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.llm.tables import with_group_values
 from tallyfold.session import checkpoint
 
 
@@ -23,13 +24,13 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link to that end's own lowest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = checkpoint(links.groupBy("node").agg(F.min("root")).toDF("root", "lowest"))
     return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its lower neighbours, to the lowest of them."""
-    joined = links.join(links.groupBy("node").agg(F.min("root").alias("lowest")), "node")
+    joined = with_group_values(links, "node", F.min("root").alias("lowest"))
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

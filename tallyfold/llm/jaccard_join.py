@@ -29,7 +29,7 @@ from tallyfold.functions.arrays import to_lists
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.exchange import CHUNK_BYTES, Chunks, Question, answers_in
 from tallyfold.llm.prefix_join import PrefixIndex, prefix_lengths
-from tallyfold.llm.tables import id_and_text, match_rows, scratch_tables, text_hash
+from tallyfold.llm.tables import id_and_text, match_rows, scratch_tables, text_hash, with_group_values
 from tallyfold.llm.words import Words, offsets_of, owners, pack, ranges, run_starts, unpack, window_hashes
 from tallyfold.session import checkpoint
 
@@ -167,8 +167,8 @@ def _classes(sets: DataFrame, block_shingles: int) -> DataFrame:
             F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row_no)) AS first"),
         )
     )
-    salts = classes.groupBy("anchor").agg(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_shingles).alias("salts"))
-    return classes.join(salts, "anchor").selectExpr(
+    salts = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_shingles).alias("salts")
+    return with_group_values(classes, "anchor", salts).selectExpr(
         "digest", "copies", "first", "first.row_no AS node", "xxhash64(anchor, pmod(xxhash64(digest), salts)) AS block"
     )
 
@@ -194,7 +194,7 @@ def _tile_members(sets: DataFrame, classes: DataFrame, percent: int) -> DataFram
         F.expr("max(least_partner + slack) AS most_left"),
     )
     visits = (
-        postings.join(lists, "token")
+        postings.join(checkpoint(lists), "token")
         .where("host != block OR members > 1")
         .where(f"largest >= least_partner AND 100 * size >= {percent} * smallest")
         .where(
@@ -241,9 +241,9 @@ def _report(sets: DataFrame, classes: DataFrame, forests: DataFrame) -> DataFram
         .join(links, "node", "left")
         .selectExpr("digest", "first", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
     )
-    named = placed.drop("first").join(placed.groupBy("root").agg(F.min("first").alias("first")), "root")
+    named = with_group_values(checkpoint(placed), "root", F.min("first").alias("leader"))
     joined = sets.join(named, "digest").selectExpr(
-        "doc_id", "size", "first.doc_id", "n_links", "row_no = first.row_no", "text_hash"
+        "doc_id", "size", "leader.doc_id", "n_links", "row_no = leader.row_no", "text_hash"
     )
     alone = sets.where("digest IS NULL").selectExpr("doc_id", "size", "doc_id", "0L", "true", "text_hash")
     names = "doc_id", "n_shingles", "component_id", "n_links", "is_first", "text_hash"
