@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import platform
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 # Odd multipliers with well-spread bits.
 _LEFT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIXING_FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -84,6 +87,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         slice_nos = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(run_starts(slice_nos)), len(batch)]):
             yield batch.slice(start, end - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each keep their largest need."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
