@@ -30,6 +30,8 @@ from tallyfold.llm.words import Words, contiguous, hash_strings, pack, run_sums,
 from tallyfold.session import checkpoint, spread
 
 _MAX_COMMON_BYTES = 64
+# Scoring holds a few matrices with a cell per pair of symbols.
+_MAX_SYMBOLS = 4_096
 # Parameter changes are summed as whole multiples of this, so that their average does not depend on task order.
 _QUANTUM = 2.0**-20
 
@@ -52,8 +54,8 @@ class Settings:
     def __post_init__(self) -> None:
         if min(self.context, self.dimensions, self.shared_symbols, self.noise_count, self.rounds) < 1:
             raise ValueError("context, dimensions, shared_symbols, noise_count and rounds must be at least 1")
-        if self.own_symbols > self.common_words or self.symbol_count > 2**16:
-            raise ValueError("own_symbols must not exceed common_words, and all symbols must fit 16 bits")
+        if self.own_symbols > self.common_words or self.symbol_count > _MAX_SYMBOLS:
+            raise ValueError(f"own_symbols must not exceed common_words, nor all symbols {_MAX_SYMBOLS:,}")
 
     @property
     def symbol_count(self) -> int:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyfold.functions.arrays import row_slices
 from tallyfold.llm.words import ranges
 
 # Ends every sequence, and stands for what precedes its start.
@@ -52,20 +51,23 @@ class Network(NamedTuple):
         return np.column_stack(columns)
 
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log of each symbol's probability, normalised over all symbols once per distinct context."""
-        contexts = self.contexts(symbols, offsets)
-        order = np.lexsort(contexts.T)
-        contexts, targets = contexts[order], symbols[order]
-        fresh = np.append(True, (contexts[1:] != contexts[:-1]).any(axis=1))
-        distinct, numbers, result = contexts[fresh], fresh.cumsum() - 1, np.empty(len(symbols))
-        for part in row_slices(len(distinct), 256):
-            scores = self._stacked(distinct[part]) @ self.positions @ self.outputs.T
-            scores += self.biases
-            scores -= scores.max(axis=1, keepdims=True)
-            tokens = slice(*numbers.searchsorted([part.start, part.stop]))
-            rows = numbers[tokens] - part.start
-            chosen = scores[rows, targets[tokens]]
-            result[order[tokens]] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))[rows]
+        """The natural log of each symbol's probability, normalised exactly over all symbols.
+
+        Scores add up over the context, so their exponentials multiply. For all tokens that agree beyond their two
+        nearest symbols, the normalisers are therefore one matrix product.
+        """
+        contexts, result = self.contexts(symbols, offsets), np.empty(len(symbols))
+        dimensions = self.inputs.shape[1]
+        readouts = (self.positions.astype(float) @ self.outputs.T).reshape(-1, dimensions, len(self.outputs))
+        if len(readouts) == 1:
+            contexts, readouts = np.c_[contexts, 0 * contexts], np.r_[readouts, 0 * readouts]
+        for tokens in _equal_rows(contexts[:, 2:]):
+            (near, a), (far, b) = (_distinct(contexts[tokens, distance]) for distance in (0, 1))
+            rest = self.biases + np.tensordot(self.inputs[contexts[tokens[0], 2:]], readouts[2:], 2)
+            scores = self.inputs[near] @ readouts[0] + rest, self.inputs[far] @ readouts[1]
+            by_near, by_far = (part - part.max(axis=1, keepdims=True) for part in scores)
+            normalisers, targets = np.exp(by_near) @ np.exp(by_far).T, symbols[tokens]
+            result[tokens] = by_near[a, targets] + by_far[b, targets] - np.log(normalisers[a, b])
         return result
 
     def trained_on(
@@ -79,7 +81,7 @@ class Network(NamedTuple):
         draws = random.choice(len(noise), (steps, noise_count), p=noise)
         mean, square = np.zeros((2, len(parameters)), np.float32)
         for step, batch in enumerate(np.array_split(random.permutation(len(symbols)), steps), 1):
-            gradient = network.gradient(contexts[batch], symbols[batch], draws[step - 1], log_noise).flat()
+            gradient = network.gradient(contexts.take(batch, axis=0), symbols[batch], draws[step - 1], log_noise).flat()
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SMOOTHING) * (gradient * gradient - square)
             unbiased = (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
@@ -88,7 +90,8 @@ class Network(NamedTuple):
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray, drawn: np.ndarray, log_noise: np.ndarray) -> Network:
         """Of the mean logistic loss of telling each target from the ``drawn`` symbols, which the batch shares."""
-        stacked, own, rivals = self._stacked(contexts), self.outputs.take(targets, axis=0), self.outputs[drawn]
+        stacked = self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
+        own, rivals = self.outputs.take(targets, axis=0), self.outputs[drawn]
         predicted, odds = stacked @ self.positions, self.biases - log_noise
         missed = (_sigmoid(np.einsum("ij,ij->i", predicted, own) + odds[targets]) - 1) / len(targets)
         fooled = _sigmoid(predicted @ rivals.T + odds[drawn]) / len(targets)
@@ -101,8 +104,17 @@ class Network(NamedTuple):
             np.bincount(scored, np.append(missed, fooled.sum(axis=0)), len(odds)).astype(odds.dtype),
         )
 
-    def _stacked(self, contexts: np.ndarray) -> np.ndarray:
-        return self.inputs.take(contexts, axis=0).reshape(len(contexts), -1)
+
+def _equal_rows(matrix: np.ndarray) -> list[np.ndarray]:
+    """The row numbers, in one group per distinct row."""
+    order = np.lexsort(matrix.T) if matrix.size else np.arange(len(matrix))
+    return np.split(order, np.flatnonzero(np.diff(matrix[order], axis=0).any(axis=1)) + 1)
+
+
+def _distinct(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct symbols and each one's place among them, without sorting."""
+    present = np.bincount(symbols) > 0
+    return np.flatnonzero(present), (present.cumsum() - 1)[symbols]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

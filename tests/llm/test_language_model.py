@@ -31,8 +31,8 @@ def assert_base_scores(scored, expected):
     assert [row[3] for row in actual] == pytest.approx([row[3] for row in expected], rel=1e-10)
 
 
-def random_network() -> Network:
-    shape = Network.untrained(np.full(6, 1 / 6), context=2, dimensions=3, seed=0)
+def random_network(context: int = 2) -> Network:
+    shape = Network.untrained(np.full(6, 1 / 6), context, dimensions=3, seed=0)
     return shape.viewing(np.random.default_rng(0).normal(size=len(shape.flat())))
 
 
@@ -45,12 +45,14 @@ def walk(seed: int) -> str:
     return " ".join(words)
 
 
-def test_batched_probabilities_equal_a_softmax_per_token():
-    network, sequences = random_network(), [[3, 1, 3, 1, 5, 0], [0], [2, 0]]
+@pytest.mark.parametrize("context", [1, 2, 4])
+def test_batched_probabilities_equal_a_softmax_per_token(context):
+    network, sequences = random_network(context), [[3, 1, 3, 1, 5, 0], [0], [2, 0]]
     expected = []
     for sequence in sequences:
-        for older, old, symbol in zip([0, 0, *sequence], [0, *sequence], sequence):
-            scores = network.outputs @ (network.inputs[[old, older]].ravel() @ network.positions) + network.biases
+        for place, symbol in enumerate(sequence):
+            before = [*reversed(sequence[:place]), *[0] * context][:context]
+            scores = network.outputs @ (network.inputs[before].ravel() @ network.positions) + network.biases
             expected.append(scores[symbol] - np.log(np.exp(scores).sum()))
     assert network.log_probabilities(np.concatenate(sequences), np.array([0, 6, 7, 9])) == pytest.approx(expected)
 
