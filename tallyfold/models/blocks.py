@@ -6,6 +6,7 @@ there is nothing for the optimiser to improve, and planning a query for every pa
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -48,6 +49,26 @@ class Block(NamedTuple):
         return self if fold is None else self.take(self.folds != fold)
 
 
+class Reusable:
+    """A function that many passes send to their tasks. Its code is serialised once, and arrives as the function."""
+
+    def __init__(self, function: Callable):
+        self._function, self._content = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments: object) -> object:
+        return self._function(*arguments)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
+def _settle_worker() -> None:
+    """Exempt a worker's libraries from the garbage collection after every task, which outlasts a short pass."""
+    if gc.get_freeze_count() < len(gc.get_objects()):
+        gc.collect()
+        gc.freeze()
+
+
 class Blocks:
     """A cached, distributed collection of blocks. Lost partitions are rebuilt from their lineage.
 
@@ -91,8 +112,12 @@ class Blocks:
         def add_in_order(numbered: Iterable[tuple[int, Sequence[np.ndarray] | None]]) -> Sequence[np.ndarray] | None:
             return add(part for _, part in sorted(numbered, key=lambda pair: pair[0]) if part is not None)
 
+        def measure_task(number: int, blocks: Iterable) -> list[tuple[int, Sequence[np.ndarray] | None]]:
+            _settle_worker()
+            return [(number, add(map(shipped(), blocks)))]
+
         with self._shipped(measure) as shipped:
-            partials = self._rdd.mapPartitionsWithIndex(lambda number, blocks: [(number, add(map(shipped(), blocks)))])
+            partials = self._rdd.mapPartitionsWithIndex(measure_task)
             count, fan_in = self.partition_count, FAN_IN
             while count > fan_in:
                 count = math.ceil(count / fan_in)
@@ -113,6 +138,7 @@ class Blocks:
             return sums.items()
 
         def measure_task(number: int, blocks: Iterable) -> Iterable[tuple[tuple[int, int], np.ndarray]]:
+            _settle_worker()
             pairs = (pair for block in blocks for pair in measure(block).items())
             return (((key, number % partition_count), values) for key, values in add_by_key(pairs))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby, product
@@ -24,8 +24,8 @@ from tallyfold.functions.arrays import map_vectors, to_matrix
 from tallyfold.functions.hashing import mix, uniform
 from tallyfold.functions.probabilities import ABSENT_MARGIN, ANSWER_TYPE, likeliest, softmax
 from tallyfold.models.binning import fit_edges, to_bins
-from tallyfold.models.blocks import Block, Blocks
-from tallyfold.models.boosting_trees import Cells, Gradients, Growth, Trees
+from tallyfold.models.blocks import Block, Blocks, Reusable
+from tallyfold.models.boosting_trees import Arrays, Cells, Gradients, Growth, Trees
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators.tables import fingerprint
@@ -268,13 +268,16 @@ def _boost(
     cells = {fold: Cells.of(start.edges) for fold, start in starts.items()}
     lanes = _lanes(training, runs, max(len(of_fold.bin) for of_fold in cells.values()), slots)
     generations = [training.blocks.in_lanes([partial(_enter_lane, lane, starts) for lane in lanes])]
+    splitter = _splitter(runs, cells, training.class_count, training.width)
+    enter_round, measure, split = map(Reusable, (_enter_round, _measure, splitter))
     grown: dict[int, Trees] = {}
     try:
         for round_no in range(len(starts[runs[0].held_out].rounds), max(run.settings.round_count for run in runs)):
             going = {run_no: run for run_no, run in enumerate(runs) if round_no < run.settings.round_count}
             durable = (round_no + 1) % CHECKPOINT_EVERY == 0
-            generations.append(generations[-1].map(partial(_enter_round, round_no, going, grown), durable))
-            grown = _grow_round(generations[-1], round_no, going, cells, (training.class_count, training.width))
+            generations.append(generations[-1].map(partial(enter_round, round_no, going, grown), durable))
+            cell_counts = {run_no: len(cells[run.held_out].bin) for run_no, run in going.items()}
+            grown = _grow_round(generations[-1], measure, partial(split, round_no), cell_counts, training.class_count)
             generations.pop(0).release()
             yield grown, generations[-1]
     finally:
@@ -301,31 +304,37 @@ def _enter_round(round_no: int, runs: dict[int, _Run], grown: dict[int, Trees],
 
 
 def _grow_round(
-    lanes: Blocks, round_no: int, runs: dict[int, _Run], cells: dict[int | None, Cells], shape: tuple[int, int]
+    lanes: Blocks, measure: Callable, split: Callable, cell_counts: dict[int, int], class_count: int
 ) -> dict[int, Trees]:
     """One pass per level: tasks sum the histograms of all open leaves, and each run's sums decide its splits."""
-    growing, trees = dict.fromkeys(runs, Growth.roots(shape[0])), {}
-
-    def measure(lane: list[_Rows]) -> dict[int, np.ndarray]:
-        return {
-            run_no: rows.gradients[run_no].histograms(growing[run_no], rows.cells, rows.of_cells, rows.touched)
-            for rows in lane
-            for run_no in rows.gradients.keys() & growing.keys()
-        }
-
-    def split(run_no: int, sums: np.ndarray) -> Growth:
-        run, settings = runs[run_no], runs[run_no].settings
-        allowed = run.features(round_no, *shape)
-        return growing[run_no].deeper(sums, cells[run.held_out], allowed, settings.max_depth, settings.learning_rate)
-
+    growing, trees = dict.fromkeys(cell_counts, Growth.roots(class_count)), {}
     while growing:
-        size = 16 * sum(len(g.open_nodes) * len(cells[runs[run_no].held_out].bin) for run_no, g in growing.items())
-        deeper = lanes.total_by_key(measure, split, size)
+        size = 16 * sum(len(growth.open_nodes) * cell_counts[run_no] for run_no, growth in growing.items())
+        sent = {run_no: growth.arrays() for run_no, growth in growing.items()}
+        returned = lanes.total_by_key(partial(measure, sent), partial(split, sent), size)
+        deeper = {run_no: Growth.of(arrays) for run_no, arrays in returned.items()}
         trees |= {run_no: growth.trees for run_no, growth in deeper.items()}
         growing = {run_no: growth for run_no, growth in deeper.items() if len(growth.open_nodes)}
     return trees
 
 
+def _measure(growing: dict[int, Arrays], lane: list[_Rows]) -> dict[int, np.ndarray]:
+    return {
+        run_no: rows.gradients[run_no].histograms(Growth.of(growing[run_no]), rows.cells, rows.of_cells, rows.touched)
+        for rows in lane
+        for run_no in rows.gradients.keys() & growing.keys()
+    }
+
+
+def _splitter(runs: Sequence[_Run], cells: dict[int | None, Cells], class_count: int, width: int) -> Callable:
+    def split(round_no: int, growing: dict[int, Arrays], run_no: int, sums: np.ndarray) -> Arrays:
+        run, settings, growth = runs[run_no], runs[run_no].settings, Growth.of(growing[run_no])
+        allowed = run.features(round_no, class_count, width)
+        return growth.deeper(sums, cells[run.held_out], allowed, settings.max_depth, settings.learning_rate).arrays()
+
+    return split
+
+
 def _count_held_out(grown: dict[int, Trees], lane: list[_Rows]) -> dict[int, np.ndarray]:
     """Per run, the confusion counts of a block's held-out rows once the newest trees are added."""
     counts = {}

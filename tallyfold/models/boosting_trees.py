@@ -20,6 +20,8 @@ _MIN_GAIN = 1e-6
 _GRID = 2.0**16
 _NO_CUT = 255
 
+Arrays = tuple[np.ndarray, ...]
+
 
 class Cells(NamedTuple):
     """Histogram columns: one per feature and bin above 0, then one for all rows, then one that pads short rows."""
@@ -119,6 +121,14 @@ class Growth(NamedTuple):
         roots = np.arange(class_count)
         return cls(Trees.leaves(roots, np.zeros(class_count), 0), roots, roots)
 
+    @classmethod
+    def of(cls, arrays: Arrays) -> Growth:
+        return cls(Trees(*arrays[:-2]), *arrays[-2:])
+
+    def arrays(self) -> Arrays:
+        """The form in which a growth travels between passes; an instance would take its class's code along."""
+        return *self.trees, self.open_nodes, self.open_classes
+
     def deeper(self, sums: np.ndarray, cells: Cells, allowed: np.ndarray, max_depth: int, rate: float) -> Growth:
         """Split every open leaf that gains from it, by the second-order gains of Chen and Guestrin (2016).
 

@@ -1,4 +1,5 @@
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -127,6 +128,13 @@ def test_a_batch_of_boosting_fits_takes_no_more_jobs_than_its_deepest(spark, mon
         assert job_count(spark, lambda: boosting.cross_validate(folded, batch)) == alone + 1 == 9
 
 
+def test_a_reusable_function_is_serialised_once_and_arrives_as_itself(monkeypatch):
+    double = blocks.Reusable(lambda number: 2 * number)
+    monkeypatch.delattr(blocks.cloudpickle, "dumps")
+    arrived = pickle.loads(pickle.dumps(double))
+    assert arrived(4) == double(4) == 8 and not isinstance(arrived, blocks.Reusable)
+
+
 def test_boosting_resumes_with_the_same_model(training, tmp_path, monkeypatch):
     settings, fit = boosting.Settings(round_count=9, row_share=0.8), boosting.fit
     starts = []
