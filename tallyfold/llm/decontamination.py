@@ -24,6 +24,7 @@ INDEX_ROWS = 4_000_000
 # Window sizes in words. Items of similar length share one, so that documents need few kinds of window.
 _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 27, 31, 39, 47, 55, simhash.MAX_WIDTH)
 _STRIDE = "int(greatest((width + 1) div 4, 1))"
+_FINDING = ["doc_id", "text_hash", "item_id", "similarity", "word_start", "word_end"]
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _WORDS = f"array_remove(split(upper(text), {literal(_NOT_A_WORD)}), '')"
 _SHINGLES = "transform(sequence(1, greatest(size(words) - span + 1, 1)), i -> array_join(slice(words, i, span), ' '))"
@@ -46,6 +47,7 @@ def find_benchmark_items(
 
     A verbatim item is always found. An edited one is found if one of its windows stays within ``radius`` bits. The
     items are broadcast in parts of about ``index_rows`` index rows, and each part costs one scan of the documents.
+    One part's findings are stored before the next is broadcast, so memory does not grow with the benchmark.
 
     Items without words match nothing, and shorter items than a shingle must occur whole. Repeated documents or items
     give one row, and null ids are reported as null.
@@ -53,12 +55,16 @@ def find_benchmark_items(
     items = checkpoint(_with_weights(checkpoint(_items(benchmark)), shingle_width))
     windows = dict(items.groupBy("width").agg(F.expr("sum(size(words) - width + 1)")).collect())
     part_count = max(math.ceil(sum(windows.values()) * simhash.keys_per_fingerprint(radius) / index_rows), 1)
-    parts = (items.where(f"pmod(item, {part_count}) = {part}") for part in range(part_count))
     probes = simhash.probe_keys(_document_windows(documents, sorted(windows)))
-    verified = (_with_similarity(_candidate_passages(probes, part, radius), part) for part in parts)
+
+    def search(part_no: int) -> DataFrame:
+        part = items.where(f"pmod(item, {part_count}) = {part_no}")
+        verified = _with_similarity(_candidate_passages(probes, part, radius), part)
+        return verified.where(F.col("similarity") >= threshold).select(_FINDING)
+
+    stored = [checkpoint(search(part_no)) for part_no in range(1, part_count)]
     return (
-        reduce(DataFrame.union, verified)
-        .where(F.col("similarity") >= threshold)
+        reduce(DataFrame.union, stored, search(0))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.expr("min(struct(-similarity, word_start, word_end, similarity)) AS best"))
         .select("doc_id", "text_hash", "item_id", "best.similarity", "best.word_start", "best.word_end")

@@ -54,6 +54,16 @@ def test_verbatim_items_of_any_length_are_found_at_any_offset(spark, index_rows)
     assert rows_of(found, "doc_id", "item_id", "similarity") == [(doc_id, doc_id // 100, 1.0) for doc_id, _ in rows]
 
 
+def test_a_query_broadcasts_one_part_of_the_index_however_many_there_are(spark):
+    items = [(number, prose(number, 40)) for number in range(9)]
+
+    def broadcasts(index_rows):
+        found = find_benchmark_items(documents(spark, items), benchmark(spark, *items), index_rows=index_rows)
+        return found._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+    assert broadcasts(2_500) == broadcasts(decontamination.INDEX_ROWS) == 2
+
+
 def test_lightly_edited_items_are_found_and_rewritten_ones_are_not(spark):
     items = [(number, prose(number, 40 + number % 20)) for number in range(60)]
     rows = [(number, f"{prose(500, number)} {edited(text, number, 1)} {prose(501, 9)}") for number, text in items]
