@@ -45,6 +45,8 @@ MAX_NARROWINGS = 16
 NEWTON_WIDTH = 128
 # The first band keeps one row's curvature below this, where the problem is still easy.
 _FIRST_CURVATURE = 30
+# Rows up to this many bands from the band's middle add a little curvature, so that Newton steps do not run into them.
+_NEAR_BANDS, _NEAR_CURVATURE = 4, 0.005
 # A rounded hinge leaves margins a little short of 1, so the solution is also tried at these multiples.
 _STRETCHES = 1 + np.append(0, 2.0 ** np.arange(-10, -2, 0.5))
 
@@ -198,8 +200,11 @@ class _Machines(NamedTuple):
         return self._replace(pairs=self.pairs[problems], costs=self.costs[problems])
 
     def solve(self, bands: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Every problem's coefficients and objective. Each band is solved from the solution of the one before."""
-        points, solved = np.zeros((2, len(bands), width))
+        """Every problem's coefficients and objective.
+
+        The solution is piecewise linear in the band, so Newton steps start on the line through the last two.
+        """
+        points, earlier, solved = np.zeros((3, len(bands), width))
         objectives, bounds = np.zeros((2, len(bands)))
         penalised, newton = np.tile(np.arange(width) < width - 1, (len(bands), 1)).astype(float), width <= NEWTON_WIDTH
         going = np.arange(len(bands))
@@ -209,7 +214,9 @@ class _Machines(NamedTuple):
             machines, narrowed, l2 = self.take(going), bands[going] / 4**narrowing, penalised[going]
             precision = Precision(max(1e-3 / 10**narrowing, 1e-12))
             loss = partial(machines.rounded_loss, narrowed, newton)
-            points[going] = minimise(loss, points[going], np.zeros_like(l2), l2, precision, newton)
+            start = points[going] + (points - earlier)[going] / 4 if newton and narrowing > 1 else points[going]
+            earlier[going] = points[going]
+            points[going] = minimise(loss, start, np.zeros_like(l2), l2, precision, newton)
             solved[going], objectives[going], bound = machines.assess(points[going], narrowed)
             bounds[going] = np.maximum(bounds[going], bound)
             going = going[objectives[going] > (1 + GAP) * bounds[going]]
@@ -228,13 +235,13 @@ class _Machines(NamedTuple):
             for members, cost, sign, design in _meetings(block, pairs, costs):
                 band, shortfall = bands[members], 1 - (sign * points[members]) @ design.T
                 pull = np.clip(shortfall / band, 0, 1)
-                in_band = (pull > 0) & (pull < 1)
                 sums.value[members] += cost[:, 0] * (pull * (shortfall - band / 2 * pull)).sum(axis=1, dtype=float)
                 sums.gradient[members] -= cost * sign * (pull @ design)
                 if newton:
-                    for member, weight, rows in zip(members, cost / band, map(design.__getitem__, in_band)):
-                        curvature[member] += weight * (rows.T @ rows)
+                    for member, weight, distances in zip(members, cost / band, np.abs(shortfall / band - 0.5)):
+                        curvature[member] += weight * _hessian(design, distances)
                 else:
+                    in_band = (pull > 0) & (pull < 1)
                     curvature[members] += cost / band * (in_band.astype(dtype) @ (design * design))
             return sums
 
@@ -261,6 +268,14 @@ class _Machines(NamedTuple):
         return points * _STRETCHES[objectives.argmin(axis=1), None], objectives.min(axis=1), bounds
 
 
+def _hessian(design: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """The summed outer products of the rows in and near the band, given their distances from its middle in bands."""
+    near = np.flatnonzero(distances < _NEAR_BANDS)
+    beyond = np.maximum(2 * distances[near], 1)
+    rows = design[near] * np.where(beyond > 1, math.sqrt(_NEAR_CURVATURE) / beyond, 1)[:, None]
+    return rows.T @ rows
+
+
 def _meetings(block: dict[int, np.ndarray], pairs: np.ndarray, costs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For each class in a block: the machines whose pair includes it, its cost and sign in them, and its rows."""
     for label, design in block.items():
