@@ -24,7 +24,7 @@ INDEX_ROWS = 4_000_000
 # Window sizes in words. Items of similar length share one, so that documents need few kinds of window.
 _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 27, 31, 39, 47, 55, simhash.MAX_WIDTH)
 _STRIDE = "int(greatest((width + 1) div 4, 1))"
-_FINDING = ["doc_id", "text_hash", "item_id", "similarity", "word_start", "word_end"]
+_FINDING = ["doc_id", "text_hash", "word_start", "word_end", "item_id", "similarity"]
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _WORDS = f"array_remove(split(upper(text), {literal(_NOT_A_WORD)}), '')"
 _SHINGLES = "transform(sequence(1, greatest(size(words) - span + 1, 1)), i -> array_join(slice(words, i, span), ' '))"
