@@ -1,8 +1,10 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 Windows of about an item's size slide over every document and are fingerprinted by SimHash. A multi-index over blocks
-of the fingerprint returns every item window within a Hamming radius. Each hit pins where the item would begin, and
-the passage there is verified by the exact weighted share of the item's shingles that it holds.
+of the fingerprint returns every item window within a Hamming radius. Edits can push all of those out of the radius,
+so narrow windows at every offset also look up single shingles, of which a similar passage must keep some. Each hit
+pins where the item would begin, and the passage there is verified by the exact weighted share of the item's shingles
+that it holds.
 
 Documents are scanned where they lie; only candidate passages are shuffled.
 """
@@ -24,7 +26,7 @@ INDEX_ROWS = 4_000_000
 # Window sizes in words. Items of similar length share one, so that documents need few kinds of window.
 _WIDTHS = (1, 3, 5, 7, 9, 11, 15, 19, 23, 27, 31, 39, 47, 55, simhash.MAX_WIDTH)
 _STRIDE = "int(greatest((width + 1) div 4, 1))"
-_FINDING = ["doc_id", "text_hash", "word_start", "word_end", "item_id", "similarity"]
+_FINDING = ["doc_id", "text_hash", "word_start", "word_end", "item_id", "similarity", "in_place"]
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _WORDS = f"array_remove(split(upper(text), {literal(_NOT_A_WORD)}), '')"
 _SHINGLES = "transform(sequence(1, greatest(size(words) - span + 1, 1)), i -> array_join(slice(words, i, span), ' '))"
@@ -45,17 +47,19 @@ def find_benchmark_items(
     the item's shingles found in the passage over the weight of all of them; a shingle that n items have weighs
     1 / (1 + ln n), so a shared instruction counts for little.
 
-    A verbatim item is always found. An edited one is found if one of its windows stays within ``radius`` bits. The
+    A copy that reaches ``threshold`` is found at any offset, even if no wide window stays within ``radius`` bits. The
     items are broadcast in parts of about ``index_rows`` index rows, and each part costs one scan of the documents.
     One part's findings are stored before the next is broadcast, so memory does not grow with the benchmark.
 
     Items without words match nothing, and shorter items than a shingle must occur whole. Repeated documents or items
     give one row, and null ids are reported as null.
     """
-    items = checkpoint(_with_weights(checkpoint(_items(benchmark)), shingle_width))
-    windows = dict(items.groupBy("width").agg(F.expr("sum(size(words) - width + 1)")).collect())
-    part_count = max(math.ceil(sum(windows.values()) * simhash.keys_per_fingerprint(radius) / index_rows), 1)
-    probes = simhash.probe_keys(_document_windows(documents, sorted(windows)))
+    items = checkpoint(_with_anchors(_with_weights(checkpoint(_items(benchmark)), shingle_width), threshold))
+    keys = f"sum((size(words) - width + 1L) * {simhash.keys_per_fingerprint(radius)} + size(anchors)) AS key_count"
+    kinds = items.groupBy("width", "narrow").agg(F.expr(keys)).collect()
+    part_count = max(math.ceil(sum(kind.key_count for kind in kinds) / index_rows), 1)
+    widths = {width for kind in kinds for width in (kind.width, kind.narrow)}
+    probes = simhash.probe_keys(_document_windows(documents, sorted(widths)))
 
     def search(part_no: int) -> DataFrame:
         part = items.where(f"pmod(item, {part_count}) = {part_no}")
@@ -66,7 +70,7 @@ def find_benchmark_items(
     return (
         reduce(DataFrame.union, stored, search(0))
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.expr("min(struct(-similarity, word_start, word_end, similarity)) AS best"))
+        .agg(F.expr("min(struct(-similarity, -in_place, word_start, word_end, similarity)) AS best"))
         .select("doc_id", "text_hash", "item_id", "best.similarity", "best.word_start", "best.word_end")
     )
 
@@ -112,6 +116,21 @@ def _with_weights(items: DataFrame, shingle_width: int) -> DataFrame:
     return items.join(lists.groupBy("item").agg(F.expr("collect_list(struct(weight, shingles)) AS weighed")), "item")
 
 
+def _with_anchors(items: DataFrame, threshold: float) -> DataFrame:
+    """Add ``anchors``, the starts of shingles of which every passage that reaches ``threshold`` holds at least one.
+
+    Only the lightest lists are left out, as far as they stay under the threshold together, so a shared instruction
+    does not make every item a candidate. ``narrow`` is the widest window within a shingle that skips no offset.
+    """
+    lighter = _weight("list.shingles", "filter(weighed, other -> other.weight <= own.weight)")
+    needed = f"flatten(filter(weighed, own -> {lighter} / {_weight('list.shingles')} >= {threshold}D).shingles)"
+    starts = f"transform({_SHINGLES}, (shingle, start) -> if(array_contains(needed, shingle), start, NULL))"
+    fitting = f"filter({array_of(map(str, _WIDTHS))}, width -> width <= span AND {_STRIDE} = 1)"
+    return items.selectExpr("*", computed_once(needed, "needed")).selectExpr(
+        *items.columns, f"array_compact({starts}) AS anchors", f"array_max({fitting}) AS narrow"
+    )
+
+
 def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", computed_once("transform(words, word -> xxhash64(word))", "hashes"))
 
@@ -123,6 +142,14 @@ def _item_windows(items: DataFrame) -> DataFrame:
     return simhash.with_fingerprint(windows)
 
 
+def _anchor_windows(items: DataFrame) -> DataFrame:
+    """The narrow window at each anchor, with the words of its ``shingle``."""
+    starts = _with_hashes(items).selectExpr("*", "explode(anchors) AS start")
+    shingle = "slice(words, start + 1, span) AS shingle"
+    windows = starts.selectExpr("item", "size(words) AS length", "hashes", "narrow AS width", "start", shingle)
+    return simhash.with_fingerprint(windows)
+
+
 def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
     texts = over_all_slots(id_and_text(documents, text_hash()))
     words = _with_hashes(texts.selectExpr("doc_id", "text_hash", computed_once(_WORDS, "words")))
@@ -132,15 +159,21 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The words at each place where an item may lie, with a margin of an eighth for inserted and deleted words."""
+    """The words at each place where an item may lie, with a margin of an eighth for inserted and deleted words.
+
+    ``in_place`` counts the anchors that agree on the place. Their words are compared too, because one repeated word
+    can decide the whole fingerprint of a narrow window.
+    """
     key = f"block_key * {simhash.MAX_WIDTH + 1} + width AS sized_key"
-    index = simhash.index_keys(_item_windows(items), radius).selectExpr(
-        key, "item", "length", "start AS offset", "fingerprint AS item_fingerprint"
+    wide, narrow = simhash.index_keys(_item_windows(items), radius), simhash.index_keys(_anchor_windows(items), 0)
+    index = wide.unionByName(narrow, allowMissingColumns=True).selectExpr(
+        key, "item", "length", "start AS offset", "fingerprint AS item_fingerprint", "shingle"
     )
     return (
         probes.selectExpr("*", key)
         .join(F.broadcast(index), "sized_key")
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        .where("shingle IS NULL OR shingle = slice(words, start + 1, size(shingle))")
         .selectExpr(
             "doc_id",
             "text_hash",
@@ -148,16 +181,19 @@ def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> Dat
             "greatest(start - offset, 0) AS word_start",
             "least(start - offset + length, size(words)) AS word_end",
             "slice(words, int(greatest(start - offset - length div 8, 0)) + 1, int(length + length div 4)) AS words",
+            "shingle",
         )
-        .distinct()
+        .groupBy("doc_id", "text_hash", "item", "word_start", "word_end", "words")
+        .agg(F.count("shingle").alias("in_place"))
     )
 
 
-def _with_similarity(passages: DataFrame, items: DataFrame) -> DataFrame:
-    def weight(shingles: str) -> str:
-        return f"aggregate(weighed, 0L, (total, list) -> total + list.weight * size({shingles}))"
+def _weight(shingles: str, lists: str = "weighed") -> str:
+    return f"aggregate({lists}, 0L, (total, list) -> total + list.weight * size({shingles}))"
+
 
-    similarity = f"{weight('array_intersect(list.shingles, found)')} / {weight('list.shingles')}"
+def _with_similarity(passages: DataFrame, items: DataFrame) -> DataFrame:
+    similarity = f"{_weight('array_intersect(list.shingles, found)')} / {_weight('list.shingles')}"
     return (
         passages.join(F.broadcast(items.select("item", "item_id", "span", "weighed")), "item")
         .selectExpr("*", computed_once(_SHINGLES, "found"))

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,27 @@ def signed(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
+def spliced_copies(items, changes):
+    """Copies made up for the tests: for each ``(removed, added)``, a run of an item's words gives way to others."""
+    draw, texts = random.Random(0), []
+    for (_, text), (removed, added) in product(items, changes):
+        words, place = text.split(), draw.randint(0, len(text.split()) - removed)
+        words[place : place + removed] = (f"new{len(texts)}x{number}" for number in range(added))
+        texts.append(" ".join([prose(500, draw.randrange(90)), *words, prose(501, draw.randrange(90))]))
+    return list(enumerate(texts))
+
+
+def by_brute_force(rows, items, width=5):
+    """Every ``(doc_id, item_id, similarity)`` of 0.8 or more, for items that share no shingle."""
+
+    def shingles(text):
+        return set(zip(*(text.split()[start:] for start in range(width))))
+
+    held, wanted = ([(number, shingles(text)) for number, text in some] for some in (rows, items))
+    shares = [(doc_id, item_id, len(own & found) / len(own)) for doc_id, found in held for item_id, own in wanted]
+    return [share for share in shares if share[2] >= 0.8]
+
+
 def test_a_fingerprint_is_the_bitwise_majority(spark):
     draw = random.Random(0)
     hashes = [signed(draw.getrandbits(64)) for _ in range(80)]
@@ -73,6 +95,14 @@ def test_lightly_edited_items_are_found_and_rewritten_ones_are_not(spark):
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 57
 
 
+@pytest.mark.parametrize("width", [4, 5, 8])
+def test_every_edited_copy_that_reaches_the_threshold_is_found(spark, width):
+    items = [(number, prose(number, 12 + number)) for number in range(60)]
+    rows = spliced_copies(items, [(1, 1), (2, 2), (3, 3), (5, 5), (0, 1), (0, 2), (3, 0)] * 3)
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, *items), shingle_width=width)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == by_brute_force(rows, items, width)
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = prose(1, 44)
     items = [(number, f"{instruction} unique{number} {prose(10 + number, 5)}") for number in range(20)]
