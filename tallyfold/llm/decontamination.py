@@ -45,7 +45,8 @@ def find_benchmark_items(
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` and, for the best and then first passage,
     ``word_start`` and ``word_end``. Words are runs of letters and digits in any case. The similarity is the weight of
     the item's shingles found in the passage over the weight of all of them; a shingle that n items have weighs
-    1 / (1 + ln n), so a shared instruction counts for little.
+    1 / (1 + ln n), so a shared instruction counts for little. A passage reaches one item length beyond each end of
+    the item's place, so it takes in a copy with as many inserted words as the item has.
 
     A copy that reaches ``threshold`` is found at any offset, even if no wide window stays within ``radius`` bits. The
     items are broadcast in parts of about ``index_rows`` index rows, and each part costs one scan of the documents.
@@ -159,7 +160,7 @@ def _document_windows(documents: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The words at each place where an item may lie, with a margin of an eighth for inserted and deleted words.
+    """The words at each place where an item may lie, with the item's length on each side for inserted words.
 
     ``in_place`` counts the anchors that agree on the place. Their words are compared too, because one repeated word
     can decide the whole fingerprint of a narrow window.
@@ -169,6 +170,7 @@ def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> Dat
     index = wide.unionByName(narrow, allowMissingColumns=True).selectExpr(
         key, "item", "length", "start AS offset", "fingerprint AS item_fingerprint", "shingle"
     )
+    first = "greatest(start - offset - length, 0)"
     return (
         probes.selectExpr("*", key)
         .join(F.broadcast(index), "sized_key")
@@ -180,7 +182,7 @@ def _candidate_passages(probes: DataFrame, items: DataFrame, radius: int) -> Dat
             "item",
             "greatest(start - offset, 0) AS word_start",
             "least(start - offset + length, size(words)) AS word_end",
-            "slice(words, int(greatest(start - offset - length div 8, 0)) + 1, int(length + length div 4)) AS words",
+            f"slice(words, {first} + 1, start - offset + 2 * length - {first}) AS words",
             "shingle",
         )
         .groupBy("doc_id", "text_hash", "item", "word_start", "word_end", "words")

@@ -103,6 +103,19 @@ def test_every_edited_copy_that_reaches_the_threshold_is_found(spark, width):
     assert rows_of(found, "doc_id", "item_id", "similarity") == by_brute_force(rows, items, width)
 
 
+def test_words_inserted_into_a_copy_do_not_cut_off_its_ends(spark):
+    items = [(number, prose(number, 25 + number)) for number in range(40)]
+    rows = spliced_copies(items, [(0, 5), (0, 10), (0, 25)] * 3)
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, *items))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == by_brute_force(rows, items)
+
+
+def test_the_margin_does_not_shift_the_reported_place(spark):
+    rows = [(offset, f"{prose(500, offset)} {prose(1, 70)} {prose(501, 30)}") for offset in range(40)]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, (1, prose(1, 70))))
+    assert rows_of(found, "doc_id", "word_start", "word_end") == [(offset, offset, offset + 70) for offset, _ in rows]
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     instruction = prose(1, 44)
     items = [(number, f"{instruction} unique{number} {prose(10 + number, 5)}") for number in range(20)]
