@@ -95,15 +95,18 @@ def longest_increasing(pairs: Sequence[tuple[int, int]]) -> list[tuple[int, int]
 
 
 class Scanner:
-    """Aligns each template around every occurrence of its cue, the first of its required words."""
+    """Aligns each template around every occurrence of its cues, of which a match must keep at least one."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float):
         self._templates = [(template, _words(template.text), _words(template.required)) for template in templates]
         self._min_coverage = min_coverage
         for template, words, required in self._templates:
-            if not required or words.count(required[0]) != 1:
+            if required and words.count(required[0]) != 1:
                 raise ValueError(f"the first required word of {template.license} must occur once in its text")
-        self._cues = {required[0] for _, _, required in self._templates}
+            if not words:
+                raise ValueError(f"the text of {template.license} has no words")
+        self._cue_numbers = [_cue_numbers(words, required, min_coverage) for _, words, required in self._templates]
+        self._cues = {words[n] for (_, words, _), numbers in zip(self._templates, self._cue_numbers) for n in numbers}
         self.cue_pattern = "|".join(sorted(self._cues)).replace("license", "licen[cs]e")
 
     def matches(self, text: str) -> list[Match]:
@@ -112,8 +115,10 @@ class Scanner:
             cue_places[words[place]].append(place)
         found = [
             (*alignment, template)
-            for template, expected, required in self._templates
-            for alignment in self._alignments(words, cue_places[required[0]], expected, required)
+            for (template, expected, required), numbers in zip(self._templates, self._cue_numbers)
+            for number in numbers
+            if expected[number] in cue_places
+            for alignment in self._alignments(words, cue_places[expected[number]], number, expected, required)
         ]
         spans = [word.span() for word in _WORD.finditer(text)] if found else []
         taken, matches = set(), []
@@ -124,18 +129,20 @@ class Scanner:
         return sorted(matches, key=lambda match: match.start)
 
     def _alignments(
-        self, words: list[str], cues: list[int], expected: list[str], required: list[str]
+        self, words: list[str], cues: list[int], before: int, expected: list[str], required: list[str]
     ) -> Iterator[tuple[int, list[int], float]]:
-        """The merit, aligned places and coverage of each good alignment.
+        """The merit, aligned places and coverage of each good alignment around the cue ``expected[before]``.
 
-        A stretch is a quarter longer than the template and stops at the neighbouring cues, so work stays linear.
+        A stretch is a quarter longer than the template and holds the cue no more often, so work stays linear.
         """
-        before = expected.index(required[0])
         after = len(expected) - before - 1
-        for previous, cue, following in zip([-1, *cues], cues, [*cues[1:], len(words)]):
+        back, ahead = (side.count(expected[before]) for side in (expected[: before + 1], expected[before:]))
+        for previous, cue, following in zip([-1] * back + cues, cues, cues[ahead:] + [len(words)] * ahead):
             start = max(cue - before * 5 // 4, previous + 1)
             stretch = words[start : min(cue + after * 5 // 4 + 1, following)]
-            if not set(required).issubset(stretch):
+            present = set(stretch)
+            best_coverage = sum(word in present for word in expected) / len(expected)
+            if best_coverage < self._min_coverage or not present.issuperset(required):
                 continue
             places = [start + place for _, place in patience_align(expected, stretch)]
             coverage = len(places) / len(expected)
@@ -144,6 +151,17 @@ class Scanner:
                 yield len(places) - unexplained, places, coverage
 
 
+def _cue_numbers(words: list[str], required: list[str], min_coverage: float) -> list[int]:
+    """The places of a template's cues: one more than a match may lose, unique and long words first.
+
+    A required word cannot be lost, so it serves alone, unless it is a number, which too many texts hold.
+    """
+    if required and not required[0].isdigit():
+        return [words.index(required[0])]
+    may_lose = sum(kept / len(words) >= min_coverage for kept in range(len(words)))
+    return sorted(range(len(words)), key=lambda n: (words.count(words[n]), -len(words[n])))[: may_lose + 1]
+
+
 def _words(text: str) -> list[str]:
     """Lower-cased runs of letters and digits, in American spelling."""
     return " ".join(_WORD.findall(text)).lower().replace("licence", "license").split()

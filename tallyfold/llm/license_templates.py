@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``required`` lists the words without which the text is another licence. The first must occur once in ``text``."""
+    """``required`` lists any words without which the text is another licence. The first must occur once in ``text``."""
 
     license: str
     category: str
@@ -60,26 +60,26 @@ _CREATIVE_COMMONS = (
 )
 
 _NOTICES = (
-    Template("MIT", "permissive", "sublicense", _MIT),
+    Template("MIT", "permissive", "", _MIT),
     Template("MIT", "permissive", "License MIT", "MIT License"),
-    Template("ISC", "permissive", "hereby fee", _ISC),
+    Template("ISC", "permissive", "", _ISC),
     Template("ISC", "permissive", "License ISC", "ISC License"),
-    Template("BSD-2-Clause", "permissive", "retain", _BSD),
+    Template("BSD-2-Clause", "permissive", "", _BSD),
     Template("BSD-2-Clause", "permissive", "BSD 2", "BSD 2-Clause"),
-    Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD} {_NO_ENDORSEMENT}"),
+    Template("BSD-3-Clause", "permissive", "", f"{_BSD} {_NO_ENDORSEMENT}"),
     Template("BSD-3-Clause", "permissive", "BSD 3", "BSD 3-Clause"),
     Template("Apache-2.0", "permissive", "Apache 2", _APACHE),
     Template("Apache-2.0", "permissive", "Apache 2", "Apache License, Version 2.0"),
-    Template("MPL-2.0", "copyleft", "MPL 2", _MOZILLA),
+    Template("MPL-2.0", "copyleft", "2", _MOZILLA),
     Template("MPL-2.0", "copyleft", "Mozilla 2", "Mozilla Public License, Version 2.0"),
-    Template("Unlicense", "public-domain", "unencumbered", _UNLICENSE),
+    Template("Unlicense", "public-domain", "", _UNLICENSE),
     Template("CC0-1.0", "public-domain", "CC0", "CC0 1.0"),
     Template("All-Rights-Reserved", "restricted", "reserved", "All rights reserved"),
     *(
-        Template(name, "copyleft", f"GNU {word} {version}", form.format(name=full_name, version=version))
+        Template(name, "copyleft", f"{family} {word} {version}", form.format(name=full_name, version=version))
         for name, word, version in _GNU
         for full_name in [f"GNU {word} General Public License"]
-        for form in (_GNU_NOTICE, "{name}, version {version}")
+        for family, form in (("", _GNU_NOTICE), ("GNU", "{name}, version {version}"))
     ),
     *(
         Template(f"CC-{code}-{version}", category, f"{phrase} {version}", f"{phrase} {version}")

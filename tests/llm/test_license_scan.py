@@ -1,3 +1,4 @@
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -11,6 +12,7 @@ from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import rows_of
 
 SCANNER = Scanner(TEMPLATES, 0.8)
+LONG_TEMPLATES = [template for template in TEMPLATES if len(template.text) > 100]
 
 
 @given(st.lists(st.integers(0, 20), unique=True, max_size=9))
@@ -49,6 +51,22 @@ def test_coverage_falls_with_edits():
     assert SCANNER.matches(" ".join(sorted(words))) == []
 
 
+@pytest.mark.parametrize("spelling", ["sub-license", "sub license"])
+def test_a_respelt_word_does_not_hide_a_notice(spark, spelling):
+    # The respelt notice is made up for the test.
+    found = find_licenses(documents(spark, [(1, TEMPLATES[0].text.replace("sublicense", spelling))]))
+    assert rows_of(found, "doc_id", "matches.license") == [(1, ["MIT"])]
+
+
+@pytest.mark.parametrize("template", LONG_TEMPLATES, ids=lambda template: template.license)
+def test_a_long_notice_needs_only_the_words_that_tell_it_from_its_relatives(template):
+    for word in re.finditer(r"\b(?!Apache|Lesser|Affero)[A-Za-z]+", template.text):
+        # The corrupted notices are made up for the test.
+        text = f"{prose(1, 30)} {template.text[: word.start()]}xxx{template.text[word.end() :]} {prose(2, 30)}"
+        assert re.search(SCANNER.cue_pattern, text, re.IGNORECASE)
+        assert [match.license for match in SCANNER.matches(text)] == [template.license], word[0]
+
+
 @pytest.mark.parametrize("text", ["komm mit mir", "an Apache helicopter 2", "a reserved seat", "GNU is not Unix 3"])
 def test_mere_cue_words_are_no_notice(text):
     assert SCANNER.matches(text) == []
