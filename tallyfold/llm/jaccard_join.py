@@ -29,7 +29,7 @@ from tallyfold.functions.arrays import to_lists
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.exchange import CHUNK_BYTES, Chunks, Question, answers_in
 from tallyfold.llm.prefix_join import PrefixIndex, prefix_lengths
-from tallyfold.llm.tables import id_and_text, match_rows, scratch_tables, text_hash, with_group_values
+from tallyfold.llm.tables import BROADCAST_KEYS, id_and_text, match_rows, scratch_tables, text_hash, with_group_values
 from tallyfold.llm.words import Words, offsets_of, owners, pack, ranges, run_starts, unpack, window_hashes
 from tallyfold.session import checkpoint
 
@@ -85,6 +85,20 @@ def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int =
     return match_rows(documents, others, "anti").union(returning)
 
 
+def with_duplicate_cluster(documents: DataFrame, column: str = "cluster") -> DataFrame:
+    """The documents with an integer ``column`` that the exact and near copies in one component share.
+
+    Rows are linked under a hash of their id and text, so null and repeated ids neither split nor merge clusters.
+    Few linked rows are broadcast, which leaves the texts where they are. Many are joined through a shuffle.
+    """
+    row_key = F.xxhash64("doc_id", text_hash())
+    linked = link_similar(documents.select(row_key.alias("doc_id"), "text")).where("n_links > 0")
+    linked = checkpoint(linked.selectExpr("doc_id AS _row_key", "component_id AS _component").distinct())
+    linked = F.broadcast(linked) if linked.count() <= BROADCAST_KEYS else linked
+    joined = documents.join(linked, row_key == F.col("_row_key"), "left")
+    return joined.withColumn(column, F.coalesce("_component", text_hash())).drop("_row_key", "_component")
+
+
 class _Shingles(NamedTuple):
     """A chunk's distinct shingle ``hashes`` in ascending order, and its distinct pairs of ``row`` and ``shingle``."""
 

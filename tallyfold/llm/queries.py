@@ -9,7 +9,7 @@ from tallyfold.llm import language_model
 from tallyfold.llm.chat_format import format_chats
 from tallyfold.llm.decontamination import contamination_report
 from tallyfold.llm.html_extraction import extract_main_text, fit_weights
-from tallyfold.llm.jaccard_join import link_similar
+from tallyfold.llm.jaccard_join import link_similar, with_duplicate_cluster
 from tallyfold.llm.license_scan import find_licenses
 from tallyfold.llm.packing import pack_documents
 from tallyfold.llm.quality import judge_quality
@@ -91,8 +91,9 @@ def chat_format(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_documents(table(spark, folder, "documents")).drop("text_hash")
+    """Where every piece of every document lies in the training sequences, none of which holds two near copies."""
+    documents = with_duplicate_cluster(table(spark, folder, "documents"))
+    return pack_documents(documents, cluster="cluster").drop("text_hash")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm import queries, tokenizers
 from tallyfold.llm.packing import best_fit, pack_documents, packed_sequences
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, edited, odd_rows, prose
 from tests.support import rows_of
 
 
@@ -79,5 +79,17 @@ def test_the_query_fills_its_bins(spark, medium_folder, stored_texts):
     assert sum(piece.n_tokens for piece in pieces) > 0.98 * 2_048 * len(bins)
 
 
+def test_the_query_keeps_near_copies_apart(spark, tmp_path):
+    text, unnamed = prose(1, 120), prose(2, 120)
+    rows = [(1, text), (1, text), (2, text.title()), (3, text.replace(" ", "\n")), (4, edited(text, 0, 1))]
+    rows += [(None, unnamed), (None, unnamed.title()), (5, prose(3, 20)), (5, prose(4, 20)), (6, None), (7, "")]
+    documents(spark, rows).withColumn("source", F.expr("string(NULL)")).write.parquet(f"{tmp_path}/documents.parquet")
+    bins = checked_bins(queries.best_fit_packing(spark, str(tmp_path)), 2_048).values()
+    assert Counter(piece.doc_id for held in bins for piece in held) == Counter(doc_id for doc_id, _ in rows)
+    for copies in ({1, 2, 3, 4}, {None}, {6, 7}):
+        assert all(sum(piece.doc_id in copies for piece in held) <= 1 for held in bins)
+    assert len(bins) == len({piece.cluster for held in bins for piece in held}) == 5
+
+
 def test_an_empty_table_gives_no_rows(no_documents):
     assert packed_sequences(no_documents, pack_documents(no_documents, source=None)).count() == 0
