@@ -102,3 +102,12 @@ def test_votes_with_a_twin_and_a_tie(spark, k, weighting, expected):
     stored = vector_rows(spark, [[0], [3], [4], [10]], [0, 1, 1, 2])
     model = knn.Model(knn.Settings(k, weighting), stored, 4, Scaler(np.zeros(1), np.ones(1)))
     assert answers(model, spark, [[1], [0], [1.5]]).tolist() == expected
+
+
+@pytest.mark.parametrize("batch_bytes", [0, 2**20])
+def test_queries_are_not_broadcast_however_small_they_look(spark, monkeypatch, crowd, batch_bytes):
+    monkeypatch.setattr(neighbours, "SMALL_BATCH_BYTES", batch_bytes)
+    stored, queries = (table(spark, vectors) for vectors in crowd)
+    found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 3, cell_count=2).search(queries)
+    assert len(found.collect()) == len(crowd[1])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
