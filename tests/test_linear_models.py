@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
@@ -146,3 +147,14 @@ def test_enough_landmarks_follow_a_curved_boundary_among_68_features(spark):
 def test_scale_and_auto_differ_by_constant_features(training):
     assert svm.Settings("rbf", gamma="auto").gamma_value(training.part()) == 1 / 6
     assert svm.Settings("rbf", gamma="scale").gamma_value(training.part()) == pytest.approx(1 / (6 * SCALED.var()))
+
+
+def test_large_sums_meet_on_the_executors_and_give_the_same_machines(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
+    arrivals, collect = [], RDD.collect
+    with training_set(spark, VECTORS, LABELS) as rows:
+        expected = svm.fit(rows, svm.Settings("linear", 0.1))
+        monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
+        monkeypatch.setattr(RDD, "collect", lambda rdd: arrivals.append(collect(rdd)) or arrivals[-1])
+        model = svm.fit(rows, svm.Settings("linear", 0.1))
+    assert set(map(len, arrivals)) == {1} and (model.coefficients == expected.coefficients).all()
