@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.arrays import map_vectors, row_slices, with_intercept
 from tallyfold.functions.probabilities import ABSENT_MARGIN, ANSWER_TYPE, likeliest, softmax
+from tallyfold.models import newton
 from tallyfold.models.blocks import Block
 from tallyfold.models.optimize import Loss, Precision, minimise
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
 from tallyfold.operators.scaling import Scaler
+from tallyfold.session import concurrently
 from tallyfold.sources import files
 
 # The values that a full search tries.
@@ -32,7 +35,14 @@ EXACT = Precision(tolerance=1e-13)
 # Predicted classes have all but settled, which is what searches, votes and coefficient reports need.
 SETTLED = Precision(tolerance=1e-6)
 
+# Newton steps pay from this many rows on, as long as the Hessian stays small.
+NEWTON_ROWS = 100_000
+_NEWTON_COEFFICIENTS, _NEWTON_CLASSES = 1_500, 32
+# Near enough to the minimiser for Newton steps to take over.
+_ROUGH = Precision(tolerance=3e-3)
 _TILE_CELLS = 200_000
+# Rows with less than this share of the mean curvature count in the loss and its gradient, but not in the Hessian.
+_SLIGHT_CURVATURE = 0.1
 
 
 @dataclass(frozen=True)
@@ -125,7 +135,11 @@ class Fits:
         self._weights = np.array([s.loss_weight * self._parts[fold].class_weights(s.balanced) for s, fold in pairings])
 
     def solve(self, precision: Precision) -> list[Model]:
-        solved = minimise(self._loss, self._start(), self._l1, self._l2, precision)
+        is_small = self._l1.shape[1] <= _NEWTON_COEFFICIENTS and self._shape[0] <= _NEWTON_CLASSES
+        if is_small and self._training.row_count >= NEWTON_ROWS:
+            solved = self._solve_by_newton(precision)
+        else:
+            solved = minimise(self._loss, self._start(), self._l1, self._l2, precision)
         return [
             Model(self._parts[fold].steady_scaler, coefficients.reshape(self._shape), settings.one_vs_rest)
             for (settings, fold), coefficients in zip(self._pairings, solved)
@@ -136,6 +150,52 @@ class Fits:
         penalties = (self._l1 * np.abs(points) + self._l2 * points**2 / 2).sum(axis=1)
         return self._loss(np.arange(len(points)), points).value + penalties
 
+    def _solve_by_newton(self, precision: Precision) -> np.ndarray:
+        """Problems with the same fold and link function form a chain, and each starts where the one before ended."""
+        solved, chains = self._start(), {}
+        for problem, (settings, fold) in enumerate(self._pairings):
+            # Strong to weak penalties and, once balanced, back again, so that neighbours in a chain are alike.
+            strength = (settings.l1 + 2 * settings.l2) / settings.loss_weight
+            place = settings.balanced, strength if settings.balanced else -strength
+            chains.setdefault((fold, settings.one_vs_rest), []).append((place, problem))
+
+        def follow(chain: list[tuple[tuple, int]]) -> None:
+            first = np.array([min(chain)[1]])
+            penalties = self._l1[first], self._l2[first]
+            (point,) = minimise(lambda _, points: self._loss(first, points), solved[first], *penalties, _ROUGH)
+            unweighted = None
+            for _, problem in sorted(chain):
+                loss, weight = partial(self._loss_of_one, problem), self._pairings[problem][0].loss_weight
+                hessian = None if unweighted is None else weight * unweighted
+                point, hessian = newton.minimise(loss, point, hessian, self._l1[problem], self._l2[problem], precision)
+                solved[problem], unweighted = point, hessian / weight
+
+        concurrently(self._training.spark, follow, chains.values())
+        return solved
+
+    def _loss_of_one(self, problem: int, point: np.ndarray, curved: bool) -> Loss:
+        """The Hessian is a sum of one term per pair of classes, or per class if each stands against the rest."""
+        (settings, fold), (class_count, width) = self._pairings[problem], self._shape
+        coefficients, weights = point.reshape(self._shape), self._weights[problem]
+        scaler, one_vs_rest, contrasts = self._parts[fold].steady_scaler, settings.one_vs_rest, np.eye(class_count)
+        if not one_vs_rest:
+            first, second = np.triu_indices(class_count, 1)
+            contrasts = contrasts[first] - contrasts[second]
+
+        def measure(block: Block) -> Loss:
+            rows = block.without(fold)
+            design = with_intercept(scaler.apply(rows.values))
+            return _single_log_loss(design, rows.labels, coefficients, weights[rows.labels], one_vs_rest, curved)
+
+        size = 4 * len(contrasts) * width * (width + 1) * curved
+        value, gradient, triangles = self._training.blocks.total(measure, size)
+        if not curved:
+            return Loss(value, gradient.ravel(), triangles)
+        terms, (rows, columns) = np.empty((len(contrasts), width, width)), np.triu_indices(width)
+        terms[:, rows, columns] = terms[:, columns, rows] = triangles
+        hessian = np.tensordot(contrasts[:, :, None] * contrasts[:, None], terms, (0, 0)).swapaxes(1, 2)
+        return Loss(value, gradient.ravel(), hessian.reshape(len(point), len(point)))
+
     def _start(self) -> np.ndarray:
         """Intercepts at the class shares. A class that a fit never sees keeps probability zero."""
         masses = self._weights * [self._parts[fold].class_sizes for _, fold in self._pairings]
@@ -168,12 +228,9 @@ class Fits:
         return Loss(value, gradient.reshape(points.shape), curvature.reshape(points.shape))
 
 
-def _log_loss(
-    design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, class_weights: np.ndarray, one_vs_rest: bool
-) -> Loss:
-    """The weighted log loss of several models on some rows. Intermediate arrays are model x class x row."""
-    rows, flat = np.arange(len(labels)), (-1, len(labels))
-    margins = (coefficients.reshape(-1, design.shape[1]) @ design.T).reshape(*class_weights.shape, len(labels))
+def _losses_and_chances(margins: np.ndarray, labels: np.ndarray, one_vs_rest: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's loss and class probabilities under several models. ``margins`` (model x class x row) is used up."""
+    rows = np.arange(len(labels))
     own_margins = margins[:, labels, rows]
     # Exponents are floored at -40: smaller values change nothing, and denormal numbers slow every later product.
     if one_vs_rest:
@@ -187,6 +244,39 @@ def _log_loss(
         totals = chances.sum(axis=1, keepdims=True)
         chances /= totals
         losses = np.log(totals[:, 0]) + (peaks[:, 0] - own_margins)
+    return losses, chances
+
+
+def _single_log_loss(
+    design: np.ndarray,
+    labels: np.ndarray,
+    coefficients: np.ndarray,
+    weights: np.ndarray,
+    one_vs_rest: bool,
+    curved: bool,
+) -> Loss:
+    """One model's weighted log loss on some rows; if ``curved``, with the upper triangles of its Hessian's terms."""
+    (losses,), (chances,) = _losses_and_chances((coefficients @ design.T)[None], labels, one_vs_rest)
+    errors, (first, second) = chances * weights, np.triu_indices(len(chances), 1)
+    spreads = () if not curved else errors * (1 - chances) if one_vs_rest else errors[first] * chances[second]
+    upper = np.flatnonzero(np.tri(design.shape[1]).T)
+    triangles = np.empty((len(spreads), len(upper)))
+    for triangle, spread in zip(triangles, spreads):
+        telling = np.flatnonzero(spread * len(spread) > _SLIGHT_CURVATURE * spread.sum())
+        rows = design.take(telling, axis=0)
+        rows *= np.sqrt(spread[telling, None])
+        triangle[:] = (rows.T @ rows).take(upper)
+    errors[labels, np.arange(len(labels))] -= weights
+    return Loss(losses @ weights, errors @ design, triangles)
+
+
+def _log_loss(
+    design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, class_weights: np.ndarray, one_vs_rest: bool
+) -> Loss:
+    """The weighted log loss of several models on some rows. Intermediate arrays are model x class x row."""
+    rows, flat = np.arange(len(labels)), (-1, len(labels))
+    margins = (coefficients.reshape(-1, design.shape[1]) @ design.T).reshape(*class_weights.shape, len(labels))
+    losses, chances = _losses_and_chances(margins, labels, one_vs_rest)
     weights = class_weights[:, labels]
     errors = chances * weights[:, None]
     spreads = np.multiply(errors, np.subtract(1, chances, out=chances), out=chances)
