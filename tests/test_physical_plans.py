@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tallyfold.queries import features, forms, intake, neighbours, tables, votes
+from tallyfold.models import knn
+from tallyfold.plans import train
+from tallyfold.queries import features, forms, intake, neighbours, tables, training, votes
 
 
 @pytest.fixture
@@ -57,3 +59,11 @@ def test_votes_are_filtered_at_the_scan_and_merged_before_one_shuffle(plan_of):
 
 def test_neighbours_are_searched_once(plan_of):
     assert steps(plan_of(neighbours.knn_neighbours)).count("ArrowEvalPython") == 1
+
+
+def test_records_are_not_broadcast_to_their_votes(spark, small_folder, monkeypatch):
+    joined, checkpoint, fit_ensemble = [], training.checkpoint, train.fit_ensemble
+    monkeypatch.setattr(train, "fit_ensemble", lambda *table: fit_ensemble(*table, {"knn": knn.Settings()}))
+    monkeypatch.setattr(training, "checkpoint", lambda rows: joined.append(rows) or checkpoint(rows))
+    training.model_save_load(spark, small_folder)
+    assert "Broadcast" not in joined[0]._jdf.queryExecution().executedPlan().toString()
