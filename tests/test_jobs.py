@@ -184,6 +184,16 @@ def test_incremental_scoring_survives_repeats_and_interruptions(spark, small_fol
     assert rows_of(results, "submission_id", "scored_in") == rows_of(expected)
 
 
+def test_answered_ids_are_not_broadcast(spark, small_folder, knn_folder, tmp_path, monkeypatch):
+    forms, form = inputs.table(spark, small_folder, "submissions"), inputs.patient_form(spark, small_folder)
+    unanswered, checkpoint, scorer = [], score.checkpoint, score.load_scorer(spark, knn_folder)
+    monkeypatch.setattr(score, "checkpoint", lambda rows: unanswered.append(rows) or checkpoint(rows))
+    for name in ("first", "second"):
+        score.score_unanswered(forms, form, scorer, str(tmp_path), name)
+    plan = unanswered[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
 def test_merges_may_be_reordered_repeated_and_interrupted(spark, small_folder, tmp_path):
     referrals, labels = (inputs.table(spark, small_folder, name) for name in ("referrals", "referral_labels"))
     months = calendar_months(labels, "labelled_at")
