@@ -72,7 +72,8 @@ def track_confusion(
         if counts.has(batch_id - 1):
             terms = terms.union(counts.snapshot(batch_id - 1))
         totals = terms.groupBy("actual", "predicted").agg(F.sum("case_count").alias("case_count"))
-        counts.write(totals.dropna().where("case_count > 0").coalesce(1), batch_id)
+        # Coalescing instead would make one task build the hash table of every shuffle partition.
+        counts.write(totals.dropna().where("case_count > 0").repartition(1), batch_id)
 
     def micros(time: str) -> str:
         return f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01', {time}), -1) AS micros"

@@ -100,6 +100,21 @@ def test_cases_move_between_confusion_cells(spark, small_folder, play):
     assert_same_table(votes.read_confusion(spark, output).toArrow(), run_sql(small_folder, votes_sql.WINNER_CONFUSION))
 
 
+def test_confusion_counts_are_summed_before_they_meet_in_one_task(spark, small_folder, tmp_path, monkeypatch):
+    plans, write = [], commits.CommitFolder.write
+
+    def watched(folder, rows, number):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(folder, rows, number)
+
+    monkeypatch.setattr(commits.CommitFolder, "write", watched)
+    cast = read_stream(spark, inputs.table_path(small_folder, "model_votes"), votes.VOTES_SCHEMA)
+    confirmed = read_stream(spark, inputs.table_path(small_folder, "case_outcomes"), votes.OUTCOMES_SCHEMA)
+    order, run = inputs.tie_order(spark, small_folder), Run(str(tmp_path / "progress"))
+    votes.track_confusion(cast, confirmed, order, str(tmp_path / "counts"), run).awaitTermination()
+    assert plans and all(plan.index("Exchange") < plan.index("HashAggregate") for plan in plans)
+
+
 @pytest.mark.parametrize(
     "track, statement",
     [
