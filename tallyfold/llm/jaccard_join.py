@@ -30,7 +30,17 @@ from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.exchange import CHUNK_BYTES, Chunks, Question, answers_in
 from tallyfold.llm.prefix_join import PrefixIndex, prefix_lengths
 from tallyfold.llm.tables import BROADCAST_KEYS, id_and_text, match_rows, scratch_tables, text_hash, with_group_values
-from tallyfold.llm.words import Words, offsets_of, owners, pack, ranges, run_starts, unpack, window_hashes
+from tallyfold.llm.words import (
+    Words,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    run_starts,
+    sorted_hashes,
+    unpack,
+    window_hashes,
+)
 from tallyfold.session import checkpoint
 
 BLOCK_SHINGLES = 2**18
@@ -100,7 +110,7 @@ def with_duplicate_cluster(documents: DataFrame, column: str = "cluster") -> Dat
 
 
 class _Shingles(NamedTuple):
-    """A chunk's distinct shingle ``hashes`` in ascending order, and its distinct pairs of ``row`` and ``shingle``."""
+    """A chunk's distinct shingle ``hashes`` and its distinct pairs of ``row`` and ``shingle``, by ascending hash."""
 
     hashes: np.ndarray
     row: np.ndarray
@@ -114,13 +124,12 @@ class _Shingles(NamedTuple):
         padded = np.zeros(starts[-1], np.uint64)
         padded[ranges(starts[:-1], words.counts)] = words.hashes()
         counts = np.minimum(np.maximum(words.counts - width + 1, 1), words.counts)
-        hashes = window_hashes(padded, width)[ranges(starts[:-1], counts)] >> 64 - _HASH_BITS
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        fresh = run_starts(hashes)
-        pairs = np.sort(owners(counts)[order].astype(np.int64) << 32 | fresh.cumsum() - 1)
-        pairs = pairs[run_starts(pairs)]
-        return cls(hashes[fresh], pairs >> 32, pairs & 2**32 - 1)
+        spare_bits = 64 - _HASH_BITS
+        hashes = window_hashes(padded, width)[ranges(starts[:-1], counts)]
+        hashes, order = sorted_hashes(hashes & ~np.uint64(2**spare_bits - 1))
+        fresh, rows = run_starts(hashes), owners(counts)[order]
+        distinct = fresh | run_starts(rows)
+        return cls(hashes[fresh] >> spare_bits, rows[distinct], fresh[distinct].cumsum() - 1)
 
 
 def _commonness(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -148,7 +157,11 @@ def _order_sets(chunk: pa.Table, replies: pa.Table, width: int, percent: int) ->
     is_shared = commonness[shingles] > 0
     sizes, shared_counts = (np.bincount(some, minlength=len(chunk)) for some in (rows, rows[is_shared]))
     prefixes = prefix_lengths(sizes, shared_counts, percent)
-    tokens = (commonness << _HASH_BITS | hashes.view(np.int64))[shingles[is_shared & (prefixes > 0)[rows]]]
+    may_link = (prefixes > 0)[rows]
+    pairs = np.sort(rows[may_link].astype(np.int64) << 32 | shingles[may_link])
+    rows, shingles = pairs >> 32, pairs & 2**32 - 1
+    shared = shingles[commonness[shingles] > 0]
+    tokens = commonness[shared] << _HASH_BITS | hashes.view(np.int64)[shared]
     offsets = offsets_of(np.where(prefixes > 0, shared_counts, 0))
 
     digests, anchors = [None] * len(chunk), np.zeros(len(chunk), np.int64)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import base64
+import binascii
 import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -24,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 # Stands between pieces. No piece can contain it, because texts are cut at a space followed by a letter.
 _SEPARATOR = "\0 x"
+# An encoder remembers the token counts of its first distinct pieces, up to this size.
+REMEMBERED_BYTES = 4 * 2**20
 
 
 def broadcast_vocabulary(spark: SparkSession, file_name: str, folder: str | None = None) -> Broadcast:
@@ -39,38 +42,66 @@ class BytePairEncoder:
     """Byte-level BPE from a rank file. It gives the same tokens as tiktoken, but merges each distinct word once."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        fields = rank_file.split()
+        ranks = dict(zip(map(binascii.a2b_base64, fields[::2]), map(int, fields[1::2]), strict=True))
         self.free_id = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
             "pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self.free_id}
         )
+        self._token_bytes = np.zeros(self.free_id, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+        self._known, self._known_counts = pa.array([], pa.binary()), np.empty(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and where each text's begin."""
-        ids, starts, lengths, first_pieces = self._pieces(texts)
-        return ids[ranges(starts, lengths)], offsets_of(lengths)[first_pieces]
+        distinct, codes, first_pieces = self._pieces(texts)
+        ids, bounds = self._merged(distinct)
+        lengths = np.diff(bounds)[codes]
+        return ids[ranges(bounds[codes], lengths)], offsets_of(lengths)[first_pieces]
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        _, _, lengths, first_pieces = self._pieces(texts)
-        return np.diff(offsets_of(lengths)[first_pieces])
-
-    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Cut before each space that begins a word, which no token spans, and encode the distinct pieces.
-
-        Returns their ids, each piece's start and length among those, and each text's first piece.
+        distinct, codes, first_pieces = self._pieces(texts)
+        places = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
+        counts = np.zeros(len(distinct) + 1, np.int64)
+        counts[places] = self._known_counts
+        new = np.flatnonzero(counts[:-1] == 0)
+        unknown = distinct.take(new)
+        counts[new] = np.diff(self._merged(unknown)[1])
+        if self._known.nbytes + unknown.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, unknown])
+            self._known_counts = np.append(self._known_counts, counts[new])
+        return np.diff(offsets_of(counts[codes])[first_pieces])
+
+    def _merged(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of the pieces, and where each piece's begin.
+
+        A piece that begins a word needs no separator before it, unless its start could complete one.
+        """
+        content, offsets = unpack(pieces, np.uint8)
+        first, second = (content.take(offsets[:-1] + place, mode="clip") for place in (0, 1))
+        safe = (np.diff(offsets) > 1) & (first == ord(" ")) & ~np.isin(second, (*_SPACE_LEADS, ord(_SEPARATOR[-1])))
+        gaps, separator = offsets[:-1][~safe], np.frombuffer(_SEPARATOR.encode(), np.uint8)
+        joined = np.insert(content, gaps.repeat(len(separator)), np.tile(separator, len(gaps)))
+        ids = self._encoding.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ids = ids[ids != self.free_id]
+        return ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets)
+
+    @staticmethod
+    def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Cut before each space that begins a word, which no token spans.
+
+        Returns the distinct pieces, each piece's place among those, and each text's first piece.
         """
         content, text_offsets = unpack(texts.cast(pa.binary()), np.uint8)
         is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut[spaces] = ~np.isin(content[spaces + 1], _SPACE_LEADS)
+        is_cut[:-2] = content[:-1] == ord(" ")
+        # Read as signed bytes, only printable ASCII lies above the space, and that needs no closer look.
+        doubtful = np.flatnonzero(is_cut[:-2] & (content[1:].view(np.int8) <= ord(" ")))
+        is_cut[doubtful] = ~np.isin(content[doubtful + 1], _SPACE_LEADS)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pack(content, cuts).dictionary_encode()
-        joined = _SEPARATOR.encode().join([*pieces.dictionary.to_numpy(zero_copy_only=False), b""]).decode()
-        ids = self._encoding.encode_to_numpy(joined, allowed_special="all")
-        bounds = np.append(0, np.flatnonzero(ids == self.free_id) + 1)
-        codes = pieces.indices.to_numpy()
-        return ids, bounds[codes], (np.diff(bounds) - 1)[codes], cuts.searchsorted(text_offsets)
+        return pieces.dictionary, pieces.indices.to_numpy(), cuts.searchsorted(text_offsets)
 
 
 class ByteFallback:

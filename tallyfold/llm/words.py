@@ -72,6 +72,25 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes in ascending order, and where each came from. Equal ones keep their order.
+
+    Sorting values is much faster than sorting places, so places ride in the low bits. That leaves few out of order.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & low_bits).view(np.int64)
+    hashes = hashes[order]
+    clashes = np.unique(keys[1:][hashes[1:] < hashes[:-1]] & ~low_bits)
+    first = keys.searchsorted(clashes)
+    places = ranges(first, keys.searchsorted(clashes | low_bits, "right") - first)
+    settled = places[np.argsort(hashes[places], kind="stable")]
+    hashes[places], order[places] = hashes[settled], order[settled]
+    return hashes, order
+
+
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, [seed] * len(encoded)), np.uint64, len(encoded))

@@ -10,7 +10,7 @@ from tallyfold.llm import queries, queries_sql
 from tallyfold.llm.components import smallest_reachable
 from tallyfold.llm.jaccard_join import link_similar, without_near_duplicates
 from tallyfold.llm.prefix_join import PrefixIndex
-from tallyfold.llm.words import offsets_of
+from tallyfold.llm.words import offsets_of, sorted_hashes
 from tests.llm.corpus import ascii_lower, documents, edited, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
@@ -92,3 +92,9 @@ def test_components_follow_long_chains_and_hubs(spark):
     edges = [*zip(chain, chain[1:]), *((5_000, spoke) for spoke in range(1_000, 1_300)), (7_000, 7_000)]
     expected = [(node, 0) for node in range(1, 200)] + [(node, 1_000) for node in [*range(1_001, 1_300), 5_000]]
     assert rows_of(smallest_reachable(frame(spark, "a long, b long", *edges))) == expected
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1) | st.integers(0, 2**64 - 1)))
+def test_hashes_sort_stably_even_if_only_their_low_bits_differ(values):
+    hashes, order = sorted_hashes(np.array(values, np.uint64))
+    assert list(zip(hashes.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -93,3 +94,20 @@ def test_the_query_keeps_near_copies_apart(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(no_documents):
     assert packed_sequences(no_documents, pack_documents(no_documents, source=None)).count() == 0
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, tokenizers.REMEMBERED_BYTES])
+def test_counts_are_those_of_each_text_alone_and_known_words_are_not_merged_again(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokenizers, "REMEMBERED_BYTES", remembered_bytes)
+    encoder = tokenizers.BytePairEncoder(Path(os.environ["TOKENIZER_DIR"], tokenizers.BYTE_PAIR_FILE).read_bytes())
+    # Deliberately garbled texts, made up for the test.
+    parts, draw = [" ", " ", " x", "\0", "\n", "a", "the", "'s", "7", "!", "é", "\u00a0", "\u3000"], random.Random(0)
+    for _ in range(20):
+        texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(200)]
+        expected = list(map(encoder._encoding.encode_ordinary, texts))
+        assert encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
+        assert encoder.encode(pa.array(texts))[0].tolist() == [token for tokens in expected for token in tokens]
+    merged, merge = [], encoder._merged
+    monkeypatch.setattr(encoder, "_merged", lambda pieces: merged.extend(pieces) or merge(pieces))
+    assert encoder.count(pa.array(texts)).tolist() == list(map(len, expected))
+    assert bool(merged) != bool(remembered_bytes)
