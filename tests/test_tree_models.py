@@ -210,3 +210,8 @@ def test_a_small_crown_budget_gives_the_same_unlimited_forest_of_patients(spark,
     assert loaded.crowns.count() == 3 and probabilities(loaded) == expected
     monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
     assert probabilities(replace(loaded)) == expected
+
+
+def test_a_forest_is_collected_and_broadcast_compressed(training):
+    model = forest.fit(training, forest.Settings(tree_count=16))
+    assert len(pickle.dumps(model._whole_trees.value)) < sum(nodes.nbytes for nodes in nodes_of(model)) / 2
