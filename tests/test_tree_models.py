@@ -1,10 +1,12 @@
 import math
 import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from tallyfold.functions.hashing import mix, uniform
 from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
 from tallyfold.models.binning import fit_edges, to_bins
 from tallyfold.operators import bounded
@@ -215,3 +217,25 @@ def test_a_small_crown_budget_gives_the_same_unlimited_forest_of_patients(spark,
 def test_a_forest_is_collected_and_broadcast_compressed(training):
     model = forest.fit(training, forest.Settings(tree_count=16))
     assert len(pickle.dumps(model._whole_trees.value)) < sum(nodes.nbytes for nodes in nodes_of(model)) / 2
+
+
+def test_bootstrap_draws_follow_the_poisson_distribution_function():
+    rules, ids = forest_trees.Rules(np.ones(2), 4, 1, 2, 1, 7), np.arange(20_000)
+    drawn = forest_trees.Entries.bootstrap(forest_trees.plant(range(3), rules), np.array([0, 2]), ids, rules.seed)
+    steps = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(16)])
+    draws = np.zeros((3, len(ids)), int)
+    draws[drawn.node, drawn.row] = drawn.draws
+    assert (draws[::2] == steps.searchsorted(uniform(mix(ids, rules.seed), np.array([[0], [2]])))).all()
+
+
+def test_counting_a_level_holds_no_array_of_all_rows_and_slots():
+    random, rules = np.random.default_rng(0), forest_trees.Rules(np.ones(2), 400, 1, 2, 1, 7)
+    bins, labels = random.integers(0, 32, (20_000, 400), np.uint8), random.integers(0, 2, 20_000)
+    entries, features = forest_trees.Entries.everywhere(np.array([0]), len(bins)), np.arange(rules.slot_count)[None]
+    tracemalloc.start()
+    cells, counts = forest_trees.tabulate(entries, np.array([0]), features, labels, bins, rules)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cells.tolist() == list(range(rules.slot_count * 32))
+    assert (counts[:, 1] == np.concatenate([np.bincount(bins[:, feature], labels) for feature in features[0]])).all()
+    assert peak < 8 * len(bins) * rules.slot_count
