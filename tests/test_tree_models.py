@@ -8,7 +8,7 @@ import pytest
 
 from tallyfold.functions.hashing import mix, uniform
 from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
-from tallyfold.models.binning import fit_edges, to_bins
+from tallyfold.models.binning import Packing, fit_edges, to_bins
 from tallyfold.operators import bounded
 from tallyfold.queries.inputs import patient_examples
 from tests.support import answers, blobs, job_count, rows_of, training_set
@@ -239,3 +239,19 @@ def test_counting_a_level_holds_no_array_of_all_rows_and_slots():
     assert cells.tolist() == list(range(rules.slot_count * 32))
     assert (counts[:, 1] == np.concatenate([np.bincount(bins[:, feature], labels) for feature in features[0]])).all()
     assert peak < 8 * len(bins) * rules.slot_count
+
+
+def test_packed_bins_read_back_and_indicators_take_a_bit():
+    edge_counts = np.array([1] * 9 + [31, 0, 16, 2, 15, 4])
+    edges = np.where(np.arange(31) < edge_counts[:, None], np.arange(31) + 0.5, np.inf)
+    bins, packing = to_bins(np.random.default_rng(0).integers(0, edge_counts + 1, (500, 15)), edges), Packing.of(edges)
+    assert packing.pack(bins).shape == (4, 500) and (packing.unpack(packing.pack(bins)).T == bins).all()
+
+
+def test_rows_travel_to_groves_in_parcels(training):
+    edges, rules = fit_edges(training), forest_trees.Rules(np.ones(3), training.width, 5, 2, 1, training.seed)
+    roots, packing = forest_trees.plant(range(4), rules), Packing.of(edges)
+    crown = forest_growth.Crown(edges, roots, np.arange(4, dtype=np.int32))
+    sent = rows_of(crown.parcels(training.rows.coalesce(1), packing, rules.seed), "grove", "length(rows)")
+    drawn = forest_trees.Entries.bootstrap(roots, np.arange(4), np.arange(len(LABELS)), rules.seed)
+    assert sent == list(enumerate(np.bincount(drawn.node) * (12 + packing.byte_count)))
