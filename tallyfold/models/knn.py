@@ -15,12 +15,15 @@ from tallyfold.models.training import TrainingSet
 from tallyfold.operators.metrics import confusion_counts
 from tallyfold.operators.neighbours import BroadcastIndex, CellIndex, exact_index
 from tallyfold.operators.scaling import Scaler
-from tallyfold.session import concurrently
+from tallyfold.session import checkpoint, concurrently, free_unused
 from tallyfold.sources import files
 
 # The values that a full search tries.
 GRID = {"k": [3, 5, 7, 9, 11], "weighting": ["uniform", "distance"]}
 
+# From this many rows on, one fold's search fills the cluster, and more at once would only multiply memory and disk.
+FOLD_BY_FOLD_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -87,11 +90,21 @@ def fit(training: TrainingSet, settings: Settings, held_out: int | None = None)
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
     """One search per fold, for the largest k, answers every candidate."""
     widest = Settings(k=max(candidate.k for candidate in candidates))
+    codes = array_of(f"{vote(candidate)}.code" for candidate in candidates)
 
     def search(fold: int) -> DataFrame:
         return fit(training, widest, fold).index.search(training.only(fold))
 
-    found = reduce(DataFrame.unionByName, concurrently(training.spark, search, training.folds))
-    codes = array_of(f"{vote(candidate)}.code" for candidate in candidates)
-    predictions = found.selectExpr("fold", "label AS actual", f"posexplode({codes}) AS (candidate_no, predicted)")
-    return confusion_counts(predictions, ["candidate_no", "fold"])
+    def count(found: DataFrame) -> DataFrame:
+        predictions = found.selectExpr("fold", "label AS actual", f"posexplode({codes}) AS (candidate_no, predicted)")
+        return confusion_counts(predictions, ["candidate_no", "fold"])
+
+    def finish(fold: int) -> DataFrame:
+        counts = checkpoint(count(search(fold)))
+        free_unused(training.spark)
+        return counts
+
+    if training.row_count < FOLD_BY_FOLD_ROWS:
+        return count(reduce(DataFrame.unionByName, concurrently(training.spark, search, training.folds)))
+    # A second fold hides the pauses of the first.
+    return reduce(DataFrame.unionByName, concurrently(training.spark, finish, training.folds, width=2))

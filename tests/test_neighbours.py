@@ -6,7 +6,7 @@ from tallyfold.models import knn
 from tallyfold.operators import bounded, neighbours
 from tallyfold.operators.scaling import Scaler
 from tallyfold.queries.inputs import patient_examples
-from tests.support import answers, rows_of, vector_rows
+from tests.support import answers, rows_of, training_set, vector_rows
 
 UNSCALED = Scaler(np.zeros(4), np.ones(4))
 
@@ -111,3 +111,13 @@ def test_queries_are_not_broadcast_however_small_they_look(spark, monkeypatch, c
     found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 3, cell_count=2).search(queries)
     assert len(found.collect()) == len(crowd[1])
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_search_keeps_only_the_counts_of_finished_folds(spark, monkeypatch, crowd):
+    candidates = [knn.Settings(3), knn.Settings(5, "distance")]
+    with training_set(spark, crowd[0], np.arange(len(crowd[0])) % 4, fold_count=3) as training:
+        expected = rows_of(knn.cross_validate(training, candidates))
+        monkeypatch.setattr(knn, "FOLD_BY_FOLD_ROWS", 0)
+        counts = knn.cross_validate(training, candidates)
+    assert "neighbours" not in counts._jdf.queryExecution().analyzed().toString()
+    assert rows_of(counts) == expected
