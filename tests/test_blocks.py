@@ -3,7 +3,7 @@ import pickle
 import numpy as np
 
 from tallyfold.models import blocks, svm
-from tests.support import training_set
+from tests.support import training_set, vector_rows
 
 WHOLE_NUMBERS = np.random.default_rng(0).integers(0, 50, (1_000, 20))
 LABELS = (WHOLE_NUMBERS[:, 0] > 25).astype(int)
@@ -21,3 +21,9 @@ def test_linear_machines_cache_rows_in_their_narrow_type(spark, monkeypatch):
         model = svm.fit(training, svm.Settings(c_value=0.1))
     assert (model.answer(model.basis.design(WHOLE_NUMBERS))["code"] == LABELS).mean() > 0.95
     assert max(sizes) < 3 * WHOLE_NUMBERS.size
+
+
+def test_wide_rows_are_cut_into_few_whole_waves_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "task_slots", lambda _: 12)
+    with blocks.Blocks.of(vector_rows(spark, WHOLE_NUMBERS, LABELS), 4_000_000, 769) as cached:
+        assert cached.partition_count == 96
