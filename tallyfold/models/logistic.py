@@ -184,8 +184,10 @@ class Fits:
 
         def measure(block: Block) -> Loss:
             rows = block.without(fold)
+            if not curved:
+                return _plain_log_loss(rows, scaler, coefficients, weights, one_vs_rest)
             design = with_intercept(scaler.apply(rows.values))
-            return _single_log_loss(design, rows.labels, coefficients, weights[rows.labels], one_vs_rest, curved)
+            return _curved_log_loss(design, rows.labels, coefficients, weights[rows.labels], one_vs_rest)
 
         size = 4 * len(contrasts) * width * (width + 1) * curved
         value, gradient, triangles = self._training.blocks.total(measure, size)
@@ -247,18 +249,36 @@ def _losses_and_chances(margins: np.ndarray, labels: np.ndarray, one_vs_rest: bo
     return losses, chances
 
 
-def _single_log_loss(
-    design: np.ndarray,
-    labels: np.ndarray,
-    coefficients: np.ndarray,
-    weights: np.ndarray,
-    one_vs_rest: bool,
-    curved: bool,
+def _plain_log_loss(
+    rows: Block, scaler: Scaler, coefficients: np.ndarray, class_weights: np.ndarray, one_vs_rest: bool
 ) -> Loss:
-    """One model's weighted log loss on some rows; if ``curved``, with the upper triangles of its Hessian's terms."""
+    """One model's weighted log loss and gradient on unscaled rows.
+
+    Rows are centred a small tile at a time, and the scale is applied to the coefficients and the gradient instead.
+    """
+    slopes, value, gradient = coefficients[:, :-1] / scaler.scale, 0.0, np.zeros_like(coefficients)
+    for tile in row_slices(len(rows.ids), max(_TILE_CELLS // (2 * len(scaler.mean)), 256)):
+        centred, labels = rows.values[tile].astype(float), rows.labels[tile]
+        centred -= scaler.mean
+        margins = slopes @ centred.T + coefficients[:, -1:]
+        (losses,), (errors,) = _losses_and_chances(margins[None], labels, one_vs_rest)
+        weights = class_weights[labels]
+        errors[labels, np.arange(len(labels))] -= 1
+        errors *= weights
+        value += losses @ weights
+        gradient[:, :-1] += errors @ centred
+        gradient[:, -1] += errors.sum(axis=1)
+    gradient[:, :-1] /= scaler.scale
+    return Loss(value, gradient, np.empty(0))
+
+
+def _curved_log_loss(
+    design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, weights: np.ndarray, one_vs_rest: bool
+) -> Loss:
+    """One model's weighted log loss on some rows, with the upper triangles of its Hessian's terms."""
     (losses,), (chances,) = _losses_and_chances((coefficients @ design.T)[None], labels, one_vs_rest)
     errors, (first, second) = chances * weights, np.triu_indices(len(chances), 1)
-    spreads = () if not curved else errors * (1 - chances) if one_vs_rest else errors[first] * chances[second]
+    spreads = errors * (1 - chances) if one_vs_rest else errors[first] * chances[second]
     upper = np.flatnonzero(np.tri(design.shape[1]).T)
     triangles = np.empty((len(spreads), len(upper)))
     for triangle, spread in zip(triangles, spreads):
