@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from tallyfold.functions.arrays import narrowed, to_matrix
+from tallyfold.functions.arrays import narrowed, row_slices, to_matrix
 from tallyfold.session import shared_folder, task_slots
 
 # Below this many rows a further task costs more than it saves.
 MIN_PARTITION_ROWS = 4_096
 # Reckoned in doubles. Most blocks are narrower, and a task reads one at a time.
 MAX_PARTITION_BYTES = 256 * 2**20
+# Sums of whole numbers over a block may rely on this, whatever size Arrow batches are set to.
+MAX_BLOCK_ROWS = 2**15
 FAN_IN = 16
 # Partial sums up to this size in all are collected, which saves a shuffle.
 COLLECT_BYTES = 8 * 2**20
@@ -97,7 +99,7 @@ class Blocks:
         partition_count = _partition_count(row_count, width, task_slots(rows.sparkSession))
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (whole[part] for whole in batches for part in row_slices(whole.num_rows, MAX_BLOCK_ROWS)):
                 fields = [batch[name].to_numpy() for name in ("row_id", "label", "fold")]
                 values = narrowed(to_matrix(batch["features"]))
                 yield pa.record_batch({"block": [pickle.dumps([*fields, values])]})

@@ -122,15 +122,13 @@ class _Run(NamedTuple):
 class _Rows(NamedTuple):
     """A block, binned once for the runs of a lane that hold out the same fold. Held-out rows come last.
 
-    ``keys``, ``touched`` and ``of_cells`` cover only the training rows. The dictionaries are keyed by run number.
+    ``keys`` covers only the training rows, and ``packed`` holds the bins. The dictionaries are keyed by run number.
     """
 
     cells: Cells
     keys: np.ndarray
     labels: np.ndarray
-    bins: np.ndarray
-    touched: np.ndarray
-    of_cells: np.ndarray
+    packed: np.ndarray
     margins: dict[int, np.ndarray]
     gradients: dict[int, Gradients]
 
@@ -140,22 +138,26 @@ class _Rows(NamedTuple):
         block, trained = block.take(np.argsort(is_held_out, kind="stable")), slice(np.count_nonzero(~is_held_out))
         cells, bins = Cells.of(start.edges), to_bins(block.values, start.edges)
         keys, margins = mix(block.ids[trained], run.seed), dict.fromkeys(run_nos, start.margins(block.values))
-        touched, of_cells = cells.touched_by(bins[trained]), cells.row_sets(bins[trained])
-        return cls(cells, keys, block.labels, bins, touched, of_cells, margins, {})
+        return cls(cells, keys, block.labels, cells.packing.pack(bins), margins, {})
+
+    @property
+    def trained(self) -> np.ndarray:
+        return self.packed[:, : len(self.keys)]
 
     def in_round(self, round_no: int, runs: dict[int, _Run], grown: dict[int, Trees]) -> _Rows:
         """Take in the trees of the round before, and compute the gradients of the runs that go on."""
-        trained, margins, weights = slice(len(self.keys)), {}, []
+        trained, margins, gradients = slice(len(self.keys)), {}, {}
         for run_no in runs.keys() & self.margins.keys():
             margins[run_no] = own = self.margins_with(run_no, grown.get(run_no))
             sampled = runs[run_no].sampled(round_no, len(own), self.keys)
-            weights.append(Gradients.weights_at(own[:, trained], self.labels[trained], sampled))
-        gradients = Gradients.of_each(weights, self.cells, self.touched)
-        return self._replace(margins=margins, gradients=dict(zip(margins, gradients)))
+            gradients[run_no] = Gradients.at(own[:, trained], self.labels[trained], sampled, self.cells, self.trained)
+        return self._replace(margins=margins, gradients=gradients)
 
     def margins_with(self, run_no: int, trees: Trees | None) -> np.ndarray:
         margins = self.margins[run_no]
-        return margins if trees is None else margins + trees.outputs(self.bins, len(margins))
+        if trees is None:
+            return margins
+        return margins + trees.outputs(self.cells.packing.unpack(self.packed).T, len(margins))
 
 
 def _chances(margins: np.ndarray) -> np.ndarray:
@@ -320,7 +322,7 @@ def _grow_round(
 
 def _measure(growing: dict[int, Arrays], lane: list[_Rows]) -> dict[int, np.ndarray]:
     return {
-        run_no: rows.gradients[run_no].histograms(Growth.of(growing[run_no]), rows.cells, rows.of_cells, rows.touched)
+        run_no: rows.gradients[run_no].histograms(Growth.of(growing[run_no]), rows.cells, rows.trained)
         for rows in lane
         for run_no in rows.gradients.keys() & growing.keys()
     }

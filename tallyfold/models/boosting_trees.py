@@ -1,7 +1,8 @@
 """One round of boosting: the histograms that tasks compute, and the trees that their sums lead to.
 
-A row's gradient and Hessian travel as one complex number and are rounded to a fixed grid. Sums on that grid are
-exact, so the trees do not depend on how rows are partitioned or in which order tasks finish.
+A row's gradient and Hessian are rounded to a fixed grid. Within a block they share one integer, and their sums travel
+as one complex number. Sums on that grid are exact, so the trees do not depend on how rows are partitioned or in which
+order tasks finish.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyfold.functions.arrays import row_slices
 from tallyfold.functions.probabilities import softmax
+from tallyfold.models.binning import Packing
 
 # The L2 penalty on leaf values, and the least summed Hessian that a leaf may hold.
 LEAF_PENALTY = 1.0
@@ -19,47 +20,64 @@ MIN_CHILD_WEIGHT = 1.0
 _MIN_GAIN = 1e-6
 _GRID = 2.0**16
 _NO_CUT = 255
+# The low bits of a weight hold the Hessian and the others the gradient, each with room for its sum over a block.
+_HESSIAN_BITS = 31
+# From this many rows per leaf on, it pays to count all features of a byte at once and to part their sums afterwards.
+_JOINT_ROWS = 64
 
 Arrays = tuple[np.ndarray, ...]
 
 
 class Cells(NamedTuple):
-    """Histogram columns: one per feature and bin above 0, then one for all rows, then one that pads short rows."""
+    """Histogram columns: one per feature and bin above 0, then one for all rows."""
 
     feature: np.ndarray
     bin: np.ndarray
     last_of_feature: np.ndarray
+    packing: Packing
 
     @classmethod
     def of(cls, edges: np.ndarray) -> Cells:
         feature, edge = np.nonzero(np.isfinite(edges))
-        return cls(feature, edge + 1, np.searchsorted(feature, feature, side="right") - 1)
-
-    def touched_by(self, bins: np.ndarray) -> np.ndarray:
-        """The columns that each row adds to. Skipping bin 0 makes unset indicators free."""
-        count = len(self.feature)
-        first = np.searchsorted(self.feature, np.arange(bins.shape[1]))
-        columns = np.c_[np.where(bins > 0, first + bins - 1, count + 1), np.full(len(bins), count)]
-        width = np.count_nonzero(bins, axis=1).max(initial=0) + 1
-        return np.sort(columns, axis=1)[:, :width].astype(np.min_scalar_type(count + 1))
-
-    def row_sets(self, bins: np.ndarray) -> np.ndarray:
-        """For each cell, the rows at or above its bin, as packed bits."""
-        return np.packbits(bins.T[self.feature] >= self.bin[:, None], axis=1)
-
-    def histograms_of_all(self, weights: np.ndarray, touched: np.ndarray) -> np.ndarray:
-        """The histogram over all rows for each row of ``weights``, which is one matrix product.
-
-        Tiles of 256 rows keep its sums below 2**24, where single precision is still exact.
-        """
-        stacked, marks = np.vstack([weights.real, weights.imag]), np.zeros((256, len(self.feature) + 2), np.float32)
-        sums = np.zeros((len(stacked), marks.shape[1]))
-        for part in row_slices(len(touched), len(marks)):
-            tile = marks[: len(touched[part])]
-            tile.fill(0)
-            np.put_along_axis(tile, touched[part], 1, axis=1)
-            sums += stacked[:, part] @ tile
-        return sums[: len(weights)] + 1j * sums[len(weights) :]
+        return cls(feature, edge + 1, np.searchsorted(feature, feature, side="right") - 1, Packing.of(edges))
+
+    def row_sets(self, packed: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each feature and cut, the rows whose bin reaches it, as packed bits."""
+        cells, places = np.unique(self.feature.searchsorted(features) + cuts - 1, return_inverse=True)
+        reaches = self.packing.unpack(packed, self.feature[cells]) >= self.bin[cells, None].astype(np.uint8)
+        return np.packbits(reaches, axis=1)[places]
+
+    def histograms(
+        self, packed: np.ndarray, leaves: np.ndarray, rows: np.ndarray, weights: np.ndarray, leaf_count: int
+    ) -> np.ndarray:
+        """Each leaf's summed gradients and Hessians per column, from the leaf, row and weight of every member."""
+
+        def summed(values: np.ndarray, bits: int) -> np.ndarray:
+            by_leaf = np.zeros((leaf_count, 1 << bits), np.int64)
+            np.add.at(by_leaf.ravel(), offsets[bits] + values, weights)
+            return np.ascontiguousarray(by_leaf.T)
+
+        packing, is_joint = self.packing, len(rows) >= _JOINT_ROWS * leaf_count
+        offsets = {bits: leaves << bits for bits in ([8] if is_joint else set(packing.bits.tolist()))}
+        firsts = self.feature.searchsorted(np.arange(len(packing.byte) + 1)).tolist()
+        sums = np.empty((len(self.feature) + 1, leaf_count), np.int64)
+        for byte, column in enumerate(packed):
+            values = column.take(rows)
+            joint = summed(values, 8) if is_joint else None
+            features = np.flatnonzero(packing.byte == byte)
+            # Each feature in turn lies in the lowest of the bits that are left.
+            for feature in features[packing.shift[features].argsort()].tolist():
+                bits, first, end = int(packing.bits[feature]), firsts[feature], firsts[feature + 1]
+                if is_joint:
+                    joint = joint.reshape(-1, 1 << bits, leaf_count)
+                    by_bin, joint = joint.sum(axis=0), joint.sum(axis=1)
+                else:
+                    by_bin, values = summed(values & (1 << bits) - 1, bits), values >> bits
+                sums[first:end] = by_bin[1 : 1 + end - first]
+        sums[-1] = by_bin.sum(axis=0)
+        sums, found = np.ascontiguousarray(sums.T), np.empty((leaf_count, len(sums)), complex)
+        found.real, found.imag = sums >> _HESSIAN_BITS, sums & (1 << _HESSIAN_BITS) - 1
+        return found
 
     def at_or_above(self, histograms: np.ndarray) -> np.ndarray:
         """Each cell's sum plus those of the higher bins of its feature."""
@@ -98,13 +116,14 @@ class Trees(NamedTuple):
             nodes = left[nodes] + (flat[feature[nodes] + row_starts] >= self.cut[nodes])
         return self.value[nodes]
 
-    def row_sets(self, of_roots: np.ndarray, cells: Cells, of_cells: np.ndarray) -> np.ndarray:
+    def row_sets(self, of_roots: np.ndarray, cells: Cells, packed: np.ndarray) -> np.ndarray:
         """The rows in every node as packed bits, which takes two bit operations per split."""
         sets = np.empty((len(self.left), of_roots.shape[1]), np.uint8)
         sets[: len(of_roots)] = of_roots
         inner = np.flatnonzero(self.cut != _NO_CUT)
+        sets[self.left[inner] + 1] = cells.row_sets(packed, self.feature[inner], self.cut[inner])
         for parents in np.split(inner, self.depth[inner].searchsorted(range(1, self.depth[-1]))):
-            right = sets[parents] & of_cells[cells.feature.searchsorted(self.feature[parents]) + self.cut[parents] - 1]
+            right = sets[parents] & sets[self.left[parents] + 1]
             sets[self.left[parents]], sets[self.left[parents] + 1] = sets[parents] ^ right, right
         return sets
 
@@ -161,55 +180,56 @@ class Gradients(NamedTuple):
     in_roots: np.ndarray
     at_roots: np.ndarray
 
-    @staticmethod
-    def weights_at(margins: np.ndarray, labels: np.ndarray, sampled: np.ndarray | bool) -> np.ndarray:
+    @classmethod
+    def at(
+        cls, margins: np.ndarray, labels: np.ndarray, sampled: np.ndarray | bool, cells: Cells, packed: np.ndarray
+    ) -> Gradients:
         """``sampled`` says, per class, which rows its tree sees."""
-        chances, weights = softmax(margins), np.empty(margins.shape, np.complex64)
-        weights.imag = np.rint(2 * _GRID * chances * (1 - chances)) * sampled
+        chances = softmax(margins)
+        hessians = np.rint(2 * _GRID * chances * (1 - chances)).astype(np.int32)
         chances[labels, np.arange(len(labels))] -= 1
-        weights.real = np.rint(_GRID * chances) * sampled
-        return weights
-
-    @classmethod
-    def of_each(cls, weights: list[np.ndarray], cells: Cells, touched: np.ndarray) -> list[Gradients]:
-        at_roots = np.split(cells.histograms_of_all(np.vstack(weights), touched), len(weights)) if weights else []
-        return [cls(own, np.packbits(own != 0, axis=1), sums) for own, sums in zip(weights, at_roots)]
-
-    def histograms(self, growth: Growth, cells: Cells, of_cells: np.ndarray, touched: np.ndarray) -> np.ndarray:
+        weights = np.rint(_GRID * chances).astype(np.int64)
+        weights <<= _HESSIAN_BITS
+        weights += hessians
+        weights *= sampled
+        counts = weights != 0
+        members = np.flatnonzero(counts)
+        roots = np.arange(len(weights)).repeat(np.count_nonzero(counts, axis=1))
+        at_roots = cells.histograms(packed, roots, members - roots * len(labels), weights.take(members), len(weights))
+        return cls(weights, np.packbits(counts, axis=1), at_roots)
+
+    def histograms(self, growth: Growth, cells: Cells, packed: np.ndarray) -> np.ndarray:
         """For each open leaf, the summed gradients and Hessians per cell, and last their total.
 
         A leaf that holds most rows of its tree is not counted, but follows from the root by subtraction.
         """
         trees, open_nodes, open_classes = growth
         if trees.depth[-1] == 0:
-            return self.at_roots[:, :-1]
-        sets = trees.row_sets(self.in_roots, cells, of_cells)
-        sizes, width = np.bitwise_count(sets).sum(axis=1), self.at_roots.shape[1]
+            return self.at_roots
+        sets = trees.row_sets(self.in_roots, cells, packed)
+        sizes = np.bitwise_count(sets).sum(axis=1, dtype=np.int32)
         derived = np.flatnonzero(2 * sizes[open_nodes] > sizes[open_classes])
-        classes, firsts = np.unique(open_classes, return_index=True)
-        roots, places = open_classes[derived], classes.searchsorted(open_classes[derived])
+        roots = open_classes[derived]
+        of_trees = list(map(slice, open_classes.searchsorted(roots), open_classes.searchsorted(roots, side="right")))
         # In the place of such a leaf, the tree's closed leaves are counted, which the subtraction needs.
         counted = sets[open_nodes]
-        counted[derived] = sets[roots] ^ np.bitwise_or.reduceat(counted, firsts)[places]
+        for leaf, root, of_tree in zip(derived, roots, of_trees):
+            counted[leaf] = sets[root] ^ np.bitwise_or.reduce(counted[of_tree])
 
         leaves, rows = _members(counted)
-        weights, per_row = self.weights[open_classes[leaves], rows].astype(complex), touched.shape[1]
-        sums = np.zeros((len(open_nodes), width), complex)
-        for part in row_slices(len(rows), 512):
-            columns = (leaves[part] * width).repeat(per_row)
-            columns += touched.take(rows[part], axis=0).ravel()
-            np.add.at(sums.ravel(), columns, weights[part].repeat(per_row))
-        for leaf, root, first, end in zip(derived, roots, firsts[places], np.append(firsts[1:], len(sums))[places]):
-            sums[leaf] = self.at_roots[root] - sums[first:end].sum(axis=0)
-        return sums[:, :-1]
+        weights = self.weights.take((open_classes * self.weights.shape[1]).take(leaves) + rows)
+        sums = cells.histograms(packed, leaves, rows, weights, len(open_nodes))
+        for leaf, root, of_tree in zip(derived, roots, of_trees):
+            sums[leaf] = self.at_roots[root] - sums[of_tree].sum(axis=0)
+        return sums
 
 
 def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The set and the row of every bit that is 1."""
     filled = np.flatnonzero(sets > 0)
     bits = np.flatnonzero(np.unpackbits(sets.take(filled)).view(bool))
-    owners, places = np.divmod(filled, sets.shape[1])
-    return owners[bits >> 3], places[bits >> 3] << 3 | bits & 7
+    (owners, places), byte = np.divmod(filled, sets.shape[1]), bits >> 3
+    return owners.take(byte), (8 * (places - np.arange(len(places)))).take(byte) + bits
 
 
 def _newton_step(sums: np.ndarray) -> np.ndarray:

@@ -255,3 +255,20 @@ def test_rows_travel_to_groves_in_parcels(training):
     sent = rows_of(crown.parcels(training.rows.coalesce(1), packing, rules.seed), "grove", "length(rows)")
     drawn = forest_trees.Entries.bootstrap(roots, np.arange(4), np.arange(len(LABELS)), rules.seed)
     assert sent == list(enumerate(np.bincount(drawn.node) * (12 + packing.byte_count)))
+
+
+def test_boosting_caches_few_bytes_per_row_beside_its_margins():
+    values, edges = np.random.default_rng(0).integers(0, 2, (10_000, 64)), np.full((64, 31), np.inf)
+    edges[:, 0] = 0.5
+    block = blocks.Block(np.arange(10_000), np.zeros(10_000, np.int32), np.zeros(10_000, np.int32), values)
+    rows = boosting._Rows.of(block, boosting.Model(edges, np.zeros(2)), boosting._Run(boosting.Settings(), None, 1), [])
+    assert len(pickle.dumps(rows)) < 25 * len(values)
+
+
+def test_boosting_sums_stay_exact_with_very_large_arrow_batches(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 10**6)
+    at_once, labels = spark.newSession(), (np.arange(80_000) >= 70_000).astype(int)
+    at_once.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    with training_set(at_once, labels[:, None], labels) as rows:
+        model = boosting.fit(rows, boosting.Settings(round_count=1, max_depth=1, learning_rate=1.0))
+    assert model.margins(np.array([[0], [1]]))[0] == pytest.approx([35_000 / 35_001, -5_000 / 5_001])
