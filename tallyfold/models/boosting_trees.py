@@ -110,12 +110,26 @@ class Trees(NamedTuple):
 
     def outputs(self, bins: np.ndarray, class_count: int) -> np.ndarray:
         """What the round adds to the margins, which have one row per class."""
-        nodes, flat, row_starts = np.arange(class_count)[:, None], bins.ravel(), np.arange(len(bins)) * bins.shape[1]
-        feature, left = self.feature.astype(int), self.left.astype(int)
+        columns = np.ascontiguousarray(bins.T)
+        if len(self.left) <= 256:
+            return self.value.take(self._leaves_by_split(columns, class_count))
+        nodes, flat, rows = np.arange(class_count)[:, None], columns.ravel(), np.arange(len(bins))
+        starts, left = self.feature.astype(int) * len(bins), self.left.astype(int)
         for _ in range(self.depth[-1]):
-            nodes = left[nodes] + (flat[feature[nodes] + row_starts] >= self.cut[nodes])
+            nodes = left[nodes] + (flat[starts[nodes] + rows] >= self.cut[nodes])
         return self.value[nodes]
 
+    def _leaves_by_split(self, columns: np.ndarray, class_count: int) -> np.ndarray:
+        """With few splits, comparing a whole column of bytes for each is faster than a look-up per row and level."""
+        nodes = np.arange(class_count, dtype=np.uint8)[:, None].repeat(columns.shape[1], axis=1)
+        class_of = np.arange(len(self.left))
+        for node in np.flatnonzero(self.cut != _NO_CUT).tolist():
+            left, at = int(self.left[node]), nodes[class_of[node]]
+            class_of[left : left + 2] = class_of[node]
+            goes_right = columns[self.feature[node]] >= self.cut[node]
+            at += (at == node).view(np.uint8) * (goes_right.view(np.uint8) + (left - node))
+        return nodes
+
     def row_sets(self, of_roots: np.ndarray, cells: Cells, packed: np.ndarray) -> np.ndarray:
         """The rows in every node as packed bits, which takes two bit operations per split."""
         sets = np.empty((len(self.left), of_roots.shape[1]), np.uint8)

@@ -272,3 +272,27 @@ def test_boosting_sums_stay_exact_with_very_large_arrow_batches(spark, monkeypat
     with training_set(at_once, labels[:, None], labels) as rows:
         model = boosting.fit(rows, boosting.Settings(round_count=1, max_depth=1, learning_rate=1.0))
     assert model.margins(np.array([[0], [1]]))[0] == pytest.approx([35_000 / 35_001, -5_000 / 5_001])
+
+
+@pytest.mark.parametrize("max_depth", [3, 9])
+def test_small_and_large_boosted_trees_lead_each_row_to_its_leaf(spark, max_depth):
+    vectors, labels = blobs(4_000)
+    with training_set(spark, vectors, labels) as rows:
+        model = boosting.fit(rows, boosting.Settings(round_count=1, max_depth=max_depth))
+    (trees,) = model.rounds
+
+    def output(node, bins):
+        child = trees.left[node] + (bins[trees.feature[node]] >= trees.cut[node])
+        return trees.value[node] if child == node else output(child, bins)
+
+    expected = [[output(root, bins) for bins in to_bins(QUERIES, model.edges)] for root in range(3)]
+    assert (len(trees.left) > 256) == (max_depth > 3) and (model.margins(QUERIES) == expected).all()
+
+
+def test_a_large_boosting_run_frees_earlier_checkpoints(training, monkeypatch):
+    settings, freed, free_unused = boosting.Settings(round_count=5, max_depth=1), [], boosting.free_unused
+    expected = boosting.fit(training, settings).margins(QUERIES)
+    monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
+    monkeypatch.setattr(boosting, "FREEING_ROWS", 0)
+    monkeypatch.setattr(boosting, "free_unused", lambda spark: freed.append(free_unused(spark)))
+    assert (boosting.fit(training, settings).margins(QUERIES) == expected).all() and len(freed) == 2
