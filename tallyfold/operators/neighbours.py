@@ -297,11 +297,11 @@ class CellIndex:
         return visitors.cogroup(stored).applyInArrow(compare, f"row_id bigint, neighbours {NEIGHBOURS_TYPE}")
 
     def _merge(self, found: DataFrame) -> DataFrame:
-        """The k nearest of all that a query found in any group."""
-        place = F.row_number().over(Window.partitionBy("row_id").orderBy("neighbour.nearness", "neighbour.row_id"))
-        ranked = found.select("row_id", F.explode("neighbours").alias("neighbour")).withColumn("place", place)
-        best = ranked.where(F.col("place") <= self._k)
-        return best.groupBy("row_id").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
+        """The k nearest of all that a query found, which is at most one short list per group that it met."""
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self._k)
+        # A task seldom holds two lists of one query, so merging before the shuffle would only add a sort.
+        lists = found.where("size(neighbours) > 0").repartition("row_id")
+        return lists.groupBy("row_id").agg(nearest.alias("neighbours"))
 
 
 def _with_packed(rows: DataFrame) -> DataFrame:

@@ -121,3 +121,11 @@ def test_a_large_search_keeps_only_the_counts_of_finished_folds(spark, monkeypat
         counts = knn.cross_validate(training, candidates)
     assert "neighbours" not in counts._jdf.queryExecution().analyzed().toString()
     assert rows_of(counts) == expected
+
+
+def test_neighbour_lists_are_merged_without_a_row_per_neighbour(spark, crowd):
+    stored, queries = (table(spark, vectors) for vectors in crowd)
+    found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 11, cell_count=2).search(queries)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+    assert found_ids(found) == brute_force(*crowd, 11)
