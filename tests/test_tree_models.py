@@ -11,7 +11,7 @@ from tallyfold.models import blocks, boosting, forest, forest_growth, forest_tre
 from tallyfold.models.binning import Packing, fit_edges, to_bins
 from tallyfold.operators import bounded
 from tallyfold.queries.inputs import patient_examples
-from tests.support import answers, blobs, job_count, rows_of, training_set
+from tests.support import answers, blobs, job_count, rows_of, training_set, vector_rows
 
 VECTORS, LABELS = blobs(600)
 # A third of the rows are copies of one vector, under all three classes.
@@ -296,3 +296,18 @@ def test_a_large_boosting_run_frees_earlier_checkpoints(training, monkeypatch):
     monkeypatch.setattr(boosting, "FREEING_ROWS", 0)
     monkeypatch.setattr(boosting, "free_unused", lambda spark: freed.append(free_unused(spark)))
     assert (boosting.fit(training, settings).margins(QUERIES) == expected).all() and len(freed) == 2
+
+
+def test_groves_vote_in_bundles_for_every_smaller_forest(spark, training, monkeypatch):
+    model, rows = forest.fit(training, forest.Settings(tree_count=8)), vector_rows(spark, QUERIES, LABELS[:200])
+    variants = [forest.Settings(8), forest.Settings(3, 2), forest.Settings(3), forest.Settings(8, 2)]
+
+    def votes(fitted, wanted):
+        answered = fitted.consult(rows, wanted, lambda cast: cast.reshape(len(cast), -1), "array<double>")
+        return np.array([cast for _, cast in rows_of(answered, "row_id", "answer")])
+
+    expected = np.hstack([votes(model, [variant]) for variant in variants])
+    assert model._partial_votes(rows, 0, [forest_trees.Reading(8, math.inf, 2)]).count() == len(QUERIES)
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(forest, "BUNDLE_GROVES", 3)
+    assert (votes(replace(model), variants) == expected).all()
