@@ -30,7 +30,7 @@ from tallyfold.functions.sql import value_at
 from tallyfold.operators import bounded
 from tallyfold.operators.scaling import Scaler, moments_by
 from tallyfold.operators.splitting import SEED
-from tallyfold.session import checkpoint, task_slots
+from tallyfold.session import checkpoint, free_unused, task_slots
 
 NEIGHBOURS_TYPE = "array<struct<nearness: double, row_id: bigint, label: int, distance: double>>"
 
@@ -204,6 +204,9 @@ class CellIndex:
             .withColumn("reach", F.expr(f"coalesce(get(neighbours, {self._k - 1}).nearness + 1e-9, double('inf'))"))
             .withColumn("cells", F.array_except(in_reach, "cells"))
         )
+        if sizes.sum() > CELL_ROWS:
+            # The copies of the stored rows that the first visits shuffled need not lie beside those of the second.
+            free_unused(queries.sparkSession)
         return second_plan.select("row_id", "neighbours").union(self._visit(second_plan))
 
     @cached_property

@@ -129,3 +129,13 @@ def test_neighbour_lists_are_merged_without_a_row_per_neighbour(spark, crowd):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan and "Window" not in plan
     assert found_ids(found) == brute_force(*crowd, 11)
+
+
+def test_a_large_search_frees_its_first_shuffles_before_the_second(spark, monkeypatch, crowd):
+    freed, free_unused = [], neighbours.free_unused
+    monkeypatch.setattr(neighbours, "free_unused", lambda session: freed.append(free_unused(session)))
+    monkeypatch.setattr(neighbours, "SMALL_BATCH_BYTES", 0)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 500)
+    stored, queries = (table(spark, vectors) for vectors in crowd)
+    found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 3, cell_count=3).search(queries)
+    assert len(freed) == 1 and found_ids(found) == brute_force(*crowd, 3)
