@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tallyfold.functions.arrays import row_slices
 from tallyfold.functions.boxes import Nest
+from tallyfold.functions.categories import Arranged, CategoryTree
 
 _TILE_CELLS = 4_000_000
 _ROWS_PER_BUNDLE = 32
@@ -13,6 +16,10 @@ _ROWS_PER_BUNDLE = 32
 _HOME_ROWS = 4_096
 _BOX_TILE_CELLS = 200_000
 _PAIRS_AT_ONCE = 200_000
+# A search by category takes a first reach from the points that differ in up to about this many columns.
+_HOME_COLUMNS = 2.1
+# Below this squared length no single-precision product overflows.
+_SAFE_LENGTH = 1e36
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,6 +45,7 @@ def k_nearest(
     extended = np.zeros((depth * bundle_count, width + 1), np.float32)
     extended[: len(points)] = _extended(points)
     extended[len(points) :, width] = np.finfo(np.float32).max
+    longest = extended[: len(points), width].max(initial=0)
     tile_rows = max(min(_TILE_CELLS // len(extended), len(queries)), 32)
     buffer = np.empty((tile_rows, len(extended)), np.float32)
 
@@ -45,6 +53,7 @@ def k_nearest(
     for part in row_slices(len(queries), tile_rows):
         tile = queries[part]
         length = np.einsum("ij,ij->i", tile, tile)
+        length[~(length + longest < _SAFE_LENGTH)] = np.nan
         rough = np.matmul(np.c_[tile, np.ones(len(tile))].astype(np.float32), extended.T, out=buffer[: len(tile)])
         rough = rough.reshape(len(tile), depth, bundle_count)
         # The k-th smallest of the bundles' minima bounds the k-th distance, at a fraction of the cost of selecting it.
@@ -96,9 +105,77 @@ def k_nearest_in_boxes(
             hopeful = np.flatnonzero(~(rough.min(axis=0) > limit))
             point, query = np.divmod(np.flatnonzero(~(rough.take(hopeful, axis=1) > limit[hopeful])), len(hopeful))
             best.offer(tile[hopeful[query]], rows[point])
-    best.settle()
-    query, place = np.nonzero(best.point >= 0)
-    return query, best.point[query, place], best.squared[query, place]
+    return best.found()
+
+
+class CategorySearch:
+    """Points sorted by category. A query meets a branch only if the categories in which they differ leave it reach."""
+
+    def __init__(self, points: np.ndarray, ids: np.ndarray, tree: CategoryTree):
+        self._points, self._ids, self._tree, self._error = points, ids, tree, _rounding_error(points)
+        # The columns that lead to a point's branch are measured on the way there, so they stay out of the product.
+        self._extended = np.empty((len(points), points.shape[1] + 1), np.float32)
+        for part in row_slices(len(points), 1_024):
+            is_open = np.arange(points.shape[1]) >= np.take(tree.starts, tree.depths[part, None])
+            self._extended[part] = _extended(points[tree.order[part]].take(tree.features, axis=1) * is_open)
+
+    def k_nearest(
+        self, queries: np.ndarray, k: int, reach: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same as :func:`k_nearest` finds, which takes the queries that get no reach or could overflow."""
+        # Alike queries meet the same branches, and are gathered faster if they lie together.
+        order = self._tree.order_of(queries)
+        queries, reach = queries.take(order, axis=0), np.full(len(queries), np.inf) if reach is None else reach[order]
+        asked, length = self._tree.arrange(queries), np.einsum("ij,ij->i", queries, queries)
+        is_safe = length + np.square([self._tree.low, self._tree.high]).sum() < _SAFE_LENGTH
+        if (unbounded := np.isinf(reach) & is_safe).any():
+            kth = self._rough_kth(asked, unbounded, k)
+            reach = np.minimum(reach, kth + 3 * self._error * (length + kth))
+
+        best, bounded = _Best(queries, self._points, self._ids, k, reach), is_safe & (reach < _SAFE_LENGTH)
+        if len(others := np.flatnonzero(~bounded)):
+            query, point, _ = k_nearest(queries[others], self._points, self._ids, k, reach[others])
+            best.offer(others[query], point)
+        margin = _rough_limit(best.reach, length, self._error) + length - best.reach
+        for first, tile, rough, rest in self._products(asked, bounded, best.reach.copy(), margin):
+            limit = (best.reach.take(tile) - rest).astype(np.float32)
+            if len(hopeful := np.flatnonzero(rough.min(axis=0) <= limit)):
+                point, query = np.divmod(np.flatnonzero(rough.take(hopeful, axis=1) <= limit[hopeful]), len(hopeful))
+                best.offer(tile[hopeful[query]], self._tree.order[first + point])
+        return best.found(order.argsort())
+
+    def _rough_kth(self, asked: Arranged, asking: np.ndarray, k: int) -> np.ndarray:
+        """The k-th smallest of the minima of bundles of points with similar categories; infinite if they are few."""
+        nearest, second = np.stack([np.sort(column, axis=0)[:2] for column in asked.gaps], axis=1)
+        radius = asked.constant + nearest.sum(axis=0) + _HOME_COLUMNS * np.median(second - nearest, axis=0)
+        bundle_count = 3 * k
+        minima = np.full((len(asking), bundle_count), np.inf, np.float32)
+        for _, tile, rough, rest in self._products(asked, asking, _with_slack(radius)):
+            least = rough[:bundle_count]
+            for layer in row_slices(len(rough), bundle_count)[1:]:
+                held = least[: len(rough[layer])]
+                np.minimum(held, rough[layer], out=held)
+            least += rest.astype(np.float32)
+            minima[tile, : len(least)] = np.minimum(minima[tile, : len(least)], least.T)
+        return np.abs(np.partition(minima, k - 1, axis=1)[:, k - 1])
+
+    def _products(
+        self, asked: Arranged, asking: np.ndarray, radius: np.ndarray, margin: np.ndarray | float = 0
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each branch's first row, some queries that have it within ``radius``, and their rough products.
+
+        The last value, one per query, completes the products to squared distances less ``margin``.
+        """
+        starts, sizes = self._tree.starts, np.bincount(self._tree.depths)
+        # Whole rows are gathered faster than parts of rows, which repays a copy for the depths that hold many points.
+        copies = {depth: asked.rounded[:, starts[depth] :].copy() for depth in np.flatnonzero(8 * sizes > sizes.sum())}
+        rests, queries = asked.open_lengths + (radius - margin), np.flatnonzero(asking & (radius >= asked.constant))
+        for (depth, rows, _), visitors, left in self._tree.within(asked, queries, radius):
+            extended, copy = self._extended[rows, starts[depth] :], copies.get(depth)
+            for part in row_slices(len(visitors), max(_BOX_TILE_CELLS // len(extended), 16)):
+                tile = visitors[part]
+                rounded = asked.rounded[tile, starts[depth] :] if copy is None else copy.take(tile, axis=0)
+                yield rows.start, tile, extended @ rounded.T, rests[depth].take(tile) - left[part]
 
 
 def _with_slack(reach: np.ndarray) -> np.ndarray:
@@ -117,9 +194,16 @@ class _Best:
     def offer(self, query: np.ndarray, point: np.ndarray) -> None:
         self._offers.append((query, point))
         self._pair_count += len(query)
-        if self._pair_count > _PAIRS_AT_ONCE:
+        # Settling ranks the points already held once more, so it waits for at least as many new ones.
+        if self._pair_count > max(_PAIRS_AT_ONCE, self.point.size):
             self.settle()
 
+    def found(self, order: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        self.settle()
+        point, squared = self.point[order], self.squared[order]
+        query, place = np.nonzero(point >= 0)
+        return query, point[query, place], squared[query, place]
+
     def settle(self) -> None:
         if not self._pair_count:
             return
@@ -161,6 +245,15 @@ def _measured(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point:
 
 def _ranked(query: np.ndarray, squared: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that are among their query's k nearest, by query and nearest first, and their places there."""
-    order, counts = np.lexsort((ids, squared.round(9), query)), np.bincount(query)
+    nearness, counts = np.abs(squared.round(9)), np.bincount(query)
+    # Sorting values is much faster than sorting places, so one number holds query, leading digits and place.
+    query_bits, place_bits = len(counts).bit_length(), len(query).bit_length()
+    leading = (query.astype(np.uint64) << 64 - query_bits | nearness.view(np.uint64) >> query_bits) >> place_bits
+    keys = np.sort(leading << place_bits | np.arange(len(query), dtype=np.uint64))
+    order, is_tied = (keys & 2**place_bits - 1).view(np.int64), np.zeros(len(keys), bool)
+    before_equal = np.flatnonzero(np.diff(keys >> place_bits) == 0)
+    is_tied[before_equal] = is_tied[before_equal + 1] = True
+    tied = order[is_tied]
+    order[is_tied] = tied[np.lexsort((ids[tied], nearness[tied], query[tied]))]
     place = np.arange(len(order)) - (counts.cumsum() - counts).repeat(counts)
     return order[place < k], place[place < k]

@@ -6,8 +6,8 @@ adds ``neighbours``, nearest first. Nearness is squared Euclidean distance round
 Stored rows that pass a size check are broadcast, and the search is one map over the queries. Larger tables are cut
 into cells and packed into narrow bytes, and each distinct query vector is searched once. A small batch of queries is
 then broadcast to the stored rows, which stay where they are; a large one is shuffled to the cells that can hold its
-neighbours. Tasks halve their rows further into boxes and pass over those that are out of a query's reach. They always
-emit at most k rows' worth per query, never the pairs they compared.
+neighbours. Tasks sort their rows further by category, or else halve them into boxes, and pass over those that are out
+of a query's reach. They always emit at most k rows' worth per query, never the pairs they compared.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrays import map_vectors, pack_vectors, row_slices, to_lists, to_matrix, unpack_vectors
 from tallyfold.functions.boxes import Boxes, Nest
-from tallyfold.functions.distances import k_nearest, k_nearest_in_boxes, squared_distances
+from tallyfold.functions.categories import CategoryTree
+from tallyfold.functions.distances import CategorySearch, k_nearest, k_nearest_in_boxes, squared_distances
 from tallyfold.functions.sql import value_at
 from tallyfold.operators import bounded
 from tallyfold.operators.scaling import Scaler, moments_by
@@ -42,6 +43,7 @@ GROUP_ROWS = 300_000
 # Up to this size, unpacked, a batch of queries is broadcast. It then meets all stored rows, but shuffles none.
 SMALL_BATCH_BYTES = 2**20
 BOX_ROWS = 384
+BRANCH_ROWS = 96
 # Sorting stored rows into boxes costs about as much as comparing them with this many queries.
 BOXING_QUERIES = 2_000
 _GROUP_BYTES = 160 * 2**20
@@ -65,18 +67,24 @@ class Points(NamedTuple):
     def from_arrow(cls, table: pa.Table | pa.RecordBatch, scaler: Scaler) -> Points:
         return cls(table["row_id"].to_numpy(), table["label"].to_numpy(), _scaled_vectors(table, scaler))
 
-    def nest_for(self, query_count: int) -> Nest | None:
-        """The rows in boxes, if that pays for so many queries."""
+    def nest_for(self, query_count: int) -> CategorySearch | Nest | None:
+        """The rows by category or in boxes, whichever parts them more finely, if that pays for so many queries."""
+        if query_count < BOXING_QUERIES or len(self.ids) <= 16 * BOX_ROWS:
+            return None
         with np.errstate(over="ignore", invalid="ignore"):
-            pays = query_count >= BOXING_QUERIES and len(self.ids) > 16 * BOX_ROWS
-            return Nest.of(self.vectors, BOX_ROWS) if pays else None
+            tree = CategoryTree.of(self.vectors, BRANCH_ROWS)
+            if tree.leaf_rows <= BOX_ROWS:
+                return CategorySearch(self.vectors, self.ids, tree)
+            return Nest.of(self.vectors, BOX_ROWS)
 
     def nearest(
-        self, queries: np.ndarray, k: int, reach: np.ndarray | None = None, nest: Nest | None = None
+        self, queries: np.ndarray, k: int, reach: np.ndarray | None = None, nest: CategorySearch | Nest | None = None
     ) -> pa.ListArray:
         with np.errstate(over="ignore", invalid="ignore"):
             if nest is None:
                 query, point, squared = k_nearest(queries, self.vectors, self.ids, k, reach)
+            elif isinstance(nest, CategorySearch):
+                query, point, squared = nest.k_nearest(queries, k, reach)
             else:
                 query, point, squared = k_nearest_in_boxes(queries, self.vectors, self.ids, nest, k, reach)
             fields = [squared.round(9), self.ids[point], self.labels[point], np.sqrt(squared)]
