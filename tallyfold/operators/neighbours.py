@@ -23,7 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import map_vectors, pack_vectors, row_slices, to_lists, to_matrix, unpack_vectors
+from tallyfold.functions.arrays import (
+    map_vectors,
+    pack_vectors,
+    row_slices,
+    to_arrow,
+    to_lists,
+    to_matrix,
+    unpack_vectors,
+)
 from tallyfold.functions.boxes import Boxes, Nest
 from tallyfold.functions.categories import CategoryTree
 from tallyfold.functions.distances import CategorySearch, k_nearest, k_nearest_in_boxes, squared_distances
@@ -221,9 +229,17 @@ class CellIndex:
     def _extents(self) -> Boxes:
         """The smallest box around each cell's rows."""
         width = len(self._scaler.mean)
-        features = map_vectors(np.asarray, "array<double>", _PACKED, read=partial(unpack_vectors, width=width))
+
+        def corners(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                vectors, cells = unpack_vectors(batch[_PACKED], width), batch["cell"].to_numpy()
+                held = (vectors[cells == cell] for cell in np.unique(cells))
+                found = np.concatenate([(rows.min(axis=0), rows.max(axis=0)) for rows in held])
+                yield pa.record_batch({"cell": np.unique(cells).repeat(2), "features": to_arrow(found)})
+
+        outlines = self._rows.select("cell", _PACKED).mapInArrow(corners, "cell int, features array<double>")
         ends = np.zeros((2, self._cell_count, width))
-        for (cell,), moments in moments_by(self._rows.withColumn("features", features), "cell").items():
+        for (cell,), moments in moments_by(outlines, "cell").items():
             ends[:, cell] = moments.lowest, moments.highest
         return Boxes(*self._scaler.apply(ends))
 

@@ -139,3 +139,14 @@ def test_a_large_search_frees_its_first_shuffles_before_the_second(spark, monkey
     stored, queries = (table(spark, vectors) for vectors in crowd)
     found = neighbours.CellIndex(stored, len(crowd[0]), UNSCALED, 3, cell_count=3).search(queries)
     assert len(freed) == 1 and found_ids(found) == brute_force(*crowd, 3)
+
+
+def test_cells_are_outlined_from_the_corners_of_their_batches(spark, monkeypatch):
+    sizes, moments_by = [], neighbours.moments_by
+    monkeypatch.setattr(neighbours, "moments_by", lambda rows, key: sizes.append(rows.count()) or moments_by(rows, key))
+    stored = np.random.default_rng(0).normal(size=(2_000, 4))
+    index = neighbours.CellIndex(table(spark, stored), len(stored), UNSCALED, 3, cell_count=3)
+    cells = index._to_cells(stored).argmin(axis=1)
+    for cell, (low, high) in enumerate(zip(*index._extents)):
+        assert (low == stored[cells == cell].min(axis=0)).all() and (high == stored[cells == cell].max(axis=0)).all()
+    assert sizes[0] < len(stored) / 10
