@@ -42,18 +42,29 @@ def vote(settings: Settings) -> str:
 
     Under distance weighting, neighbours at distance zero vote alone and equally. Ties go to the lowest code.
     """
+    voters = f"slice(neighbours, 1, {settings.k})"
 
-    def total(condition: str) -> str:
-        return f"aggregate({voters}, 0d, (total, voter) -> total + if({condition}, {weight}, 0d))"
+    def result(labels: str, backing: str, total: str) -> str:
+        best = f"array_min(transform(array_distinct({labels}), code -> struct(-{backing} AS lead, code AS code)))"
+        answer = f"struct(best.code AS code, -best.lead AS weight, try_divide(-best.lead, {total}) AS share)"
+        return f"transform(array({best}), best -> {answer})[0]"
 
-    voters, weight = f"slice(neighbours, 1, {settings.k})", "1d"
-    if settings.weighting == "distance":
-        has_twin = f"neighbours[0].nearness = 0 AND array_min({voters}.distance) = 0"
-        weight = f"if({has_twin}, double(voter.distance = 0), try_divide(1, voter.distance))"
-    standing = f"struct(-{total('voter.label = code')} AS lead, code AS code)"
-    best = f"array_min(transform(array_distinct({voters}.label), code -> {standing}))"
-    answer = f"struct(best.code AS code, -best.lead AS weight, try_divide(-best.lead, {total('true')}) AS share)"
-    return f"transform(array({best}), best -> {answer})[0]"
+    def by_count(labels: str) -> str:
+        return result(labels, f"double(size({labels}) - size(array_remove({labels}, code)))", f"size({labels})")
+
+    if settings.weighting == "uniform":
+        return by_count(f"{voters}.label")
+    added = "total + try_divide(1d, voter.distance)"
+    backing = f"aggregate({voters}, 0d, (total, voter) -> if(voter.label = code, {added}, total))"
+    by_distance = result(f"{voters}.label", backing, f"aggregate({voters}, 0d, (total, voter) -> {added})")
+    has_twin = f"neighbours[0].nearness = 0 AND array_min({voters}.distance) = 0"
+    return f"if({has_twin}, {by_count(f'filter({voters}, voter -> voter.distance = 0).label')}, {by_distance})"
+
+
+def winner(settings: Settings) -> str:
+    """SQL for the ``code`` of :func:`vote` alone, which needs no weights where the voters agree."""
+    labels = f"slice(neighbours.label, 1, {settings.k})"
+    return f"if(size(array_remove({labels}, neighbours[0].label)) = 0, neighbours[0].label, {vote(settings)}.code)"
 
 
 @dataclass
@@ -90,7 +101,7 @@ def fit(training: TrainingSet, settings: Settings, held_out: int | None = None)
 def cross_validate(training: TrainingSet, candidates: Sequence[Settings]) -> DataFrame:
     """One search per fold, for the largest k, answers every candidate."""
     widest = Settings(k=max(candidate.k for candidate in candidates))
-    codes = array_of(f"{vote(candidate)}.code" for candidate in candidates)
+    codes = array_of(map(winner, candidates))
 
     def search(fold: int) -> DataFrame:
         return fit(training, widest, fold).index.search(training.only(fold))

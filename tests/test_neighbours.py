@@ -150,3 +150,17 @@ def test_cells_are_outlined_from_the_corners_of_their_batches(spark, monkeypatch
     for cell, (low, high) in enumerate(zip(*index._extents)):
         assert (low == stored[cells == cell].min(axis=0)).all() and (high == stored[cells == cell].max(axis=0)).all()
     assert sizes[0] < len(stored) / 10
+
+
+@pytest.mark.parametrize("weighting", ["uniform", "distance"])
+def test_the_winner_alone_is_that_of_the_whole_vote(spark, crowd, weighting):
+    stored, queries = crowd
+    labels, settings = (stored[:, 0] + np.arange(len(stored)) % 3 / 6).astype(int), knn.Settings(5, weighting)
+    expected = []
+    for query, ids in zip(queries, brute_force(stored, queries, 5)):
+        distances = np.linalg.norm(stored[ids] - query, axis=1)
+        weights = np.ones(5) if weighting == "uniform" else 1 / distances if distances.all() else distances == 0
+        expected.append((np.bincount(labels[ids], weights).argmax(),) * 2)
+    found = neighbours.BroadcastIndex(vector_rows(spark, stored, labels), UNSCALED, 7).search(table(spark, queries))
+    codes = rows_of(found, "row_id", f"{knn.winner(settings)} AS alone", f"{knn.vote(settings)}.code AS code")
+    assert [row[1:] for row in codes] == expected
