@@ -23,15 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrays import (
-    map_vectors,
-    pack_vectors,
-    row_slices,
-    to_arrow,
-    to_lists,
-    to_matrix,
-    unpack_vectors,
-)
+from tallyfold.functions.arrays import map_vectors, pack_vectors, row_slices, to_arrow, to_lists, unpack_vectors
 from tallyfold.functions.boxes import Boxes, Nest
 from tallyfold.functions.categories import CategoryTree
 from tallyfold.functions.distances import CategorySearch, k_nearest, k_nearest_in_boxes, squared_distances
@@ -116,30 +108,29 @@ def approximate_search(
 
 
 class BroadcastIndex:
-    """Every executor holds all stored rows. Use :func:`exact_index`, which checks their size."""
+    """Every executor holds all stored rows, packed. Use :func:`exact_index`, which checks their size."""
 
     def __init__(self, stored: DataFrame, scaler: Scaler, k: int):
-        points = Points.from_arrow(stored.select("row_id", "label", "features").toArrow(), scaler)
-        self._points = stored.sparkSession.sparkContext.broadcast(tuple(self._first_copies(points, k)))
+        packed = _with_packed(stored).select("row_id", "label", _PACKED).toArrow()
+        self._points = stored.sparkSession.sparkContext.broadcast(self._first_copies(packed, k))
         self._scaler, self._k = scaler, k
 
     def search(self, queries: DataFrame) -> DataFrame:
         points, scaler, k = self._points, self._scaler, self._k
 
         def nearest(vectors: np.ndarray) -> pa.ListArray:
-            stored = Points(*points.value)
+            stored = Points.from_arrow(points.value, scaler)
             return stored.nearest(scaler.apply(vectors), k, nest=stored.nest_for(len(vectors)))
 
         return queries.withColumn("neighbours", map_vectors(nearest, NEIGHBOURS_TYPE, "features"))
 
     @staticmethod
-    def _first_copies(points: Points, k: int) -> Points:
+    def _first_copies(packed: pa.Table, k: int) -> pa.Table:
         """Of rows with equal features only the k lowest ids can be anyone's neighbours."""
-        content = points.vectors.view(f"V{points.vectors.shape[1] * 8}").ravel()
-        group = np.unique(content, return_inverse=True)[1]
-        order = np.lexsort((points.ids, group))
+        group = packed[_PACKED].combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.lexsort((packed["row_id"].to_numpy(), group))
         kept = order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
-        return Points(*(column[kept] for column in points))
+        return packed.take(kept)
 
 
 class CellIndex:
@@ -341,8 +332,6 @@ def _slices(table: pa.Table | pa.RecordBatch, scaler: Scaler) -> list[pa.Table |
 
 
 def _scaled_vectors(table: pa.Table | pa.RecordBatch, scaler: Scaler) -> np.ndarray:
-    if _PACKED not in table.column_names:
-        return scaler.apply(to_matrix(table["features"]))
     vectors = unpack_vectors(table[_PACKED], len(scaler.mean))
     for part in row_slices(len(vectors), 4_096):
         vectors[part] = scaler.apply(vectors[part])

@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 
@@ -164,3 +166,10 @@ def test_the_winner_alone_is_that_of_the_whole_vote(spark, crowd, weighting):
     found = neighbours.BroadcastIndex(vector_rows(spark, stored, labels), UNSCALED, 7).search(table(spark, queries))
     codes = rows_of(found, "row_id", f"{knn.winner(settings)} AS alone", f"{knn.vote(settings)}.code AS code")
     assert [row[1:] for row in codes] == expected
+
+
+def test_broadcast_rows_stay_packed_until_they_reach_a_task(spark):
+    stored, queries = np.split(np.random.default_rng(0).integers(0, 300, (1_020, 40)).astype(float), [1_000])
+    index = neighbours.BroadcastIndex(table(spark, stored), Scaler(np.zeros(40), np.ones(40)), 3)
+    assert len(pickle.dumps(index._points.value)) < stored.nbytes / 3
+    assert found_ids(index.search(table(spark, queries))) == brute_force(stored, queries, 3)
