@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -15,7 +15,7 @@ from tallyfold.functions.arrays import map_vectors, row_slices, with_intercept
 from tallyfold.functions.hashing import uniform
 from tallyfold.functions.probabilities import ABSENT_MARGIN, ANSWER_TYPE, likeliest, softmax
 from tallyfold.models import newton
-from tallyfold.models.blocks import Block
+from tallyfold.models.blocks import Block, Blocks
 from tallyfold.models.optimize import Loss, Precision, minimise
 from tallyfold.models.settings import require
 from tallyfold.models.training import TrainingSet
@@ -41,6 +41,8 @@ NEWTON_ROWS = 100_000
 _NEWTON_COEFFICIENTS, _NEWTON_CLASSES = 1_500, 32
 # Near enough to the minimiser for Newton steps to take over.
 _ROUGH = Precision(tolerance=3e-3)
+# The way there is found on about this many rows, so many of each class and the remote ones. Newton steps read all.
+PILOT_ROWS, _PILOT_CLASS_ROWS = 100_000, 2_000
 _TILE_CELLS = 200_000
 # Every row counts in the loss and its gradient, which fix the result. The Hessian only guides the steps, and each of
 # its terms is estimated from about this many rows.
@@ -161,11 +163,11 @@ class Fits:
             place = settings.balanced, strength if settings.balanced else -strength
             chains.setdefault((fold, settings.one_vs_rest), []).append((place, problem))
 
+        firsts = np.array([min(chain)[1] for chain in chains.values()])
+        solved[firsts] = self._rough_starts(firsts, solved[firsts])
+
         def follow(chain: list[tuple[tuple, int]]) -> None:
-            first = np.array([min(chain)[1]])
-            penalties = self._l1[first], self._l2[first]
-            (point,) = minimise(lambda _, points: self._loss(first, points), solved[first], *penalties, _ROUGH)
-            unweighted = None
+            point, unweighted = solved[min(chain)[1]], None
             for _, problem in sorted(chain):
                 loss, weight = partial(self._loss_of_one, problem), self._pairings[problem][0].loss_weight
                 hessian = None if unweighted is None else weight * unweighted
@@ -175,6 +177,27 @@ class Fits:
         concurrently(self._training.spark, follow, chains.values())
         return solved
 
+    def _rough_starts(self, problems: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Points from which Newton steps converge quickly, found in passes that the problems share."""
+        seed, part = self._training.seed + 1, self._training.part()
+        shares = np.maximum(_PILOT_CLASS_ROWS / np.maximum(part.class_sizes, 1), PILOT_ROWS / part.row_count)
+        scaler = part.steady_scaler
+
+        def chances(rows: Block) -> np.ndarray:
+            """Rows with rare categories lie far out, and too few of them would mislead their coefficients."""
+            scaled = scaler.apply(rows.values)
+            remoteness = np.einsum("ij,ij->i", scaled, scaled) / scaled.shape[1]
+            return np.minimum(shares[rows.labels] * np.maximum(remoteness, 1) ** 2, 1)
+
+        def drawn(block: Block) -> Block:
+            return block.take(uniform(block.ids, seed) < chances(block))
+
+        def loss(places: np.ndarray, at: np.ndarray) -> Loss:
+            return self._loss_on(pilot, chances, problems[places], at)
+
+        with self._training.blocks.map(drawn) as pilot:
+            return minimise(loss, points, self._l1[problems], self._l2[problems], _ROUGH)
+
     def _loss_of_one(self, problem: int, point: np.ndarray, curved: bool) -> Loss:
         """The Hessian is a sum of one term per pair of classes, or per class if each stands against the rest."""
         (settings, fold), (class_count, width) = self._pairings[problem], self._shape
@@ -210,6 +233,10 @@ class Fits:
         return start.reshape(len(masses), -1)
 
     def _loss(self, problems: np.ndarray, points: np.ndarray) -> Loss:
+        return self._loss_on(self._training.blocks, lambda _: 1.0, problems, points)
+
+    def _loss_on(self, blocks: Blocks, chances: Callable, problems: np.ndarray, points: np.ndarray) -> Loss:
+        """Rows weigh by the inverse of their ``chances`` of being in ``blocks``."""
         coefficients, weights = points.reshape(-1, *self._shape), self._weights[problems]
         scalers = {fold: part.steady_scaler for fold, part in self._parts.items()}
         # Problems with the same fold and link function share their matrix products.
@@ -224,12 +251,13 @@ class Fits:
                 rows, chosen = block.without(fold), coefficients[members]
                 for tile in row_slices(len(rows.ids), max(_TILE_CELLS // weights[members].size, 256)):
                     design = with_intercept(scalers[fold].apply(rows.values[tile]))
-                    found = _log_loss(design, rows.labels[tile], chosen, weights[members], one_vs_rest)
+                    likely = chances(rows.take(tile))
+                    found = _log_loss(design, rows.labels[tile], chosen, weights[members], one_vs_rest, likely)
                     for total, part in zip(sums, found):
                         total[members] += part
             return sums
 
-        value, gradient, curvature = self._training.blocks.total(measure, 2 * coefficients.nbytes)
+        value, gradient, curvature = blocks.total(measure, 2 * coefficients.nbytes)
         return Loss(value, gradient.reshape(points.shape), curvature.reshape(points.shape))
 
 
@@ -305,13 +333,18 @@ def _curved_log_loss(
 
 
 def _log_loss(
-    design: np.ndarray, labels: np.ndarray, coefficients: np.ndarray, class_weights: np.ndarray, one_vs_rest: bool
+    design: np.ndarray,
+    labels: np.ndarray,
+    coefficients: np.ndarray,
+    class_weights: np.ndarray,
+    one_vs_rest: bool,
+    row_chances: np.ndarray | float = 1.0,
 ) -> Loss:
     """The weighted log loss of several models on some rows. Intermediate arrays are model x class x row."""
     rows, flat = np.arange(len(labels)), (-1, len(labels))
     margins = (coefficients.reshape(-1, design.shape[1]) @ design.T).reshape(*class_weights.shape, len(labels))
     losses, chances = _losses_and_chances(margins, labels, one_vs_rest)
-    weights = class_weights[:, labels]
+    weights = class_weights[:, labels] / row_chances
     errors = chances * weights[:, None]
     spreads = np.multiply(errors, np.subtract(1, chances, out=chances), out=chances)
     errors[:, labels, rows] -= weights
