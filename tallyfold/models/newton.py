@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 # Shares of the mean curvature that are added in every direction, which keeps steps finite where the loss is flat.
 _FIRST_DAMPING, _LEAST_DAMPING, _MOST_DAMPING = 1e-5, 1e-7, 1e6
 # Summing the Hessian costs about as much as this many passes without it.
-_PASSES_PER_HESSIAN = 10
+_PASSES_PER_HESSIAN = 4
 
 
 def minimise(
