@@ -59,10 +59,15 @@ def pool(parts: Iterable[Moments]) -> Moments:
 
 
 def moments_by(rows: DataFrame, *keys: str) -> dict[tuple, Moments]:
-    """The moments of ``features`` in each of a few groups. One row per group and feature is collected."""
+    """The moments of ``features`` in each of a few groups. One row per group and feature is collected.
+
+    Most cells of an encoded table are zero. Those are not aggregated, but counted as what a feature has fewer than the
+    last one, which is taken whole.
+    """
     aggregates = (F.count, F.avg, F.var_pop, F.min, F.max)
     statistics = (
-        rows.selectExpr(*keys, "posexplode(features) AS (feature_no, value)")
+        rows.selectExpr(*keys, "size(features) AS width", "posexplode(features) AS (feature_no, value)")
+        .where("value != 0 OR feature_no = width - 1")
         .groupBy(*keys, "feature_no")
         .agg(*(aggregate("value").alias(name) for aggregate, name in zip(aggregates, Moments._fields)))
         .toArrow()
@@ -70,6 +75,18 @@ def moments_by(rows: DataFrame, *keys: str) -> dict[tuple, Moments]:
     )
     moments = {}
     for group, features in groupby(statistics.to_pylist(), lambda row: tuple(row[key] for key in keys)):
-        counts, *others = np.array([[row[name] for name in Moments._fields] for row in features]).T
-        moments[group] = Moments(int(counts[0]), *others)
+        found = {row["feature_no"]: [row[name] for name in Moments._fields] for row in features}
+        table = np.zeros((max(found) + 1, len(Moments._fields)))
+        table[list(found)] = list(found.values())
+        moments[group] = _with_zeros(int(table[-1, 0]), *table.T)
     return moments
+
+
+def _with_zeros(
+    row_count: int, counts: np.ndarray, mean: np.ndarray, variance: np.ndarray, lowest: np.ndarray, highest: np.ndarray
+) -> Moments:
+    """The moments of ``counts`` values per feature, filled up to ``row_count`` with zeros."""
+    share, zero_share = counts / row_count, (row_count - counts) / row_count
+    lowest = np.where(zero_share > 0, np.minimum(lowest, 0), lowest)
+    highest = np.where(zero_share > 0, np.maximum(highest, 0), highest)
+    return Moments(row_count, share * mean, share * (variance + zero_share * mean * mean), lowest, highest)
