@@ -12,6 +12,7 @@ from tallyfold.functions.sql import array_of, quoted, value_at
 
 # A sketch with 2**14 registers errs by about 0.8%.
 _SKETCH_BITS = 14
+_FIRST_RECORDS = 1_000
 
 
 class NotNumeric(ValueError):
@@ -68,9 +69,16 @@ def infer_types(records: DataFrame, columns: Sequence[str], booleans: bool = Fal
 
 
 def with_inferred_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast text columns to the types of :func:`infer_types`, booleans included."""
-    types = infer_types(records, columns, booleans=True).select("column_name", "inferred_type").collect()
-    return records.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types})
+    """Cast text columns to the types of :func:`infer_types`, booleans included.
+
+    No further record can narrow a column that a few already prove to be text, so only the others are profiled in full.
+    """
+    types = dict.fromkeys(columns)
+    for rows in (records.limit(_FIRST_RECORDS), records):
+        if types:
+            narrow = infer_types(rows, list(types), booleans=True).where("inferred_type != 'string'")
+            types = dict(narrow.select("column_name", "inferred_type").collect())
+    return records.withColumns({name: F.col(quoted(name)).cast(data_type) for name, data_type in types.items()})
 
 
 def infer_roles(records: DataFrame, columns: Sequence[str], threshold: float = 1.0) -> DataFrame:
