@@ -31,7 +31,6 @@ from tallyfold.llm.exchange import CHUNK_BYTES, Chunks, Question, answers_in
 from tallyfold.llm.prefix_join import PrefixIndex, prefix_lengths
 from tallyfold.llm.tables import BROADCAST_KEYS, id_and_text, match_rows, scratch_tables, text_hash, with_group_values
 from tallyfold.llm.words import (
-    Words,
     offsets_of,
     owners,
     pack,
@@ -40,6 +39,7 @@ from tallyfold.llm.words import (
     sorted_hashes,
     unpack,
     window_hashes,
+    word_hashes,
 )
 from tallyfold.session import checkpoint
 
@@ -118,12 +118,12 @@ class _Shingles(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.ChunkedArray, width: int) -> _Shingles:
-        words = Words.of(pc.ascii_lower(texts))
+        words, lengths = word_hashes(pc.ascii_lower(texts))
         # Blanks after each text complete the one shingle of a short text.
-        starts = offsets_of(words.counts + width - 1)
+        starts = offsets_of(lengths + width - 1)
         padded = np.zeros(starts[-1], np.uint64)
-        padded[ranges(starts[:-1], words.counts)] = words.hashes()
-        counts = np.minimum(np.maximum(words.counts - width + 1, 1), words.counts)
+        padded[ranges(starts[:-1], lengths)] = words
+        counts = np.minimum(np.maximum(lengths - width + 1, 1), lengths)
         spare_bits = 64 - _HASH_BITS
         hashes = window_hashes(padded, width)[ranges(starts[:-1], counts)]
         hashes, order = sorted_hashes(hashes & ~np.uint64(2**spare_bits - 1))
@@ -137,8 +137,17 @@ def _commonness(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     Shingles that share an address share their count. That can only raise it, and all chunks hear the same.
     """
-    groups = np.unique(addresses, return_inverse=True)[1]
-    return np.log2(np.bincount(groups, counts)).astype(np.uint8)[groups]
+    keys = addresses.astype(np.uint64) << 32
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    fresh, totals = run_starts(keys >> 32), counts.astype(np.int64)
+    # Most addresses come once, and keep their count.
+    repeated = np.flatnonzero(~(fresh & np.roll(fresh, -1)))
+    places, groups = keys[repeated].astype(np.uint32), fresh[repeated].cumsum()
+    totals[places] = np.bincount(groups, counts[places])[groups]
+    answers, shared = np.zeros(len(keys), np.uint8), np.flatnonzero(totals > 1)
+    answers[shared] = np.log2(totals[shared])
+    return answers
 
 
 _COMMONNESS = Question({"address": np.uint32, "count": np.uint32}, _commonness)

@@ -14,10 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tallyfold.functions.arrays import row_slices
+from tallyfold.functions.hashing import mix
+
 SLICE_BYTES = 4 * 2**20
+_WORDS_AT_ONCE = 16_000
 # Odd multipliers with well-spread bits.
 _LEFT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIXING_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_EIGHT_SPACES = np.uint64(0x2020202020202020)
 
 
 class Words(NamedTuple):
@@ -59,6 +64,30 @@ class Words(NamedTuple):
         return changes[:-1].cumsum(dtype=np.int32) > 0
 
 
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the :class:`Words`, and each text's number of words, without building a vocabulary."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"")
+    content = np.frombuffer(b" ".join([b"", *encoded.to_numpy(zero_copy_only=False), b" " * 8]), np.uint8)
+    is_space = (content == ord(" ")) | (content - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def piece_hashes(first: np.ndarray, left: np.ndarray, piece_no: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes at once. No word holds a space, so only the bytes beyond its end become zero."""
+        return mix((eights[first] ^ _EIGHT_SPACES) << (8 * np.maximum(8 - left, 0)).view(np.uint64), piece_no)
+
+    hashes = np.empty(len(starts), np.uint64)
+    for part in row_slices(len(starts), _WORDS_AT_ONCE):
+        first, left = starts[part], lengths[part]
+        hashes[part], long = piece_hashes(first, left, 0), np.flatnonzero(left > 8)
+        further = (left[long] - 1) >> 3
+        word, piece_no = long.repeat(further), ranges(1, further)
+        rest = piece_hashes(first[word] + 8 * piece_no, left[word] - 8 * piece_no, piece_no)
+        np.add.at(hashes[part], word, rest)
+    return hashes, np.diff(starts.searchsorted(offsets_of(pc.binary_length(encoded).to_numpy() + 1)))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` consecutive hashes, built by doubling the run's length."""
     reach = 1

@@ -2,15 +2,16 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfold.llm import queries, queries_sql
 from tallyfold.llm.components import smallest_reachable
-from tallyfold.llm.jaccard_join import link_similar, without_near_duplicates
+from tallyfold.llm.jaccard_join import _commonness, link_similar, without_near_duplicates
 from tallyfold.llm.prefix_join import PrefixIndex
-from tallyfold.llm.words import offsets_of, sorted_hashes
+from tallyfold.llm.words import Words, offsets_of, sorted_hashes, word_hashes
 from tests.llm.corpus import ascii_lower, documents, edited, in_order, odd_rows, prose, words_of
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
@@ -98,3 +99,20 @@ def test_components_follow_long_chains_and_hubs(spark):
 def test_hashes_sort_stably_even_if_only_their_low_bits_differ(values):
     hashes, order = sorted_hashes(np.array(values, np.uint64))
     assert list(zip(hashes.tolist(), order.tolist())) == sorted(zip(values, range(len(values))))
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([*"aé\0\x08\x0e \t\v\r", "a" * 8, "b" * 8])).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    column = pa.array([*texts, f"a a\0 {'a' * 8}{'b' * 8} {'b' * 8}{'a' * 8} {'a' * 8} {'a' * 9}"], pa.string())
+    (hashes, counts), words = word_hashes(column), Words.of(column)
+    assert counts.tolist() == words.counts.tolist()
+    assert len(set(zip(hashes, words.codes, strict=True))) == len(set(hashes)) == len(words.vocabulary)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 7, 2**31, 2**32 - 1]), st.integers(1, 9))))
+def test_commonness_sums_the_counts_of_an_address(entries):
+    totals = [sum(count for other, count in entries if other == address) for address, _ in entries]
+    answers = _commonness(*np.array(entries, np.uint32).reshape(-1, 2).T)
+    assert answers.tolist() == [total.bit_length() - 1 for total in totals]
