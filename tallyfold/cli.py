@@ -243,7 +243,7 @@ def stream_winners(
 ) -> None:
     """Keep each case's winner current as votes arrive."""
     arriving, order = read_stream(spark, source, votes.VOTES_SCHEMA), _tie_order(spark, table, ID, TARGET)
-    votes.track_winners(arriving, order, output, Run(progress, interval)).awaitTermination()
+    votes.track_winners(arriving, order, output, Run(progress, interval).sized_for(spark, source)).awaitTermination()
 
 
 def stream_confusion(
@@ -252,7 +252,8 @@ def stream_confusion(
     """Keep the ensemble's confusion counts current as votes and confirmed diagnoses arrive."""
     arriving, order = read_stream(spark, source, votes.VOTES_SCHEMA), _tie_order(spark, table, ID, TARGET)
     confirmed = read_stream(spark, outcomes, votes.OUTCOMES_SCHEMA)
-    votes.track_confusion(arriving, confirmed, order, output, Run(progress, interval)).awaitTermination()
+    run = Run(progress, interval).sized_for(spark, source, outcomes)
+    votes.track_confusion(arriving, confirmed, order, output, run).awaitTermination()
 
 
 def stream_categories(

@@ -1,5 +1,6 @@
 """Streams fed in shuffled parts and stopped in between must end where one batch over all rows does."""
 
+import os
 from datetime import datetime
 
 import numpy as np
@@ -12,11 +13,11 @@ from tallyfold.models import boosting, forest, knn
 from tallyfold.patients import INTAKE_COLUMNS, PATIENTS
 from tallyfold.plans.score import outcomes, score_forms
 from tallyfold.plans.train import fit_ensemble
-from tallyfold.queries import features_sql, forms_sql, inputs, intake_sql, votes_sql
+from tallyfold.queries import features_sql, forms_sql, inputs, intake_sql, streams, votes_sql
 from tallyfold.sources import commits, files
 from tallyfold.sources.csv_lines import LINES_SCHEMA
 from tallyfold.sources.json_requests import MESSAGES_SCHEMA
-from tallyfold.streaming import ingest, requests, statistics, votes
+from tallyfold.streaming import ingest, requests, runner, statistics, votes
 from tallyfold.streaming.runner import Run, read_stream
 from tests.support import assert_same_table, rows_of, run_sql
 
@@ -115,6 +116,36 @@ def test_confusion_counts_are_summed_before_they_meet_in_one_task(spark, small_f
     assert plans and all(plan.index("Exchange") < plan.index("HashAggregate") for plan in plans)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (streams.stream_confusion_matrix, votes_sql.WINNER_CONFUSION),
+        (streams.stream_vote_winner, votes_sql.FULL_BALLOT_WINNERS),
+    ],
+    ids=["confusion", "winners"],
+)
+def test_a_backlog_of_votes_is_spread_over_more_tasks(spark, small_folder, monkeypatch, query, statement):
+    session, started, start = spark.newSession(), [], Run.start
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    backlog = os.path.getsize(inputs.table_path(small_folder, "model_votes"))
+    monkeypatch.setattr(runner, "FILE_BYTES_PER_PARTITION", backlog // 3, raising=False)
+    monkeypatch.setattr(Run, "start", lambda *stream: started.append(start(*stream)) or started[-1])
+    assert_same_table(query(session, small_folder).toArrow(), run_sql(small_folder, statement))
+    assert started[0].recentProgress[0].stateOperators[0].numShufflePartitions >= 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_a_resumed_stream_keeps_its_state_when_the_backlog_grows(spark, small_folder, tmp_path, play, monkeypatch):
+    order, backlog = inputs.tie_order(spark, small_folder), inputs.table_path(small_folder, "model_votes")
+    monkeypatch.setattr(runner, "FILE_BYTES_PER_PARTITION", os.path.getsize(backlog) // 16)
+
+    def job(cast, confirmed, output, run):
+        return votes.track_confusion(cast, confirmed, order, output, run.sized_for(spark, f"{tmp_path}/model_votes"))
+
+    output = play(job, model_votes=votes.VOTES_SCHEMA, case_outcomes=votes.OUTCOMES_SCHEMA)
+    assert_same_table(votes.read_confusion(spark, output).toArrow(), run_sql(small_folder, votes_sql.WINNER_CONFUSION))
+
+
 @pytest.mark.parametrize(
     "track, statement",
     [
