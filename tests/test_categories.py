@@ -38,6 +38,28 @@ def test_most_branches_are_out_of_reach():
     assert pair_count < 0.05 * len(stored) * len(queries)
 
 
+def test_two_short_searches_meet_fewer_branches_than_one_long_one(monkeypatch):
+    random, met, within = np.random.default_rng(0), [], CategoryTree.within
+    indicators = 2 * np.eye(3)[random.integers(0, 3, (30_100, 18))].reshape(30_100, -1)
+    stored, queries = np.split(np.c_[random.normal(size=(30_100, 3)), indicators], [30_000])
+    ids, tree = np.arange(len(stored)), CategoryTree.of(stored, 32)
+    _, expected, squared = distances.k_nearest(queries, stored, ids, 5)
+    in_reach = sum(len(visitors) for _, visitors, _ in tree.within(tree.arrange(queries), ids[:100], squared[4::5]))
+    monkeypatch.setattr(CategoryTree, "within", lambda *given: (met.append(len(v[1])) or v for v in within(*given)))
+    _, point, _ = distances.CategorySearch(stored, ids, tree).k_nearest(queries, 5, squared[4::5])
+    assert point.tolist() == expected.tolist() and sum(met) < in_reach / 2
+
+
+@pytest.mark.parametrize("sizes", [[3], [2, 2], [2, 3, 5] * 4, [2] * 17])
+def test_standardised_columns_of_any_number_are_searched_exactly(sizes):
+    random = np.random.default_rng(0)
+    columns = [np.eye(size)[random.choice(size, 4_200, p=random.dirichlet([3] * size))] for size in sizes]
+    vectors = np.hstack([random.integers(0, 5, (4_200, 6)), *columns])
+    stored, queries = np.split((vectors - vectors.mean(axis=0)) / vectors.std(axis=0), [4_000])
+    search = distances.CategorySearch(stored, np.arange(len(stored)), CategoryTree.of(stored, 16))
+    assert search.k_nearest(queries, 7)[1].tolist() == true_neighbours(stored, queries, 7).ravel().tolist()
+
+
 @pytest.mark.parametrize("noise, kind", [(0, distances.CategorySearch), (0.1, Nest)])
 def test_rows_without_categories_are_searched_in_boxes(noise, kind):
     stored, queries = encoded(7_000, 0) + np.random.default_rng(2).normal(0, noise, (7_000, 39)), encoded(50, 1)
