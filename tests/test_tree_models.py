@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tallyfold.functions.hashing import mix, uniform
 from tallyfold.models import blocks, boosting, forest, forest_growth, forest_trees
@@ -265,6 +266,17 @@ def test_boosting_caches_few_bytes_per_row_beside_its_margins():
     assert len(pickle.dumps(rows)) < 25 * len(values)
 
 
+def test_a_boosting_round_caches_neither_gradients_nor_code():
+    random, edges = np.random.default_rng(0), np.full((8, 31), np.inf)
+    edges[:, 0] = 0.5
+    labels, values = random.integers(0, 12, 2_000), random.integers(0, 2, (2_000, 8))
+    runs = {0: boosting._Run(boosting.Settings(), None, 1)}
+    block = blocks.Block(np.arange(2_000), labels, np.zeros(2_000, np.int32), values)
+    lane = boosting._enter_lane(runs, {None: boosting.Model(edges, np.zeros(12))}, block)
+    cached = cloudpickle.dumps(boosting._enter_round(0, runs, {}, lane))
+    assert len(cached) < 8 * 12 * len(labels) and b"tallyfold" not in cached
+
+
 def test_boosting_sums_stay_exact_with_very_large_arrow_batches(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 10**6)
     at_once, labels = spark.newSession(), (np.arange(80_000) >= 70_000).astype(int)
