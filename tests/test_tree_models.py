@@ -12,6 +12,7 @@ from tallyfold.models import blocks, boosting, forest, forest_growth, forest_tre
 from tallyfold.models.binning import Packing, fit_edges, to_bins
 from tallyfold.operators import bounded
 from tallyfold.queries.inputs import patient_examples
+from tallyfold.session import concurrently
 from tests.support import answers, blobs, job_count, rows_of, training_set, vector_rows
 
 VECTORS, LABELS = blobs(600)
@@ -277,6 +278,28 @@ def test_a_boosting_round_caches_neither_gradients_nor_code():
     assert len(cached) < 8 * 12 * len(labels) and b"tallyfold" not in cached
 
 
+def test_a_crown_reads_the_feature_vectors_once(spark, training, monkeypatch):
+    monkeypatch.setattr(forest_growth, "GROVE_ROWS", 100)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = training.rows.mapInArrow(counted, training.rows.schema)
+    rules = forest_trees.Rules(np.ones(3), training.width, 3, 2, 1, training.seed)
+    forest_growth.grow_forest(rows, len(LABELS), fit_edges(training), 2, rules)
+    assert read.value == len(LABELS)
+
+
+def test_families_that_train_side_by_side_share_their_edges(spark):
+    wanted = {forest: forest.Settings(1, 1), boosting: boosting.Settings(1, 1)}
+    with training_set(spark, VECTORS, LABELS) as rows:
+        grown, boosted = concurrently(spark, lambda family: family.fit(rows, wanted[family]), wanted)
+    assert grown.edges is boosted.edges
+
+
 def test_boosting_sums_stay_exact_with_very_large_arrow_batches(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 10**6)
     at_once, labels = spark.newSession(), (np.arange(80_000) >= 70_000).astype(int)
